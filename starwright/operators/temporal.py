@@ -1,0 +1,162 @@
+"""Joins in time: the version that held, the nearest event, and all events within a tolerance."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from starwright.functions.times import floor_time, holds_at, micros_between, shifted, to_micros
+from starwright.operators.ordered import OrderedGroups
+from starwright.operators.skew import find_heavy_keys, lookup
+from starwright.session import materialize
+
+MAX_JOINED_VERSIONS_OPTION = "spark.starwright.maxJoinedVersions"
+DEFAULT_MAX_JOINED_VERSIONS = 500
+
+
+class VersionLookup:
+    """Gives events the values that held for their key at their time.
+
+    Ordinary keys take an equi-join with a range test, which costs one comparison per event and
+    version. For keys with deep histories that is quadratic, so their events are instead sorted in
+    among the versions, which are carried forward. Building the lookup runs one job to tell the two
+    kinds apart; it can then serve any number of loads.
+
+    Args:
+        versions: One row per key and start. Every other column but `end` is attached to events.
+        key: The member's natural key.
+        start: The instant from which a row holds.
+        end: The instant at which it stops holding, null if open. Such intervals must not overlap.
+            Without this column a row holds until the key's next one.
+    """
+
+    def __init__(
+        self, versions: DataFrame, key: str, start: str = "valid_from", end: str | None = None
+    ) -> None:
+        self._values = [name for name in versions.columns if name not in (key, start, end)]
+        self._has_ends = end is not None
+        self._key_type = versions.schema[key].dataType
+        self._versions = versions.dropna(subset=[key, start]).select(
+            F.col(key).alias("_key"),
+            F.col(start).alias("_start"),
+            (F.col(end) if end else F.lit(None).cast("timestamp")).alias("_end"),
+            *self._values,
+        )
+        options = versions.sparkSession.conf
+        limit = int(options.get(MAX_JOINED_VERSIONS_OPTION, str(DEFAULT_MAX_JOINED_VERSIONS)))
+        self._deep = find_heavy_keys(self._versions, ["_key"], limit)
+
+    def attach(self, events: DataFrame, key: str, time: str) -> DataFrame:
+        """Add the value columns to each event; they are null where no version holds."""
+        events = events.withColumn("_key", F.col(key).cast(self._key_type))
+        if not self._deep:
+            return self._by_join(events, self._versions, time)
+        if not self._deep.complete:
+            return self._by_sort(materialize(events, "events"), self._versions, time)
+        events, deep = materialize(events, "events"), self._deep.contains("_key")
+        joined = self._by_join(events.where(~deep), self._versions.where(~deep), time)
+        carried = self._by_sort(events.where(deep), self._versions.where(deep), time)
+        return joined.unionByName(carried)
+
+    def _by_join(self, events: DataFrame, versions: DataFrame, time: str) -> DataFrame:
+        if not self._has_ends:
+            in_order = Window.partitionBy("_key").orderBy("_start")
+            versions = versions.withColumn("_end", F.lead("_start").over(in_order))
+        matched = lookup(events, versions, "_key", holds_at(F.col(time), "_start", "_end"))
+        return matched.drop("_key", "_start", "_end")
+
+    def _by_sort(self, events: DataFrame, versions: DataFrame, time: str) -> DataFrame:
+        version = F.struct("_end", *self._values).alias("_version")
+        stacked = versions.select("_key", "_start", version).unionByName(
+            events.withColumn("_start", F.col(time)), allowMissingColumns=True
+        )
+        is_event = F.col("_version").isNull()
+        timeline = OrderedGroups.of(stacked, ["_key"], ["_start", is_event])
+        holds = holds_at(F.col(time), "_start", "_held._end")
+        values = [F.when(holds, F.col("_held")[name]).alias(name) for name in self._values]
+        filled = timeline.fill("_held", F.col("_version")).rows()
+        return filled.where(is_event).select(*events.columns, *values).drop("_key")
+
+
+def attach_nearest(
+    events: DataFrame,
+    candidates: DataFrame,
+    on: Sequence[str],
+    time: str,
+    before: timedelta,
+    after: timedelta = timedelta(0),
+) -> DataFrame:
+    """Give each event the candidate of its key that is nearest in time, within a tolerance.
+
+    Both sides have the columns `on` and `time`; nulls in them match nothing. The candidate's other
+    columns are added, and the least of them, left to right, wins a tie. `gap_micros` is the
+    event's time minus the candidate's. The sides are sorted together rather than paired, so the
+    work does not grow with how many rows fall within the tolerance.
+    """
+    values = [name for name in candidates.columns if name not in (*on, time)]
+    per_instant = (
+        candidates.dropna(subset=[*on, time])
+        .groupBy(*on, time)
+        .agg(F.min(F.struct(*values, time)).alias("_candidate"))
+    )
+    stacked = materialize(events.unionByName(per_instant, allowMissingColumns=True), "timeline")
+    is_event = F.col("_candidate").isNull()
+
+    def offer(side: str, reach: timedelta) -> Column:
+        distance = F.abs(micros_between(F.col(side)[time], time))
+        ranked = F.struct(distance.alias("distance"), F.col(side).alias("candidate"))
+        return F.when(distance <= to_micros(reach), ranked)
+
+    timeline = OrderedGroups.of(stacked, on, [time, is_event]).fill("_earlier", F.col("_candidate"))
+    best = offer("_earlier", before)
+    if after:
+        timeline = timeline.fill("_later", F.col("_candidate"), backwards=True)
+        best = F.least(best, offer("_later", after))
+    chosen = timeline.rows().where(is_event).withColumn("_nearest", best["candidate"])
+    return chosen.select(
+        *events.columns,
+        *(f"_nearest.{name}" for name in values),
+        micros_between(f"_nearest.{time}", time).alias("gap_micros"),
+    )
+
+
+def join_within(
+    left: DataFrame, right: DataFrame, on: Sequence[str], time: str, tolerance: timedelta
+) -> DataFrame:
+    """Match rows of equal key whose times are at most `tolerance` apart; adds `gap_micros`.
+
+    A time bucket is part of the join key, so a busy key is spread over its buckets and a row only
+    meets the rows of the two buckets that its tolerance reaches.
+    """
+    width = 2 * tolerance
+    reached = F.array(*(floor_time(shifted(time, span), width) for span in (-tolerance, tolerance)))
+    others = right.withColumn("_bucket", floor_time(time, width)).withColumnRenamed(time, "_other")
+    return (
+        left.withColumn("_bucket", F.explode(reached))
+        .join(others, [*on, "_bucket"])
+        .withColumn("gap_micros", micros_between("_other", time))
+        .where(F.abs("gap_micros") <= to_micros(tolerance))
+        .drop("_bucket", "_other")
+    )
+
+
+def pair_in_order(
+    left: DataFrame, right: DataFrame, on: Sequence[str], time: str, ids: tuple[str, str]
+) -> DataFrame:
+    """Pair the nth left row of each key with its nth right row, counting by time and then id.
+
+    Returns the two id columns and the key. A row without a partner, or with a null in its key,
+    comes out alone with a null for the other id.
+    """
+    left_id, right_id = ids
+    stacked = left.select(*on, time, left_id, F.lit(True).alias("_is_left")).unionByName(
+        right.select(*on, time, right_id, F.lit(False).alias("_is_left")), allowMissingColumns=True
+    )
+    stacked = materialize(stacked, "sides")
+    keyed = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in on))
+    turns = OrderedGroups.of(stacked.where(keyed), [*on, "_is_left"], [time, *ids]).number("_turn")
+    pairs = turns.rows().groupBy(*on, "_turn").agg(*(F.max(name).alias(name) for name in ids))
+    return pairs.select(*ids, *on).unionByName(stacked.where(~keyed).select(*ids, *on))
