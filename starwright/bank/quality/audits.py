@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.bank.events import business_events
 from starwright.bank.feeds import ACCOUNT_STATUSES, ADDRESSES, ALL_FEEDS, EVENT_FEEDS, LEDGER
+from starwright.bank.schedule import LATE_AFTER
 from starwright.bank.star import ACCOUNT, BANK, CHANNEL, CUSTOMER, DEPOSIT
 from starwright.functions.money import total
 from starwright.functions.times import shifted, utc_day
@@ -102,15 +103,17 @@ def profile_raw_columns(spark: SparkSession, source: str) -> DataFrame:
 
 
 def source_freshness(
-    spark: SparkSession, source: str, late_after: timedelta = timedelta(hours=24)
+    spark: SparkSession, source: str, late_after: timedelta = LATE_AFTER
 ) -> DataFrame:
     """Track each event feed's daily volume and lateness, to choose how far loads must look back."""
     feeds = Feeds(spark, source)
-    arrivals = stack(
-        feeds.rows(spec).select(_table_name(spec), F.col(spec.day_of).alias("event_ts"), ARRIVAL)
-        for spec in EVENT_FEEDS
-    )
-    return daily_freshness(arrivals, "table_name", "event_ts", late_after)
+    rows = stack(arrivals(feeds.rows(spec), spec) for spec in EVENT_FEEDS)
+    return daily_freshness(rows, "table_name", "event_ts", late_after)
+
+
+def arrivals(rows: DataFrame, feed: TableSpec) -> DataFrame:
+    """An event feed's rows cut down to the feed's name, their time and their arrival."""
+    return rows.select(_table_name(feed), F.col(feed.day_of).alias("event_ts"), ARRIVAL)
 
 
 def restated_daily_totals(

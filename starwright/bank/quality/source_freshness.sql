@@ -1,17 +1,7 @@
-WITH arrivals AS (
-    SELECT *, epoch_us(_ingested_at) - epoch_us(event_ts) AS lag_micros
-    FROM (
-        SELECT 'src_core_transaction' AS table_name, event_ts, _ingested_at
-        FROM src_core_transaction
-        UNION ALL SELECT 'src_atm_transaction', atm_txn_ts, _ingested_at FROM src_atm_transaction
-        UNION ALL SELECT 'src_transfer_order', initiated_ts, _ingested_at FROM src_transfer_order
-        UNION ALL SELECT 'src_app_event', event_ts, _ingested_at FROM src_app_event
-    )
-)
 SELECT table_name, _ingested_at::DATE AS ingest_day, count(*) AS row_count,
     count(*) - count(event_ts) AS untimed_rows, count(*) FILTER (lag_micros < 0) AS early_rows,
     count(*) FILTER (lag_micros > 86_400_000_000) AS late_rows, max(lag_micros) AS max_lag_micros,
     coalesce(max(max(event_ts)) OVER (PARTITION BY table_name ORDER BY ingest_day), '1900-01-01')
         AS high_water_mark
-FROM arrivals
+FROM feed_arrivals
 GROUP BY table_name, ingest_day

@@ -1,6 +1,6 @@
 """The load times that jobs use unless they are given others. No job reads the clock."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from starwright.sources.feeds import successive_loads
 
@@ -11,5 +11,8 @@ MARCH = datetime(2024, 3, 1, tzinfo=UTC)
 MONTHLY_LOADS = successive_loads(JANUARY, FEBRUARY, MARCH)
 LOAD_TIME = MARCH
 
+# A row that arrives more than this long after its event counts as late.
+LATE_AFTER = timedelta(hours=24)
+
 # The warehouse cuts days in UTC, but customers live by this zone.
 LOCAL_ZONE = "Asia/Tokyo"

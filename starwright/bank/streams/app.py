@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.bank.feeds import APP_EVENTS
-from starwright.bank.schedule import MONTHLY_LOADS
+from starwright.bank.schedule import LATE_AFTER, MONTHLY_LOADS
 from starwright.bank.star import BALANCE_VIEW
 from starwright.functions.times import floor_time, shifted
 from starwright.operators.changes import adjust_totals, distinct_row_memory, first_seen
@@ -23,7 +23,6 @@ from starwright.streaming.job import StreamJob
 from starwright.streaming.replay import replay
 
 HOUR = timedelta(hours=1)
-LATE_AFTER = timedelta(hours=24)
 SESSION_GAP = timedelta(minutes=30)
 
 LATE_VIEWS = replace(APP_EVENTS, name="late_balance_view", period="month", cluster_by=())

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from starwright.functions.money import total
 from starwright.operators.aggregates import drill_across
+from starwright.operators.dimensions import match_rows
 from starwright.operators.incremental import days_of, stored_matches, swap_rows
 from starwright.operators.latest import greatest_per_key, recency
 from starwright.session import cached
@@ -63,19 +64,14 @@ def superseding(memory: Table, batch: DataFrame) -> Iterator[Change]:
     """The latest rows of the batch's ids before and after it, in whatever order batches come."""
     spec = memory.spec
     order = [name for name in spec.columns if name not in spec.key]
-    dated = spec.dated(batch.select(*spec.columns))
-    with (
-        cached(greatest_per_key(dated, spec.key, order)) as offered,
-        cached(stored_matches(memory, offered)) as before,
-    ):
-        rivals = before.select(*spec.key, F.struct(*order).alias("_rival"))
-        won = offered.join(rivals, list(spec.key), "left").where(
-            F.col("_rival").isNull() | (F.struct(*order) > F.col("_rival"))
-        )
-        with cached(won.drop("_rival")) as after:
-            beaten = before.join(after.select(*spec.key), list(spec.key), "left_semi")
-            days = days_of(beaten.unionByName(after), spec.day)
-            yield Change(beaten, after, days)
+    latest = greatest_per_key(batch.select(*spec.columns), spec.key, order)
+    with cached(spec.dated(latest)) as offered:
+        rivals = match_rows(stored_matches(memory, offered), offered, spec.key[0])
+        # Within one id, comparing whole rows left to right is comparing their recency.
+        with cached(rivals.where("new IS NOT NULL AND (old IS NULL OR new > old)")) as won:
+            before, after = won.where("old IS NOT NULL").select("old.*"), won.select("new.*")
+            days = days_of(before.union(after), spec.day)
+            yield Change(before, after, days)
             swap_rows(memory, days, after, after)
 
 
@@ -88,7 +84,9 @@ def first_seen(memory: Table, batch: DataFrame) -> Iterator[Change]:
     spec = memory.spec
     dated = spec.dated(batch.select(*spec.columns))
     days = days_of(dated, spec.day)
-    with cached(dated.distinct().subtract(memory.read(days))) as fresh:
+    seen = memory.read(days).selectExpr("struct(*) AS row")
+    unseen = dated.selectExpr("struct(*) AS row").distinct().join(seen, "row", "left_anti")
+    with cached(unseen.select("row.*")) as fresh:
         yield Change(fresh.limit(0), fresh, days)
         memory.append(fresh)
 
@@ -108,10 +106,10 @@ def adjust_totals(
     """
     group, stamp = totals.spec.key, stamp or {}
     measures = {count: F.lit(1), **sums}
-    added = change.after.select(*group, *(value.alias(name) for name, value in measures.items()))
-    undone = change.before.select(*group, *((-value).alias(name) for name, value in measures.items()))
+    measured = change.map(lambda rows: rows.withColumns(measures).select(*group, *measures))
+    undone = measured.before.withColumns({name: -F.col(name) for name in measures})
     moves = (
-        drill_across([added, undone], group)
+        drill_across([measured.after, undone], group)
         .where(reduce(or_, (F.col(name) != 0 for name in measures)))
         .select("*", *(F.lit(value).alias(name) for name, value in stamp.items()))
     )

@@ -28,11 +28,10 @@ def require_unique(rows: DataFrame, key: str) -> DataFrame:
 
     The test rides on the plan that uses the rows, so they are not computed once more for it.
     """
-    others = [F.first(name).alias(name) for name in rows.columns if name != key]
-    counted = rows.groupBy(key).agg(F.count("*").alias("_rows"), *others)
-    complaint = F.format_string(f"{key} must be unique and not null: %s has %d rows", key, "_rows")
-    is_sound = F.col(key).isNotNull() & (F.col("_rows") == 1)
-    return counted.where(F.assert_true(is_sound, complaint).isNull()).select(*rows.columns)
+    counted = rows.groupBy(key).agg(F.expr("count(*) AS _rows"), F.expr("first(struct(*)) AS _row"))
+    complaint = f"printf('{key} must be unique and not null: %s has %d rows', `{key}`, _rows)"
+    sound = counted.where(f"assert_true(`{key}` IS NOT NULL AND _rows = 1, {complaint}) IS NULL")
+    return sound.select(*(name if name == key else f"_row.{name}" for name in rows.columns))
 
 
 def grain_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -116,16 +115,22 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def daily_freshness(rows: DataFrame, feed: str, time: str, late_after: timedelta) -> DataFrame:
-    """Each feed's volume, lateness and running high-water mark for each UTC day of arrival."""
+def lateness_measures(time: str, late_after: timedelta) -> list[Column]:
+    """Aggregates that count rows by their lag, which runs from their time to their arrival."""
     lag = micros_between(time, ARRIVAL)
-    days = rows.groupBy(feed, utc_day(ARRIVAL).alias("ingest_day")).agg(
+    return [
         F.count("*").alias("row_count"),
         F.count_if(lag.isNull()).alias("untimed_rows"),
         F.count_if(lag < 0).alias("early_rows"),
         F.count_if(lag > to_micros(late_after)).alias("late_rows"),
         F.max(lag).alias("max_lag_micros"),
-        F.max(time).alias("high_water_mark"),
+    ]
+
+
+def daily_freshness(rows: DataFrame, feed: str, time: str, late_after: timedelta) -> DataFrame:
+    """Each feed's volume, lateness and running high-water mark for each UTC day of arrival."""
+    days = rows.groupBy(feed, utc_day(ARRIVAL).alias("ingest_day")).agg(
+        *lateness_measures(time, late_after), F.max(time).alias("high_water_mark")
     )
     so_far = F.max("high_water_mark").over(Window.partitionBy(feed).orderBy("ingest_day"))
     return days.withColumn("high_water_mark", F.coalesce(so_far, instant(BEGINNING_OF_TIME)))

@@ -53,11 +53,8 @@ def unknown_member(dimension: DataFrame, keys: Keys, values: Mapping[str, Any])
 
 def match_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Set two tables side by side: the key, and structs `old` and `new` that are null if absent."""
-    sides = [
-        rows.select(key, F.struct(*rows.columns).alias(name))
-        for name, rows in (("old", old), ("new", new))
-    ]
-    return sides[0].join(sides[1], key, "full")
+    old, new = old.selectExpr(key, "struct(*) AS old"), new.selectExpr(key, "struct(*) AS new")
+    return old.join(new, key, "full")
 
 
 def differs(columns: Sequence[str], null_safe: bool = True) -> Column:
@@ -128,8 +125,8 @@ def scd2_merge(
     incoming = require_unique(snapshot.select(keys.natural, *attributes), keys.natural)
 
     def version(side: str, **given: Column) -> Column:
-        fields = (given.get(name, F.col(f"{side}.{name}")).alias(name) for name in dimension.columns)
-        return F.struct(*fields)
+        named = {name: value.alias(name) for name, value in given.items()}
+        return F.struct(*(named.get(name, f"{side}.{name}") for name in dimension.columns))
 
     def begun(start: Column, key: Column | None = None) -> Column:
         key = version_key(keys.natural, start) if key is None else key
@@ -171,6 +168,17 @@ def scd2_close(
     return lookup(dimension, listed, keys.natural).withColumns(closing).drop("_listed")
 
 
+def scd2_insert(
+    dimension: DataFrame, snapshot: DataFrame, keys: Keys, load_time: datetime
+) -> DataFrame:
+    """Begin a version at the load time for each member without an open one, and end none."""
+    now = instant(load_time)
+    still_open = known_members(dimension, keys).where("is_current")
+    lacking = require_unique(snapshot, keys.natural).join(still_open, keys.natural, "left_anti")
+    begun = lacking.withColumns({keys.surrogate: version_key(keys.natural, now), **open_from(now)})
+    return dimension.unionByName(begun)
+
+
 def scd3_upsert(
     dimension: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str], load_time: datetime
 ) -> DataFrame:

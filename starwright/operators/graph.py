@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starwright.functions.money import total
 from starwright.operators.aggregates import drill_across
 from starwright.operators.skew import lookup
-from starwright.session import materialize, scratch_folder
+from starwright.session import cached, materialize, scratch_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -86,7 +86,9 @@ def shortest_hops(links: DataFrame, origins: DataFrame) -> DataFrame:
     return reached.select("node", "hops", "origin")
 
 
-def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(
+    links: DataFrame, iterations: int, damping: float, links_per_lane: int = 100_000
+) -> DataFrame:
     """Each `node` with `in_links`, `out_links` and its `score` after so many iterations.
 
     Self-links are dropped and repeated links count once. Nodes without outgoing links share their
@@ -96,14 +98,25 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     ends = links.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, in_links, out_links)")
     nodes = materialize(drill_across([ends], ["node"]), "nodes")
     node_count = max(nodes.count(), 1)
+
+    # The links are partitioned once for all iterations, with a hub's links salted into lanes.
+    lanes = f"ceil(out_links / {links_per_lane})"
+    laned = lookup(links, nodes.selectExpr("node AS source", "out_links"), "source").selectExpr(
+        "source", "target", f"pmod(xxhash64(target), {lanes}) + 1 AS lane"
+    )
+    nothing_received = nodes.withColumn("score", F.lit(0.0))
     scores = nodes.withColumn("score", F.lit(1 / node_count))
-    for _ in range(iterations):
-        stranded = scores.where("out_links = 0").agg(total("score")).first()[0]
-        base = (1 - damping + damping * stranded) / node_count
-        shares = scores.where("out_links > 0").selectExpr(
-            "node AS source", "score / out_links AS score"
-        )
-        received = lookup(links, shares, "source", how="inner").selectExpr("target AS node", "score")
-        summed = drill_across([nodes, received], ["node"])
-        scores = materialize(summed.withColumn("score", base + damping * F.col("score")), "scores")
+    with cached(laned.repartition("source", "lane")) as routes:
+        for _ in range(iterations):
+            stranded = scores.where("out_links = 0").agg(total("score")).first()[0]
+            base = (1 - damping + damping * stranded) / node_count
+            shares = scores.where("out_links > 0").selectExpr(
+                "node AS source",
+                f"explode(sequence(1, {lanes})) AS lane",
+                "score / out_links AS score",
+            )
+            sent = routes.join(shares, ["source", "lane"]).selectExpr("target AS node", "score")
+            received = drill_across([nothing_received, sent], ["node"])
+            damped = received.withColumn("score", base + damping * F.col("score"))
+            scores = materialize(damped, "scores")
     return scores

@@ -1,14 +1,32 @@
-"""Checks of a stored star. Nothing enforces its foreign keys, so they are measured."""
+"""Checks of a stored star. Parquet enforces no constraints, so they are measured."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.aggregates import stack
+from starwright.operators.checks import interval_faults
+from starwright.operators.dimensions import known_members
 from starwright.operators.skew import lookup
+from starwright.plans.model import Dimension, Fact
 from starwright.plans.warehouse import Warehouse
 
 
+def audit_star(warehouse: Warehouse) -> DataFrame:
+    """The number of `violations` of each `rule` in each dimension and fact; 0 in a sound star."""
+    star = warehouse.star
+    offenders = {
+        **{dimension.name: _dimension_faults(warehouse, dimension) for dimension in star.dimensions},
+        **{fact.name: _fact_faults(warehouse, fact) for fact in star.facts},
+    }
+    return stack(
+        rows.agg(F.lit(table), F.lit(rule), F.count("*")).toDF("table_name", "rule", "violations")
+        for table, rules in offenders.items()
+        for rule, rows in rules.items()
+    )
+
+
 def flag_orphans(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Add `is_orphan`: whether any surrogate key of a fact row is absent from its dimension."""
     rows = rows.withColumn("is_orphan", F.lit(False))
@@ -19,3 +37,30 @@ def flag_orphans(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
             is_orphan = F.col("is_orphan") | ~F.col(key).eqNullSafe(F.col("_found"))
             rows = lookup(rows, members, key).withColumn("is_orphan", is_orphan).drop("_found")
     return rows
+
+
+def _dimension_faults(warehouse: Warehouse, dimension: Dimension) -> dict[str, DataFrame]:
+    rows, keys = warehouse.read(dimension), dimension.keys
+    members = known_members(rows, keys)
+    if dimension.tracked:
+        per_member = {"unbroken_versions": interval_faults(members, [keys.natural])}
+    else:
+        per_member = {"one_row_per_member": _repeated(members, keys.natural)}
+    return {"unique_key": _repeated(rows, keys.surrogate), **per_member}
+
+
+def _fact_faults(warehouse: Warehouse, fact: Fact) -> dict[str, DataFrame]:
+    rows = warehouse.read(fact)
+    faults = {
+        "unique_key": _repeated(rows, "event_id"),
+        "keys_have_members": flag_orphans(warehouse, rows).where("is_orphan"),
+    }
+    if warehouse.star.calendar:
+        days = warehouse.read(warehouse.star.calendar)
+        dated = rows.dropna(subset="date_sk")
+        faults["days_in_calendar"] = lookup(dated, days, "date_sk", how="left_anti")
+    return faults
+
+
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where("count > 1")

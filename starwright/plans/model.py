@@ -222,6 +222,10 @@ class Star:
         """Everything that has a table."""
         return [*([self.calendar] if self.calendar else []), *self.dimensions, *self.facts]
 
+    def dimensions_of(self, fact: Fact) -> list[Dimension]:
+        """The star's dimensions to which the fact has a key."""
+        return [each for each in self.dimensions if each.keys.surrogate in fact.dimension_keys]
+
     def around(self, *facts: Fact) -> Star:
         """The part of the star that is needed to load these facts."""
         lookups = [lookup for fact in facts for lookup in fact.lookups]

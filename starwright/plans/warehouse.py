@@ -94,14 +94,17 @@ class Warehouse:
     def query(
         self, fact: Fact, by: Sequence[str], sums: Mapping[str, Column], subtotals: bool = False
     ) -> DataFrame:
-        """Sum over a stored fact by its own columns, calendar parts or dimension attributes."""
-        dimensions = {
-            lookup.dimension.keys.surrogate: self.read(lookup.dimension)
-            for lookup in fact.lookups
-            if lookup.dimension in self.star.dimensions
-        }
+        """Sum over a stored fact by its own columns, calendar parts or dimension attributes.
+
+        An attribute that several dimensions have is written like `dim_customer.status_code`.
+        """
+        owners = {name: owner for owner, _, name in (entry.rpartition(".") for entry in by)}
+        dimensions = {}
+        for dimension in self.star.dimensions_of(fact):
+            foreign = [name for name, owner in owners.items() if owner not in ("", dimension.name)]
+            dimensions[dimension.keys.surrogate] = self.read(dimension).drop(*foreign)
         dated = self.read(fact).select("*", *calendar_parts("date_sk"))
-        return star_query(dated, dimensions, by, sums, subtotals)
+        return star_query(dated, dimensions, list(owners), sums, subtotals)
 
     def publish_views(self) -> None:
         """Offer the present state of every table to Spark SQL under the table's name."""

@@ -17,12 +17,13 @@ DEFAULT_BATCH_BYTES = 64 * 2**30
 class StreamJob(ABC):
     """A stream from feed folders into the tables of a store.
 
-    Corrections and late rows may come after any delay, so no watermark could expire state without
-    changing the result. These jobs therefore keep their state in day-stored tables, which grow on
+    Where corrections and late rows may come after any delay, no watermark could expire state
+    without changing the result. Such jobs keep their state in day-stored tables, which grow on
     storage rather than on executors, and of which a batch rewrites only the days that it touches.
     """
 
     feeds: ClassVar[tuple[TableSpec, ...]]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, store: Store) -> None:
         self.store = store
@@ -54,6 +55,7 @@ class StreamJob(ABC):
         return (
             self.select(*streams)
             .writeStream.foreachBatch(self._on_batch)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_checkpoints/{type(self).__name__}")
             .trigger(**trigger or {"availableNow": True})
             .start()
