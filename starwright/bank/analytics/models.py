@@ -39,7 +39,8 @@ def customer_behaviour_segments(spark: SparkSession, source: str, segments: int
     usage = events.groupBy("customer_id").agg(*counts_by_process(ACTIVITY_FACTS))
     usage = materialize(usage, "usage")
     scaled = {f"log_{name}": F.log1p(name) for name in usage.drop("customer_id").columns}
-    return add_cluster(usage.withColumns(scaled), list(scaled), segments, "segment_no").drop(*scaled)
+    clustered = add_cluster(usage.withColumns(scaled), list(scaled), segments, "segment_no")
+    return clustered.drop(*scaled)
 
 
 def transfer_failure_model(spark: SparkSession, source: str, cut: datetime = FEBRUARY) -> DataFrame:
@@ -124,8 +125,8 @@ def atm_cash_forecast(
     """
     first_day, start = F.lit(cut.date()), F.lit(cut.date() - timedelta(days=training_days))
     last_day, is_past = F.last_day(first_day), F.col("date_sk") < first_day
-    daily = _daily_withdrawals(Feeds(spark, source)).where(F.col("date_sk").between(start, last_day))
-    daily = materialize(daily, "withdrawals")
+    daily = _daily_withdrawals(Feeds(spark, source))
+    daily = materialize(daily.where(F.col("date_sk").between(start, last_day)), "withdrawals")
 
     calendar = expand_days(spark.range(1), start, last_day).drop("id")
     volumes = drill_across([calendar, daily.where(is_past).select("date_sk", "count")], ["date_sk"])

@@ -12,8 +12,8 @@ from starwright.bank.star import UNKNOWN_CHANNEL
 from starwright.functions.money import minus, or_zero, total
 from starwright.functions.times import utc_day
 from starwright.operators.aggregates import stack
+from starwright.operators.as_of import VersionLookup
 from starwright.operators.skew import lookup
-from starwright.operators.temporal import VersionLookup
 from starwright.plans.facts import is_event
 from starwright.plans.model import Fact
 from starwright.sources.feeds import Feeds
@@ -59,7 +59,7 @@ def _events_of(feeds: Feeds, facts: Sequence[Fact], columns: Sequence[str]) -> D
     fixed = {each.dimension.keys.natural: each.member for each in first.lookups}
     wanted = [sources[name] for name in columns if name in sources]
     latest = feeds.latest(first.feed, *wanted, *(name for fact in facts for name in fact.where))
-    values = [F.col(sources[name]) if name in sources else F.lit(fixed.get(name)) for name in columns]
+    values = [sources.get(name) or F.lit(fixed.get(name)) for name in columns]
     labelled = latest.select(process_label(facts), *values).toDF("process_name", *columns)
     return labelled.dropna(subset="process_name")
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starwright.bank.feeds import ACCOUNT_STATUSES, ADDRESSES, APP_EVENTS, LEDGER
 from starwright.functions.money import or_zero
+from starwright.operators.as_of import VersionLookup
 from starwright.operators.intervals import flatten_intervals
-from starwright.operators.temporal import VersionLookup
 from starwright.session import materialize, run_concurrently
 from starwright.sources.feeds import Feeds
 

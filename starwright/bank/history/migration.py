@@ -13,9 +13,9 @@ from starwright.bank.star import CUSTOMER
 from starwright.functions.keys import or_unknown, version_key
 from starwright.functions.money import or_zero
 from starwright.operators.aggregates import stack
+from starwright.operators.as_of import VersionLookup
 from starwright.operators.dimensions import VALIDITY_DDL, known_members, unknown_member
 from starwright.operators.repair import repoint_to_split_versions, split_versions
-from starwright.operators.temporal import VersionLookup
 from starwright.operators.versions import versions_from_changes
 from starwright.plans.model import fact_table
 from starwright.sources.feeds import Feeds

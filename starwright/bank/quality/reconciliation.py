@@ -18,8 +18,8 @@ from starwright.bank.feeds import (
 from starwright.bank.star import UNKNOWN_ID
 from starwright.functions.times import utc_day
 from starwright.operators.dimensions import differs, match_rows
+from starwright.operators.matching import attach_nearest, pair_in_order
 from starwright.operators.skew import lookup
-from starwright.operators.temporal import attach_nearest, pair_in_order
 from starwright.sources.feeds import Feeds
 from starwright.sources.tables import with_values
 

@@ -20,15 +20,15 @@ from starwright.sources.tables import ARRIVAL, TableSpec
 def raw_layer_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Reload all twelve feeds, unchanged and with every repeat, and report what each day holds.
 
-    No table is emptied until every feed has passed its schema check. Tables are stored by day,
-    with each customer's or account's rows next to each other.
+    Nothing is written until every feed has passed its schema check. Each table is emptied and
+    filled in one step, so a feed that is refused for a null key leaves the old rows in place.
+    Tables are stored by day, with each customer's or account's rows next to each other.
     """
     feeds, store = Feeds(spark, source), Store(spark, target)
 
     def reload(spec: TableSpec) -> DataFrame:
-        table, rows = store.table(spec), feeds.rows(spec)
-        table.clear()
-        table.append(rows)
+        table = store.table(spec)
+        table.replace(feeds.rows(spec))
         return table.read().select(
             F.lit(spec.name).alias("table_name"),
             *([spec.day] if spec.day else []),
@@ -49,14 +49,19 @@ def raw_layer_load(spark: SparkSession, source: str, target: str | None = None)
 
 
 def land_customer_files(
-    spark: SparkSession, files: str, target: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession,
+    files: str,
+    target: str | None = None,
+    load_time: datetime = LOAD_TIME,
+    **dialect: str,
 ) -> DataFrame:
     """Land CSV files of the customer master, and set aside records that cannot be trusted.
 
     Returns this run's records from both the raw table and its quarantine, each with its `outcome`.
+    `dialect` overrides options of Spark's CSV reader, such as `sep` or `lineSep`.
     """
     store, audit = Store(spark, target), Audit("core", load_time)
-    land_csv_files(store, files, CUSTOMERS, audit)
+    land_csv_files(store, files, CUSTOMERS, audit, **dialect)
     landed = store.table(CUSTOMERS).read().withColumn("outcome", F.lit(LANDED))
     refused = store.table(quarantine_of(CUSTOMERS)).read()
     records = stack([landed, refused]).where(F.col("_batch_id") == audit.batch_id)

@@ -50,10 +50,11 @@ class SampleBank:
     def customers(self, spark: SparkSession, count: int) -> DataFrame:
         """Active personal customers who all joined on the first morning."""
         draw, joined = Draws(self.seed, "customer_id"), instant(self.start + 9 * HOUR)
+        days_younger = draw.integer("born", 0, 2000).cast("int")
         return with_values(
             numbered_ids(spark, count, "customer_id", "CUST"),
             legal_name=F.concat(F.lit("Sample "), "customer_id"),
-            birth_date=F.date_add(F.lit(date(1985, 1, 1)), draw.integer("born", 0, 2000).cast("int")),
+            birth_date=F.date_add(F.lit(date(1985, 1, 1)), days_younger),
             gender_code=draw.choice("gender", ["M", "F"]),
             segment_code="PERSONAL",
             status_code="ACTIVE",

@@ -19,7 +19,7 @@ from starwright.bank.star import ACTIVITY_FACTS, BALANCE_VIEW, BANK, DEPOSIT, WI
 from starwright.functions import times
 from starwright.functions.money import total
 from starwright.operators.aggregates import drill_across
-from starwright.operators.temporal import attach_nearest
+from starwright.operators.matching import attach_nearest
 from starwright.sources.feeds import Feeds
 
 

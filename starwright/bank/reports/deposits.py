@@ -12,9 +12,9 @@ from starwright.bank.star import DEPOSIT
 from starwright.functions.money import share_of, total
 from starwright.functions.times import utc_day, utc_month
 from starwright.operators.aggregates import drill_across, top_per_group
+from starwright.operators.as_of import VersionLookup
 from starwright.operators.calendar import day_range, expand_days
 from starwright.operators.skew import lookup
-from starwright.operators.temporal import VersionLookup
 from starwright.session import materialize
 from starwright.sources.feeds import Feeds
 

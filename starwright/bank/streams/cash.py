@@ -19,8 +19,8 @@ from starwright.bank.schedule import MONTHLY_LOADS
 from starwright.operators.aggregates import stack
 from starwright.operators.changes import first_seen
 from starwright.operators.incremental import upsert
+from starwright.operators.matching import join_within
 from starwright.operators.skew import lookup
-from starwright.operators.temporal import join_within
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.store import Step, Store
 from starwright.sources.tables import TableSpec

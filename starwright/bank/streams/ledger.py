@@ -11,11 +11,12 @@ from starwright.bank.events import POSTING_COLUMNS, as_fact_rows, postings, with
 from starwright.bank.feeds import ACCOUNT_STATUSES, ADDRESSES, LEDGER
 from starwright.bank.schedule import MONTHLY_LOADS
 from starwright.bank.star import DEPOSIT
+from starwright.operators.as_of import VersionLookup
 from starwright.operators.changes import adjust_totals, latest_row_memory, superseding
-from starwright.operators.incremental import swap_rows
-from starwright.operators.temporal import VersionLookup
+from starwright.operators.incremental import stored_as
 from starwright.plans.facts import is_event
 from starwright.plans.model import fact_table
+from starwright.session import materialize
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.store import Step, Store
 from starwright.sources.tables import TableSpec
@@ -40,7 +41,8 @@ class DepositFact(StreamJob):
 
     Args:
         store: Where the fact is kept.
-        dimensions: The feeds with the two histories and the channels, read anew for each batch.
+        dimensions: The feeds with the channels and the two histories. The histories are prepared
+            once, so a job that is started anew picks up their later rows.
     """
 
     feeds = (LEDGER,)
@@ -48,21 +50,22 @@ class DepositFact(StreamJob):
     def __init__(self, store: Store, dimensions: Feeds) -> None:
         super().__init__(store)
         self._dimensions = dimensions
+        self._addresses = _version_starts(dimensions, ADDRESSES, "address_from")
+        self._statuses = _version_starts(dimensions, ACCOUNT_STATUSES, "status_from")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         latest = latest_row_memory(LEDGER, "deposit_ledger_event", DEPOSIT.feed_columns)
         with superseding(self.store.table(latest), batch) as change:
-            events = as_fact_rows(change.after, LEDGER)
-            deposits = self._resolve(events.where(is_event(DEPOSIT)))
-            swap_rows(self.store.table(LIVE_DEPOSITS), change.days, events, deposits, step)
-
-    def _resolve(self, deposits: DataFrame) -> DataFrame:
-        for history, name in ((ADDRESSES, "address_from"), (ACCOUNT_STATUSES, "status_from")):
-            member = history.key[0]
-            starts = self._dimensions.rows(history).select(*history.key).distinct()
-            versions = VersionLookup(starts.withColumn(name, F.col("valid_from")), member)
-            deposits = versions.attach(deposits, member, "event_ts")
-        return with_listed_channel(deposits, self._dimensions)
+            deposits = change.map(lambda rows: as_fact_rows(rows.where(is_event(DEPOSIT)), LEDGER))
+            located = self._addresses.attach(deposits.after, "customer_id", "event_ts")
+            resolved = self._statuses.attach(located, "account_id", "event_ts")
+            with stored_as(self.store.table(LIVE_DEPOSITS), deposits.before) as superseded:
+                superseded.replace_with(with_listed_channel(resolved, self._dimensions), step)
+
+
+def _version_starts(feeds: Feeds, history: TableSpec, name: str) -> VersionLookup:
+    starts = materialize(feeds.rows(history).select(*history.key).distinct(), "starts")
+    return VersionLookup(starts.withColumn(name, F.col("valid_from")), history.key[0])
 
 
 class AccountBalances(StreamJob):

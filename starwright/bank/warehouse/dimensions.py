@@ -26,7 +26,9 @@ def customer_snapshot(
     return publish_view(snapshot.withColumn("valid_from", instant(load_time)), "customer_snapshot")
 
 
-def account_snapshot(spark: SparkSession, source: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def account_snapshot(
+    spark: SparkSession, source: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Publish the view of each account with the status that its history ends on, all decoded."""
     codes = [name for name in ACCOUNT.attributes if name != "opened_at"]
     snapshot = take_snapshot(ACCOUNT, Feeds(spark, source)).select(

@@ -125,7 +125,7 @@ def _load_figures(part: Calendar | Dimension | Fact) -> _Figures:
         return {"closed_rows": F.count("valid_to")}
     if not isinstance(part, Fact):
         return {}
-    lacks_member = _is_unknown("customer_sk") | _is_unknown("account_sk") | _is_unknown("channel_sk")
+    lacks_member = F.array_contains(F.array("customer_sk", "account_sk", "channel_sk"), UNKNOWN_KEY)
     return {
         "unknown_rows": F.count_if(lacks_member),
         "high_water_mark": F.coalesce(F.max("event_ts"), instant(BEGINNING_OF_TIME)),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+import starwright
 from starwright.bank.raw.generation import generate_bank
 from starwright.bank.raw.sample_data import SampleBank
 from starwright.bank.star import BANK
@@ -41,7 +42,8 @@ def _audit(options: argparse.Namespace) -> None:
     """Check a stored star's keys and versions, and fail if any rule is broken."""
     broken = audit_star(_warehouse(options)).where("violations > 0").collect()
     if broken:
-        raise SystemExit("\n".join(f"{table}: {count} break {rule}" for table, rule, count in broken))
+        findings = (f"{table} has {count} violations of {rule}" for table, rule, count in broken)
+        raise SystemExit("\n".join(findings))
     print("No rule is broken.")
 
 
@@ -87,15 +89,16 @@ def _moment(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starwright", description="Star-schema warehouses on Spark")
+    parser = argparse.ArgumentParser(prog="starwright", description=starwright.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command) -> argparse.ArgumentParser:
+    def add(command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
-    generate, refresh, audit, sql, _, run = map(add, (_generate, _refresh, _audit, _sql, _jobs, _run))
+    generate, refresh, audit, sql, run = map(add, (_generate, _refresh, _audit, _sql, _run))
+    add(_jobs)
     generate.add_argument("--target", required=True, help="folder of the raw layer")
     generate.add_argument("--customers", type=int, default=500)
     generate.add_argument("--seed", type=int, default=SampleBank.seed)
@@ -106,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--source", required=True, help="folder of the feeds or the raw layer")
     for command in (sql, run):
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    refresh.add_argument("--load-time", type=_moment, default=datetime.now(UTC), help="default: now")
+    refresh.add_argument("--load-time", type=_moment, default=datetime.now(UTC))
     sql.add_argument("query")
     run.add_argument("job")
     run.add_argument("--target", help="folder for the tables that the job keeps")

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.functions.money import total
-from starwright.operators.aggregates import drill_across
-from starwright.operators.dimensions import match_rows
-from starwright.operators.incremental import days_of, stored_matches, swap_rows
-from starwright.operators.latest import greatest_per_key, recency
+from starwright.operators.aggregates import drill_across, stack
+from starwright.operators.incremental import days_of, stored_anywhere, stored_as
+from starwright.operators.latest import recency
 from starwright.session import cached
 from starwright.sources.store import Day, Step, Table
 from starwright.sources.tables import TableSpec
@@ -63,16 +62,31 @@ def _memory(feed: TableSpec, name: str, columns: Sequence[str]) -> TableSpec:
 def superseding(memory: Table, batch: DataFrame) -> Iterator[Change]:
     """The latest rows of the batch's ids before and after it, in whatever order batches come."""
     spec = memory.spec
-    order = [name for name in spec.columns if name not in spec.key]
-    latest = greatest_per_key(batch.select(*spec.columns), spec.key, order)
-    with cached(spec.dated(latest)) as offered:
-        rivals = match_rows(stored_matches(memory, offered), offered, spec.key[0])
-        # Within one id, comparing whole rows left to right is comparing their recency.
-        with cached(rivals.where("new IS NOT NULL AND (old IS NULL OR new > old)")) as won:
-            before, after = won.where("old IS NOT NULL").select("old.*"), won.select("new.*")
-            days = days_of(before.union(after), spec.day)
-            yield Change(before, after, days)
-            swap_rows(memory, days, after, after)
+    offered = spec.dated(batch.select(*spec.columns))
+    with (
+        stored_anywhere(memory, batch) as stored,
+        cached(_winners_and_losers(stored.read(), offered, spec.key)) as rows,
+    ):
+        before, after = (rows.where(side).drop("_wins") for side in ("NOT _wins", "_wins"))
+        yield Change(before, after, days_of(rows, spec.day))
+        with stored_as(memory, before) as beaten:
+            beaten.replace_with(after)
+
+
+def _winners_and_losers(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The offered rows that are now their id's latest, and the stored rows that they supersede."""
+    old = stored.selectExpr(*key, "struct(*) AS old")
+    new = offered.selectExpr(*key, "struct(*) AS new")
+    # Within one id, comparing whole rows left to right is comparing their recency.
+    return (
+        stack([old, new])
+        .groupBy(*key)
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .where("old IS NULL OR new > old")
+        .selectExpr("stack(2, false, old, true, new) AS (_wins, row)")
+        .dropna(subset="row")
+        .select("_wins", "row.*")
+    )
 
 
 @contextmanager

@@ -41,14 +41,17 @@ def grain_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """
     content = [name for name in spec.columns if name not in spec.key and not name.startswith("_")]
     has_null = F.expr(" OR ".join(f"`{name}` IS NULL" for name in spec.key))
+    broken = rows.groupBy(*spec.key).count().where((F.col("count") > 1) | has_null)
+    # Contents are compared for the few broken keys only. As structs, null keys find their rows too.
+    key = F.struct(*spec.key)
     return (
-        rows.groupBy(*spec.key)
+        rows.join(broken.select(key.alias("_key")), key == F.col("_key"), "left_semi")
+        .groupBy(*spec.key)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(ARRIVAL).alias("delivery_count"),
             F.count_distinct(F.struct(*content)).alias("variant_count"),
         )
-        .where((F.col("row_count") > 1) | has_null)
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -31,26 +33,52 @@ def days_of(rows: DataFrame, day: str = "date_sk") -> set[Day]:
     return {entry[0] for entry in rows.agg(F.collect_set(F.struct(day))).first()[0]}
 
 
-def stored_matches(table: Table, batch: DataFrame) -> DataFrame:
-    """The stored rows, of any day, whose id the batch holds. Runs a job over the batch.
+@dataclass(frozen=True)
+class StoredRows:
+    """Some rows of a table, given by their ids and the days that hold them.
 
-    Files are sorted by id, so the batch's id range lets the scan skip row groups whenever ids are
-    issued in order.
+    The id is the table's first key column. The ids are cached, so Spark knows their true size, and
+    when they are few it rewrites the days without shuffling them for a join.
+    """
+
+    table: Table
+    ids: DataFrame
+    days: set[Day]
+
+    def read(self) -> DataFrame:
+        """The rows themselves."""
+        return self.table.read(self.days).join(self.ids, self.ids.columns, "left_semi")
+
+    def replace_with(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Swap these rows for others in one write. Days that lose nothing keep their files."""
+        columns = self.table.spec.columns
+        kept = self.table.read(self.days).join(self.ids, self.ids.columns, "left_anti")
+        self.table.replace_days(self.days, kept.select(columns).union(rows.select(columns)), step)
+
+
+@contextmanager
+def stored_as(table: Table, rows: DataFrame) -> Iterator[StoredRows]:
+    """The stored rows that have the id and the day of these rows."""
+    key, day = table.spec.key[0], table.spec.day
+    with cached(rows.select(key, day)) as places:
+        yield StoredRows(table, places.select(key), days_of(places, day))
+
+
+@contextmanager
+def stored_anywhere(table: Table, batch: DataFrame) -> Iterator[StoredRows]:
+    """The stored rows, of any day, whose id the batch holds. The search reads the id column only.
+
+    Files are sorted by id, so the batch's id range lets it skip row groups whenever ids are issued
+    in order.
     """
     key = table.spec.key[0]
+    if not table.days():
+        yield StoredRows(table, table.read().select(key), set())
+        return
     low, high = batch.agg(F.min(key), F.max(key)).first()
     in_range = table.read().where(F.col(key).between(F.lit(low), F.lit(high)))
-    return in_range.join(batch.select(key), key, "left_semi")
-
-
-def swap_rows(
-    table: Table, days: Iterable[Day], gone: DataFrame, added: DataFrame, step: Step | None = None
-) -> None:
-    """Rewrite some days without the ids of `gone` and with `added`. Other days stay as stored."""
-    days, key, columns = set(days), table.spec.key[0], table.spec.columns
-    if days:
-        kept = table.read(days).join(gone.select(key), key, "left_anti")
-        table.replace_days(days, kept.select(columns).union(added.select(columns)), step)
+    with stored_as(table, in_range.join(batch.select(key).distinct(), key, "left_semi")) as stored:
+        yield stored
 
 
 def upsert(
@@ -61,23 +89,16 @@ def upsert(
 ) -> None:
     """Replace the stored rows whose id is in the delta, and add the rest.
 
-    The id is the table's first key column. Only days that gain or lose a row are rewritten, and a
-    row that moves to another day leaves its old one. With `combine`, the new rows are what it
-    makes of the stored rows of these ids and the delta, and each must fall on a day of either.
+    A row that moves to another day leaves its old one. With `combine`, the new rows are what it
+    makes of the stored rows of these ids and the delta.
     """
-    if not table.days():
-        table.replace(combine(table.read(), delta) if combine else delta, step)
-        return
-    day, key = table.spec.day, table.spec.key[0]
-    with cached(table.spec.dated(delta)) as delta:
-        days = days_of(stored_matches(table, delta).select(day).union(delta.select(day)), day)
-        merged = delta
-        if combine:
-            merged = combine(table.read(days).join(delta.select(key), key, "left_semi"), delta)
-        swap_rows(table, days, delta, merged, step)
+    is_read_twice = bool(table.days())
+    with cached(delta) if is_read_twice else nullcontext(), stored_anywhere(table, delta) as stored:
+        stored.replace_with(combine(stored.read(), delta) if combine else delta, step)
 
 
 def update_in_place(table: Table, changed: DataFrame) -> None:
     """Replace stored rows by changed ones that stay on their day, so no other day is searched."""
-    with cached(changed):
-        swap_rows(table, days_of(changed, table.spec.day), changed, changed)
+    with cached(changed), stored_as(table, changed) as stored:
+        if stored.days:
+            stored.replace_with(changed)

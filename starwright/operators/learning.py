@@ -33,7 +33,9 @@ def add_probability(
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    learner = LogisticRegression(labelCol=label, regParam=1 / count, standardization=False, tol=1e-5)
+    learner = LogisticRegression(
+        labelCol=label, regParam=1 / count, standardization=False, maxIter=30, tol=1e-4
+    )
     scored = learner.fit(hasher.transform(examples)).transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 

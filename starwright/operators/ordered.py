@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starwright.operators.skew import find_heavy_keys
+from starwright.operators.skew import heavy_key_test
 from starwright.session import materialize
 
 MAX_WINDOW_ROWS_OPTION = "spark.starwright.maxWindowRows"
@@ -33,7 +33,8 @@ def _last_value(value: Column) -> Column:
 class OrderedGroups:
     """Rows grouped by `key` and sorted by ascending `order`. Each method adds one column.
 
-    Rows that tie on the order must be interchangeable for the values that are computed.
+    With `backwards`, a method starts from a key's last row. Rows that tie on the order must be
+    interchangeable for the values that are computed.
     """
 
     _rows: DataFrame
@@ -47,10 +48,9 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Measure the keys, which runs a job over `rows`, and slice those that need it."""
         limit = rows.sparkSession.conf.get(MAX_WINDOW_ROWS_OPTION, str(DEFAULT_MAX_WINDOW_ROWS))
-        heavy = find_heavy_keys(rows, key, int(limit))
-        if not heavy:
+        is_heavy = heavy_key_test(rows, key, int(limit))
+        if is_heavy is None:
             return cls(rows, key, order, False)
-        is_heavy = heavy.contains(*key)
         # The origin lets a cut fall between tied rows. Cuts differ from run to run, so the slices
         # are written down once for all the branches that read them.
         slices = (
@@ -80,10 +80,15 @@ class OrderedGroups:
         local = F.lead(value).over(self._window(backwards=False))
         return self._or_nearest(name, local, value, backwards=True)
 
-    def fill(self, name: str, value: Column, backwards: bool = False) -> OrderedGroups:
-        """The nearest non-null `value` on this row or an earlier one, or else a later one."""
-        local = _last_value(value).over(self._so_far(backwards))
-        return self._or_nearest(name, local, value, backwards)
+    def fill(self, name: str, value: Column) -> OrderedGroups:
+        """The last non-null `value` up to and including this row."""
+        local = _last_value(value).over(self._so_far(backwards=False))
+        return self._or_nearest(name, local, value, backwards=False)
+
+    def running_min(self, name: str, value: Column, backwards: bool = False) -> OrderedGroups:
+        """The least non-null `value` up to and including this row."""
+        local = F.min(value).over(self._so_far(backwards))
+        return self._add(name, local, F.least(local, _CARRY), F.min(value), F.min, backwards)
 
     def running_sum(self, name: str, value: Column, backwards: bool = False) -> OrderedGroups:
         """The sum of the never-null `value` up to and including this row."""

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.keys import UNKNOWN_KEY, version_key
+from starwright.operators.as_of import VersionLookup
 from starwright.operators.dimensions import Keys, known_members
 from starwright.operators.incremental import update_in_place
 from starwright.operators.skew import lookup
-from starwright.operators.temporal import VersionLookup
 from starwright.operators.versions import versions_from_changes
 from starwright.sources.store import Table
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,30 +10,16 @@ from pyspark.sql import functions as F
 MAX_HEAVY_KEYS = 10_000
 
 
-@dataclass(frozen=True)
-class HeavyKeys:
-    """The hashes of the heaviest keys. A light key that shares one is merely treated as heavy."""
+def heavy_key_test(rows: DataFrame, key: Sequence[str], limit: int) -> Column | None:
+    """Count the rows per key, and give a test for the keys that have more than `limit`, if any.
 
-    hashes: tuple[int, ...]
-
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    @property
-    def complete(self) -> bool:
-        """Whether every heavy key is listed. If not, each of the rest has under 0.01% of rows."""
-        return len(self.hashes) < MAX_HEAVY_KEYS
-
-    def contains(self, *key: Column | str) -> Column:
-        """Whether a row's key is among them; never null."""
-        return F.xxhash64(*key).isin(*self.hashes)
-
-
-def find_heavy_keys(rows: DataFrame, key: Sequence[str], limit: int) -> HeavyKeys:
-    """Count the rows per key and list the keys that have more than `limit`, heaviest first."""
-    sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).count().where(F.col("count") > limit)
+    Only the hashes of the 10,000 heaviest are fetched, so any other key has under 0.01% of the
+    rows. A light key that shares a hash is merely treated as heavy.
+    """
+    hashed = F.xxhash64(*key)
+    sizes = rows.groupBy(hashed.alias("hash")).count().where(F.col("count") > limit)
     heaviest = sizes.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
-    return HeavyKeys(tuple(row["hash"] for row in heaviest))
+    return hashed.isin([row["hash"] for row in heaviest]) if heaviest else None
 
 
 def lookup(

@@ -17,10 +17,12 @@ _PACKAGE = Path(__file__).parent
 def plain_sql(job: Callable) -> str | None:
     """The job's result as one SQL statement, or None if no SQL can state it."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    query = path.read_text(encoding="utf-8")
-    candidates = (folder / "shared.sql" for folder in reversed(path.parents))
+    return with_shared(path.read_text(encoding="utf-8"), path.parent) if path.exists() else None
+
+
+def with_shared(query: str, folder: Path) -> str:
+    """The query with the common table expressions of one of the library's folders in scope."""
+    candidates = (level / "shared.sql" for level in (*reversed(folder.parents), folder))
     shared = [file for file in candidates if file.is_relative_to(_PACKAGE) and file.exists()]
     if not shared:
         return query

@@ -16,10 +16,8 @@ from starwright.plans.warehouse import Warehouse
 def audit_star(warehouse: Warehouse) -> DataFrame:
     """The number of `violations` of each `rule` in each dimension and fact; 0 in a sound star."""
     star = warehouse.star
-    offenders = {
-        **{dimension.name: _dimension_faults(warehouse, dimension) for dimension in star.dimensions},
-        **{fact.name: _fact_faults(warehouse, fact) for fact in star.facts},
-    }
+    offenders = {part.name: _dimension_faults(warehouse, part) for part in star.dimensions}
+    offenders |= {part.name: _fact_faults(warehouse, part) for part in star.facts}
     return stack(
         rows.agg(F.lit(table), F.lit(rule), F.count("*")).toDF("table_name", "rule", "violations")
         for table, rules in offenders.items()

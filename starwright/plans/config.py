@@ -79,10 +79,11 @@ def _fact(
     lookback_hours: float = 0,
     **options: Any,
 ) -> Fact:
+    links = (Lookup(**lookup | {"dimension": shared[lookup["dimension"]]}) for lookup in lookups)
     return Fact(
         fact_table(name, columns, stored_by),
         specs[feed],
-        lookups=tuple(Lookup(**each | {"dimension": shared[each["dimension"]]}) for each in lookups),
+        lookups=tuple(links),
         lookback=timedelta(hours=lookback_hours),
         **options,
     )

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.times import instant
+from starwright.functions.times import BEGINNING_OF_TIME, instant
 from starwright.operators.checks import require_unique
 from starwright.operators.dimensions import open_from, scd1_upsert, scd2_merge
 from starwright.operators.skew import lookup
@@ -59,7 +59,7 @@ def merge_snapshot(
     """The dimension after a load. Two rows whose hashed keys collide fail the job."""
     keys = dimension.keys
     if dimension.tracked:
-        first_from = dimension.first_from or load_time
+        first_from = BEGINNING_OF_TIME if dimension.backdate_first_version else load_time
         merged = scd2_merge(stored, snapshot, keys, dimension.tracked, load_time, first_from)
     else:
         validity = open_from(instant(load_time)) if "valid_from" in stored.columns else {}

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from starwright.functions.keys import UNKNOWN_KEY, or_unknown
 from starwright.functions.times import instant, local_day
+from starwright.operators.as_of import VersionLookup
 from starwright.operators.dimensions import known_members
 from starwright.operators.skew import lookup as join_members
-from starwright.operators.temporal import VersionLookup
 from starwright.plans.model import Dimension, Fact, Lookup
 from starwright.session import run_concurrently
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 from typing import Any
 
-from starwright.functions.times import BEGINNING_OF_TIME
 from starwright.operators.dimensions import VALIDITY, Keys
 from starwright.sources.tables import SchemaError, TableSpec
 
@@ -65,7 +64,8 @@ class Dimension:
         tracked: The attributes whose change begins a new version. Without any, members are
             overwritten in place, and validity columns are restamped at every load.
         unknown: The values of the unknown member. Its other attributes are null.
-        first_from: The start of a member's first version; None for the load time.
+        backdate_first_version: Whether a member's first version starts in 1900, so that it covers
+            all earlier events, rather than at the load that first sees the member.
     """
 
     table: TableSpec
@@ -75,7 +75,7 @@ class Dimension:
     joins: tuple[Join, ...] = ()
     tracked: tuple[str, ...] = ()
     unknown: Mapping[str, Any] = field(default_factory=dict)
-    first_from: datetime | None = BEGINNING_OF_TIME
+    backdate_first_version: bool = True
 
     @property
     def name(self) -> str:

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from starwright.functions.times import END_OF_TIME, assume_utc, from_unix_micros, instant
 from starwright.operators.latest import last_interval, latest_rows
@@ -68,8 +68,10 @@ class Feeds:
     def check(self, spec: TableSpec) -> None:
         """Raise unless the delivered files have the declared columns and types."""
         landed = self._landed(spec)
-        files = self.spark.read.option("mergeSchema", True)
-        check_schema((landed.read() if landed else files.parquet(self._path(spec))).schema, spec)
+        if landed:
+            check_schema(StructType.fromDDL(landed.revision().ddl), spec)
+        else:
+            check_schema(self.spark.read.parquet(self._path(spec), mergeSchema=True).schema, spec)
 
     def rows(self, spec: TableSpec) -> DataFrame:
         """Every delivered row, repeats and superseded ones too. Zoneless times count as UTC."""

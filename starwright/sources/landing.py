@@ -62,9 +62,10 @@ def quarantine_of(spec: TableSpec) -> TableSpec:
 
 
 def write_csv_files(rows: DataFrame, path: str) -> None:
-    """Export rows without their audit columns, such that `read_csv_records` gets them back exactly."""
+    """Export rows without their audit columns, as `read_csv_records` expects them."""
     content = rows.select(*(name for name in rows.columns if not name.startswith("_")))
-    content.write.options(**CSV_DIALECT).csv(path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    with_microseconds = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    content.write.options(**CSV_DIALECT).csv(path, timestampFormat=with_microseconds)
 
 
 def read_csv_records(spark: SparkSession, path: str, spec: TableSpec, **dialect: str) -> DataFrame:

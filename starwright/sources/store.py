@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -31,6 +32,8 @@ from starwright.sources.tables import TableSpec, conform, empty_table
 
 Day = date | None
 
+MAX_FOLDERS_PER_DAY = 48
+
 _REVISIONS = "_revisions"
 _WRITE = "write"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -117,15 +120,13 @@ class Table:
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows by column name."""
         self._write(rows, step, keeps=lambda folder: True)
+        self._compact()
 
     def replace_days(self, days: Iterable[Day], rows: DataFrame, step: Step | None = None) -> None:
-        """Swap the content of some days for these rows. A day left without rows disappears."""
+        """Empty some days and add these rows, of any day. A day left without rows disappears."""
         replaced = set(days)
         self._write(rows, step, keeps=lambda folder: _day_of_folder(folder) not in replaced)
-
-    def clear(self) -> None:
-        """Empty the table and forget which steps it held."""
-        self._publish(Revision(self.revision().number + 1, self.spec.schema.toDDL()))
+        self._compact()
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished folders, for a retention job to expire once no reader runs."""
@@ -133,6 +134,17 @@ class Table:
         present = {folder for write in writes for folder in self._folders_of(write) or [write]}
         return [f"{self.path}/{name}" for name in sorted(present - set(self.revision().folders))]
 
+    def _compact(self) -> None:
+        """Rewrite whatever many small appends have scattered over too many folders."""
+        folders = self.revision().folders
+        if self.spec.day:
+            writes_per_day = Counter(map(_day_of_folder, folders))
+            days = [day for day, writes in writes_per_day.items() if writes > MAX_FOLDERS_PER_DAY]
+            if days:
+                self.replace_days(days, self.read(days))
+        elif len(folders) > MAX_FOLDERS_PER_DAY:
+            self.replace(self.read())
+
     def _write(self, rows: DataFrame, step: Step | None, keeps: Callable[[str], bool]) -> None:
         before = self.revision()
         if step and step.number <= before.steps.get(step.writer, -1):
@@ -144,8 +156,8 @@ class Table:
     def _write_files(self, rows: DataFrame) -> list[str]:
         write = f"{_WRITE}=w{uuid.uuid4().hex}"
         rows = conform(rows, self.spec)
-        writer = self._by_day(rows).write.partitionBy(self.spec.day) if self.spec.day else rows.write
-        writer.parquet(f"{self.path}/{write}")
+        arranged = self._by_day(rows) if self.spec.day else rows
+        arranged.write.parquet(f"{self.path}/{write}", partitionBy=self.spec.day)
         return self._folders_of(write)
 
     def _by_day(self, rows: DataFrame) -> DataFrame:

@@ -112,7 +112,8 @@ def _random_row(spec: TableSpec, chance: random.Random) -> dict:
         options = _BY_NAME.get(field.name) or _BY_TYPE[field.dataType.simpleString()]
         if spec is feeds.TRANSFERS and field.name == "status_code":
             options = _ORDER_STATUSES
-        row[field.name] = None if field.nullable and chance.random() < 0.1 else chance.choice(options)
+        is_null = field.nullable and chance.random() < 0.1
+        row[field.name] = None if is_null else chance.choice(options)
     if spec in feeds.EVENT_FEEDS and row[spec.day_of]:
         # Few events lie far ahead of their arrival, or high-water marks would block all the rest.
         soonest = row[spec.day_of] - timedelta(hours=1)

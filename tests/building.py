@@ -23,13 +23,14 @@ def at(text: str) -> datetime:
 
 def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
     """A DataFrame from tuples, or from dictionaries whose missing columns are null."""
-    return spark.createDataFrame(_arrow(StructType.fromDDL(ddl), rows))
+    schema = StructType.fromDDL(ddl).toNullable()
+    return spark.createDataFrame(_arrow(schema, rows), schema)
 
 
 def write_feeds(folder: Path, rows: Mapping[TableSpec, Iterable[Sequence | Mapping]]) -> str:
     """Write a source folder with these rows. The bank's other feeds are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for spec in {*ALL_FEEDS, *rows}:
+    for spec in (*ALL_FEEDS, *rows):
         pq.write_table(_arrow(spec.schema, rows.get(spec, [])), folder / f"{spec.name}.parquet")
     return str(folder)
 

@@ -10,6 +10,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starwright import bank
+from starwright.plain_sql import with_shared
+
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run SQL in DuckDB over views of the folder's Parquet files."""
@@ -21,6 +24,11 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def run_bank_sql(sql: str, folder: str | Path) -> pa.Table:
+    """Run SQL that may use the bank's shared expressions, such as `ledger` for its latest rows."""
+    return run_sql(with_shared(sql, Path(bank.__file__).parent), folder)
+
+
 def records(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps that carry their zone."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
@@ -37,7 +45,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     found, wanted = bag(actual), bag(expected)
-    extra, missing = (sorted(rest.elements(), key=_order) for rest in (found - wanted, wanted - found))
+    extra = sorted((found - wanted).elements(), key=_order)
+    missing = sorted((wanted - found).elements(), key=_order)
     assert len(extra) == len(missing), f"unexpected: {extra[:3]}, missing: {missing[:3]}"
     for row, other in zip(extra, missing, strict=True):
         assert all(map(_agree, row, other)), f"found {row}, expected {other}"

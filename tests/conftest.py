@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starwright.operators.as_of import MAX_JOINED_VERSIONS_OPTION
 from starwright.operators.ordered import MAX_WINDOW_ROWS_OPTION
-from starwright.operators.temporal import MAX_JOINED_VERSIONS_OPTION
 from starwright.session import build_session
 from starwright.sources.store import Store
 
@@ -29,7 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def strained(spark: SparkSession) -> SparkSession:
-    """A session in which a few rows take the paths meant for huge ones, in a zone with summer time."""
+    """A session in an odd time zone, in which a few rows take the paths meant for huge keys."""
     session = spark.newSession()
     options = {
         MAX_WINDOW_ROWS_OPTION: "6",
