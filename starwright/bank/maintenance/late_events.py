@@ -20,8 +20,8 @@ from starwright.operators.incremental import load_after, upsert
 from starwright.operators.latest import latest_with_aggregates
 from starwright.plans.model import Fact, fact_table
 from starwright.sources.feeds import Feeds, Load
-from starwright.sources.store import Step, Store, Table
-from starwright.sources.tables import ARRIVAL, TableSpec, literal_table
+from starwright.sources.store import Store, Table
+from starwright.sources.tables import ARRIVAL, TableSpec, literal_table, with_values
 
 _POSTING = "account_id string, txn_type_code string, amount decimal(38,9)"
 
@@ -93,14 +93,14 @@ def fact_upsert_corrections(
     """
 
     def keep_first_batch(stored: DataFrame, delta: DataFrame) -> DataFrame:
-        known = delta.join(stored.select("event_id", "first_batch"), "event_id", "left")
-        return known.withColumn("first_batch", F.least("first_batch", "last_batch"))
+        return delta.drop("first_batch").join(stored.select("event_id", "first_batch"), "event_id")
 
     feeds, table = Feeds(spark, source), Store(spark, target).table(CORRECTED_LEDGER)
     posting, measures = ("account_id", "txn_type_code"), ("amount", "fee_amount")
     for load in loads:
         delta = ledger_facts(feeds.new_in(load), *posting, *measures)
-        upsert(table, delta.withColumn("last_batch", F.lit(load.number)), keep_first_batch)
+        stamped = with_values(delta, first_batch=load.number, last_batch=load.number)
+        upsert(table, stamped, keep_first_batch)
     return table.read().select(
         "event_id", *posting, "event_ts", "date_sk", *measures, "first_batch", "last_batch"
     )
@@ -184,7 +184,6 @@ def daily_summary_refresh(
     summary = store.table(DAILY_SUMMARY)
     counted = store.table(latest_row_memory(LEDGER, "summary_ledger_event", columns))
     for load in loads:
-        step, stamp = Step("load", load.number), {"changed_batch": load.number}
         with superseding(counted, feeds.new_in(load).rows(LEDGER)) as change:
-            adjust_totals(summary, change, "txn_count", sums, step, stamp)
+            adjust_totals(summary, change, "txn_count", sums, {"changed_batch": load.number})
     return summary.read()

@@ -10,6 +10,7 @@ from starwright.bank.feeds import ACCOUNTS
 from starwright.bank.schedule import MONTHLY_LOADS
 from starwright.bank.star import ACCOUNT
 from starwright.functions.keys import version_key
+from starwright.operators.checks import require_unique
 from starwright.operators.dimensions import VALIDITY_DDL
 from starwright.operators.latest import latest_rows
 from starwright.operators.versions import splice_changes
@@ -41,7 +42,7 @@ class AccountVersions(StreamJob):
             dimension.read(), log.withColumnRenamed(ARRIVAL, "valid_from"), batch, "account_id"
         )
         keyed = versions.withColumn("account_sk", version_key("account_id", "valid_from"))
-        dimension.replace(keyed, step)
+        dimension.replace(require_unique(keyed, "account_sk"), step)
 
 
 def stream_dim_account(

@@ -73,7 +73,7 @@ class HourlyBalanceViews(StreamJob):
         window = {"window_start": start, "window_end": shifted(start, HOUR)}
         with first_seen(self.store.table(seen), batch.where(~is_late)) as change:
             windowed = change.map(lambda views: views.withColumns(window))
-            adjust_totals(self.store.table(HOURLY_VIEWS), windowed, "view_count", {}, step)
+            adjust_totals(self.store.table(HOURLY_VIEWS), windowed, "view_count", sums={})
 
 
 class AppSessions(StreamJob):
@@ -88,7 +88,7 @@ class AppSessions(StreamJob):
         seen = distinct_row_memory(APP_EVENTS, "session_event", ["customer_id", "event_name"])
         counts = {"event_count": F.lit(True), "view_count": is_event(BALANCE_VIEW)}
         with first_seen(self.store.table(seen), batch) as change:
-            extend_sessions(self.store.table(SESSIONS), change, SESSION_GAP, counts, step)
+            extend_sessions(self.store.table(SESSIONS), change, SESSION_GAP, counts)
 
 
 def stream_raw_landing(

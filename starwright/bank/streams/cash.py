@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from starwright.operators.changes import first_seen
 from starwright.operators.incremental import upsert
 from starwright.operators.matching import join_within
 from starwright.operators.skew import lookup
+from starwright.session import cached
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.store import Step, Store
 from starwright.sources.tables import TableSpec
@@ -56,16 +56,14 @@ class CashMatching(StreamJob):
     def apply(self, batch: DataFrame, step: Step) -> None:
         movements = self.store.table(MOVEMENTS)
         with first_seen(movements, batch) as change:
-            near = {day + timedelta(days=n) for day in change.days - {None} for n in (-1, 0, 1)}
+            reached = {day.toordinal() + n for day in change.days - {None} for n in (-1, 0, 1)}
+            near = [day for day in movements.days() if day and day.toordinal() in reached]
             fresh, earlier = change.after, movements.read(near)
-            delta = stack(
-                [
-                    fresh.dropna(subset="atm_txn_id").select("atm_txn_id", "date_sk"),
-                    _matches(fresh, stack([earlier, fresh])),
-                    _matches(earlier, fresh),
-                ]
-            )
-            upsert(self.store.table(PAIRS), delta, _merge_pairs, step)
+            alone = fresh.dropna(subset="atm_txn_id").select("atm_txn_id", "date_sk")
+            new_pairs = _matches(fresh, stack([earlier, fresh])).union(_matches(earlier, fresh))
+            with cached(new_pairs):
+                delta = _merge_pairs(alone, new_pairs)
+                upsert(self.store.table(PAIRS), delta, _merge_pairs, change.step)
 
 
 def _matches(with_machines: DataFrame, with_ledger: DataFrame) -> DataFrame:
@@ -75,9 +73,9 @@ def _matches(with_machines: DataFrame, with_ledger: DataFrame) -> DataFrame:
     return pairs.select("atm_txn_id", "date_sk", "txn_id", F.abs("gap_micros").alias("gap_micros"))
 
 
-def _merge_pairs(stored: DataFrame, delta: DataFrame) -> DataFrame:
+def _merge_pairs(*parts: DataFrame) -> DataFrame:
     """Keep each pair's least gap, and an id's row without a partner only while it has none."""
-    rows = stack([stored, delta])
+    rows = stack(parts)
     partnered = rows.dropna(subset="txn_id").select("atm_txn_id").distinct()
     return (
         lookup(rows, partnered, "atm_txn_id", F.col("txn_id").isNull(), how="left_anti")

@@ -59,8 +59,9 @@ class DepositFact(StreamJob):
             deposits = change.map(lambda rows: as_fact_rows(rows.where(is_event(DEPOSIT)), LEDGER))
             located = self._addresses.attach(deposits.after, "customer_id", "event_ts")
             resolved = self._statuses.attach(located, "account_id", "event_ts")
+            rows = with_listed_channel(resolved, self._dimensions)
             with stored_as(self.store.table(LIVE_DEPOSITS), deposits.before) as superseded:
-                superseded.replace_with(with_listed_channel(resolved, self._dimensions), step)
+                superseded.replace_with(rows, change.step)
 
 
 def _version_starts(feeds: Feeds, history: TableSpec, name: str) -> VersionLookup:
@@ -77,7 +78,7 @@ class AccountBalances(StreamJob):
         latest = latest_row_memory(LEDGER, "balance_ledger_event", POSTING_COLUMNS)
         balances, sums = self.store.table(BALANCES), {"balance": F.col("net_flow")}
         with superseding(self.store.table(latest), batch) as change:
-            adjust_totals(balances, change.map(postings), "posting_count", sums, step)
+            adjust_totals(balances, change.map(postings), "posting_count", sums)
 
 
 def stream_fact_deposit(

@@ -36,6 +36,8 @@ class ArrivalMonitor(StreamJob):
 
     feeds = EVENT_FEEDS
     output_mode = "update"
+    # The state is one row per feed and hour of the last week, however many rows arrive.
+    options = {"spark.sql.shuffle.partitions": "4"}
 
     def select(self, *streams: DataFrame) -> DataFrame:
         hourly = (

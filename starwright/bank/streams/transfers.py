@@ -32,7 +32,7 @@ class TransferStatusTotals(StreamJob):
         latest = latest_row_memory(TRANSFERS, "transfer_last_report", ["amount", "status_code"])
         totals, sums = self.store.table(STATUS_TOTALS), {"amount": F.col("amount")}
         with superseding(self.store.table(latest), batch) as change:
-            adjust_totals(totals, change, "transfer_count", sums, step)
+            adjust_totals(totals, change, "transfer_count", sums)
 
 
 def stream_transfer_status(

@@ -36,9 +36,10 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(to_micros(moment - EPOCH)))
 
 
-def assume_utc(zoneless: Column | str) -> Column:
-    """Read a TIMESTAMP_NTZ as a UTC clock time."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_ZONELESS_EPOCH), zoneless))
+def assume_utc(zoneless: str) -> Column:
+    """Read a TIMESTAMP_NTZ as a UTC clock time. A cast would go through the session's zone."""
+    elapsed = (F.col(zoneless) - F.expr(_ZONELESS_EPOCH)).cast("interval second")
+    return F.timestamp_seconds(elapsed.cast("decimal(18,6)"))
 
 
 def shifted(time: Column | str, span: timedelta) -> Column:

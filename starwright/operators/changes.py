@@ -1,15 +1,16 @@
 """Turning batches that repeat and correct earlier ones into exact changes of derived tables.
 
 A memory table holds what has been seen. Each context manager here tells what a batch changes in
-it, lets the caller bring its own tables up to date, and records the batch last. A run that stops
-in between therefore finds the same change again, and tables that hold its step already skip it.
+it, lets the caller bring its own tables up to date, and records the batch last. If a run stops in
+between, the same batch must be tried again. It then gives the same change under the same step, and
+tables that hold the step already skip it. A batch that was recorded gives no change at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 from typing import Any
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from starwright.functions.money import total
 from starwright.operators.aggregates import drill_across, stack
-from starwright.operators.incremental import days_of, stored_anywhere, stored_as
+from starwright.operators.incremental import days_of, stored_anywhere
 from starwright.operators.latest import recency
 from starwright.session import cached
 from starwright.sources.store import Day, Step, Table
@@ -29,19 +30,20 @@ from starwright.sources.tables import TableSpec
 
 @dataclass(frozen=True)
 class Change:
-    """The rows that a batch takes back, the rows that it adds, and the days of both."""
+    """The rows that a batch takes back and adds, their days, and the step to write them under."""
 
     before: DataFrame
     after: DataFrame
     days: set[Day]
+    step: Step
 
     def map(self, derive: Callable[[DataFrame], DataFrame]) -> Change:
         """The change that follows in a table that is derived row by row."""
-        return Change(derive(self.before), derive(self.after), self.days)
+        return replace(self, before=derive(self.before), after=derive(self.after))
 
 
 def latest_row_memory(feed: TableSpec, name: str, columns: Sequence[str]) -> TableSpec:
-    """Declare the memory of `superseding`: each id's latest row, as far as these columns need it.
+    """Declare the memory of `superseding`: each id's winning rows, cut to what these need.
 
     The columns are in the order that decides which row is the latest.
     """
@@ -60,7 +62,11 @@ def _memory(feed: TableSpec, name: str, columns: Sequence[str]) -> TableSpec:
 
 @contextmanager
 def superseding(memory: Table, batch: DataFrame) -> Iterator[Change]:
-    """The latest rows of the batch's ids before and after it, in whatever order batches come."""
+    """The latest rows of the batch's ids before and after it, in whatever order batches come.
+
+    Superseded rows stay in the memory, where they lose every later comparison. That costs a few
+    percent of space, and saves rewriting each day that a correction touches.
+    """
     spec = memory.spec
     offered = spec.dated(batch.select(*spec.columns))
     with (
@@ -68,9 +74,8 @@ def superseding(memory: Table, batch: DataFrame) -> Iterator[Change]:
         cached(_winners_and_losers(stored.read(), offered, spec.key)) as rows,
     ):
         before, after = (rows.where(side).drop("_wins") for side in ("NOT _wins", "_wins"))
-        yield Change(before, after, days_of(rows, spec.day))
-        with stored_as(memory, before) as beaten:
-            beaten.replace_with(after)
+        yield Change(before, after, days_of(rows, spec.day), _next_step(memory))
+        memory.append(after)
 
 
 def _winners_and_losers(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -101,19 +106,22 @@ def first_seen(memory: Table, batch: DataFrame) -> Iterator[Change]:
     seen = memory.read(days).selectExpr("struct(*) AS row")
     unseen = dated.selectExpr("struct(*) AS row").distinct().join(seen, "row", "left_anti")
     with cached(unseen.select("row.*")) as fresh:
-        yield Change(fresh.limit(0), fresh, days)
+        yield Change(fresh.limit(0), fresh, days, _next_step(memory))
         memory.append(fresh)
 
 
+def _next_step(memory: Table) -> Step:
+    return Step(memory.spec.name, memory.revision().number + 1)
+
+
 def adjust_totals(
     totals: Table,
     change: Change,
     count: str,
     sums: Mapping[str, Column],
-    step: Step,
     stamp: Mapping[str, Any] | None = None,
 ) -> None:
-    """Take the old rows out of stored totals and put the new ones in, at most once per step.
+    """Take the old rows out of stored totals and put the new ones in, exactly once.
 
     The groups are the table's key. A group whose `count` falls to 0 disappears. Groups whose
     figures move get the `stamp` columns, whose values must rise from step to step.
@@ -140,6 +148,6 @@ def adjust_totals(
         .where(F.col(count) > 0)
     )
     if days is None:
-        totals.replace(adjusted, step)
+        totals.replace(adjusted, change.step)
     else:
-        totals.replace_days(days, adjusted, step)
+        totals.replace_days(days, adjusted, change.step)

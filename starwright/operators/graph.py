@@ -17,6 +17,8 @@ from starwright.operators.aggregates import drill_across
 from starwright.operators.skew import lookup
 from starwright.session import cached, materialize, scratch_folder
 
+_LINKS_PER_TASK = 2_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with its `component`, the smallest node that it is connected to.
@@ -106,7 +108,9 @@ def page_rank(
     )
     nothing_received = nodes.withColumn("score", F.lit(0.0))
     scores = nodes.withColumn("score", F.lit(1 / node_count))
-    with cached(laned.repartition("source", "lane")) as routes:
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, links.count() // _LINKS_PER_TASK)
+    with cached(laned.repartition(tasks, "source", "lane")) as routes:
         for _ in range(iterations):
             stranded = scores.where("out_links = 0").agg(total("score")).first()[0]
             base = (1 - damping + damping * stranded) / node_count

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -47,12 +47,19 @@ class StoredRows:
 
     def read(self) -> DataFrame:
         """The rows themselves."""
-        return self.table.read(self.days).join(self.ids, self.ids.columns, "left_semi")
+        return self.among(self.table.read(self.days))
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """Those of some rows that have one of the ids."""
+        return rows.join(self.ids, self.ids.columns, "left_semi")
+
+    def besides(self, rows: DataFrame) -> DataFrame:
+        """Those of some rows that have none of the ids."""
+        return rows.join(self.ids, self.ids.columns, "left_anti")
 
     def replace_with(self, rows: DataFrame, step: Step | None = None) -> None:
         """Swap these rows for others in one write. Days that lose nothing keep their files."""
-        columns = self.table.spec.columns
-        kept = self.table.read(self.days).join(self.ids, self.ids.columns, "left_anti")
+        columns, kept = self.table.spec.columns, self.besides(self.table.read(self.days))
         self.table.replace_days(self.days, kept.select(columns).union(rows.select(columns)), step)
 
 
@@ -89,12 +96,18 @@ def upsert(
 ) -> None:
     """Replace the stored rows whose id is in the delta, and add the rest.
 
-    A row that moves to another day leaves its old one. With `combine`, the new rows are what it
-    makes of the stored rows of these ids and the delta.
+    A row that moves to another day leaves its old one. With `combine`, ids that are already stored
+    get what it makes of their stored rows and their rows in the delta.
     """
-    is_read_twice = bool(table.days())
-    with cached(delta) if is_read_twice else nullcontext(), stored_anywhere(table, delta) as stored:
-        stored.replace_with(combine(stored.read(), delta) if combine else delta, step)
+    if not table.days():
+        table.append(delta, step)
+        return
+    with cached(delta), stored_anywhere(table, delta) as stored:
+        rows = delta
+        if combine and stored.days:
+            combined = combine(stored.read(), stored.among(delta))
+            rows = stored.besides(delta).unionByName(combined.select(delta.columns))
+        stored.replace_with(rows, step)
 
 
 def update_in_place(table: Table, changed: DataFrame) -> None:

@@ -12,11 +12,11 @@ from starwright.functions.times import floor_time, micros_between, to_micros, ut
 from starwright.operators.changes import Change
 from starwright.operators.incremental import days_of
 from starwright.session import cached
-from starwright.sources.store import Step, Table
+from starwright.sources.store import Table
 
 
 def extend_sessions(
-    sessions: Table, change: Change, gap: timedelta, counts: Mapping[str, Column], step: Step
+    sessions: Table, change: Change, gap: timedelta, counts: Mapping[str, Column]
 ) -> None:
     """Merge new events, timed by `event_ts`, into stored sessions, however late they are.
 
@@ -27,8 +27,9 @@ def extend_sessions(
     if not change.days:
         return
     spec, owner = sessions.spec, sessions.spec.key[0]
-    reach = min(change.days) - timedelta(days=gap.days + 1)
-    stored = sessions.read(day for day in sessions.days() if day >= reach).select(*spec.columns)
+    first_day = min(change.days)
+    within_reach = [day for day in sessions.days() if (first_day - day).days <= gap.days + 1]
+    stored = sessions.read(within_reach).select(*spec.columns)
     fresh = _fragments(change.after, owner, gap, counts)
     pieces = fresh.withColumn("_is_new", F.lit(True)).unionByName(
         stored.withColumn("_is_new", F.lit(False))
@@ -44,7 +45,7 @@ def extend_sessions(
         )
         kept = sessions.read(days).join(touched, list(spec.key), "left_anti")
         rows = kept.select(*spec.columns).unionByName(merged.select(*spec.columns))
-        sessions.replace_days(days, rows, step)
+        sessions.replace_days(days, rows, change.step)
 
 
 def _fragments(

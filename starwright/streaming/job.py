@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ class StreamJob(ABC):
 
     feeds: ClassVar[tuple[TableSpec, ...]]
     output_mode: ClassVar[str] = "append"
+    # Session options for the streaming query alone, such as the number of its state partitions.
+    options: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, store: Store) -> None:
         self.store = store
@@ -45,7 +48,9 @@ class StreamJob(ABC):
         `trigger` is passed on to Spark, such as `processingTime="5 minutes"`. Without one the
         query works off the files that are there and ends.
         """
-        spark = self.store.spark
+        spark = self.store.spark.newSession() if self.options else self.store.spark
+        for option, value in self.options.items():
+            spark.conf.set(option, value)
         streams = [
             spark.readStream.schema(feed.schema)
             .option("maxBytesPerTrigger", batch_bytes)

@@ -22,7 +22,7 @@ FIRST, SECOND, THIRD = at("2024-01-01"), at("2024-02-01"), at("2024-02-01T00:00:
 
 @pytest.fixture
 def merged(spark):
-    """Run Type 2 loads, given as pairs of a load time and snapshot rows, from an empty dimension."""
+    """Run Type 2 loads, each given as a load time and the snapshot's rows."""
 
     def run(*loads, start=None, **options):
         dimension = start or frame(spark, f"sk long, {SNAPSHOT}, {VALIDITY_DDL}", [])

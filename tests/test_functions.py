@@ -33,8 +33,9 @@ def test_days_and_hours_ignore_the_session_zone(any_session):
 
 
 def test_a_zoneless_time_in_a_skipped_hour_is_read_as_utc(any_session):
-    rows = frame(any_session, "t timestamp_ntz", [[datetime(2024, 3, 10, 2, 30)]])
-    assert records(rows.select(times.assume_utc("t"))) == [(at("2024-03-10T02:30"),)]
+    rows = frame(any_session, "t timestamp_ntz", [[datetime(2024, 3, 10, 2, 30, 0, 1)]])
+    read = rows.select(times.assume_utc("t"), times.utc_text(times.assume_utc("t")))
+    assert records(read) == [(at("2024-03-10T02:30:00.000001"), "2024-03-10 02:30:00")]
 
 
 def test_a_literal_instant_needs_a_zone():
@@ -54,7 +55,8 @@ def test_keys_are_the_documented_digest_of_the_natural_key(any_session):
         return int(hashlib.md5(text.encode()).hexdigest()[:16], 16) % 2**63
 
     ids = ["a", "A", "a ", "", "\U00020bb7"]
-    rows = frame(any_session, "id string, t timestamp", [[i, times.from_unix_micros(1)] for i in ids])
+    start = times.from_unix_micros(1)
+    rows = frame(any_session, "id string, t timestamp", [(i, start) for i in ids])
     keys = rows.select(member_key("id"), version_key("id", "t"))
     assert records(keys) == [(digest(i), digest(f"{i}|1")) for i in ids]
 

@@ -13,7 +13,7 @@ from starwright.bank.schedule import MONTHLY_LOADS
 from starwright.functions.times import BEGINNING_OF_TIME
 from starwright.operators.incremental import high_water_mark, load_after, upsert
 from starwright.plans.model import fact_table
-from starwright.sources.feeds import Feeds
+from starwright.sources.feeds import Feeds, successive_loads
 from tests.building import at, frame, write_feeds
 from tests.comparing import bag, records
 
@@ -89,6 +89,15 @@ def test_a_load_keeps_unaffected_days_and_can_be_repeated(spark, store, correcte
     assert bag(repeated) == bag(last) and last.count() == 3
 
 
+def test_a_summary_takes_new_rows_from_runs_that_each_count_their_loads_from_one(
+    spark, store, corrected_ledger
+):
+    late_events.daily_summary_refresh(spark, corrected_ledger, store.root, MONTHLY_LOADS[:1])
+    later_run = successive_loads(at("2024-03-01"))
+    summary = late_events.daily_summary_refresh(spark, corrected_ledger, store.root, later_run)
+    assert sorted(amount for (amount,) in records(summary.select("amount"))) == [1, 1, 9]
+
+
 def test_a_backfill_can_be_repeated(spark, store, corrected_ledger):
     for _ in range(2):
         stored = late_events.fact_backfill_month(spark, corrected_ledger, store.root)

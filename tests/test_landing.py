@@ -18,12 +18,14 @@ from tests.building import at, frame, write_feeds
 from tests.comparing import bag, records
 
 NOW = at("2024-03-01")
-HEADER = "customer_id,legal_name,birth_date,gender_code,segment_code,status_code,created_at,updated_at"
+HEADER = (
+    "customer_id,legal_name,birth_date,gender_code,segment_code,status_code,created_at,updated_at"
+)
 
 TEXTS = [
     *(None, "", " ", "  both  ", "\t", "\N{IDEOGRAPHIC SPACE}", "null", "\\N", "#note"),
     *(",", '"', '""', 'a "b", c', "\\", '\\"', "ends\\", "\n", "\r", "a\r\nb", "\n\n", "\0"),
-    *("ﾔﾏﾀﾞ", "か\N{COMBINING KATAKANA-HIRAGANA VOICED SOUND MARK}", "\U00020bb7", "﻿x"),
+    *("ﾔﾏﾀﾞ", "か\N{COMBINING KATAKANA-HIRAGANA VOICED SOUND MARK}", "\U00020bb7", "\ufeffx"),
     "long " * 5000,
 ]
 
@@ -33,7 +35,8 @@ def test_any_text_survives_the_way_through_csv(any_session, tmp_path):
     rows = [(text or "id", text, date(1, 1, 1), None, "", text, moment, None) for text in TEXTS]
     write_csv_files(frame(any_session, CUSTOMERS.ddl, rows), str(tmp_path / "files"))
     landed = land_customer_files(any_session, str(tmp_path / "files"))
-    assert bag(landed.select(*HEADER.split(","), "outcome")) == {(*row, "landed"): 1 for row in rows}
+    content = landed.select(*HEADER.split(","), "outcome")
+    assert bag(content) == {(*row, "landed"): 1 for row in rows}
 
 
 def test_bad_records_are_set_aside_with_their_reason(spark, store, tmp_path):

@@ -34,8 +34,8 @@ def test_versions_bunched_at_very_different_scales_are_all_found(any_session):
     probes = [None, 10**17, *(start + offset for start in starts for offset in (-1, 0, 1))]
     events = [(0, key, tick(probe)) for key in ("hot", "a", "b", None) for probe in probes]
 
-    lookup = VersionLookup(frame(any_session, "key string, valid_from timestamp, v long", versions), "key")
-    attached = lookup.attach(frame(any_session, EVENTS, events), "key", "t")
+    log = frame(any_session, "key string, valid_from timestamp, v long", versions)
+    attached = VersionLookup(log, "key").attach(frame(any_session, EVENTS, events), "key", "t")
 
     def holding(key, time):
         begun = [v for k, start, v in versions if k == key and time and start <= time]
@@ -90,7 +90,8 @@ def test_the_nearest_candidate_wins_and_then_the_smallest(any_session, after):
     )
 
     def nearest(key, time):
-        gaps = [(n, (time - t) // TICK) for n, k, t in candidates if key and k == key and t and time]
+        rivals = candidates if key and time else []
+        gaps = [(n, (time - t) // TICK) for n, k, t in rivals if k == key and t]
         near = [(n, gap) for n, gap in gaps if -after <= gap <= 3]
         return min(near, key=lambda found: (abs(found[1]), found[0]), default=(None, None))
 

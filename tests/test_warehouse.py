@@ -22,7 +22,8 @@ CONFIG = {
     "feeds": {
         "shops": {"columns": "shop string, town string, _ingested_at timestamp", "key": ["shop"]},
         "sales": {
-            "columns": "sale int, shop string, sold_at timestamp, units int, _ingested_at timestamp",
+            "columns": "sale int, shop string, sold_at timestamp, units int, "
+            "_ingested_at timestamp",
             "key": ["sale"],
         },
     },
@@ -129,7 +130,8 @@ def test_stopped_and_repeated_loads_end_like_undisturbed_ones(store, feeds, undi
 def test_subtotals_are_told_apart_by_their_mask(undisturbed):
     (fact,) = undisturbed.star.facts
     totals = undisturbed.query(fact, ["year", "town"], {"sales": F.lit(1)}, subtotals=True)
-    assert set(records(totals.where("grouping_mask > 0"))) == {(1, 2024, None, 4), (3, None, None, 4)}
+    subtotals = totals.where("grouping_mask > 0")
+    assert set(records(subtotals)) == {(1, 2024, None, 4), (3, None, None, 4)}
 
 
 def test_the_audit_finds_planted_faults(store, undisturbed):
