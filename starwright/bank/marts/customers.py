@@ -53,15 +53,16 @@ def business_event_table(spark: SparkSession, source: str, target: str | None =
     """Publish one flat table of all business events: who, what, when, where, how and how much."""
     feeds = Feeds(spark, source)
     columns = ("event_id", "event_ts", "customer_id", "account_id", "channel_code", "amount")
+    # The customer comes last, so that the address lookup finds the rows partitioned for it.
     described = enrich(
-        with_prefecture_then(business_events(feeds, BANK.facts, *columns), feeds),
+        business_events(feeds, BANK.facts, *columns),
         feeds,
-        Join(CUSTOMERS, "customer_id", {"customer_name": "legal_name"}),
-        Join(ACCOUNTS, "account_id", {"account_type_code": "account_type_code"}),
         Join(CHANNELS, "channel_code", {"channel_name": "channel_name"}),
+        Join(ACCOUNTS, "account_id", {"account_type_code": "account_type_code"}),
+        Join(CUSTOMERS, "customer_id", {"customer_name": "legal_name"}),
     )
     table = Store(spark, target).table(BUSINESS_EVENTS)
-    table.replace(described)
+    table.replace(with_prefecture_then(described, feeds))
     return table.read().drop("date_sk")
 
 

@@ -35,7 +35,8 @@ def _generate(options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     """Create or refresh a star from its feeds."""
     warehouse = _warehouse(options)
-    warehouse.refresh(Feeds(warehouse.spark, options.source), options.load_time)
+    feeds = Feeds(warehouse.spark, options.source)
+    warehouse.refresh(feeds, options.load_time, options.rebuild_facts)
 
 
 def _audit(options: argparse.Namespace) -> None:
@@ -110,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (sql, run):
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
     refresh.add_argument("--load-time", type=_moment, default=datetime.now(UTC))
+    refresh.add_argument("--rebuild-facts", action="store_true", help="load all events again")
     sql.add_argument("query")
     run.add_argument("job")
     run.add_argument("--target", help="folder for the tables that the job keeps")

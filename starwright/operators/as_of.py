@@ -53,11 +53,13 @@ class VersionLookup:
         )
         options = versions.sparkSession.conf
         limit = int(options.get(MAX_JOINED_VERSIONS_OPTION, str(DEFAULT_MAX_JOINED_VERSIONS)))
-        if rows.groupBy("_key").count().where(F.col("count") > limit).isEmpty():
-            next_start = F.lead("_start").over(Window.partitionBy("_key").orderBy("_start"))
-            self._versions, self._grids = rows if end else rows.withColumn("_end", next_start), []
-        else:
+        deep_keys = rows.groupBy("_key").count().where(F.col("count") > limit).count()
+        if deep_keys:
             self._versions, self._grids = _cut_into_cells(rows if end else _with_ends(rows), limit)
+        else:
+            next_start = F.lead("_start").over(Window.partitionBy("_key").orderBy("_start"))
+            self._versions = rows if end else rows.withColumn("_end", next_start)
+            self._grids = []
 
     def attach(self, events: DataFrame, key: str, time: str) -> DataFrame:
         """Add the value columns to each event; they are null where no version holds."""

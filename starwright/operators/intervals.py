@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.times import holds_at, instant
+from starwright.operators.aggregates import stack
 from starwright.operators.ordered import OrderedGroups
 from starwright.operators.skew import lookup
 from starwright.session import materialize
@@ -29,24 +30,20 @@ def flatten_intervals(intervals: DataFrame, key: str) -> DataFrame:
     from then on, `holding_from` is the start of the one among them that began last, and the other
     columns are that interval's; they are null in a gap. Empty and reversed intervals never hold.
 
-    Comparing each instant with each interval would be quadratic for a member whose intervals were
-    never closed. Instead the member's boundaries are numbered, and each interval is filed under
-    the aligned blocks of 1, 2, 4, ... boundaries that tile it, as in a segment tree. A boundary
-    then asks only the logarithmically many blocks that contain it.
+    Where an interval starts, it wins, and where the last one ends, none does. Only where one ends
+    while others go on does the winner have to be searched for.
     """
     values = [name for name in intervals.columns if name not in (key, "valid_from", "valid_to")]
     intervals = intervals.where(holds_at(F.col("valid_from")))
     boundaries = materialize(_numbered_boundaries(intervals, key, values), "boundaries")
 
     instants = boundaries.where(~F.col("_next_at").eqNullSafe(F.col("_at")))
-    asking = instants.select(
-        key, "_at", "holding_count", F.explode(_blocks_containing("_position")).alias("_block")
-    )
-    return (
-        lookup(asking, _block_winners(boundaries, key), [key, "_block"])
-        .groupBy(key, F.col("_at").alias("valid_from"), "holding_count")
-        .agg(F.max("_interval").alias("_interval"))
-        .select(key, "valid_from", "holding_count", "_interval.*")
+    starts = F.col("_change") > 0
+    is_plain = starts | (F.col("holding_count") == 0)
+    plain = instants.where(is_plain).withColumn("_interval", F.when(starts, F.col("_interval")))
+    searched = _search_winners(instants.where(~is_plain), boundaries, key)
+    return stack([plain, searched]).select(
+        key, F.col("_at").alias("valid_from"), "holding_count", "_interval.*"
     )
 
 
@@ -67,20 +64,30 @@ def _numbered_boundaries(intervals: DataFrame, key: str, values: Sequence[str])
     )
 
 
-def _block_winners(boundaries: DataFrame, key: str) -> DataFrame:
-    """For each block of positions, the latest-starting interval that is filed under it."""
-    position, opens = F.col("_position"), F.col("_change") > 0
-    spans = boundaries.groupBy(key, "_interval").agg(
-        F.max(F.when(opens, position)).alias("_first"),
-        F.max(F.when(~opens, position)).alias("_stop"),
+def _search_winners(instants: DataFrame, boundaries: DataFrame, key: str) -> DataFrame:
+    """For each of some boundaries, the last-begun interval that spans it.
+
+    Comparing each with each would be quadratic for a member whose intervals were never closed.
+    Instead each interval is filed under the aligned blocks of 1, 2, 4, ... positions that tile it,
+    as in a segment tree, and a boundary asks only the logarithmically many blocks that contain it.
+    """
+    position, starts = F.col("_position"), F.col("_change") > 0
+    horizons = instants.groupBy(key).agg((F.max(position) + 1).alias("_horizon"))
+    spans = (
+        lookup(boundaries, horizons, key, position < F.col("_horizon"), how="inner")
+        .groupBy(key, "_interval", "_horizon")
+        .agg(
+            F.min(position).alias("_first"),
+            F.coalesce(F.max(F.when(~starts, position)), "_horizon").alias("_stop"),
+        )
     )
-    ends = boundaries.groupBy(key).agg((F.max(position) + 1).alias("_beyond"))
-    tiles = _blocks_tiling(F.col("_first"), F.coalesce("_stop", "_beyond"))
+    filed = spans.withColumn("_block", F.explode(_blocks_tiling(F.col("_first"), F.col("_stop"))))
+    winners = filed.groupBy(key, "_block").agg(F.max("_interval").alias("_winner"))
+    asking = instants.withColumn("_block", F.explode(_blocks_containing(position)))
     return (
-        lookup(spans, ends, key)
-        .select(key, "_interval", F.explode(tiles).alias("_block"))
-        .groupBy(key, "_block")
-        .agg(F.max("_interval").alias("_interval"))
+        lookup(asking, winners, [key, "_block"], how="inner")
+        .groupBy(key, "_at", "holding_count")
+        .agg(F.max("_winner").alias("_interval"))
     )
 
 
@@ -94,12 +101,12 @@ def _block_index(position: Column, level: Column) -> Column:
 
 
 def _block(level: Column, index: Column) -> Column:
+    """One number for a block. A 64-bit position has fewer than 64 levels."""
     return index * 64 + level
 
 
-def _blocks_containing(position: str) -> Column:
+def _blocks_containing(at: Column) -> Column:
     """Positions count from 1, so no interval is filed under a block that starts at 0."""
-    at = F.col(position)
     return F.transform(_levels(at), lambda level: _block(level, _block_index(at, level)))
 
 

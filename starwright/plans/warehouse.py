@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from datetime import UTC, datetime
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,11 +51,11 @@ class Warehouse:
         """Create the tables and unknown members that are absent, and leave all else alone."""
         run_concurrently(self.spark, self._initialize, self.star.parts)
 
-    def refresh(self, feeds: Feeds, load_time: datetime) -> None:
+    def refresh(self, feeds: Feeds, load_time: datetime, rebuild_facts: bool = False) -> None:
         """Run one load: the calendar and all dimensions side by side, and then all facts."""
         self.initialize()
         self.load_dimensions(feeds, load_time)
-        self.load_facts(feeds)
+        self.load_facts(feeds, rebuild_facts)
 
     def refresh_through(self, feeds: Feeds, loads: Iterable[Load]) -> Warehouse:
         """Run successive loads, each on the rows that had arrived by then."""
@@ -81,15 +83,17 @@ class Warehouse:
         parts = [part for part in self.star.parts if not isinstance(part, Fact)]
         run_concurrently(self.spark, load, parts)
 
-    def load_facts(self, feeds: Feeds) -> None:
-        """Upsert the events beyond each fact's high-water mark; all of them on its first load."""
+    def load_facts(self, feeds: Feeds, rebuild: bool = False) -> None:
+        """Upsert the events beyond each fact's high-water mark; all of them on its first load.
+
+        With `rebuild`, each fact is replaced by all its events, keyed to the stored versions.
+        """
         builder = FactBuilder(self.spark, self.star.facts, self.read)
         by_feed: dict[tuple[str, str], list[Fact]] = {}
         for fact in self.star.facts:
             by_feed.setdefault((fact.feed.name, fact.time), []).append(fact)
-        run_concurrently(
-            self.spark, lambda facts: self._load_from_feed(facts, feeds, builder), by_feed.values()
-        )
+        load = partial(self._load_from_feed, feeds=feeds, builder=builder, rebuild=rebuild)
+        run_concurrently(self.spark, load, by_feed.values())
 
     def query(
         self, fact: Fact, by: Sequence[str], sums: Mapping[str, Column], subtotals: bool = False
@@ -118,18 +122,24 @@ class Warehouse:
             if stored.where(F.col(part.keys.surrogate) == UNKNOWN_KEY).isEmpty():
                 table.append(unknown_member(stored, part.keys, part.unknown))
 
-    def _load_from_feed(self, facts: Sequence[Fact], feeds: Feeds, builder: FactBuilder) -> None:
+    def _load_from_feed(
+        self, facts: Sequence[Fact], feeds: Feeds, builder: FactBuilder, rebuild: bool
+    ) -> None:
         """Load the facts that share a feed from one pass over it."""
         feed, time = facts[0].feed, facts[0].time
-        marks = {fact.name: load_after(self.table(fact), fact.lookback) for fact in facts}
+        marks = {
+            fact.name: None if rebuild else load_after(self.table(fact), fact.lookback)
+            for fact in facts
+        }
         columns = [name for fact in facts for name in fact.feed_columns]
         lowest = None if None in marks.values() else min(marks.values())
         latest = feeds.latest_after(feed, time, lowest, columns)
         wanted = {fact.name: is_event(fact, marks[fact.name]) for fact in facts}
-        events = latest.where(F.greatest(F.lit(False), *wanted.values()))
+        events = latest.where(reduce(or_, wanted.values()))
+        write = Table.replace if rebuild else upsert
 
         def load(fact: Fact) -> None:
-            upsert(self.table(fact), builder.build(fact, events.where(wanted[fact.name])))
+            write(self.table(fact), builder.build(fact, events.where(wanted[fact.name])))
 
         with cached(events) if len(facts) > 1 else nullcontext():
             run_concurrently(self.spark, load, facts)

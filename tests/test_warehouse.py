@@ -107,6 +107,12 @@ def test_a_lookback_takes_late_events_and_a_zone_moves_the_day(store, feeds):
     assert units_by(warehouse, "day") == {5: 8, 6: 1, 12: 2 + 16, 20: 4}
 
 
+def test_rebuilding_the_facts_takes_late_events_and_keeps_the_versions(store, feeds):
+    warehouse = Warehouse(store, configured()).refresh_through(feeds, LOADS[:1])
+    warehouse.refresh(feeds, LOADS[1].at, rebuild_facts=True)
+    assert units_by(warehouse, "town") == {"Old": 1 + 2 + 8, "New": 4, "nowhere": 16}
+
+
 def test_versions_from_the_load_on_and_current_lookups_lose_earlier_events(store, feeds):
     lookups = [{"dimension": "dim_shop", "column": "shop", "current_only": True}]
     star = configured({"backdate_first_version": False}, {"lookups": lookups, "stored_by": "month"})
