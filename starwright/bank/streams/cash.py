@@ -17,10 +17,7 @@ from starwright.bank.quality.reconciliation import (
 from starwright.bank.schedule import MONTHLY_LOADS
 from starwright.operators.aggregates import stack
 from starwright.operators.changes import first_seen
-from starwright.operators.incremental import upsert
 from starwright.operators.matching import join_within
-from starwright.operators.skew import lookup
-from starwright.session import cached
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.store import Step, Store
 from starwright.sources.tables import TableSpec
@@ -59,11 +56,8 @@ class CashMatching(StreamJob):
             reached = {day.toordinal() + n for day in change.days - {None} for n in (-1, 0, 1)}
             near = [day for day in movements.days() if day and day.toordinal() in reached]
             fresh, earlier = change.after, movements.read(near)
-            alone = fresh.dropna(subset="atm_txn_id").select("atm_txn_id", "date_sk")
             new_pairs = _matches(fresh, stack([earlier, fresh])).union(_matches(earlier, fresh))
-            with cached(new_pairs):
-                delta = _merge_pairs(alone, new_pairs)
-                upsert(self.store.table(PAIRS), delta, _merge_pairs, change.step)
+            self.store.table(PAIRS).append(new_pairs, change.step)
 
 
 def _matches(with_machines: DataFrame, with_ledger: DataFrame) -> DataFrame:
@@ -73,15 +67,17 @@ def _matches(with_machines: DataFrame, with_ledger: DataFrame) -> DataFrame:
     return pairs.select("atm_txn_id", "date_sk", "txn_id", F.abs("gap_micros").alias("gap_micros"))
 
 
-def _merge_pairs(*parts: DataFrame) -> DataFrame:
-    """Keep each pair's least gap, and an id's row without a partner only while it has none."""
-    rows = stack(parts)
-    partnered = rows.dropna(subset="txn_id").select("atm_txn_id").distinct()
-    return (
-        lookup(rows, partnered, "atm_txn_id", F.col("txn_id").isNull(), how="left_anti")
-        .groupBy("atm_txn_id", "txn_id")
-        .agg(F.min("gap_micros").alias("gap_micros"), F.min("date_sk").alias("date_sk"))
-    )
+def matching_so_far(store: Store) -> DataFrame:
+    """Each stored pair of ids with its least gap, and each ATM id that has no partner yet.
+
+    A pair is never taken back, but being without a partner may end with any batch. That is
+    therefore worked out when reading, and the stream only ever appends.
+    """
+    recorded = store.table(MOVEMENTS).read().select("atm_txn_id").dropna().distinct()
+    pairs = store.table(PAIRS).read()
+    unmatched = recorded.join(pairs.select("atm_txn_id").distinct(), "atm_txn_id", "left_anti")
+    nearest = pairs.groupBy(*PAIRS.key).agg(F.min("gap_micros").alias("gap_micros"))
+    return stack([nearest, unmatched])
 
 
 def stream_atm_ledger_pairs(
@@ -93,4 +89,4 @@ def stream_atm_ledger_pairs(
     """Match the ATM stream with the ledger stream; a null `txn_id` never reached the ledger."""
     store = Store(spark, target)
     replay(CashMatching(store), Feeds(spark, source), loads)
-    return store.table(PAIRS).read().drop("date_sk")
+    return matching_so_far(store)

@@ -30,7 +30,7 @@ class RefreshStopped(Exception):
 
 
 class _StoppingTable(Table):
-    def _publish(self, revision: Revision) -> None:
+    def publish(self, revision: Revision) -> None:
         raise RefreshStopped(f"{self.spec.name} has new files, but they were never published")
 
 

@@ -11,6 +11,7 @@ import starwright
 from starwright.bank.raw.generation import generate_bank
 from starwright.bank.raw.sample_data import SampleBank
 from starwright.bank.star import BANK
+from starwright.bank.streams import accounts, app, cash, ledger, monitor, transfers
 from starwright.jobs import all_jobs
 from starwright.plans.audit import audit_star
 from starwright.plans.config import read_star
@@ -19,6 +20,18 @@ from starwright.session import build_session
 from starwright.sources.feeds import Feeds, successive_loads
 from starwright.sources.store import Store
 
+STREAMS = {
+    "account-balances": ledger.AccountBalances,
+    "account-versions": accounts.AccountVersions,
+    "app-sessions": app.AppSessions,
+    "arrival-monitor": monitor.ArrivalMonitor,
+    "balance-views": app.HourlyBalanceViews,
+    "cash-matching": cash.CashMatching,
+    "deposits": ledger.DepositFact,
+    "raw-landing": app.RawLanding,
+    "transfer-status": transfers.TransferStatusTotals,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -33,9 +46,9 @@ def _generate(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """Create or refresh a star from its feeds."""
+    """Create or refresh a star from the rows that arrived before the load time."""
     warehouse = _warehouse(options)
-    feeds = Feeds(warehouse.spark, options.source)
+    feeds = Feeds(warehouse.spark, options.source, until=options.load_time)
     warehouse.refresh(feeds, options.load_time, options.rebuild_facts)
 
 
@@ -79,6 +92,20 @@ def _run(options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Run one of the bank's streams over an inbox folder."""
+    spark = build_session()
+    store, job_class = Store(spark, options.target), STREAMS[options.stream]
+    if job_class is not ledger.DepositFact:
+        job = job_class(store)
+    elif options.dimensions:
+        job = job_class(store, Feeds(spark, options.dimensions))
+    else:
+        raise SystemExit(f"{options.stream} needs --dimensions")
+    trigger = {"processingTime": options.every} if options.every else {}
+    job.start(options.inbox, **trigger).awaitTermination()
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     star = read_star(options.model) if options.model else BANK
     return Warehouse(Store(build_session(), options.target), star)
@@ -93,29 +120,47 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starwright", description=starwright.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
+    def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name = command.__name__.lstrip("_")
+        subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
         subparser.set_defaults(command=command)
         return subparser
 
-    generate, refresh, audit, sql, run = map(add, (_generate, _refresh, _audit, _sql, _run))
-    add(_jobs)
+    star = argparse.ArgumentParser(add_help=False)
+    star.add_argument("--target", required=True, help="folder of the star")
+    star.add_argument("--model", help="TOML description of the star; default: the bank's")
+
+    generate = add(_generate)
     generate.add_argument("--target", required=True, help="folder of the raw layer")
     generate.add_argument("--customers", type=int, default=500)
     generate.add_argument("--seed", type=int, default=SampleBank.seed)
-    for command in (refresh, audit, sql):
-        command.add_argument("--target", required=True, help="folder of the star")
-        command.add_argument("--model", help="TOML description of the star; default: the bank's")
-    for command in (refresh, run):
-        command.add_argument("--source", required=True, help="folder of the feeds or the raw layer")
-    for command in (sql, run):
-        command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+    refresh = add(_refresh, star)
+    refresh.add_argument("--source", required=True, help="folder of the feeds or the raw layer")
     refresh.add_argument("--load-time", type=_moment, default=datetime.now(UTC))
     refresh.add_argument("--rebuild-facts", action="store_true", help="load all events again")
+
+    add(_audit, star)
+
+    sql = add(_sql, star)
     sql.add_argument("query")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+    add(_jobs)
+
+    run = add(_run)
     run.add_argument("job")
+    run.add_argument("--source", required=True, help="folder of the feeds or the raw layer")
     run.add_argument("--target", help="folder for the tables that the job keeps")
     run.add_argument("--output", help="new folder for the result")
+    run.add_argument("--rows", type=int, default=20, help="how many rows to show")
     run.add_argument("--load-time", type=_moment, help="for jobs that run one load")
     run.add_argument("--loads", type=_moment, nargs="+", help="for jobs that run successive loads")
+
+    stream = add(_stream)
+    stream.add_argument("stream", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder in which the feeds' files arrive")
+    stream.add_argument("--target", required=True, help="folder for its tables and checkpoint")
+    stream.add_argument("--dimensions", help="folder of the feeds that deposits are looked up in")
+    stream.add_argument("--every", help="such as '5 minutes'; default: catch up once and end")
     return parser

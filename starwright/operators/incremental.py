@@ -92,7 +92,6 @@ def upsert(
     table: Table,
     delta: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    step: Step | None = None,
 ) -> None:
     """Replace the stored rows whose id is in the delta, and add the rest.
 
@@ -100,14 +99,14 @@ def upsert(
     get what it makes of their stored rows and their rows in the delta.
     """
     if not table.days():
-        table.append(delta, step)
+        table.append(delta)
         return
     with cached(delta), stored_anywhere(table, delta) as stored:
         rows = delta
         if combine and stored.days:
             combined = combine(stored.read(), stored.among(delta))
             rows = stored.besides(delta).unionByName(combined.select(delta.columns))
-        stored.replace_with(rows, step)
+        stored.replace_with(rows)
 
 
 def update_in_place(table: Table, changed: DataFrame) -> None:

@@ -81,7 +81,7 @@ class Table:
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(Revision(ddl=self.spec.schema.toDDL()))
+            self.publish(Revision(ddl=self.spec.schema.toDDL()))
 
     def revision(self) -> Revision:
         """The last finished state. Its number is 0 until the first write."""
@@ -128,6 +128,10 @@ class Table:
         self._write(rows, step, keeps=lambda folder: _day_of_folder(folder) not in replaced)
         self._compact()
 
+    def publish(self, revision: Revision) -> None:
+        """Make a state the present one. Raises if another writer has taken its number."""
+        self._revisions.add_text(_revision_file(revision.number), json.dumps(asdict(revision)))
+
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished folders, for a retention job to expire once no reader runs."""
         writes = [name for name in Folder(self.spark, self.path).names() if name != _REVISIONS]
@@ -151,7 +155,7 @@ class Table:
             return
         folders = [*filter(keeps, before.folders), *self._write_files(rows)]
         steps = before.steps | ({step.writer: step.number} if step else {})
-        self._publish(Revision(before.number + 1, self.spec.schema.toDDL(), folders, steps))
+        self.publish(Revision(before.number + 1, self.spec.schema.toDDL(), folders, steps))
 
     def _write_files(self, rows: DataFrame) -> list[str]:
         write = f"{_WRITE}=w{uuid.uuid4().hex}"
@@ -181,9 +185,6 @@ class Table:
     def _has_revision(self, number: int) -> bool:
         return self._revisions.holds(_revision_file(number))
 
-    def _publish(self, revision: Revision) -> None:
-        self._revisions.add_text(_revision_file(revision.number), json.dumps(asdict(revision)))
-
 
 class Store:
     """A namespace: one folder of tables. Without a root it is a new scratch folder."""

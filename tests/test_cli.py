@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from starwright.bank.feeds import APP_EVENTS
 from starwright.cli import main
+from starwright.sources.feeds import Feeds
+from tests.comparing import bag
 
 
 def test_a_generated_bank_loads_with_every_key_resolved(spark, tmp_path, capsys):
@@ -32,6 +35,14 @@ def test_a_job_writes_its_result(spark, tables, tmp_path):
     assert str(spark.read.parquet(output).agg({"date_sk": "max"}).first()[0]) == "2024-01-31"
 
 
+def test_a_stream_catches_up_once_however_often_it_is_started(spark, store, tables, tmp_path):
+    delivered = Feeds(spark, tables("sf0.001")).rows(APP_EVENTS)
+    delivered.write.parquet(str(tmp_path / "inbox" / f"{APP_EVENTS.name}.parquet"))
+    for _ in range(2):
+        main(["stream", "raw-landing", "--inbox", str(tmp_path / "inbox"), "--target", store.root])
+    assert bag(Feeds(spark, store.root).rows(APP_EVENTS)) == bag(delivered)
+
+
 def test_jobs_are_listed_and_misuse_is_explained(capsys):
     main(["jobs"])
     assert "warehouse_full_build" in capsys.readouterr().out
