@@ -9,7 +9,7 @@ from starwright.bank.events import business_events
 from starwright.bank.feeds import APP_EVENTS, EVENT_FEEDS, LEDGER, TRANSFERS
 from starwright.bank.star import DEPOSIT, WITHDRAWAL
 from starwright.functions.times import utc_day
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.operators.sketches import distinct_estimate, distinct_sketch, frequent_values
 from starwright.sources.feeds import Feeds
 from starwright.sources.store import Store
@@ -33,7 +33,7 @@ def approx_active_customers(
     One sketch per day is stored. Longer periods merge those and never read the events again.
     """
     feeds = Feeds(spark, source)
-    activity = stack(
+    activity = union_all(
         feeds.rows(feed).select("customer_id", utc_day(feed.day_of).alias("date_sk"))
         for feed in (LEDGER, TRANSFERS, APP_EVENTS)
     )
@@ -90,5 +90,5 @@ def approx_hot_keys(spark: SparkSession, source: str, share: float = 0.005) -> D
         )
 
     group = ["table_name", "key_name"]
-    hot = frequent_values(stack(map(keys, EVENT_FEEDS)), group, "key_text", share)
+    hot = frequent_values(union_all(map(keys, EVENT_FEEDS)), group, "key_text", share)
     return hot.select(*group, "key_text", "total_rows", "estimated_rows")

@@ -13,7 +13,7 @@ from starwright.bank.schedule import FEBRUARY, LOCAL_ZONE
 from starwright.bank.star import ACTIVITY_FACTS, DEPOSIT, WITHDRAWAL
 from starwright.functions import times
 from starwright.functions.money import or_zero
-from starwright.operators.aggregates import drill_across
+from starwright.operators.aggregates import sum_by, union_all
 from starwright.operators.calendar import expand_days
 from starwright.operators.learning import add_cluster, add_linear_estimate, add_probability
 from starwright.plans.dimensions import enrich
@@ -97,7 +97,8 @@ def score_inactivity(feeds: Feeds, month: date) -> DataFrame:
     )
     monthly = materialize(monthly, "monthly-activity")
     returning = monthly.selectExpr("account_id", "months_before + 1 AS months_before", "1 AS back")
-    first_day, last_day = times.utc_day("first_event_ts"), times.utc_day("last_event_ts")
+    first_day = times.utc_day("first_event_ts")
+    last_day = times.utc_day("last_event_ts")
     weeks_silent = F.datediff(F.last_day(last_day), last_day) / 7
     features = {
         "log_events": F.log("event_count"),
@@ -110,7 +111,8 @@ def score_inactivity(feeds: Feeds, month: date) -> DataFrame:
         went_quiet=F.col("back").isNull(),
         **features,
     )
-    recent, examples = months.where("months_before = 1"), months.where("months_before = 2")
+    recent = months.where("months_before = 1")
+    examples = months.where("months_before = 2")
     scored = add_probability(recent, examples, list(features), "went_quiet", "quiet_score")
     return scored.select("account_id", "event_count", "last_event_ts", "went_quiet", "quiet_score")
 
@@ -123,13 +125,16 @@ def atm_cash_forecast(
     One site sees too few withdrawals to show a calendar pattern. So the number per day is learned
     from all sites together, and shared out by each site's traffic and typical amount.
     """
-    first_day, start = F.lit(cut.date()), F.lit(cut.date() - timedelta(days=training_days))
-    last_day, is_past = F.last_day(first_day), F.col("date_sk") < first_day
+    first_day = F.lit(cut.date())
+    start = F.lit(cut.date() - timedelta(days=training_days))
+    last_day = F.last_day(first_day)
+    is_past = F.col("date_sk") < first_day
     daily = _daily_withdrawals(Feeds(spark, source))
     daily = materialize(daily.where(F.col("date_sk").between(start, last_day)), "withdrawals")
 
     calendar = expand_days(spark.range(1), start, last_day).drop("id")
-    volumes = drill_across([calendar, daily.where(is_past).select("date_sk", "count")], ["date_sk"])
+    past_counts = daily.where(is_past).select("date_sk", "count")
+    volumes = sum_by(union_all([calendar, past_counts]), ["date_sk"])
     features = {
         **{f"weekday_{n}": times.weekday("date_sk") == n for n in range(1, 7)},
         **{f"day_{n}": F.dayofmonth("date_sk") == n for n in PAYDAYS},
@@ -167,7 +172,7 @@ def _daily_withdrawals(feeds: Feeds) -> DataFrame:
 
 def _yen_per_withdrawal(daily: DataFrame) -> DataFrame:
     """What each site can expect to pay out for every withdrawal made anywhere."""
-    sites = drill_across([daily.drop("date_sk")], ["atm_location_id"])
+    sites = sum_by(daily.drop("date_sk"), ["atm_location_id"])
     count, amount = map(F.lit, sites.agg(F.sum("count"), F.sum("amount").cast("double")).first())
     prior_amount = PRIOR_WITHDRAWALS * amount / count
     typical = (F.col("amount") + prior_amount) / (F.col("count") + PRIOR_WITHDRAWALS)

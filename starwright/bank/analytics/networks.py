@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.bank.feeds import ACCOUNT_STATUSES, ADDRESSES, APP_EVENTS, CUSTOMERS, TRANSFERS
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.operators.graph import connected_components, page_rank, shortest_hops
 from starwright.operators.skew import lookup
 from starwright.session import materialize
@@ -21,9 +21,10 @@ def customer_households(spark: SparkSession, source: str, max_sharers: int = 10)
     A value held by more than `max_sharers` customers is a dormitory or a placeholder, not a home,
     and links nobody. The household's id is its smallest customer id.
     """
-    feeds, trait = Feeds(spark, source), ["kind", "value"]
+    feeds = Feeds(spark, source)
+    trait = ["kind", "value"]
     customers = feeds.ids(CUSTOMERS)
-    traits = stack(
+    traits = union_all(
         feeds.rows(feed).select("customer_id", F.lit(name), name).toDF("customer_id", *trait)
         for feed, name in ((ADDRESSES, "address_line"), (APP_EVENTS, "device_id"))
     )

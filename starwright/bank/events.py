@@ -11,11 +11,11 @@ from starwright.bank.feeds import ADDRESSES, CHANNELS, LEDGER
 from starwright.bank.star import UNKNOWN_CHANNEL
 from starwright.functions.money import minus, or_zero, total
 from starwright.functions.times import utc_day
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.operators.as_of import VersionLookup
 from starwright.operators.skew import lookup
 from starwright.plans.facts import is_event
-from starwright.plans.model import Fact
+from starwright.plans.model import Fact, sharing_a_feed
 from starwright.sources.feeds import Feeds
 from starwright.sources.tables import TableSpec
 
@@ -36,19 +36,13 @@ def process_label(facts: Sequence[Fact]) -> Column:
     return F.coalesce(*(F.when(is_event(fact), process_of(fact)) for fact in facts))
 
 
-def sharing_a_feed(facts: Sequence[Fact]) -> list[list[Fact]]:
-    """The facts in groups that one pass over a feed can serve."""
-    feeds = dict.fromkeys(fact.feed for fact in facts)
-    return [[fact for fact in facts if fact.feed == feed] for feed in feeds]
-
-
 def business_events(feeds: Feeds, facts: Sequence[Fact], *columns: str) -> DataFrame:
     """The events of some facts, each in its latest state, with their `process_name`.
 
     The columns have the star's names: `event_id`, `event_ts`, a dimension's natural key or a
     column of the feed. A process that lacks one has null there.
     """
-    return stack(_events_of(feeds, group, columns) for group in sharing_a_feed(facts))
+    return union_all(_events_of(feeds, group, columns) for group in sharing_a_feed(facts))
 
 
 def _events_of(feeds: Feeds, facts: Sequence[Fact], columns: Sequence[str]) -> DataFrame:
@@ -118,7 +112,8 @@ def with_prefecture_then(events: DataFrame, feeds: Feeds) -> DataFrame:
 
 def postings(ledger: DataFrame) -> DataFrame:
     """The ledger rows that move a balance, with their `net_flow`: signed amount less the fee."""
-    kind, amount = F.col("txn_type_code"), or_zero("amount")
+    kind = F.col("txn_type_code")
+    amount = or_zero("amount")
     signed = F.when(kind.isin(*CREDIT_TYPES), amount).otherwise(-amount)
     return ledger.where(kind.isin(*CREDIT_TYPES, *DEBIT_TYPES)).withColumn(
         "net_flow", minus(signed, or_zero("fee_amount"))

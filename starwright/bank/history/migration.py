@@ -12,7 +12,7 @@ from starwright.bank.feeds import ADDRESSES
 from starwright.bank.star import CUSTOMER
 from starwright.functions.keys import or_unknown, version_key
 from starwright.functions.money import or_zero
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.operators.as_of import VersionLookup
 from starwright.operators.dimensions import VALIDITY_DDL, known_members, unknown_member
 from starwright.operators.repair import repoint_to_split_versions, split_versions
@@ -36,7 +36,8 @@ def dimension_add_attribute(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Store a star that tracks prefectures, migrate it to track cities, and report its versions."""
-    feeds, store = Feeds(spark, source), Store(spark, target)
+    feeds = Feeds(spark, source)
+    store = Store(spark, target)
     load_prefecture_star(feeds, store)
     start_tracking_cities(feeds, store)
 
@@ -80,4 +81,4 @@ def start_tracking_cities(feeds: Feeds, store: Store) -> None:
 
 
 def _store(dimension: Table, versions: DataFrame) -> None:
-    dimension.replace(stack([versions, unknown_member(versions, _KEYS, CUSTOMER.unknown)]))
+    dimension.replace(union_all([versions, unknown_member(versions, _KEYS, CUSTOMER.unknown)]))

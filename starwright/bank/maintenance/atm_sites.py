@@ -12,7 +12,7 @@ from starwright.bank.quality.reconciliation import nearest_atm_transactions
 from starwright.bank.schedule import LOAD_TIME
 from starwright.bank.star import ATM_LOCATION, BANK, DEPOSIT, WITHDRAWAL
 from starwright.functions.keys import UNKNOWN_KEY
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.operators.dimensions import known_members
 from starwright.operators.incremental import update_in_place
 from starwright.operators.skew import lookup
@@ -42,7 +42,7 @@ def fact_fill_atm_sites(
         totals = warehouse.query(fact, ["atm_location_id"], sums)
         return totals.select(F.lit(fact.name).alias("fact_name"), "*")
 
-    return stack(map(by_site, CASH_FACTS))
+    return union_all(map(by_site, CASH_FACTS))
 
 
 def fill_atm_site_keys(warehouse: Warehouse, feeds: Feeds) -> None:

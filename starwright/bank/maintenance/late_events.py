@@ -8,17 +8,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.bank.events import as_fact_rows, ledger_facts, process_label, sharing_a_feed
+from starwright.bank.events import as_fact_rows, ledger_facts, process_label
 from starwright.bank.feeds import LEDGER, TRANSFERS
 from starwright.bank.schedule import FEBRUARY, JANUARY, MONTHLY_LOADS
 from starwright.bank.star import BANK
-from starwright.functions.times import BEGINNING_OF_TIME, instant
-from starwright.operators.aggregates import stack
+from starwright.functions.times import BEGINNING_OF_TIME, instant, utc_day
+from starwright.operators.aggregates import union_all
 from starwright.operators.changes import adjust_totals, latest_row_memory, superseding
 from starwright.operators.dimensions import differs, match_rows
 from starwright.operators.incremental import load_after, upsert
 from starwright.operators.latest import latest_with_aggregates
-from starwright.plans.model import Fact, fact_table
+from starwright.plans.model import Fact, fact_table, sharing_a_feed
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.store import Store, Table
 from starwright.sources.tables import ARRIVAL, TableSpec, literal_table, with_values
@@ -49,13 +49,16 @@ def high_water_mark_losses(
 
     A strict mark takes the newer events and skips the tied, late and untimed ones.
     """
-    feeds, pair = Feeds(spark, source), ["fact_name", "cut_ts"]
-    events = stack(_first_arrivals(feeds, facts) for facts in sharing_a_feed(BANK.facts))
+    feeds = Feeds(spark, source)
+    pair = ["fact_name", "cut_ts"]
+    events = union_all(_first_arrivals(feeds, facts) for facts in sharing_a_feed(BANK.facts))
     # A row that never arrives keeps a fact without events in the report.
     absent = literal_table(spark, [[fact.name] for fact in BANK.facts], "fact_name string")
-    events = stack([events, absent]).withColumn("cut_ts", F.explode(F.array(*map(instant, cuts))))
+    every_cut = F.explode(F.array(*map(instant, cuts)))
+    events = union_all([events, absent]).withColumn("cut_ts", every_cut)
 
-    time, mark = F.col("event_ts"), F.col("high_water_mark")
+    time = F.col("event_ts")
+    mark = F.col("high_water_mark")
     is_later = F.col("arrived_at") >= F.col("cut_ts")
     loaded = F.coalesce(F.max(F.when(~is_later, time)), instant(BEGINNING_OF_TIME))
     one_per_fact_and_cut = events.groupBy(*pair).agg(loaded.alias("high_water_mark"))
@@ -72,7 +75,8 @@ def high_water_mark_losses(
 
 
 def _first_arrivals(feeds: Feeds, facts: Sequence[Fact]) -> DataFrame:
-    feed, time = facts[0].feed, facts[0].time
+    feed = facts[0].feed
+    time = facts[0].time
     latest = latest_with_aggregates(
         feeds.rows(feed), feed, [time, *facts[0].where], arrived_at=F.min(ARRIVAL)
     )
@@ -95,8 +99,10 @@ def fact_upsert_corrections(
     def keep_first_batch(stored: DataFrame, delta: DataFrame) -> DataFrame:
         return delta.drop("first_batch").join(stored.select("event_id", "first_batch"), "event_id")
 
-    feeds, table = Feeds(spark, source), Store(spark, target).table(CORRECTED_LEDGER)
-    posting, measures = ("account_id", "txn_type_code"), ("amount", "fee_amount")
+    feeds = Feeds(spark, source)
+    table = Store(spark, target).table(CORRECTED_LEDGER)
+    posting = ("account_id", "txn_type_code")
+    measures = ("amount", "fee_amount")
     for load in loads:
         delta = ledger_facts(feeds.new_in(load), *posting, *measures)
         stamped = with_values(delta, first_batch=load.number, last_batch=load.number)
@@ -117,7 +123,8 @@ def fact_load_lookback(
 
     `load_no` is the last load that wrote a row. Anything later than the lookback stays out.
     """
-    feeds, table = Feeds(spark, source), Store(spark, target).table(REREAD_TRANSFERS)
+    feeds = Feeds(spark, source)
+    table = Store(spark, target).table(REREAD_TRANSFERS)
     for load in loads:
         orders = feeds.seen_by(load).latest_after(
             TRANSFERS,
@@ -156,15 +163,22 @@ def _backfill(
     table: Table, feeds: Feeds, columns: Sequence[str], start: datetime, end: datetime
 ) -> None:
     """Bring every event that is stored in the range, or now belongs in it, to its latest state."""
-    latest = ledger_facts(feeds.since_first(LEDGER, "event_ts", start), *columns)
-    was_inside, is_inside = (
-        (F.col(time) >= instant(start)) & (F.col(time) < instant(end))
-        for time in ("old.event_ts", "new.event_ts")
+
+    def mark_changes(stored: DataFrame, reloaded: DataFrame) -> DataFrame:
+        effect = F.when(differs(["event_ts", *columns]), "changed").otherwise(F.col("old.effect"))
+        compared = match_rows(stored, reloaded.drop("effect"), "event_id")
+        return compared.select("new.*", effect.alias("effect"))
+
+    is_inside = (F.col("event_ts") >= instant(start)) & (F.col("event_ts") < instant(end))
+    on_its_days = F.col("date_sk").between(utc_day(instant(start)), utc_day(instant(end)))
+    stored_inside = table.read().where(on_its_days & is_inside)
+    affected = (
+        ledger_facts(feeds.since_first(LEDGER, "event_ts", start), *columns)
+        .join(stored_inside.selectExpr("event_id", "true AS was_inside"), "event_id", "left")
+        .where(F.col("was_inside") | is_inside)
+        .drop("was_inside")
     )
-    effect = F.when(F.col("old").isNull(), "added").when(differs(["event_ts", *columns]), "changed")
-    affected = match_rows(table.read(), latest, "event_id").where("new IS NOT NULL")
-    delta = affected.where(was_inside | is_inside).select("new.*", effect.alias("effect"))
-    upsert(table, delta.dropna(subset="effect"))
+    upsert(table, affected.withColumn("effect", F.lit("added")), mark_changes)
 
 
 def daily_summary_refresh(
@@ -178,7 +192,8 @@ def daily_summary_refresh(
     A correction takes its event out of the old group and into the new one. `changed_batch` is the
     last load that moved a group's figures.
     """
-    feeds, store = Feeds(spark, source), Store(spark, target)
+    feeds = Feeds(spark, source)
+    store = Store(spark, target)
     sums = {name: F.col(name) for name in ("amount", "fee_amount")}
     columns = ["txn_type_code", "channel_code", *sums]
     summary = store.table(DAILY_SUMMARY)

@@ -51,7 +51,8 @@ def infer_late_members(
     loads: Sequence[Load] = MONTHLY_LOADS,
 ) -> DataFrame:
     """Add placeholders for accounts that the ledger names first, and fill them when they arrive."""
-    feeds, table = Feeds(spark, source), Store(spark, target).table(INFERRED_ACCOUNTS)
+    feeds = Feeds(spark, source)
+    table = Store(spark, target).table(INFERRED_ACCOUNTS)
     for load in loads:
         batch = feeds.new_in(load)
         masters = with_values(
@@ -78,7 +79,8 @@ def rekey_unknown_facts(
 
     `stored_load` wrote a row's present values, and `resolved_load` found its customer.
     """
-    feeds, keys = Feeds(spark, source), CUSTOMER_IDS.keys
+    feeds = Feeds(spark, source)
+    keys = CUSTOMER_IDS.keys
     warehouse = Warehouse(Store(spark, target), Star(dimensions=(CUSTOMER_IDS,)))
     fact = warehouse.store.table(REKEYED_LEDGER)
     for load in loads:

@@ -13,7 +13,7 @@ from starwright.bank.events import POSTING_COLUMNS, postings
 from starwright.bank.feeds import ACCOUNT_STATUSES, LEDGER
 from starwright.functions.money import times_days, total
 from starwright.functions.times import utc_day
-from starwright.operators.aggregates import drill_across
+from starwright.operators.aggregates import sum_by, union_all
 from starwright.operators.calendar import day_range, expand_days, expand_months
 from starwright.operators.latest import greatest_per_key, recency
 from starwright.session import materialize
@@ -50,8 +50,11 @@ def account_monthly_balance(spark: SparkSession, source: str) -> DataFrame:
         "stands_through", F.coalesce(F.date_sub(next_day, 1), F.last_day(last_posting_day))
     )
 
-    day, through, month = F.col("date_sk"), F.col("stands_through"), F.col("month_start")
-    balance, month_length = F.col("closing_balance"), F.dayofmonth(F.last_day(month))
+    day = F.col("date_sk")
+    through = F.col("stands_through")
+    month = F.col("month_start")
+    balance = F.col("closing_balance")
+    month_length = F.dayofmonth(F.last_day(month))
     days = F.datediff(F.least(through, F.last_day(month)), F.greatest(day, month)) + 1
     # In an account's first month, the days before its first posting count with a balance of 0.
     before_first_posting = F.when(F.sum(days) < month_length, 0)
@@ -77,12 +80,12 @@ def account_status_daily_counts(spark: SparkSession, source: str) -> DataFrame:
     history = Feeds(spark, source).rows(ACCOUNT_STATUSES)
     _, last_day = day_range(history, utc_day("valid_from"))
     group = ["date_sk", "status_code"]
-    moves = materialize(drill_across([_status_moves(history)], group), "status-moves")
+    moves = materialize(sum_by(_status_moves(history), group), "status-moves")
     first_days = moves.groupBy("status_code").agg(F.min("date_sk").alias("date_sk"))
     every_day = expand_days(first_days, F.col("date_sk"), last_day)
     held = F.sum(F.col("entered_count") - F.col("left_count")).over(_day_by_day("status_code"))
     return (
-        drill_across([moves, every_day], group)
+        sum_by(union_all([moves, every_day]), group)
         .select(*group, held.alias("account_count"), "entered_count", "left_count")
         .where("account_count > 0 OR left_count > 0")
     )

@@ -70,7 +70,8 @@ def customer_activity_mart(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Rebuild the mart with one row per customer that sums up all five business processes."""
-    feeds, is_opening = Feeds(spark, source), is_process(ACCOUNT_OPEN)
+    feeds = Feeds(spark, source)
+    is_opening = is_process(ACCOUNT_OPEN)
     activity = (
         business_events(feeds, BANK.facts, "customer_id", "event_ts", "amount")
         .groupBy("customer_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starwright.bank.feeds import TRANSFERS
 from starwright.bank.schedule import MONTHLY_LOADS
 from starwright.functions.times import micros_between
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.operators.incremental import upsert
 from starwright.operators.latest import latest_with_aggregates
 from starwright.sources.feeds import Feeds, Load
@@ -46,7 +46,8 @@ def transfer_lifecycle(
 
     `went_back` marks orders that were reported finished and then as under way again.
     """
-    feeds, table = Feeds(spark, source), Store(spark, target).table(LIFECYCLES)
+    feeds = Feeds(spark, source)
+    table = Store(spark, target).table(LIFECYCLES)
     seen = {
         name: F.when(F.col("status_code").isin(*statuses), F.col(ARRIVAL))
         for name, statuses in MILESTONES.items()
@@ -71,7 +72,7 @@ def _accumulate(*states: DataFrame) -> DataFrame:
     firsts = {name: F.min(name) for name in MILESTONES}
     is_under_way = F.col("status_code").isin("PENDING", "SENT").eqNullSafe(True)
     return with_values(
-        latest_with_aggregates(stack(states), TRANSFERS, TRANSFERS.columns[1:], **firsts),
+        latest_with_aggregates(union_all(states), TRANSFERS, TRANSFERS.columns[1:], **firsts),
         settle_micros=micros_between("initiated_ts", "settled_ts"),
         went_back=F.col("finished_seen_at").isNotNull() & is_under_way,
     )

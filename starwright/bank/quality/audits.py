@@ -13,7 +13,7 @@ from starwright.bank.schedule import LATE_AFTER
 from starwright.bank.star import ACCOUNT, BANK, CHANNEL, CUSTOMER, DEPOSIT
 from starwright.functions.money import total
 from starwright.functions.times import shifted, utc_day
-from starwright.operators.aggregates import drill_across, stack
+from starwright.operators.aggregates import sum_by, union_all
 from starwright.operators.checks import (
     daily_freshness,
     grain_violations,
@@ -38,7 +38,7 @@ def check_grain(spark: SparkSession, source: str) -> DataFrame:
         found = grain_violations(feeds.rows(spec), spec)
         return found.select(_table_name(spec), key_text.alias("key_text"), "*").drop(*texts)
 
-    return stack(map(violations, ALL_FEEDS)).select(
+    return union_all(map(violations, ALL_FEEDS)).select(
         "table_name", "key_text", "valid_from", "row_count", "delivery_count", "variant_count"
     )
 
@@ -51,7 +51,7 @@ def check_versions(spark: SparkSession, source: str) -> DataFrame:
         latest = feeds.latest(spec, "valid_to", "is_current")
         return latest.withColumnRenamed(spec.key[0], "member_id").select(_table_name(spec), "*")
 
-    histories = stack(map(intervals, (ADDRESSES, ACCOUNT_STATUSES)))
+    histories = union_all(map(intervals, (ADDRESSES, ACCOUNT_STATUSES)))
     return interval_faults(histories, ["table_name", "member_id"])
 
 
@@ -60,9 +60,10 @@ def key_coverage(spark: SparkSession, source: str) -> DataFrame:
 
     An event is missing its key if that is null, and an orphan if it names a member that is absent.
     """
-    feeds, pair = Feeds(spark, source), ["fact_name", "dim_name"]
+    feeds = Feeds(spark, source)
+    pair = ["fact_name", "dim_name"]
     keys = {dimension.name: dimension.keys.natural for dimension in SHARED_DIMENSIONS}
-    members = stack(
+    members = union_all(
         feeds.ids(dimension.feed).toDF("key").withColumn("dim_name", F.lit(dimension.name))
         for dimension in SHARED_DIMENSIONS
     ).withColumn("members", F.lit(1))
@@ -73,7 +74,8 @@ def key_coverage(spark: SparkSession, source: str) -> DataFrame:
         .groupBy(F.concat(F.lit("fact_"), "process_name").alias("fact_name"), "dim_name", "key")
         .count()
     )
-    rows, is_member = F.col("count"), F.col("members").isNotNull()
+    rows = F.col("count")
+    is_member = F.col("members").isNotNull()
     is_orphan = F.col("key").isNotNull() & ~is_member
     usage = named.join(members, ["dim_name", "key"], "left").select(
         *pair,
@@ -86,18 +88,18 @@ def key_coverage(spark: SparkSession, source: str) -> DataFrame:
     )
     # Every fact starts with all members unused, and each member that it names counts against that.
     dimensions = literal_table(spark, [[name] for name in keys], "dim_name string")
-    sizes = drill_across([members.drop("key"), dimensions], ["dim_name"]).select(
+    sizes = sum_by(union_all([members.drop("key"), dimensions]), ["dim_name"]).select(
         F.explode(F.lit([fact.name for fact in BANK.facts])).alias("fact_name"),
         "dim_name",
         F.col("members").alias("unused_members"),
     )
-    return drill_across([usage, sizes], pair)
+    return sum_by(union_all([usage, sizes]), pair)
 
 
 def profile_raw_columns(spark: SparkSession, source: str) -> DataFrame:
     """Profile every column of the four event feeds: nulls, distinct values and odd text."""
     feeds = Feeds(spark, source)
-    return stack(
+    return union_all(
         profile_columns(feeds.rows(spec)).select(_table_name(spec), "*") for spec in EVENT_FEEDS
     )
 
@@ -107,7 +109,7 @@ def source_freshness(
 ) -> DataFrame:
     """Track each event feed's daily volume and lateness, to choose how far loads must look back."""
     feeds = Feeds(spark, source)
-    rows = stack(arrivals(feeds.rows(spec), spec) for spec in EVENT_FEEDS)
+    rows = union_all(arrivals(feeds.rows(spec), spec) for spec in EVENT_FEEDS)
     return daily_freshness(rows, "table_name", "event_ts", late_after)
 
 

@@ -53,14 +53,16 @@ def reconcile_transfers_ledger(spark: SparkSession, source: str) -> DataFrame:
 
     Whatever is left over on either side is listed as `order_only` or `ledger_only`.
     """
-    feeds, day = Feeds(spark, source), utc_day("event_ts")
+    feeds = Feeds(spark, source)
+    day = utc_day("event_ts")
     orders = (
         feeds.latest(TRANSFERS, "debit_account_id", "amount", "initiated_ts", "status_code")
         .where("status_code = 'SETTLED'")
         .withColumnsRenamed({"debit_account_id": "account_id", "initiated_ts": "event_ts"})
     )
     ledger = feeds.latest(LEDGER, "account_id", "txn_type_code", "amount", "event_ts")
-    group, ids = ["account_id", "date_sk", "amount"], ("transfer_id", "txn_id")
+    group = ["account_id", "date_sk", "amount"]
+    ids = ("transfer_id", "txn_id")
     pairs = pair_in_order(
         orders.withColumn("date_sk", day),
         ledger.where("txn_type_code = 'TRANSFER_OUT'").withColumn("date_sk", day),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.bank.feeds import CODES
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.sources.feeds import Feeds
 
 BANKS = "src_ref_bank"
@@ -60,7 +60,7 @@ def combine_dictionaries(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.col("bank_code").alias("parent_code"),
             )
         )
-    return stack(parts).distinct()
+    return union_all(parts).distinct()
 
 
 def split_dictionaries(feeds: Feeds) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.bank.feeds import ACCOUNTS, ADDRESSES, CUSTOMERS, LEDGER
 from starwright.bank.raw.sample_data import SampleBank
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.session import run_concurrently
 from starwright.sources.feeds import Feeds
 from starwright.sources.landing import Audit, land_rows
@@ -96,4 +96,4 @@ def _land_all(store: Store, tables: Mapping[TableSpec, DataFrame], sample: Sampl
             F.count_distinct(*spec.key).alias("key_count"),
         )
 
-    return stack(run_concurrently(store.spark, land_and_count, tables))
+    return union_all(run_concurrently(store.spark, land_and_count, tables))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.bank.feeds import ALL_FEEDS, CUSTOMERS
 from starwright.bank.schedule import LOAD_TIME
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.session import run_concurrently
 from starwright.sources.feeds import Feeds
 from starwright.sources.landing import LANDED, Audit, land_csv_files, quarantine_of
@@ -24,7 +24,8 @@ def raw_layer_load(spark: SparkSession, source: str, target: str | None = None)
     filled in one step, so a feed that is refused for a null key leaves the old rows in place.
     Tables are stored by day, with each customer's or account's rows next to each other.
     """
-    feeds, store = Feeds(spark, source), Store(spark, target)
+    feeds = Feeds(spark, source)
+    store = Store(spark, target)
 
     def reload(spec: TableSpec) -> DataFrame:
         table = store.table(spec)
@@ -38,7 +39,7 @@ def raw_layer_load(spark: SparkSession, source: str, target: str | None = None)
 
     run_concurrently(spark, feeds.check, ALL_FEEDS)
     return (
-        stack(run_concurrently(spark, reload, ALL_FEEDS))
+        union_all(run_concurrently(spark, reload, ALL_FEEDS))
         .groupBy("table_name", "partition_day")
         .agg(
             F.count("*").alias("row_count"),
@@ -60,9 +61,10 @@ def land_customer_files(
     Returns this run's records from both the raw table and its quarantine, each with its `outcome`.
     `dialect` overrides options of Spark's CSV reader, such as `sep` or `lineSep`.
     """
-    store, audit = Store(spark, target), Audit("core", load_time)
+    store = Store(spark, target)
+    audit = Audit("core", load_time)
     land_csv_files(store, files, CUSTOMERS, audit, **dialect)
     landed = store.table(CUSTOMERS).read().withColumn("outcome", F.lit(LANDED))
     refused = store.table(quarantine_of(CUSTOMERS)).read()
-    records = stack([landed, refused]).where(F.col("_batch_id") == audit.batch_id)
+    records = union_all([landed, refused]).where(F.col("_batch_id") == audit.batch_id)
     return records.select(*CUSTOMERS.columns, "outcome")

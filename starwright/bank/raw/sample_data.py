@@ -20,7 +20,9 @@ from starwright.functions.times import instant
 from starwright.operators.generate import fan_out, numbered_ids
 from starwright.sources.tables import TableSpec, literal_table, with_values
 
-MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
 # Each ledger type's share of the rows, and its range of amounts and its fee in yen.
 LEDGER_SHARES = {"DEPOSIT": 0.40, "WITHDRAWAL": 0.48, "TRANSFER_OUT": 0.12}
@@ -32,7 +34,9 @@ FEES = {"DEPOSIT": 110, "WITHDRAWAL": 220, "TRANSFER_OUT": 220}
 CITIES = {"01": "Kitamachi", "02": "Minamimachi"}
 
 # Where all sample transfers go.
-PAYEE_BANK, PAYEE_BRANCH, PAYEE_ACCOUNT = "9001", "100", "5550100"
+PAYEE_BANK = "9001"
+PAYEE_BRANCH = "100"
+PAYEE_ACCOUNT = "5550100"
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,8 @@ class SampleBank:
 
     def customers(self, spark: SparkSession, count: int) -> DataFrame:
         """Active personal customers who all joined on the first morning."""
-        draw, joined = Draws(self.seed, "customer_id"), instant(self.start + 9 * HOUR)
+        draw = Draws(self.seed, "customer_id")
+        joined = instant(self.start + 9 * HOUR)
         days_younger = draw.integer("born", 0, 2000).cast("int")
         return with_values(
             numbered_ids(spark, count, "customer_id", "CUST"),
@@ -64,7 +69,8 @@ class SampleBank:
 
     def residences(self, customers: DataFrame, ended_share: float = 0.2) -> DataFrame:
         """One interval in a prefecture per customer, of which a share has already ended."""
-        draw, start = Draws(self.seed, "customer_id"), instant(self.start)
+        draw = Draws(self.seed, "customer_id")
+        start = instant(self.start)
         end = F.when(draw.chance("ended", ended_share), draw.time_after("end", start, DAY, 7, 17))
         return with_values(
             customers.select("customer_id"),

@@ -24,7 +24,9 @@ ACCOUNT_NUMBER_WIDTH = 12
 
 def scalar_conditional(spark: SparkSession, source: str) -> DataFrame:
     """Stage ledger rows with defaults, a direction, safe casts and their two times in order."""
-    kind, happened, posted = F.col("txn_type_code"), F.col("event_ts"), F.col("posted_ts")
+    kind = F.col("txn_type_code")
+    happened = F.col("event_ts")
+    posted = F.col("posted_ts")
     direction = F.when(kind.isin(*CREDIT_TYPES), "in").when(kind.isin(*DEBIT_TYPES), "out")
     ledger = Feeds(spark, source).rows(LEDGER)
     return ledger.select(
@@ -77,7 +79,9 @@ def scalar_datetime(spark: SparkSession, source: str, load_time: datetime = LOAD
 
 def scalar_math_array(spark: SparkSession, source: str) -> DataFrame:
     """Unfold each ledger row into an amount, a fee and a net line, rounded and put in bands."""
-    amount, fee, value = F.col("amount"), F.col("fee_amount"), F.col("measure_value")
+    amount = F.col("amount")
+    fee = F.col("fee_amount")
+    value = F.col("measure_value")
     measures = {"amount": amount, "fee": fee, "net": minus(amount, fee)}
     lines = F.posexplode(F.array(*measures.values())).alias("line_no", "measure_value")
     ledger = Feeds(spark, source).rows(LEDGER)

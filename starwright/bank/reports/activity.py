@@ -18,7 +18,7 @@ from starwright.bank.schedule import LOAD_TIME, LOCAL_ZONE
 from starwright.bank.star import ACTIVITY_FACTS, BALANCE_VIEW, BANK, DEPOSIT, WITHDRAWAL
 from starwright.functions import times
 from starwright.functions.money import total
-from starwright.operators.aggregates import drill_across
+from starwright.operators.aggregates import sum_by
 from starwright.operators.matching import attach_nearest
 from starwright.sources.feeds import Feeds
 
@@ -31,7 +31,7 @@ def drill_across_daily(spark: SparkSession, source: str) -> DataFrame:
         .groupBy(times.utc_day("event_ts").alias("date_sk"), "channel_code")
         .agg(*counts_by_process(BANK.facts), *amounts_by_process(BANK.facts))
     )
-    return drill_across([with_listed_channel(daily, feeds)], ["date_sk", "channel_code"])
+    return sum_by(with_listed_channel(daily, feeds), ["date_sk", "channel_code"])
 
 
 def local_time_activity(spark: SparkSession, source: str, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -93,7 +93,8 @@ def idle_accounts(
 ) -> DataFrame:
     """Find the accounts that are marked active and old enough, but had no activity lately."""
     feeds = Feeds(spark, source)
-    now, quiet_since = times.instant(load_time), times.instant(load_time - quiet_for)
+    now = times.instant(load_time)
+    quiet_since = times.instant(load_time - quiet_for)
     last_events = (
         business_events(feeds, ACTIVITY_FACTS, "account_id", "event_ts")
         .where(F.col("event_ts") < now)

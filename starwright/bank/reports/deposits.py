@@ -11,7 +11,7 @@ from starwright.bank.history.versioning import customer_changes
 from starwright.bank.star import DEPOSIT
 from starwright.functions.money import share_of, total
 from starwright.functions.times import utc_day, utc_month
-from starwright.operators.aggregates import drill_across, top_per_group
+from starwright.operators.aggregates import sum_by, top_per_group, union_all
 from starwright.operators.as_of import VersionLookup
 from starwright.operators.calendar import day_range, expand_days
 from starwright.operators.skew import lookup
@@ -65,7 +65,8 @@ def top_customers_by_prefecture(spark: SparkSession, source: str, places: int =
 
     Customers count for the prefecture that they live in today.
     """
-    feeds, group = Feeds(spark, source), ["month_start", "prefecture_code"]
+    feeds = Feeds(spark, source)
+    group = ["month_start", "prefecture_code"]
     monthly = (
         _deposits(feeds, "customer_id")
         .dropna(subset=["customer_id", "event_ts"])
@@ -100,7 +101,7 @@ def deposit_calendar_trend(spark: SparkSession, source: str) -> DataFrame:
 
     days = Window.partitionBy("channel_code").orderBy("date_sk")
     in_month = Window.partitionBy("channel_code", F.trunc("date_sk", "month")).orderBy("date_sk")
-    return drill_across([daily, every_day], ["channel_code", "date_sk"]).withColumns(
+    return sum_by(union_all([daily, every_day]), ["channel_code", "date_sk"]).withColumns(
         {
             "amount_7d": F.sum("amount").over(days.rowsBetween(-6, 0)),
             "amount_mtd": F.sum("amount").over(in_month),

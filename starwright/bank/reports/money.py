@@ -24,7 +24,8 @@ def atm_cash_geography_rollup(spark: SparkSession, source: str) -> DataFrame:
     def cash(kind: str) -> Column:
         return F.sum(F.when(F.col("atm_txn_type_code") == kind, F.col("amount")))
 
-    feeds, measures = Feeds(spark, source), ("txn_count", "cash_in", "cash_out")
+    feeds = Feeds(spark, source)
+    measures = ("txn_count", "cash_in", "cash_out")
     per_site = (
         feeds.latest(ATM_TRANSACTIONS, "atm_location_id", "atm_txn_type_code", "amount")
         .where("atm_txn_type_code IN ('CASH_DEPOSIT', 'CASH_WITHDRAWAL')")
@@ -80,7 +81,8 @@ def fee_revenue_cube(spark: SparkSession, source: str) -> DataFrame:
 
 def transfers_by_destination(spark: SparkSession, source: str) -> DataFrame:
     """Report transfer orders by destination bank and branch, with the names of both."""
-    feeds, destination = Feeds(spark, source), ("dest_bank_code", "dest_branch_code")
+    feeds = Feeds(spark, source)
+    destination = ("dest_bank_code", "dest_branch_code")
     totals = (
         feeds.latest(TRANSFERS, *destination, "debit_account_id", "amount", "status_code")
         .groupBy(*destination)

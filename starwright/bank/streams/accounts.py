@@ -35,7 +35,8 @@ class AccountVersions(StreamJob):
     feeds = (ACCOUNTS,)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        deliveries, dimension = self.store.table(DELIVERIES), self.store.table(LIVE_ACCOUNTS)
+        deliveries = self.store.table(DELIVERIES)
+        dimension = self.store.table(LIVE_ACCOUNTS)
         deliveries.append(batch, step)
         log = latest_rows(deliveries.read(), ACCOUNTS, ACCOUNT.tracked, ("account_id", ARRIVAL))
         versions = splice_changes(

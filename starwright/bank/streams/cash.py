@@ -15,7 +15,7 @@ from starwright.bank.quality.reconciliation import (
     cash_in_ledger,
 )
 from starwright.bank.schedule import MONTHLY_LOADS
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.operators.changes import first_seen
 from starwright.operators.matching import join_within
 from starwright.sources.feeds import Feeds, Load
@@ -48,15 +48,16 @@ class CashMatching(StreamJob):
 
     def select(self, *streams: DataFrame) -> DataFrame:
         machines, ledger = streams
-        return stack([cash_at_machines(machines), cash_in_ledger(ledger)])
+        return union_all([cash_at_machines(machines), cash_in_ledger(ledger)])
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         movements = self.store.table(MOVEMENTS)
         with first_seen(movements, batch) as change:
             reached = {day.toordinal() + n for day in change.days - {None} for n in (-1, 0, 1)}
             near = [day for day in movements.days() if day and day.toordinal() in reached]
-            fresh, earlier = change.after, movements.read(near)
-            new_pairs = _matches(fresh, stack([earlier, fresh])).union(_matches(earlier, fresh))
+            fresh = change.after
+            earlier = movements.read(near)
+            new_pairs = _matches(fresh, union_all([earlier, fresh])).union(_matches(earlier, fresh))
             self.store.table(PAIRS).append(new_pairs, change.step)
 
 
@@ -77,7 +78,7 @@ def matching_so_far(store: Store) -> DataFrame:
     pairs = store.table(PAIRS).read()
     unmatched = recorded.join(pairs.select("atm_txn_id").distinct(), "atm_txn_id", "left_anti")
     nearest = pairs.groupBy(*PAIRS.key).agg(F.min("gap_micros").alias("gap_micros"))
-    return stack([nearest, unmatched])
+    return union_all([nearest, unmatched])
 
 
 def stream_atm_ledger_pairs(

@@ -76,7 +76,8 @@ class AccountBalances(StreamJob):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         latest = latest_row_memory(LEDGER, "balance_ledger_event", POSTING_COLUMNS)
-        balances, sums = self.store.table(BALANCES), {"balance": F.col("net_flow")}
+        balances = self.store.table(BALANCES)
+        sums = {"balance": F.col("net_flow")}
         with superseding(self.store.table(latest), batch) as change:
             adjust_totals(balances, change.map(postings), "posting_count", sums)
 
@@ -88,7 +89,8 @@ def stream_fact_deposit(
     loads: Sequence[Load] = MONTHLY_LOADS,
 ) -> DataFrame:
     """Load the deposit fact from the ledger stream, with the versions of each event's time."""
-    store, feeds = Store(spark, target), Feeds(spark, source)
+    store = Store(spark, target)
+    feeds = Feeds(spark, source)
     replay(DepositFact(store, feeds), feeds, loads)
     return store.table(LIVE_DEPOSITS).read()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwright.bank.feeds import EVENT_FEEDS
 from starwright.bank.quality.audits import arrivals
 from starwright.bank.schedule import LATE_AFTER, MONTHLY_LOADS
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.operators.checks import lateness_measures
 from starwright.session import cached
 from starwright.sources.feeds import Feeds, Load
@@ -30,8 +30,8 @@ HOURLY_ARRIVALS = TableSpec(
 class ArrivalMonitor(StreamJob):
     """Measures each event feed's volume and lateness per hour of arrival.
 
-    Arrival stamps come from the loads' own clock, so here a watermark can bound the state. A file
-    is only left out if it reaches the inbox over a week after files with later stamps.
+    Arrival stamps come from the loads' own clock, so here a watermark can bound the state. A row
+    is only left out if it is stamped before 1970, or over a week before rows of an earlier batch.
     """
 
     feeds = EVENT_FEEDS
@@ -41,7 +41,7 @@ class ArrivalMonitor(StreamJob):
 
     def select(self, *streams: DataFrame) -> DataFrame:
         hourly = (
-            stack(map(arrivals, streams, self.feeds))
+            union_all(map(arrivals, streams, self.feeds))
             .withWatermark(ARRIVAL, "7 days")
             .groupBy("table_name", F.window(ARRIVAL, "1 hour"))
             .agg(*lateness_measures("event_ts", LATE_AFTER))

@@ -30,7 +30,8 @@ class TransferStatusTotals(StreamJob):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         latest = latest_row_memory(TRANSFERS, "transfer_last_report", ["amount", "status_code"])
-        totals, sums = self.store.table(STATUS_TOTALS), {"amount": F.col("amount")}
+        totals = self.store.table(STATUS_TOTALS)
+        sums = {"amount": F.col("amount")}
         with superseding(self.store.table(latest), batch) as change:
             adjust_totals(totals, change, "transfer_count", sums)
 

@@ -12,7 +12,7 @@ from starwright.bank.schedule import MONTHLY_LOADS
 from starwright.bank.star import BANK, CUSTOMER, TRANSFER, WITHDRAWAL
 from starwright.functions.keys import UNKNOWN_KEY
 from starwright.functions.money import or_zero
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.plans.audit import flag_orphans
 from starwright.plans.model import Fact
 from starwright.plans.warehouse import Warehouse
@@ -58,7 +58,8 @@ def warehouse_refresh_restart(
     Each attempt starts from the stored tables alone. The report has one row per fact and day, and
     equals that of undisturbed loads.
     """
-    store, feeds = Store(spark, target), Feeds(spark, source)
+    store = Store(spark, target)
+    feeds = Feeds(spark, source)
     Warehouse(store, BANK).refresh_through(feeds, loads[:1])
     for stop_in in STOPS:
         with suppress(RefreshStopped):
@@ -74,7 +75,7 @@ def audit_by_day(warehouse: Warehouse) -> DataFrame:
         name = F.lit(fact.name).alias("fact_name")
         return warehouse.read(fact).select(name, "date_sk", *fact.dimension_keys, *amount)
 
-    rows = flag_orphans(warehouse, stack(map(labelled, warehouse.star.facts)))
+    rows = flag_orphans(warehouse, union_all(map(labelled, warehouse.star.facts)))
     return rows.groupBy("fact_name", "date_sk").agg(
         F.count("*").alias("row_count"),
         F.count_distinct(F.nullif("customer_sk", F.lit(UNKNOWN_KEY))).alias("customer_versions"),

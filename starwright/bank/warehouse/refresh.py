@@ -13,7 +13,7 @@ from starwright.bank.star import BANK, CHANNEL
 from starwright.functions.keys import UNKNOWN_KEY
 from starwright.functions.money import total
 from starwright.functions.times import BEGINNING_OF_TIME, instant
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.plans.model import Calendar, Dimension, Fact, Star
 from starwright.plans.warehouse import Warehouse
 from starwright.sources.feeds import Feeds, Load
@@ -59,12 +59,13 @@ def warehouse_incremental_refresh(
     loads: Sequence[Load] = MONTHLY_LOADS,
 ) -> DataFrame:
     """Refresh the star load by load, and report every table as each load leaves it."""
-    warehouse, feeds = Warehouse(Store(spark, target), BANK), Feeds(spark, source)
+    warehouse = Warehouse(Store(spark, target), BANK)
+    feeds = Feeds(spark, source)
     reports = []
     for load in loads:
         warehouse.refresh(feeds.seen_by(load), load.at)
         reports.append(_report(warehouse, _load_figures).withColumn("load_no", F.lit(load.number)))
-    return stack(reports).select(
+    return union_all(reports).select(
         "load_no",
         "table_name",
         "row_count",
@@ -79,7 +80,7 @@ def _report(
     warehouse: Warehouse, figures: Callable[[Calendar | Dimension | Fact], _Figures]
 ) -> DataFrame:
     """One row per table with its row count and figures; null where a figure does not apply."""
-    return stack(
+    return union_all(
         warehouse.read(part).agg(
             F.lit(part.table.name).alias("table_name"),
             F.count("*").alias("row_count"),

@@ -11,7 +11,7 @@ from starwright.bank.events import process_of
 from starwright.bank.schedule import LOAD_TIME
 from starwright.bank.star import BANK
 from starwright.functions.money import total
-from starwright.operators.aggregates import stack, with_subtotals
+from starwright.operators.aggregates import drill_across, with_subtotals
 from starwright.plans.audit import audit_star
 from starwright.plans.model import Fact
 from starwright.plans.warehouse import Warehouse
@@ -42,6 +42,7 @@ def warehouse_monthly_overview(
             sums[f"{process_of(fact)}_amount"] = F.col("amount")
         return warehouse.query(fact, by, sums)
 
-    summaries = stack(map(summary, BANK.facts))
-    levels, measures = summaries.columns[: len(by)], summaries.columns[len(by) :]
-    return with_subtotals(summaries, levels, {name: total(name) for name in measures})
+    levels = [name.rpartition(".")[2] for name in by]
+    side_by_side = drill_across(map(summary, BANK.facts), levels)
+    measures = side_by_side.drop(*levels).columns
+    return with_subtotals(side_by_side, levels, {name: total(name) for name in measures})

@@ -95,7 +95,8 @@ def _run(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Run one of the bank's streams over an inbox folder."""
     spark = build_session()
-    store, job_class = Store(spark, options.target), STREAMS[options.stream]
+    store = Store(spark, options.target)
+    job_class = STREAMS[options.stream]
     if job_class is not ledger.DepositFact:
         job = job_class(store)
     elif options.dimensions:

@@ -46,7 +46,8 @@ class Draws:
 
     def category(self, name: str, weights: Mapping[str, float]) -> Column:
         """One of the labels, each as likely as its share of the weights."""
-        labels, limits = list(weights), list(accumulate(weights.values()))
+        labels = list(weights)
+        limits = list(accumulate(weights.values()))
         point = self.unit(name) * limits[-1]
         below = [F.when(point < limit, label) for label, limit in zip(labels[:-1], limits)]
         return F.coalesce(*below, F.lit(labels[-1]))

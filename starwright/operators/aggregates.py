@@ -15,11 +15,17 @@ from starwright.sources.tables import SchemaError, literal_table
 GROUPING_MASK = "grouping_mask"
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. Columns that one lacks are null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
+def sum_by(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The total of every other column in each group, 0 where it has no values."""
+    measures = [name for name in rows.columns if name not in by]
+    return rows.groupBy(*by).agg(*(total(name).alias(name) for name in measures))
+
+
 def with_subtotals(
     rows: DataFrame, by: Sequence[str], measures: Mapping[str, Column], cube: bool = False
 ) -> DataFrame:
@@ -35,7 +41,7 @@ def with_subtotals(
     )
     zeros = [*(None for _ in by), 2 ** len(by) - 1, *(0 for _ in measures)]
     grand_total = literal_table(rows.sparkSession, [zeros], subtotals.schema.toDDL())
-    return drill_across([subtotals, grand_total], [GROUPING_MASK, *by])
+    return sum_by(union_all([subtotals, grand_total]), [GROUPING_MASK, *by])
 
 
 def drill_across(summaries: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
@@ -44,9 +50,7 @@ def drill_across(summaries: Iterable[DataFrame], by: Sequence[str]) -> DataFrame
     The facts are stacked, not joined, so no row can multiply another and null is a group. A fact
     without rows in a group shows 0.
     """
-    rows = stack(summaries)
-    measures = [name for name in rows.columns if name not in by]
-    return rows.groupBy(*by).agg(*(total(name).alias(name) for name in measures))
+    return sum_by(union_all(summaries), by)
 
 
 def star_query(
@@ -76,7 +80,7 @@ def star_query(
         rows = lookup(rows, dimensions[key].select(key, *attributes), key)
     if subtotals:
         return with_subtotals(rows, by, {name: total(name) for name in sums})
-    return drill_across([rows.select(*by, *sums)], by)
+    return sum_by(rows.select(*by, *sums), by)
 
 
 def top_per_group(

@@ -80,9 +80,11 @@ def _with_ends(versions: DataFrame) -> DataFrame:
 
 def _cut_into_cells(versions: DataFrame, limit: int) -> tuple[DataFrame, list[DataFrame]]:
     """Each version once for every cell that it overlaps, and the grids that lead to the cells."""
-    start, last_moment = F.col("_start"), F.col("_end") - 1
+    start = F.col("_start")
+    last_moment = F.col("_end") - 1
     holding = versions.where(holds_at(start, "_start", "_end"))
-    cells, grids = materialize(holding.withColumn("_cell", F.lit(_ALL_TIME)), "cells"), []
+    cells = materialize(holding.withColumn("_cell", F.lit(_ALL_TIME)), "cells")
+    grids = []
     for _ in range(_MAX_CUTS):
         grid = materialize(_grid_of_crowded_cells(cells, limit), "grid")
         if grid.isEmpty():

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.times import calendar_parts, months_apart, utc_day
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 
 
 def expand_days(rows: DataFrame, first: Column, last: Column, name: str = "date_sk") -> DataFrame:
@@ -32,6 +32,6 @@ def day_range(rows: DataFrame, day: Column | str) -> tuple[Column, Column]:
 
 def date_dimension(times: Iterable[DataFrame], last_day: date) -> DataFrame:
     """One row per day, from the earliest time in any of the one-column tables to `last_day`."""
-    earliest = stack(table.toDF("time") for table in times).agg(F.min("time").alias("time"))
+    earliest = union_all(table.toDF("time") for table in times).agg(F.min("time").alias("time"))
     days = expand_days(earliest, utc_day("time"), F.lit(last_day))
     return days.select("date_sk", *calendar_parts("date_sk"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.functions.money import total
-from starwright.operators.aggregates import drill_across, stack
+from starwright.operators.aggregates import sum_by, union_all
 from starwright.operators.incremental import days_of, stored_anywhere
 from starwright.operators.latest import recency
 from starwright.session import cached
@@ -84,7 +84,7 @@ def _winners_and_losers(stored: DataFrame, offered: DataFrame, key: Sequence[str
     new = offered.selectExpr(*key, "struct(*) AS new")
     # Within one id, comparing whole rows left to right is comparing their recency.
     return (
-        stack([old, new])
+        union_all([old, new])
         .groupBy(*key)
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         .where("old IS NULL OR new > old")
@@ -126,12 +126,13 @@ def adjust_totals(
     The groups are the table's key. A group whose `count` falls to 0 disappears. Groups whose
     figures move get the `stamp` columns, whose values must rise from step to step.
     """
-    group, stamp = totals.spec.key, stamp or {}
+    group = totals.spec.key
+    stamp = stamp or {}
     measures = {count: F.lit(1), **sums}
     measured = change.map(lambda rows: rows.withColumns(measures).select(*group, *measures))
     undone = measured.before.withColumns({name: -F.col(name) for name in measures})
     moves = (
-        drill_across([measured.after, undone], group)
+        sum_by(union_all([measured.after, undone]), group)
         .where(reduce(or_, (F.col(name) != 0 for name in measures)))
         .select("*", *(F.lit(value).alias(name) for name, value in stamp.items()))
     )

@@ -60,7 +60,9 @@ def interval_faults(intervals: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The input has one row per key and `valid_from`, as a Type 2 dimension does.
     """
-    start, end, following = F.col("valid_from"), F.col("valid_to"), F.col("_next_from")
+    start = F.col("valid_from")
+    end = F.col("valid_to")
+    following = F.col("_next_from")
     faults = {
         "gap_count": end < following,
         "overlap_count": following.isNotNull() & (end.isNull() | (end > following)),
@@ -90,7 +92,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         return (F.unix_micros(field.name) if is_instant else F.col(field.name)).cast("string")
 
     cells = rows.select(F.posexplode(F.array(*map(as_text, fields))).alias("position", "value"))
-    value, count = F.col("value"), F.col("count")
+    value = F.col("value")
+    count = F.col("count")
     is_padded = F.left(value, F.lit(1)).isin(*PADDING) | F.right(value, F.lit(1)).isin(*PADDING)
     texts = [n for n, field in enumerate(fields) if field.dataType == StringType()]
     is_text = F.col("position").isin(texts)

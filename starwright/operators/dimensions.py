@@ -53,7 +53,8 @@ def unknown_member(dimension: DataFrame, keys: Keys, values: Mapping[str, Any])
 
 def match_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Set two tables side by side: the key, and structs `old` and `new` that are null if absent."""
-    old, new = old.selectExpr(key, "struct(*) AS old"), new.selectExpr(key, "struct(*) AS new")
+    old = old.selectExpr(key, "struct(*) AS old")
+    new = new.selectExpr(key, "struct(*) AS new")
     return old.join(new, key, "full")
 
 
@@ -189,7 +190,8 @@ def scd3_upsert(
     changed = differs(tracked)
     columns = []
     for name in tracked:
-        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+        old = F.col(f"old.{name}")
+        new = F.col(f"new.{name}")
         previous = F.when(differs([name]), old).otherwise(F.col(f"old.previous_{name}"))
         columns.append(F.when(F.col("new").isNull(), old).otherwise(new).alias(name))
         columns.append(previous.alias(f"previous_{name}"))

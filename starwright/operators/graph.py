@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.money import total
-from starwright.operators.aggregates import drill_across
+from starwright.operators.aggregates import sum_by, union_all
 from starwright.operators.skew import lookup
 from starwright.session import cached, materialize, scratch_folder
 
@@ -98,7 +98,7 @@ def page_rank(
     """
     links = materialize(links.where("source != target").distinct(), "links")
     ends = links.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, in_links, out_links)")
-    nodes = materialize(drill_across([ends], ["node"]), "nodes")
+    nodes = materialize(sum_by(ends, ["node"]), "nodes")
     node_count = max(nodes.count(), 1)
 
     # The links are partitioned once for all iterations, with a hub's links salted into lanes.
@@ -120,7 +120,7 @@ def page_rank(
                 "score / out_links AS score",
             )
             sent = routes.join(shares, ["source", "lane"]).selectExpr("target AS node", "score")
-            received = drill_across([nothing_received, sent], ["node"])
+            received = sum_by(union_all([nothing_received, sent]), ["node"])
             damped = received.withColumn("score", base + damping * F.col("score"))
             scores = materialize(damped, "scores")
     return scores

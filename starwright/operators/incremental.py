@@ -59,14 +59,16 @@ class StoredRows:
 
     def replace_with(self, rows: DataFrame, step: Step | None = None) -> None:
         """Swap these rows for others in one write. Days that lose nothing keep their files."""
-        columns, kept = self.table.spec.columns, self.besides(self.table.read(self.days))
+        columns = self.table.spec.columns
+        kept = self.besides(self.table.read(self.days))
         self.table.replace_days(self.days, kept.select(columns).union(rows.select(columns)), step)
 
 
 @contextmanager
 def stored_as(table: Table, rows: DataFrame) -> Iterator[StoredRows]:
     """The stored rows that have the id and the day of these rows."""
-    key, day = table.spec.key[0], table.spec.day
+    key = table.spec.key[0]
+    day = table.spec.day
     with cached(rows.select(key, day)) as places:
         yield StoredRows(table, places.select(key), days_of(places, day))
 

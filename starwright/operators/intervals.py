@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.times import holds_at, instant
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.operators.ordered import OrderedGroups
 from starwright.operators.skew import lookup
 from starwright.session import materialize
@@ -42,7 +42,7 @@ def flatten_intervals(intervals: DataFrame, key: str) -> DataFrame:
     is_plain = starts | (F.col("holding_count") == 0)
     plain = instants.where(is_plain).withColumn("_interval", F.when(starts, F.col("_interval")))
     searched = _search_winners(instants.where(~is_plain), boundaries, key)
-    return stack([plain, searched]).select(
+    return union_all([plain, searched]).select(
         key, F.col("_at").alias("valid_from"), "holding_count", "_interval.*"
     )
 
@@ -71,7 +71,8 @@ def _search_winners(instants: DataFrame, boundaries: DataFrame, key: str) -> Dat
     Instead each interval is filed under the aligned blocks of 1, 2, 4, ... positions that tile it,
     as in a segment tree, and a boundary asks only the logarithmically many blocks that contain it.
     """
-    position, starts = F.col("_position"), F.col("_change") > 0
+    position = F.col("_position")
+    starts = F.col("_change") > 0
     horizons = instants.groupBy(key).agg((F.max(position) + 1).alias("_horizon"))
     spans = (
         lookup(boundaries, horizons, key, position < F.col("_horizon"), how="inner")
@@ -114,7 +115,8 @@ def _blocks_tiling(first: Column, stop: Column) -> Column:
     """Of each size, the first and last block within `[first, stop)`. Together they cover it."""
 
     def outermost(level: Column) -> Column:
-        low, high = _block_index(first - 1, level) + 1, _block_index(stop, level) - 1
+        low = _block_index(first - 1, level) + 1
+        high = _block_index(stop, level) - 1
         return F.when(low <= high, F.array(_block(level, low), _block(level, high)))
 
     per_level = F.transform(_levels(stop - first), outermost)

@@ -33,7 +33,8 @@ def attach_nearest(
         *on, time, F.struct(*values, time).alias("_candidate")
     )
     stacked = materialize(events.unionByName(packed, allowMissingColumns=True), "timeline")
-    candidate, is_event = F.col("_candidate"), F.col("_candidate").isNull()
+    candidate = F.col("_candidate")
+    is_event = F.col("_candidate").isNull()
     timeline = OrderedGroups.of(stacked, on, [time, is_event])
 
     # A candidate at the event's own instant sorts before it, so looking back always finds it.

@@ -26,7 +26,8 @@ def extend_sessions(
     """
     if not change.days:
         return
-    spec, owner = sessions.spec, sessions.spec.key[0]
+    spec = sessions.spec
+    owner = sessions.spec.key[0]
     first_day = min(change.days)
     within_reach = [day for day in sessions.days() if (first_day - day).days <= gap.days + 1]
     stored = sessions.read(within_reach).select(*spec.columns)

@@ -32,7 +32,8 @@ def frequent_values(rows: DataFrame, by: Sequence[str], value: str, share: float
     the share. The frequent-items sketch errs by at most 3.5 rows per slot-count rows.
     """
     error = share / 4
-    slots, reported = ceil(3.5 / error), ceil(2 / share)
+    slots = ceil(3.5 / error)
+    reported = ceil(2 / share)
     partial = (
         rows.dropna(subset=value)
         .withColumn("_merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.aggregates import stack
+from starwright.operators.aggregates import union_all
 from starwright.operators.checks import interval_faults
 from starwright.operators.dimensions import known_members
 from starwright.operators.skew import lookup
@@ -18,7 +18,7 @@ def audit_star(warehouse: Warehouse) -> DataFrame:
     star = warehouse.star
     offenders = {part.name: _dimension_faults(warehouse, part) for part in star.dimensions}
     offenders |= {part.name: _fact_faults(warehouse, part) for part in star.facts}
-    return stack(
+    return union_all(
         rows.agg(F.lit(table), F.lit(rule), F.count("*")).toDF("table_name", "rule", "violations")
         for table, rules in offenders.items()
         for rule, rows in rules.items()
@@ -38,7 +38,8 @@ def flag_orphans(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def _dimension_faults(warehouse: Warehouse, dimension: Dimension) -> dict[str, DataFrame]:
-    rows, keys = warehouse.read(dimension), dimension.keys
+    rows = warehouse.read(dimension)
+    keys = dimension.keys
     members = known_members(rows, keys)
     if dimension.tracked:
         per_member = {"unbroken_versions": interval_faults(members, [keys.natural])}

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.times import BEGINNING_OF_TIME, instant
+from starwright.functions.times import BEGINNING_OF_TIME, instant, utc_midnight
+from starwright.operators.calendar import date_dimension, day_range
 from starwright.operators.checks import require_unique
 from starwright.operators.dimensions import open_from, scd1_upsert, scd2_merge
 from starwright.operators.skew import lookup
-from starwright.plans.model import Dimension, Join
+from starwright.plans.model import Calendar, Dimension, Join
 from starwright.sources.feeds import Feeds
 
 
@@ -65,3 +66,21 @@ def merge_snapshot(
         validity = open_from(instant(load_time)) if "valid_from" in stored.columns else {}
         merged = scd1_upsert(stored, snapshot.withColumns(validity), keys)
     return require_unique(merged, keys.surrogate)
+
+
+def rebuild_calendar(
+    calendar: Calendar, stored: DataFrame, feeds: Feeds, load_time: datetime
+) -> DataFrame:
+    """The calendar after a load.
+
+    Feeds only grow, so they are searched just for times before the stored first day, which file
+    statistics answer without reading the rows.
+    """
+    first_day, _ = day_range(stored, "date_sk")
+    start = utc_midnight(first_day)
+    earlier = [
+        feeds.rows(feed).select(time).where(start.isNull() | (F.col(time) < start))
+        for feed, time in calendar.times
+    ]
+    last_day = load_time.astimezone(UTC).date() + calendar.horizon
+    return date_dimension([*earlier, stored.select(start)], last_day)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from typing import Any
@@ -163,6 +163,11 @@ class Fact:
         """The surrogate key columns."""
         return [lookup.dimension.keys.surrogate for lookup in self.lookups]
 
+    @property
+    def dimensions_read(self) -> list[Dimension]:
+        """The dimensions that must be loaded before the fact."""
+        return [each.dimension for each in self.lookups if each.column or each.member is not None]
+
     @property
     def feed_columns(self) -> list[str]:
         """Every column of the feed that the load needs, besides its key."""
@@ -176,6 +181,8 @@ class Fact:
         _require_single_key(self.feed)
         self.table.require([*EVENT_COLUMNS, *self.dimension_keys, *self.constants])
         self.feed.require(self.feed_columns)
+        if len(set(self.dimension_keys)) != len(self.dimension_keys):
+            raise SchemaError(f"{self.name} fills a key column twice: {self.dimension_keys}")
         for lookup in self.lookups:
             if lookup.member is not None and (lookup.column or lookup.dimension.tracked):
                 raise SchemaError(
@@ -228,8 +235,7 @@ class Star:
 
     def around(self, *facts: Fact) -> Star:
         """The part of the star that is needed to load these facts."""
-        lookups = [lookup for fact in facts for lookup in fact.lookups]
-        used = [each.dimension for each in lookups if each.column or each.member is not None]
+        used = [dimension for fact in facts for dimension in fact.dimensions_read]
         dimensions = tuple(dimension for dimension in self.dimensions if dimension in used)
         return replace(self, dimensions=dimensions, facts=facts, calendar=None)
 
@@ -240,6 +246,18 @@ class Star:
             raise SchemaError(f"Table names must differ: {names}")
         for part in self.parts:
             part.validate()
+        for fact in self.facts:
+            absent = [each.name for each in fact.dimensions_read if each not in self.dimensions]
+            if absent:
+                raise SchemaError(f"{fact.name} looks up {absent}, which the star does not load")
+
+
+def sharing_a_feed(facts: Iterable[Fact]) -> list[list[Fact]]:
+    """The facts in groups that one pass over a feed can serve."""
+    groups: dict[tuple[TableSpec, str], list[Fact]] = {}
+    for fact in facts:
+        groups.setdefault((fact.feed, fact.time), []).append(fact)
+    return list(groups.values())
 
 
 def _require_single_key(feed: TableSpec) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial, reduce
 from operator import or_
 
@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from starwright.functions.keys import UNKNOWN_KEY
 from starwright.functions.times import calendar_parts
 from starwright.operators.aggregates import star_query
-from starwright.operators.calendar import date_dimension
 from starwright.operators.dimensions import unknown_member
 from starwright.operators.incremental import load_after, upsert
-from starwright.plans.dimensions import merge_snapshot, take_snapshot
+from starwright.plans.dimensions import merge_snapshot, rebuild_calendar, take_snapshot
 from starwright.plans.facts import FactBuilder, is_event
-from starwright.plans.model import Calendar, Dimension, Fact, Star
+from starwright.plans.model import Calendar, Dimension, Fact, Star, sharing_a_feed
 from starwright.session import cached, run_concurrently
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.store import Store, Table
@@ -72,9 +71,7 @@ class Warehouse:
         def load(part: Calendar | Dimension) -> None:
             table = self.table(part)
             if isinstance(part, Calendar):
-                times = [feeds.rows(feed).select(time) for feed, time in part.times]
-                last_day = load_time.astimezone(UTC).date() + part.horizon
-                table.replace(date_dimension(times, last_day))
+                table.replace(rebuild_calendar(part, table.read(), feeds, load_time))
             else:
                 snapshot = take_snapshot(part, feeds)
                 publish_view(snapshot, f"{part.name}_snapshot")
@@ -89,11 +86,8 @@ class Warehouse:
         With `rebuild`, each fact is replaced by all its events, keyed to the stored versions.
         """
         builder = FactBuilder(self.spark, self.star.facts, self.read)
-        by_feed: dict[tuple[str, str], list[Fact]] = {}
-        for fact in self.star.facts:
-            by_feed.setdefault((fact.feed.name, fact.time), []).append(fact)
         load = partial(self._load_from_feed, feeds=feeds, builder=builder, rebuild=rebuild)
-        run_concurrently(self.spark, load, by_feed.values())
+        run_concurrently(self.spark, load, sharing_a_feed(self.star.facts))
 
     def query(
         self, fact: Fact, by: Sequence[str], sums: Mapping[str, Column], subtotals: bool = False
@@ -126,7 +120,8 @@ class Warehouse:
         self, facts: Sequence[Fact], feeds: Feeds, builder: FactBuilder, rebuild: bool
     ) -> None:
         """Load the facts that share a feed from one pass over it."""
-        feed, time = facts[0].feed, facts[0].time
+        feed = facts[0].feed
+        time = facts[0].time
         marks = {
             fact.name: None if rebuild else load_after(self.table(fact), fact.lookback)
             for fact in facts

@@ -17,7 +17,9 @@ from starwright.session import cached
 from starwright.sources.store import Step, Store, Table
 from starwright.sources.tables import ARRIVAL, TableSpec
 
-LANDED, MISSING_KEY, BAD_VALUE = "landed", "missing_key", "bad_value"
+LANDED = "landed"
+MISSING_KEY = "missing_key"
+BAD_VALUE = "bad_value"
 
 # Quotes are doubled, backslashes are ordinary, white space is data, and times are UTC unless they
 # say otherwise. An empty field is null and `""` is empty text.

@@ -166,7 +166,9 @@ class Table:
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that small days share a task and a large day or key spans many."""
-        rows, day, clustering = self.spec.dated(rows), self.spec.day, self.spec.cluster_by
+        rows = self.spec.dated(rows)
+        day = self.spec.day
+        clustering = self.spec.cluster_by
         if not clustering:
             return rows.hint("rebalance", day).sortWithinPartitions(day, *self.spec.key)
         return (

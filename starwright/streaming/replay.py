@@ -23,7 +23,8 @@ def replay(job: StreamJob, feeds: Feeds, loads: Iterable[Load]) -> None:
 
 
 def _deliver(feeds: Feeds, feed: TableSpec, load: Load, path: str) -> None:
-    folder, receipt = Folder(feeds.spark, path), f"_delivered-{load.number}"
+    folder = Folder(feeds.spark, path)
+    receipt = f"_delivered-{load.number}"
     if not folder.holds(receipt):
         feeds.new_in(load).rows(feed).write.mode("append").parquet(path)
         folder.add_text(receipt, load.at.isoformat())

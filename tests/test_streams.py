@@ -82,3 +82,14 @@ def results(spark, source, tmp_path_factory):
 @pytest.mark.parametrize("report", STREAMS)
 def test_order_stops_and_replays_do_not_matter(report, source, results):
     assert_same(results[report].result(), run_sql(plain_sql(report), source))
+
+
+def test_views_that_come_over_a_day_late_are_kept_in_the_side_table(spark, store, source):
+    app.stream_hourly_balance_views(spark, source, store.root)
+    late = """
+        FROM src_app_event
+        WHERE event_name = 'BALANCE_VIEW' AND _ingested_at > event_ts + INTERVAL 24 HOUR
+    """
+    set_aside = store.table(app.LATE_VIEWS).read().drop(app.LATE_VIEWS.day)
+    assert not set_aside.isEmpty()
+    assert_same(set_aside, run_sql(late, source))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -167,8 +168,14 @@ def test_the_audit_finds_planted_faults(store, undisturbed):
         ({}, {"columns": "shop_sk bigint, price int"}, "sales has no column price"),
         ({}, {"columns": "units int"}, "fact_sale has no column shop_sk"),
         ({}, {"lookups": [{"dimension": "dim_shop", "member": "S"}]}, "can fix a member"),
+        ({}, {"lookups": [{"dimension": "dim_shop", "column": "shop"}] * 2}, "key column twice"),
     ],
 )
 def test_a_wrong_configuration_is_refused(store, dimension, fact, complaint):
     with pytest.raises(SchemaError, match=complaint):
         Warehouse(store, configured(dimension, fact))
+
+
+def test_a_fact_without_its_dimension_is_refused(store):
+    with pytest.raises(SchemaError, match="which the star does not load"):
+        Warehouse(store, replace(configured(), dimensions=()))
