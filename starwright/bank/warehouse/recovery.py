@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.bank.schedule import MONTHLY_LOADS
-from starwright.bank.star import BANK, CUSTOMER, TRANSFER, WITHDRAWAL
+from starwright.bank.star import ACCOUNT, BANK, CUSTOMER, TRANSFER, WITHDRAWAL
 from starwright.functions.keys import UNKNOWN_KEY
 from starwright.functions.money import or_zero
 from starwright.operators.aggregates import union_all
+from starwright.operators.checks import interval_faults
+from starwright.operators.dimensions import known_members
 from starwright.plans.audit import flag_orphans
 from starwright.plans.model import Fact
 from starwright.plans.warehouse import Warehouse
@@ -55,8 +57,9 @@ def warehouse_refresh_restart(
 ) -> DataFrame:
     """Run the loads with the second stopped twice and the last repeated, and audit the facts.
 
-    Each attempt starts from the stored tables alone. The report has one row per fact and day, and
-    equals that of undisturbed loads.
+    Each attempt starts from the stored tables alone. The drill fails unless every member ends up
+    with gapless versions, of which exactly one is open. Its report has one row per fact and day,
+    and equals that of undisturbed loads.
     """
     store = Store(spark, target)
     feeds = Feeds(spark, source)
@@ -64,7 +67,12 @@ def warehouse_refresh_restart(
     for stop_in in STOPS:
         with suppress(RefreshStopped):
             Warehouse(StoppingStore(store, stop_in), BANK).refresh_through(feeds, loads[1:2])
-    return audit_by_day(Warehouse(store, BANK).refresh_through(feeds, [*loads[1:], loads[-1]]))
+    recovered = Warehouse(store, BANK).refresh_through(feeds, [*loads[1:], loads[-1]])
+    for dimension in (CUSTOMER, ACCOUNT):
+        members = known_members(recovered.read(dimension), dimension.keys)
+        if not interval_faults(members, [dimension.keys.natural]).isEmpty():
+            raise RuntimeError(f"The restarts left {dimension.name} with broken versions")
+    return audit_by_day(recovered)
 
 
 def audit_by_day(warehouse: Warehouse) -> DataFrame:
