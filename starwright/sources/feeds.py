@@ -46,7 +46,7 @@ class Feeds:
     """The feeds under one folder, limited to the rows that arrived in `[since, until)`.
 
     A feed is either `<name>.parquet`, a file or a folder of files, or a table of a landed raw
-    layer. It is always read with its declared schema.
+    layer. It is always read with its declared schema, and whole if it has no arrival stamp.
     """
 
     spark: SparkSession
@@ -126,9 +126,9 @@ class Feeds:
         zoneless = [field.name for field in spec.schema if field.dataType == TimestampNTZType()]
         if zoneless:
             rows = rows.withColumns({name: assume_utc(name) for name in zoneless})
-        if self.since:
+        if self.since and ARRIVAL in spec.columns:
             rows = rows.where(F.col(ARRIVAL) >= instant(self.since))
-        if self.until:
+        if self.until and ARRIVAL in spec.columns:
             rows = rows.where(F.col(ARRIVAL) < instant(self.until))
         return rows.drop(spec.day) if spec.day_of else rows
 

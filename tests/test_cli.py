@@ -8,6 +8,7 @@ import pytest
 
 from starwright.bank.feeds import APP_EVENTS
 from starwright.cli import main
+from starwright.orders.sales import ORDER_STAR
 from starwright.sources.feeds import Feeds
 from tests.comparing import bag
 
@@ -28,6 +29,15 @@ def test_a_generated_bank_loads_with_every_key_resolved(spark, tmp_path, capsys)
     assert re.search(r"No rule is broken.*\|200\s*\|", capsys.readouterr().out, re.DOTALL)
 
 
+def test_a_star_from_a_file_is_refreshed_from_extracts_without_stamps(spark, tables, store, capsys):
+    star = ["--model", str(ORDER_STAR), "--target", store.root]
+    for _ in range(2):
+        main(["refresh", "--source", tables("sf0.001"), *star])
+    main(["sql", *star, "SELECT count(*) FROM fact_order"])
+    orders = spark.read.parquet(f"{tables('sf0.001')}/orders.parquet").count()
+    assert re.search(rf"\|{orders}\s*\|", capsys.readouterr().out)
+
+
 def test_a_job_writes_its_result(spark, tables, tmp_path):
     output = str(tmp_path / "days")
     arguments = ["--source", tables("sf0.001"), "--load-time", "2024-01-01", "--output", output]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from starwright.bank.feeds import APP_EVENTS, LEDGER
 from starwright.jobs import all_jobs
+from starwright.operators.as_of import DEFAULT_MAX_JOINED_VERSIONS, VersionLookup
 from starwright.operators.latest import greatest_per_key
 from starwright.operators.skew import lookup
 from starwright.sources.feeds import Feeds
@@ -53,6 +54,16 @@ def test_an_incremental_read_pushes_the_arrival_bound_into_the_scan(spark, table
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_ingested_at,2024-02", explained)
 
 
+def test_a_deep_history_joins_on_time_cells_and_a_shallow_one_does_not(spark, plan):
+    def lookup_plan(depth: int) -> str:
+        log = spark.range(depth).selectExpr("sign(id + 1) key", "timestamp_seconds(id) valid_from")
+        events = log.withColumnRenamed("valid_from", "time")
+        return plan(VersionLookup(log, "key").attach(events, "key", "time"))
+
+    assert re.search(r"Left keys.*_cell", lookup_plan(DEFAULT_MAX_JOINED_VERSIONS + 1))
+    assert "_cell" not in lookup_plan(DEFAULT_MAX_JOINED_VERSIONS)
+
+
 @pytest.mark.parametrize(
     "name",
     [

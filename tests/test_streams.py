@@ -10,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starwright.bank.feeds import APP_EVENTS
 from starwright.bank.streams import accounts, app, cash, ledger, transfers
 from starwright.bank.warehouse.recovery import StoppingStore
 from starwright.plain_sql import plain_sql
 from starwright.sources.feeds import Feeds
 from starwright.sources.store import Store
 from tests.awkward_feeds import write_awkward_feeds
+from tests.building import at, write_feeds
 from tests.comparing import assert_same, run_sql
 
 DELIVERIES = 3
@@ -84,6 +86,12 @@ def test_order_stops_and_replays_do_not_matter(report, source, results):
     assert_same(results[report].result(), run_sql(plain_sql(report), source))
 
 
+def test_the_landing_stream_refuses_a_null_id(spark, tmp_path):
+    source = write_feeds(tmp_path, {APP_EVENTS: [{"_ingested_at": at("2024-01-01")}]})
+    with pytest.raises(StreamingQueryException, match="event_id must not be null"):
+        app.stream_raw_landing(spark, source)
+
+
 def test_views_that_come_over_a_day_late_are_kept_in_the_side_table(spark, store, source):
     app.stream_hourly_balance_views(spark, source, store.root)
     late = """
