@@ -39,11 +39,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        """Add a small UTF-8 file, as `add_bytes` does."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all. Raises if the name is taken."""
         draft = self._hadoop_path(self._path, f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._hadoop_path(self._path, name)):
