@@ -54,7 +54,7 @@ def fill_atm_site_keys(warehouse: Warehouse, feeds: Feeds) -> None:
     with cached(matches.select(F.col("txn_id").alias("event_id"), keys.surrogate)) as found:
 
         def fill(fact: Fact) -> None:
-            waiting = warehouse.read(fact).where(F.col(keys.surrogate) == UNKNOWN_KEY)
+            waiting = warehouse.table(fact).read().where(F.col(keys.surrogate) == UNKNOWN_KEY)
             filled = waiting.drop(keys.surrogate).join(found, "event_id")
             update_in_place(warehouse.table(fact), filled)
 

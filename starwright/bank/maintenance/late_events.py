@@ -19,6 +19,7 @@ from starwright.operators.dimensions import differs, match_rows
 from starwright.operators.incremental import load_after, upsert
 from starwright.operators.latest import latest_with_aggregates
 from starwright.plans.model import Fact, fact_table, sharing_a_feed
+from starwright.session import materialize
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.store import Store, Table
 from starwright.sources.tables import ARRIVAL, TableSpec, literal_table, with_values
@@ -172,8 +173,11 @@ def _backfill(
     is_inside = (F.col("event_ts") >= instant(start)) & (F.col("event_ts") < instant(end))
     on_its_days = F.col("date_sk").between(utc_day(instant(start)), utc_day(instant(end)))
     stored_inside = table.read().where(on_its_days & is_inside)
+    # Whatever is stored in the range came from a row in it, so only the ids of those are ranked.
+    delivered = feeds.since_first(LEDGER, "event_ts", start)
+    ids = materialize(delivered.rows(LEDGER).where(is_inside).select("txn_id").distinct(), "ids")
     affected = (
-        ledger_facts(feeds.since_first(LEDGER, "event_ts", start), *columns)
+        ledger_facts(delivered.among(ids), *columns)
         .join(stored_inside.selectExpr("event_id", "true AS was_inside"), "event_id", "left")
         .where(F.col("was_inside") | is_inside)
         .drop("was_inside")
@@ -190,7 +194,8 @@ def daily_summary_refresh(
     """Keep ledger totals by day, type and channel right without ever summing the ledger again.
 
     A correction takes its event out of the old group and into the new one. `changed_batch` is the
-    last load that moved a group's figures.
+    last load that moved a group's figures. Each batch is stored before it is applied, so a run
+    first finishes the batch that the run before it may have stopped in, whatever its own loads are.
     """
     feeds = Feeds(spark, source)
     store = Store(spark, target)
@@ -198,7 +203,15 @@ def daily_summary_refresh(
     columns = ["txn_type_code", "channel_code", *sums]
     summary = store.table(DAILY_SUMMARY)
     counted = store.table(latest_row_memory(LEDGER, "summary_ledger_event", columns))
+    batch = store.table(TableSpec("summary_ledger_batch", f"{counted.spec.ddl}, load_no int"))
+
+    def apply_batch(number: int) -> None:
+        with superseding(counted, batch.read()) as change:
+            adjust_totals(summary, change, "txn_count", sums, {"changed_batch": number})
+
+    if batch.folders():
+        apply_batch(batch.read().agg(F.max("load_no")).first()[0])
     for load in loads:
-        with superseding(counted, feeds.new_in(load).rows(LEDGER)) as change:
-            adjust_totals(summary, change, "txn_count", sums, {"changed_batch": load.number})
+        batch.replace(with_values(feeds.new_in(load).rows(LEDGER), load_no=load.number))
+        apply_batch(load.number)
     return summary.read()

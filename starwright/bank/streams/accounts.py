@@ -10,10 +10,11 @@ from starwright.bank.feeds import ACCOUNTS
 from starwright.bank.schedule import MONTHLY_LOADS
 from starwright.bank.star import ACCOUNT
 from starwright.functions.keys import version_key
-from starwright.operators.checks import require_unique
-from starwright.operators.dimensions import VALIDITY_DDL
+from starwright.operators.dimensions import VALIDITY_DDL, ended_apart
 from starwright.operators.latest import latest_rows
-from starwright.operators.versions import splice_changes
+from starwright.operators.skew import lookup
+from starwright.operators.versions import splice_versions, versions_from_changes
+from starwright.session import materialize
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.store import Step, Store
 from starwright.sources.tables import ARRIVAL, TableSpec
@@ -22,10 +23,14 @@ from starwright.streaming.replay import replay
 
 DELIVERIES = TableSpec("account_delivery", ACCOUNTS.ddl)
 
-LIVE_ACCOUNTS = TableSpec(
-    "dim_account_live",
-    "account_sk bigint not null, account_id string not null, account_type_code string, "
-    f"currency_code string, status_code string, {VALIDITY_DDL}",
+LIVE_ACCOUNTS = ended_apart(
+    TableSpec(
+        "dim_account_live",
+        "account_sk bigint not null, account_id string not null, account_type_code string, "
+        f"currency_code string, status_code string, {VALIDITY_DDL}",
+        key=("account_sk",),
+        unique=True,
+    )
 )
 
 
@@ -36,14 +41,13 @@ class AccountVersions(StreamJob):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         deliveries = self.store.table(DELIVERIES)
-        dimension = self.store.table(LIVE_ACCOUNTS)
         deliveries.append(batch, step)
-        log = latest_rows(deliveries.read(), ACCOUNTS, ACCOUNT.tracked, ("account_id", ARRIVAL))
-        versions = splice_changes(
-            dimension.read(), log.withColumnRenamed(ARRIVAL, "valid_from"), batch, "account_id"
-        )
+        members = materialize(batch.select("account_id").distinct(), "members")
+        theirs = lookup(deliveries.read(), members, "account_id", how="left_semi")
+        log = latest_rows(theirs, ACCOUNTS, ACCOUNT.tracked, ("account_id", ARRIVAL))
+        versions = versions_from_changes([log.withColumnRenamed(ARRIVAL, "valid_from")], "account_id")
         keyed = versions.withColumn("account_sk", version_key("account_id", "valid_from"))
-        dimension.replace(require_unique(keyed, "account_sk"), step)
+        splice_versions(self.store.table(LIVE_ACCOUNTS), members, keyed)
 
 
 def stream_dim_account(
@@ -55,4 +59,4 @@ def stream_dim_account(
     """Maintain account versions by type, currency and status from the stream of deliveries."""
     store = Store(spark, target)
     replay(AccountVersions(store), Feeds(spark, source), loads)
-    return store.table(LIVE_ACCOUNTS).read()
+    return store.table(LIVE_ACCOUNTS).read().drop(LIVE_ACCOUNTS.day)

@@ -33,6 +33,7 @@ BALANCES = TableSpec(
     "account_balance",
     "account_id string, posting_count bigint, balance decimal(38,9)",
     key=("account_id",),
+    buckets=32,
 )
 
 
@@ -41,8 +42,8 @@ class DepositFact(StreamJob):
 
     Args:
         store: Where the fact is kept.
-        dimensions: The feeds with the channels and the two histories. The histories are prepared
-            once, so a job that is started anew picks up their later rows.
+        dimensions: The feeds with the channels and the two histories. A history is prepared for
+            lookups again whenever its files have changed.
     """
 
     feeds = (LEDGER,)
@@ -50,23 +51,30 @@ class DepositFact(StreamJob):
     def __init__(self, store: Store, dimensions: Feeds) -> None:
         super().__init__(store)
         self._dimensions = dimensions
-        self._addresses = _version_starts(dimensions, ADDRESSES, "address_from")
-        self._statuses = _version_starts(dimensions, ACCOUNT_STATUSES, "status_from")
+        self._prepared: dict[str, tuple[set[str], VersionLookup]] = {}
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         latest = latest_row_memory(LEDGER, "deposit_ledger_event", DEPOSIT.feed_columns)
         with superseding(self.store.table(latest), batch) as change:
+            if not change.days:
+                return
             deposits = change.map(lambda rows: as_fact_rows(rows.where(is_event(DEPOSIT)), LEDGER))
-            located = self._addresses.attach(deposits.after, "customer_id", "event_ts")
-            resolved = self._statuses.attach(located, "account_id", "event_ts")
+            located = self._with_version_start(deposits.after, ADDRESSES, "address_from")
+            resolved = self._with_version_start(located, ACCOUNT_STATUSES, "status_from")
             rows = with_listed_channel(resolved, self._dimensions)
             with stored_as(self.store.table(LIVE_DEPOSITS), deposits.before) as superseded:
                 superseded.replace_with(rows, change.step)
 
-
-def _version_starts(feeds: Feeds, history: TableSpec, name: str) -> VersionLookup:
-    starts = materialize(feeds.rows(history).select(*history.key).distinct(), "starts")
-    return VersionLookup(starts.withColumn(name, F.col("valid_from")), history.key[0])
+    def _with_version_start(self, events: DataFrame, history: TableSpec, name: str) -> DataFrame:
+        member = history.key[0]
+        rows = self._dimensions.rows(history)
+        files = set(rows.inputFiles())
+        prepared_from, versions = self._prepared.get(name, (None, None))
+        if files != prepared_from:
+            starts = materialize(rows.select(*history.key).distinct(), "starts")
+            versions = VersionLookup(starts.withColumn(name, F.col("valid_from")), member)
+            self._prepared[name] = files, versions
+        return versions.attach(events, member, "event_ts")
 
 
 class AccountBalances(StreamJob):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from starwright.bank.feeds import EVENT_FEEDS
 from starwright.bank.quality.audits import arrivals
 from starwright.bank.schedule import LATE_AFTER, MONTHLY_LOADS
+from starwright.functions.times import floor_time
 from starwright.operators.aggregates import union_all
 from starwright.operators.checks import lateness_measures
-from starwright.session import cached
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.store import Step, Store
 from starwright.sources.tables import ARRIVAL, TableSpec
@@ -30,30 +31,24 @@ HOURLY_ARRIVALS = TableSpec(
 class ArrivalMonitor(StreamJob):
     """Measures each event feed's volume and lateness per hour of arrival.
 
-    Arrival stamps come from the loads' own clock, so here a watermark can bound the state. A row
-    is only left out if it is stamped before 1970, or over a week before rows of an earlier batch.
+    A watermark would drop the rows of a feed that falls behind the others, which is what the
+    monitor is there to show. Each batch is added to the stored figures instead, of which there is
+    one row per feed and hour.
     """
 
     feeds = EVENT_FEEDS
-    output_mode = "update"
-    # The state is one row per feed and hour of the last week, however many rows arrive.
-    options = {"spark.sql.shuffle.partitions": "4"}
 
     def select(self, *streams: DataFrame) -> DataFrame:
-        hourly = (
-            union_all(map(arrivals, streams, self.feeds))
-            .withWatermark(ARRIVAL, "7 days")
-            .groupBy("table_name", F.window(ARRIVAL, "1 hour"))
-            .agg(*lateness_measures("event_ts", LATE_AFTER))
-        )
-        named = hourly.withColumn("window_start", F.col("window.start"))
-        return named.select(*HOURLY_ARRIVALS.columns)
+        return union_all(map(arrivals, streams, self.feeds))
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         table = self.store.table(HOURLY_ARRIVALS)
-        with cached(batch):
-            unchanged = table.read().join(batch, list(HOURLY_ARRIVALS.key), "left_anti")
-            table.replace(unchanged.unionByName(batch))
+        hour = floor_time(ARRIVAL, timedelta(hours=1)).alias("window_start")
+        added = batch.groupBy("table_name", hour).agg(*lateness_measures("event_ts", LATE_AFTER))
+        counts = added.drop(*HOURLY_ARRIVALS.key, "max_lag_micros").columns
+        merged = union_all([table.read(), added]).groupBy(*HOURLY_ARRIVALS.key)
+        figures = [F.sum(name).alias(name) for name in counts]
+        table.replace(merged.agg(*figures, F.max("max_lag_micros").alias("max_lag_micros")), step)
 
 
 def stream_arrival_monitor(

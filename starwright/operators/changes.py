@@ -3,7 +3,8 @@
 A memory table holds what has been seen. Each context manager here tells what a batch changes in
 it, lets the caller bring its own tables up to date, and records the batch last. If a run stops in
 between, the same batch must be tried again. It then gives the same change under the same step, and
-tables that hold the step already skip it. A batch that was recorded gives no change at all.
+tables that hold the step already skip it. A batch that was recorded gives a change without days,
+for which nothing may be written, since that would use up the step of the batch after it.
 """
 
 from __future__ import annotations
@@ -74,8 +75,10 @@ def superseding(memory: Table, batch: DataFrame) -> Iterator[Change]:
         cached(_winners_and_losers(stored.read(), offered, spec.key)) as rows,
     ):
         before, after = (rows.where(side).drop("_wins") for side in ("NOT _wins", "_wins"))
-        yield Change(before, after, days_of(rows, spec.day), _next_step(memory))
-        memory.append(after)
+        days = days_of(rows, spec.day)
+        yield Change(before, after, days, _next_step(memory))
+        if days:
+            memory.append(after)
 
 
 def _winners_and_losers(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -102,12 +105,13 @@ def first_seen(memory: Table, batch: DataFrame) -> Iterator[Change]:
     """
     spec = memory.spec
     dated = spec.dated(batch.select(*spec.columns))
-    days = days_of(dated, spec.day)
-    seen = memory.read(days).selectExpr("struct(*) AS row")
+    seen = memory.read(days_of(dated, spec.day)).selectExpr("struct(*) AS row")
     unseen = dated.selectExpr("struct(*) AS row").distinct().join(seen, "row", "left_anti")
     with cached(unseen.select("row.*")) as fresh:
+        days = days_of(fresh, spec.day)
         yield Change(fresh.limit(0), fresh, days, _next_step(memory))
-        memory.append(fresh)
+        if days:
+            memory.append(fresh)
 
 
 def _next_step(memory: Table) -> Step:
@@ -124,8 +128,11 @@ def adjust_totals(
     """Take the old rows out of stored totals and put the new ones in, exactly once.
 
     The groups are the table's key. A group whose `count` falls to 0 disappears. Groups whose
-    figures move get the `stamp` columns, whose values must rise from step to step.
+    figures move get the `stamp` columns, whose values must rise from step to step. Only the days
+    and buckets that the change touches are rewritten.
     """
+    if not change.days:
+        return
     group = totals.spec.key
     stamp = stamp or {}
     measures = {count: F.lit(1), **sums}
@@ -136,9 +143,9 @@ def adjust_totals(
         .where(reduce(or_, (F.col(name) != 0 for name in measures)))
         .select("*", *(F.lit(value).alias(name) for name, value in stamp.items()))
     )
-    days = change.days if totals.spec.day else None
+    folders = totals.folders_beside(union_all([measured.before, measured.after]))
     adjusted = (
-        totals.read(days)
+        totals.read_folders(folders)
         .select(*moves.columns)
         .unionByName(moves)
         .groupBy(*group)
@@ -148,7 +155,4 @@ def adjust_totals(
         )
         .where(F.col(count) > 0)
     )
-    if days is None:
-        totals.replace(adjusted, change.step)
-    else:
-        totals.replace_days(days, adjusted, change.step)
+    totals.replace_folders(folders, adjusted, change.step)

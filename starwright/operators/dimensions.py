@@ -8,6 +8,7 @@ pass through unchanged. A snapshot that holds a key twice, or a null key, fails
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -20,11 +21,16 @@ from starwright.functions.keys import UNKNOWN_KEY, member_key, version_key
 from starwright.functions.times import BEGINNING_OF_TIME, instant
 from starwright.operators.checks import require_unique
 from starwright.operators.skew import lookup
-from starwright.sources.tables import literal_table
+from starwright.sources.tables import TableSpec, literal_table
 
 VALIDITY = ("valid_from", "valid_to", "is_current")
 VALIDITY_DDL = "valid_from timestamp not null, valid_to timestamp, is_current boolean not null"
 
+# Columns that a Type 2 dimension may have, and that its merges then keep up.
+ENDED_BY_DELETION = "ended_by_deletion"
+INFERRED_AT, FILLED_AT = "inferred_at", "filled_at"
+BOOKKEEPING = (*VALIDITY, ENDED_BY_DELETION, INFERRED_AT, FILLED_AT)
+
 
 class Keys(NamedTuple):
     """The names of a dimension's two keys."""
@@ -33,12 +39,29 @@ class Keys(NamedTuple):
     surrogate: str
 
 
+def ended_apart(versions: TableSpec) -> TableSpec:
+    """Store versions by the month of their end, so that the open ones are the rows without a day."""
+    return replace(versions, day="end_month", day_of="valid_to", period="month", gather=False)
+
+
 def open_from(start: Column) -> dict[str, Column]:
     """The validity columns of a version that began at `start` and has not ended."""
     no_end = F.lit(None).cast("timestamp")
     return {"valid_from": start, "valid_to": no_end, "is_current": F.lit(True)}
 
 
+def _begun(start: Column) -> dict[str, Column]:
+    never = F.lit(None).cast("timestamp")
+    return {**open_from(start), ENDED_BY_DELETION: F.lit(False), INFERRED_AT: never, FILLED_AT: never}
+
+
+def _end_at(load_time: datetime, start: str, member: str) -> Column:
+    """The load time as the end of a version. It fails the job unless it is after the start."""
+    now = instant(load_time)
+    too_early = F.format_string(f"%s changed, but {load_time} is not after its start", member)
+    return F.when(F.col(start) < now, now).otherwise(F.raise_error(too_early))
+
+
 def known_members(dimension: DataFrame, keys: Keys) -> DataFrame:
     """The dimension without its unknown member."""
     return dimension.where(F.col(keys.surrogate) != UNKNOWN_KEY)
@@ -46,7 +69,7 @@ def known_members(dimension: DataFrame, keys: Keys) -> DataFrame:
 
 def unknown_member(dimension: DataFrame, keys: Keys, values: Mapping[str, Any]) -> DataFrame:
     """The row with key 0 that facts point to when nothing matches. It has always been valid."""
-    given = {keys.surrogate: UNKNOWN_KEY, **open_from(instant(BEGINNING_OF_TIME)), **values}
+    given = {keys.surrogate: UNKNOWN_KEY, **_begun(instant(BEGINNING_OF_TIME)), **values}
     row = [given.get(name) for name in dimension.columns]
     return literal_table(dimension.sparkSession, [row], dimension.schema.toDDL())
 
@@ -113,6 +136,7 @@ def scd2_merge(
     load_time: datetime,
     first_from: datetime = BEGINNING_OF_TIME,
     null_safe: bool = True,
+    deleted: DataFrame | None = None,
 ) -> DataFrame:
     """End the open version of each changed member at the load time, and begin the next.
 
@@ -120,50 +144,89 @@ def scd2_merge(
     no tracked column differs, the open version takes over the untracked ones. A member whose
     versions have all ended begins again at the load time. A change at or before the start of the
     version that it would end fails the job.
+
+    The open version of a `deleted` member ends, and none begins. A placeholder is filled in under
+    its key instead of being ended.
     """
-    now = instant(load_time)
-    attributes = [name for name in dimension.columns if name not in (*keys, *VALIDITY)]
-    incoming = require_unique(snapshot.select(keys.natural, *attributes), keys.natural)
+    is_open = F.col("is_current") & (F.col(keys.surrogate) != UNKNOWN_KEY)
+    rules = MergeRules(keys, tracked, load_time, first_from, null_safe)
+    ended = dimension.where("NOT is_current")
+    merged = merge_open_versions(dimension.where(is_open), ended, snapshot, rules, deleted)
+    return merged.unionByName(dimension.where(~is_open))
 
-    def version(side: str, **given: Column) -> Column:
-        named = {name: value.alias(name) for name, value in given.items()}
-        return F.struct(*(named.get(name, f"{side}.{name}") for name in dimension.columns))
 
-    def begun(start: Column, key: Column | None = None) -> Column:
-        key = version_key(keys.natural, start) if key is None else key
-        return version("new", **{keys.surrogate: key}, **open_from(start))
+class MergeRules(NamedTuple):
+    """The arguments of `scd2_merge` that are not tables."""
 
-    too_early = F.format_string(f"%s changed, but {load_time} is not after its start", keys.natural)
-    end = F.when(F.col("old.valid_from") < now, now).otherwise(F.raise_error(too_early))
-    ended = version("old", valid_to=end, is_current=F.lit(False))
-    refreshed = begun(F.col("old.valid_from"), F.col(f"old.{keys.surrogate}"))
-    first_start = F.when(F.col("_has_past"), now).otherwise(instant(first_from))
+    keys: Keys
+    tracked: Sequence[str]
+    load_time: datetime
+    first_from: datetime = BEGINNING_OF_TIME
+    null_safe: bool = True
+
+
+def merge_open_versions(
+    still_open: DataFrame,
+    ended: DataFrame,
+    snapshot: DataFrame,
+    rules: MergeRules,
+    deleted: DataFrame | None = None,
+) -> DataFrame:
+    """What `scd2_merge` makes of the open versions. Of the `ended` ones only the ids are read."""
+    natural, surrogate = rules.keys
+    now = instant(rules.load_time)
+    columns = still_open.columns
+    attributes = [name for name in columns if name not in (*rules.keys, *BOOKKEEPING)]
+    incoming = require_unique(snapshot.select(natural, *attributes), natural)
+    members = _flagged(match_rows(still_open, incoming, natural), ended, natural, "_has_past")
+    members = _flagged(members, deleted, natural, "_is_deleted")
+
+    def version(side: str, given: Mapping[str, Column]) -> Column:
+        named = {name: value.alias(name) for name, value in given.items()}
+        return F.struct(*(named.get(name, f"{side}.{name}") for name in columns))
+
+    def begun(start: Column) -> Column:
+        return version("new", {surrogate: version_key(natural, start), **_begun(start)})
+
+    is_deleted = F.col("_is_deleted")
+    is_placeholder = F.lit(False)
+    if INFERRED_AT in columns:
+        is_placeholder = F.expr(f"old.{INFERRED_AT} IS NOT NULL AND old.{FILLED_AT} IS NULL")
+    end = _end_at(rules.load_time, "old.valid_from", natural)
+    closed = version("old", {"valid_to": end, "is_current": F.lit(False), ENDED_BY_DELETION: is_deleted})
+    kept = {name: F.col(f"old.{name}") for name in (surrogate, *BOOKKEEPING)}
+    first_start = F.when(F.col("_has_past"), now).otherwise(instant(rules.first_from))
     versions = (
-        F.when(F.col("new").isNull(), F.array("old"))
+        F.when(is_deleted, F.when(F.col("old").isNotNull(), F.array(closed)))
+        .when(F.col("new").isNull(), F.array("old"))
         .when(F.col("old").isNull(), F.array(begun(first_start)))
-        .when(differs(tracked, null_safe), F.array(ended, begun(now)))
-        .otherwise(F.array(refreshed))
+        .when(is_placeholder, F.array(version("new", kept | {FILLED_AT: now})))
+        .when(differs(rules.tracked, rules.null_safe), F.array(closed, begun(now)))
+        .otherwise(F.array(version("new", kept)))
     )
+    return members.select(F.inline(versions))
 
-    is_open = F.col("is_current") & (F.col(keys.surrogate) != UNKNOWN_KEY)
-    past = dimension.where("NOT is_current").select(keys.natural, F.lit(True).alias("_has_past"))
-    return (
-        match_rows(dimension.where(is_open), incoming, keys.natural)
-        .join(past.distinct(), keys.natural, "left")
-        .select(F.inline(versions))
-        .unionByName(dimension.where(~is_open))
-    )
+
+def _flagged(rows: DataFrame, listed: DataFrame | None, key: str, flag: str) -> DataFrame:
+    """Add whether each row's key, which no other row has, is listed."""
+    if listed is None:
+        return rows.withColumn(flag, F.lit(False))
+    marked = rows.join(listed.select(key).distinct().withColumn(flag, F.lit(True)), key, "left")
+    return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
 def scd2_close(
     dimension: DataFrame, members: DataFrame, keys: Keys, load_time: datetime
 ) -> DataFrame:
-    """End the open version of the listed members without beginning another, as for a deletion."""
-    now = instant(load_time)
+    """End the open version of the listed members without beginning another, as for a deletion.
+
+    A load time at or before the start of such a version fails the job.
+    """
     listed = members.select(keys.natural, F.lit(True).alias("_listed")).distinct()
     ends = F.col("_listed") & F.col("is_current") & (F.col(keys.surrogate) != UNKNOWN_KEY)
+    end = _end_at(load_time, "valid_from", keys.natural)
     closing = {
-        "valid_to": F.when(ends, now).otherwise(F.col("valid_to")),
+        "valid_to": F.when(ends, end).otherwise(F.col("valid_to")),
         "is_current": F.when(ends, False).otherwise(F.col("is_current")),
     }
     return lookup(dimension, listed, keys.natural).withColumns(closing).drop("_listed")
@@ -216,3 +279,18 @@ def infer_members(
         {keys.surrogate: member_key(keys.natural), **values}
     )
     return dimension.unionByName(inferred, allowMissingColumns=True)
+
+
+def placeholder_versions(
+    dimension: DataFrame, events: DataFrame, keys: Keys, load_time: datetime
+) -> DataFrame:
+    """An open version since 1900, without attributes, for each key that so far only events name.
+
+    The first merge that sees such a member fills the version in, so its facts need no repair.
+    """
+    start = instant(BEGINNING_OF_TIME)
+    named = events.select(keys.natural).dropna().distinct()
+    lacking = named.join(known_members(dimension, keys), keys.natural, "left_anti")
+    given = {keys.surrogate: version_key(keys.natural, start), **_begun(start)}
+    inferred = lacking.withColumns(given | {INFERRED_AT: instant(load_time)})
+    return dimension.limit(0).unionByName(inferred, allowMissingColumns=True)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.times import BEGINNING_OF_TIME, from_unix_micros
+from starwright.operators.id_ranges import folders_that_may_hold
 from starwright.session import cached
-from starwright.sources.store import Day, Step, Table
+from starwright.sources.store import FOLDER, Day, Step, Table
 
 
 def high_water_mark(fact: Table, time: str = "event_ts") -> datetime:
@@ -35,19 +36,19 @@ def days_of(rows: DataFrame, day: str = "date_sk") -> set[Day]:
 
 @dataclass(frozen=True)
 class StoredRows:
-    """Some rows of a table, given by their ids and the days that hold them.
+    """Some rows of a table, given by their ids and the folders that hold them.
 
     The id is the table's first key column. The ids are cached, so Spark knows their true size, and
-    when they are few it rewrites the days without shuffling them for a join.
+    when they are few it rewrites the folders without shuffling them for a join.
     """
 
     table: Table
     ids: DataFrame
-    days: set[Day]
+    folders: list[str]
 
     def read(self) -> DataFrame:
         """The rows themselves."""
-        return self.among(self.table.read(self.days))
+        return self.among(self.table.read_folders(self.folders))
 
     def among(self, rows: DataFrame) -> DataFrame:
         """Those of some rows that have one of the ids."""
@@ -58,36 +59,34 @@ class StoredRows:
         return rows.join(self.ids, self.ids.columns, "left_anti")
 
     def replace_with(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Swap these rows for others in one write. Days that lose nothing keep their files."""
+        """Swap these rows for others in one write. Folders that lose nothing keep their files."""
         columns = self.table.spec.columns
-        kept = self.besides(self.table.read(self.days))
-        self.table.replace_days(self.days, kept.select(columns).union(rows.select(columns)), step)
+        kept = self.besides(self.table.read_folders(self.folders)).select(columns)
+        self.table.replace_folders(self.folders, kept.union(rows.select(columns)), step)
 
 
 @contextmanager
 def stored_as(table: Table, rows: DataFrame) -> Iterator[StoredRows]:
     """The stored rows that have the id and the day of these rows."""
-    key = table.spec.key[0]
-    day = table.spec.day
-    with cached(rows.select(key, day)) as places:
-        yield StoredRows(table, places.select(key), days_of(places, day))
+    spec = table.spec
+    with cached(rows.select(spec.key[0], spec.day_of or spec.day)) as places:
+        yield StoredRows(table, places.select(spec.key[0]), table.folders_beside(places))
 
 
 @contextmanager
 def stored_anywhere(table: Table, batch: DataFrame) -> Iterator[StoredRows]:
-    """The stored rows, of any day, whose id the batch holds. The search reads the id column only.
+    """The stored rows, of any day, whose id the batch holds.
 
-    Files are sorted by id, so the batch's id range lets it skip row groups whenever ids are issued
-    in order.
+    The search reads the id column alone, and only of the folders whose range holds such an id.
     """
     key = table.spec.key[0]
-    if not table.days():
-        yield StoredRows(table, table.read().select(key), set())
+    searched = folders_that_may_hold(table, batch) if table.folders() else []
+    if not searched:
+        yield StoredRows(table, table.read_folders([]).select(key), [])
         return
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    in_range = table.read().where(F.col(key).between(F.lit(low), F.lit(high)))
-    with stored_as(table, in_range.join(batch.select(key).distinct(), key, "left_semi")) as stored:
-        yield stored
+    found = table.read_located(searched).join(batch.select(key).distinct(), key, "left_semi")
+    with cached(found.select(key, FOLDER)) as places:
+        yield StoredRows(table, places.select(key), places.agg(F.collect_set(FOLDER)).first()[0])
 
 
 def upsert(
@@ -100,12 +99,12 @@ def upsert(
     A row that moves to another day leaves its old one. With `combine`, ids that are already stored
     get what it makes of their stored rows and their rows in the delta.
     """
-    if not table.days():
+    if not table.folders():
         table.append(delta)
         return
     with cached(delta), stored_anywhere(table, delta) as stored:
         rows = delta
-        if combine and stored.days:
+        if combine and stored.folders:
             combined = combine(stored.read(), stored.among(delta))
             rows = stored.besides(delta).unionByName(combined.select(delta.columns))
         stored.replace_with(rows)
@@ -114,5 +113,5 @@ def upsert(
 def update_in_place(table: Table, changed: DataFrame) -> None:
     """Replace stored rows by changed ones that stay on their day, so no other day is searched."""
     with cached(changed), stored_as(table, changed) as stored:
-        if stored.days:
+        if stored.folders:
             stored.replace_with(changed)

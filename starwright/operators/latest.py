@@ -37,7 +37,8 @@ def recency(spec: TableSpec, columns: Sequence[str]) -> list[str]:
     spec.require(columns)
     last = max((spec.columns.index(name) for name in columns if name != ARRIVAL), default=-1)
     deciding = spec.columns[: last + 1]
-    return [ARRIVAL, *(name for name in deciding if name != ARRIVAL and name not in spec.key)]
+    values = [name for name in deciding if name != ARRIVAL and name not in spec.key]
+    return [ARRIVAL, *values] if ARRIVAL in spec.columns else values or list(spec.key)
 
 
 def latest_rows(

@@ -14,7 +14,16 @@ from pathlib import Path
 from typing import Any
 
 from starwright.operators.dimensions import Keys
-from starwright.plans.model import Calendar, Dimension, Fact, Join, Lookup, Star, fact_table
+from starwright.plans.model import (
+    Calendar,
+    Deletions,
+    Dimension,
+    Fact,
+    Join,
+    Lookup,
+    Star,
+    fact_table,
+)
 from starwright.sources.tables import SchemaError, TableSpec
 
 
@@ -56,6 +65,7 @@ def _dimension(
     feed: str,
     joins: list[dict] | tuple = (),
     tracked: list[str] | tuple = (),
+    deletions: dict | None = None,
     **options: Any,
 ) -> Dimension:
     return Dimension(
@@ -64,6 +74,7 @@ def _dimension(
         specs[feed],
         joins=tuple(Join(**join | {"feed": specs[join["feed"]]}) for join in joins),
         tracked=tuple(tracked),
+        deletions=deletions and Deletions(**deletions | {"feed": specs[deletions["feed"]]}),
         **options,
     )
 
@@ -76,12 +87,13 @@ def _fact(
     feed: str,
     lookups: list[dict] | tuple = (),
     stored_by: str = "day",
+    buckets: int = 1,
     lookback_hours: float = 0,
     **options: Any,
 ) -> Fact:
     links = (Lookup(**lookup | {"dimension": shared[lookup["dimension"]]}) for lookup in lookups)
     return Fact(
-        fact_table(name, columns, stored_by),
+        fact_table(name, columns, stored_by, buckets),
         specs[feed],
         lookups=tuple(links),
         lookback=timedelta(hours=lookback_hours),

@@ -7,23 +7,33 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.times import BEGINNING_OF_TIME, instant, utc_midnight
+from starwright.functions.keys import UNKNOWN_KEY
+from starwright.functions.times import BEGINNING_OF_TIME, instant, utc_day, utc_midnight
+from starwright.operators.aggregates import union_all
 from starwright.operators.calendar import date_dimension, day_range
 from starwright.operators.checks import require_unique
-from starwright.operators.dimensions import open_from, scd1_upsert, scd2_merge
+from starwright.operators.dimensions import (
+    MergeRules,
+    known_members,
+    merge_open_versions,
+    open_from,
+    scd1_upsert,
+)
 from starwright.operators.skew import lookup
+from starwright.plans.arrivals import Seen, members_with_news
 from starwright.plans.model import Calendar, Dimension, Join
 from starwright.sources.feeds import Feeds
+from starwright.sources.store import Table
+from starwright.sources.tables import ARRIVAL, has_values, publish_view
 
 
 def joined_attributes(feeds: Feeds, join: Join) -> DataFrame:
     """The table that a join reads: one row per value of `on`, with the columns that it takes."""
     choose = feeds.last_interval if join.is_history else feeds.latest
-    rows = choose(join.feed, *join.take.values(), *join.where)
-    for name, value in join.where.items():
-        rows = rows.where(F.col(name) == value)
+    rows = choose(join.feed, *join.take.values(), *join.where).where(has_values(join.where))
     names = {join.on: join.feed_key, **join.take}
-    return rows.select(*(F.col(source).alias(name) for name, source in names.items()))
+    named = rows.select(*(F.col(source).alias(name) for name, source in names.items()))
+    return named if ARRIVAL in join.feed.columns else named.distinct()
 
 
 def enrich(rows: DataFrame, feeds: Feeds, *joins: Join) -> DataFrame:
@@ -33,16 +43,17 @@ def enrich(rows: DataFrame, feeds: Feeds, *joins: Join) -> DataFrame:
     return rows
 
 
-def take_snapshot(dimension: Dimension, feeds: Feeds) -> DataFrame:
-    """Each member's natural key and present attributes."""
+def take_snapshot(dimension: Dimension, feeds: Feeds, ids: DataFrame | None = None) -> DataFrame:
+    """The natural key and present attributes of each member, or of those with these ids."""
     names = dimension.master_columns
-    rows = feeds.latest(dimension.feed, *names.values()).select(
+    own = feeds.among(ids)
+    rows = own.latest(dimension.feed, *names.values()).select(
         *(F.col(source).alias(name) for name, source in names.items())
     )
     for join in dimension.joins:
-        if join.on == dimension.keys.natural:
+        if dimension.is_per_member(join):
             # Both sides hold each key once and are already partitioned by it.
-            rows = rows.join(joined_attributes(feeds, join), join.on, "left")
+            rows = rows.join(joined_attributes(own, join), join.on, "left")
         else:
             rows = enrich(rows, feeds, join)
     declared = dimension.table.schema
@@ -54,18 +65,71 @@ def take_snapshot(dimension: Dimension, feeds: Feeds) -> DataFrame:
     )
 
 
-def merge_snapshot(
-    dimension: Dimension, stored: DataFrame, snapshot: DataFrame, load_time: datetime
+def last_load_time(table: Table) -> datetime | None:
+    """When `load_dimension` last wrote the table, if it did."""
+    noted = table.revision().notes.get("load_time")
+    return noted and datetime.fromisoformat(noted)
+
+
+def load_dimension(dimension: Dimension, table: Table, feeds: Feeds, load_time: datetime) -> None:
+    """Merge the feeds' present state into the table, and name it `<dimension>_snapshot` for SQL.
+
+    A load that a later one has overtaken changes nothing. Colliding hashed keys fail the job.
+    """
+    if load_time < (last_load_time(table) or load_time):
+        return
+    snapshot = take_snapshot(dimension, feeds)
+    publish_view(snapshot, f"{dimension.name}_snapshot")
+    notes = {"load_time": load_time.isoformat()}
+    if not dimension.tracked:
+        validity = open_from(instant(load_time)) if "valid_from" in table.spec.columns else {}
+        merged = scd1_upsert(table.read(), snapshot.withColumns(validity), dimension.keys)
+        table.replace(require_unique(merged, dimension.keys.surrogate), notes=notes)
+        return
+    before = Seen(*table.revision().notes.get("seen", ()))
+    with members_with_news(dimension, feeds, before) as (ids, seen):
+        if ids is not None:
+            snapshot = take_snapshot(dimension, feeds, ids)
+        deleted = _deleted_members(dimension, feeds, ids) if dimension.deletions else None
+        versions = _next_versions(dimension, table, snapshot, deleted, ids, load_time)
+        table.replace_folders(table.folders([None]), versions, notes=notes | {"seen": list(seen)})
+
+
+def _next_versions(
+    dimension: Dimension,
+    table: Table,
+    snapshot: DataFrame,
+    deleted: DataFrame | None,
+    ids: DataFrame | None,
+    load_time: datetime,
 ) -> DataFrame:
-    """The dimension after a load. Two rows whose hashed keys collide fail the job."""
+    """What becomes of the open versions. Those of members besides `ids` are merely copied."""
     keys = dimension.keys
-    if dimension.tracked:
-        first_from = BEGINNING_OF_TIME if dimension.backdate_first_version else load_time
-        merged = scd2_merge(stored, snapshot, keys, dimension.tracked, load_time, first_from)
-    else:
-        validity = open_from(instant(load_time)) if "valid_from" in stored.columns else {}
-        merged = scd1_upsert(stored, snapshot.withColumns(validity), keys)
-    return require_unique(merged, keys.surrogate)
+    stored = table.read([None]).drop(table.spec.day)
+    passing = [stored.where(F.col(keys.surrogate) == UNKNOWN_KEY)]
+    merging, ended = known_members(stored, keys), table.read(table.days() - {None})
+    if ids is not None:
+        ids = ids.toDF(keys.natural)
+        passing.append(merging.join(ids, keys.natural, "left_anti"))
+        merging, ended = (rows.join(ids, keys.natural, "left_semi") for rows in (merging, ended))
+    first_from = BEGINNING_OF_TIME if dimension.backdate_first_version else load_time
+    rules = MergeRules(keys, dimension.tracked, load_time, first_from)
+    return union_all([*passing, merge_open_versions(merging, ended, snapshot, rules, deleted)])
+
+
+def _deleted_members(dimension: Dimension, feeds: Feeds, ids: DataFrame | None) -> DataFrame:
+    """The members with a marker that arrived with or after their last master row."""
+    natural, markers = dimension.keys.natural, dimension.deletions
+    marked = feeds.rows(markers.feed).where(has_values(markers.where))
+    listed = feeds.among(ids).rows(dimension.feed)
+    arrivals = union_all(
+        [
+            marked.select(markers.column, ARRIVAL).toDF(natural, "marked_at"),
+            listed.select(dimension.feed.key[0], ARRIVAL).toDF(natural, "listed_at"),
+        ]
+    )
+    is_deleted = F.max("marked_at") >= F.max("listed_at")
+    return arrivals.groupBy(natural).agg(is_deleted.alias("is_deleted")).where("is_deleted")
 
 
 def rebuild_calendar(
@@ -73,14 +137,13 @@ def rebuild_calendar(
 ) -> DataFrame:
     """The calendar after a load.
 
-    Feeds only grow, so they are searched just for times before the stored first day, which file
-    statistics answer without reading the rows.
+    The feeds are searched just for times up to the stored first day, so that file statistics skip
+    nearly all rows. Only if there are none, as after a corrected reload, are they read whole.
     """
-    first_day, _ = day_range(stored, "date_sk")
-    start = utc_midnight(first_day)
-    earlier = [
-        feeds.rows(feed).select(time).where(start.isNull() | (F.col(time) < start))
-        for feed, time in calendar.times
-    ]
+    times = union_all(feeds.rows(feed).select(time).toDF("time") for feed, time in calendar.times)
+    stored_first, _ = day_range(stored, "date_sk")
+    early = times.where(F.col("time") < utc_midnight(F.date_add(stored_first, 1)))
+    first_day, _ = day_range(early, utc_day("time"))
+    found = feeds.spark.range(1).select(utc_midnight(first_day))
     last_day = load_time.astimezone(UTC).date() + calendar.horizon
-    return date_dimension([*earlier, stored.select(start)], last_day)
+    return date_dimension([found, times.where(first_day.isNull())], last_day)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +17,33 @@ from starwright.operators.dimensions import known_members
 from starwright.operators.skew import lookup as join_members
 from starwright.plans.model import Dimension, Fact, Lookup
 from starwright.session import run_concurrently
+from starwright.sources.tables import has_values
 
 _AddKey = Callable[[DataFrame, str | None], DataFrame]
 
 
 def is_event(fact: Fact, after: datetime | None = None) -> Column:
     """Whether a feed's latest row belongs to the fact and, if given, lies strictly after a time."""
-    tests = [F.col(name) == value for name, value in fact.where.items()]
-    if after is not None:
-        tests.append(F.col(fact.time) > instant(after))
-    return reduce(and_, tests, F.lit(True))
+    belongs = has_values(fact.where)
+    return belongs if after is None else belongs & (F.col(fact.time) > instant(after))
+
+
+def with_event_columns(fact: Fact, events: DataFrame) -> DataFrame:
+    """Rows of the fact's feed with the fact's id, time, day and constants."""
+    return events.withColumns(
+        {
+            "event_id": F.col(fact.feed.key[0]).cast("string"),
+            "event_ts": F.col(fact.time),
+            "date_sk": local_day(fact.time, fact.time_zone),
+            **{name: F.lit(value) for name, value in fact.constants.items()},
+        }
+    )
+
+
+def is_repaired(lookup: Lookup) -> Column:
+    """Whether a stored fact row was loaded with key 0 and has got its member since."""
+    has_member = F.col(lookup.dimension.keys.surrogate) != UNKNOWN_KEY
+    return F.col(lookup.unmatched).isNotNull() & has_member
 
 
 class FactBuilder:
@@ -44,19 +61,34 @@ class FactBuilder:
         self._add_key = dict(zip(distinct, prepared, strict=True))
 
     def build(self, fact: Fact, events: DataFrame) -> DataFrame:
-        """One fact row for each event, which is a row of the fact's feed."""
-        rows = events.withColumns(
-            {
-                "event_id": F.col(fact.feed.key[0]).cast("string"),
-                "event_ts": F.col(fact.time),
-                "date_sk": local_day(fact.time, fact.time_zone),
-                **{name: F.lit(value) for name, value in fact.constants.items()},
-            }
-        )
+        """One row of the stored fact for each event, which is a row of the fact's feed."""
+        rows = with_event_columns(fact, events)
+        columns = {}
         for lookup in fact.lookups:
             rows = self._add_key[self._mode(lookup)](rows, lookup.column)
-        resolved = rows.withColumns({key: or_unknown(key) for key in fact.dimension_keys})
-        return resolved.select(*fact.table.columns)
+            key = lookup.dimension.keys.surrogate
+            named = F.col(lookup.column) if lookup.column else F.lit(lookup.member)
+            columns[lookup.unmatched] = F.when(or_unknown(key) == UNKNOWN_KEY, named.cast("string"))
+            columns[key] = or_unknown(key)
+        return rows.withColumns(columns).select(*fact.stored.columns)
+
+    def repair(self, fact: Fact, stored: DataFrame) -> DataFrame:
+        """The stored rows in which a key 0 now finds a member, with their new keys."""
+        lookups = {each.dimension.keys.surrogate: each for each in fact.lookups if each.names_member}
+        is_waiting = {
+            key: (F.col(key) == UNKNOWN_KEY) & F.col(lookup.unmatched).isNotNull()
+            for key, lookup in lookups.items()
+        }
+        rows = stored.where(reduce(or_, is_waiting.values(), F.lit(False)))
+        rows = rows.withColumn("_keys_before", F.array(*lookups))
+        for key, lookup in lookups.items():
+            natural = lookup.dimension.table.schema[lookup.dimension.keys.natural]
+            wanted = F.when(is_waiting[key], F.col(lookup.unmatched).try_cast(natural.dataType))
+            asking = rows.withColumn("_wanted", wanted).withColumnRenamed(key, "_stored")
+            found = F.when(F.col("_wanted").isNotNull(), F.col(key))
+            rows = self._add_key[self._mode(lookup)](asking, "_wanted")
+            rows = rows.withColumn(key, F.coalesce(found, "_stored")).drop("_wanted", "_stored")
+        return rows.where(F.array(*lookups) != F.col("_keys_before")).drop("_keys_before")
 
     @staticmethod
     def _mode(lookup: Lookup) -> tuple:

@@ -5,20 +5,30 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from functools import cached_property
 from typing import Any
 
-from starwright.operators.dimensions import VALIDITY, Keys
-from starwright.sources.tables import SchemaError, TableSpec
+from starwright.operators.dimensions import (
+    BOOKKEEPING,
+    ENDED_BY_DELETION,
+    FILLED_AT,
+    INFERRED_AT,
+    VALIDITY,
+    Keys,
+    ended_apart,
+)
+from starwright.sources.tables import ARRIVAL, SchemaError, TableSpec
 
 EVENT_COLUMNS = ("event_id", "event_ts", "date_sk")
 
 
-def fact_table(name: str, columns: str, period: str = "day") -> TableSpec:
+def fact_table(name: str, columns: str, period: str = "day", buckets: int = 1) -> TableSpec:
     """Declare a fact that has the three event columns and these, stored by the event's period."""
     ddl = f"event_id string not null, event_ts timestamp, date_sk date, {columns}"
+    by_day = TableSpec(name, ddl, ("event_id",), day="date_sk", buckets=buckets)
     if period == "day":
-        return TableSpec(name, ddl, ("event_id",), day="date_sk")
-    return TableSpec(name, ddl, ("event_id",), day="period_start", day_of="event_ts", period=period)
+        return by_day
+    return replace(by_day, day="period_start", day_of="event_ts", period=period)
 
 
 @dataclass(frozen=True)
@@ -51,6 +61,21 @@ class Join:
         return free[0]
 
 
+@dataclass(frozen=True)
+class Deletions:
+    """The markers with which a source deletes members. A later master row brings a member back.
+
+    Attributes:
+        feed: The feed of the markers.
+        column: Its column that holds the member's natural key.
+        where: The values that a marker must have to concern this dimension.
+    """
+
+    feed: TableSpec
+    column: str
+    where: Mapping[str, Any] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Dimension:
     """A dimension and the feed that lists its members.
@@ -66,6 +91,9 @@ class Dimension:
         unknown: The values of the unknown member. Its other attributes are null.
         backdate_first_version: Whether a member's first version starts in 1900, so that it covers
             all earlier events, rather than at the load that first sees the member.
+        deletions: The markers that end a member's open version. They add `ended_by_deletion`.
+        infers_members: Whether an event that names an absent member adds a placeholder version for
+            it. That adds the load times `inferred_at` and `filled_at`.
     """
 
     table: TableSpec
@@ -76,16 +104,31 @@ class Dimension:
     tracked: tuple[str, ...] = ()
     unknown: Mapping[str, Any] = field(default_factory=dict)
     backdate_first_version: bool = True
+    deletions: Deletions | None = None
+    infers_members: bool = False
 
     @property
     def name(self) -> str:
         """The name of the stored table."""
         return self.table.name
 
+    @cached_property
+    def stored(self) -> TableSpec:
+        """The table as it is stored, with the columns and the layout that its loads need."""
+        if not self.tracked:
+            return self.table
+        columns = [self.table.ddl]
+        if self.deletions:
+            columns.append(f"{ENDED_BY_DELETION} boolean")
+        if self.infers_members:
+            columns.append(f"{INFERRED_AT} timestamp, {FILLED_AT} timestamp")
+        keyed = replace(self.table, ddl=", ".join(columns), key=(self.keys.surrogate,), unique=True)
+        return ended_apart(keyed)
+
     @property
     def attributes(self) -> list[str]:
         """The descriptive columns."""
-        return [name for name in self.table.columns if name not in (*self.keys, *VALIDITY)]
+        return [name for name in self.table.columns if name not in (*self.keys, *BOOKKEEPING)]
 
     @property
     def master_columns(self) -> dict[str, str]:
@@ -95,9 +138,17 @@ class Dimension:
         own = {name: self.rename.get(name, name) for name in wanted if name not in joined}
         return own | {self.keys.natural: self.feed.key[0]}
 
+    def is_per_member(self, join: Join) -> bool:
+        """Whether each row of the join's feed concerns one member, unlike a dictionary's."""
+        return join.on == self.keys.natural and join.feed_key == join.feed.key[0]
+
     def validate(self) -> None:
         """Raise if the description names a column that its tables lack."""
         _require_single_key(self.feed)
+        if (self.deletions or self.infers_members) and not self.tracked:
+            raise SchemaError(f"{self.name} needs versions to follow deletions or infer members")
+        if self.deletions:
+            self.deletions.feed.require([self.deletions.column, *self.deletions.where, ARRIVAL])
         self.table.require([*self.keys, *self.tracked, *self.unknown])
         if self.tracked or set(VALIDITY) & set(self.table.columns):
             self.table.require(VALIDITY)
@@ -127,6 +178,16 @@ class Lookup:
     member: Any = None
     current_only: bool = False
 
+    @property
+    def names_member(self) -> bool:
+        """Whether the dimension is read at all."""
+        return bool(self.column) or self.member is not None
+
+    @property
+    def unmatched(self) -> str:
+        """The stored fact's column that keeps a natural key which found no member."""
+        return f"_unmatched_{self.dimension.keys.surrogate}"
+
 
 @dataclass(frozen=True)
 class Fact:
@@ -158,6 +219,12 @@ class Fact:
         """The name of the stored table."""
         return self.table.name
 
+    @cached_property
+    def stored(self) -> TableSpec:
+        """The table as it is stored: with the unmatched natural keys, for a later repair."""
+        unmatched = [f"{lookup.unmatched} string" for lookup in self.lookups if lookup.names_member]
+        return replace(self.table, ddl=", ".join([self.table.ddl, *unmatched]))
+
     @property
     def dimension_keys(self) -> list[str]:
         """The surrogate key columns."""
@@ -166,7 +233,7 @@ class Fact:
     @property
     def dimensions_read(self) -> list[Dimension]:
         """The dimensions that must be loaded before the fact."""
-        return [each.dimension for each in self.lookups if each.column or each.member is not None]
+        return [each.dimension for each in self.lookups if each.names_member]
 
     @property
     def feed_columns(self) -> list[str]:
@@ -203,7 +270,7 @@ class Calendar:
     times: tuple[tuple[TableSpec, str], ...]
     horizon: timedelta = timedelta(days=30)
 
-    table = TableSpec(
+    table = stored = TableSpec(
         "dim_date",
         "date_sk date not null, year bigint, quarter bigint, month bigint, day bigint, "
         "weekday bigint",
@@ -239,6 +306,17 @@ class Star:
         dimensions = tuple(dimension for dimension in self.dimensions if dimension in used)
         return replace(self, dimensions=dimensions, facts=facts, calendar=None)
 
+    def with_dimensions(self, *variants: Dimension) -> Star:
+        """The star with these in place of its dimensions of the same names."""
+        chosen = {each.name: each for each in (*self.dimensions, *variants)}
+
+        def relinked(fact: Fact) -> Fact:
+            links = (replace(each, dimension=chosen[each.dimension.name]) for each in fact.lookups)
+            return replace(fact, lookups=tuple(links))
+
+        facts = tuple(map(relinked, self.facts))
+        return replace(self, dimensions=tuple(chosen.values()), facts=facts)
+
     def validate(self) -> None:
         """Raise if the description is inconsistent, before any table is touched."""
         names = [part.table.name for part in self.parts]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial, reduce
 from operator import or_
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from starwright.functions.keys import UNKNOWN_KEY
 from starwright.functions.times import calendar_parts
-from starwright.operators.aggregates import star_query
-from starwright.operators.dimensions import unknown_member
-from starwright.operators.incremental import load_after, upsert
-from starwright.plans.dimensions import merge_snapshot, rebuild_calendar, take_snapshot
+from starwright.operators.aggregates import star_query, union_all
+from starwright.operators.dimensions import placeholder_versions, unknown_member
+from starwright.operators.incremental import load_after, update_in_place, upsert
+from starwright.plans.dimensions import last_load_time, load_dimension, rebuild_calendar
 from starwright.plans.facts import FactBuilder, is_event
 from starwright.plans.model import Calendar, Dimension, Fact, Star, sharing_a_feed
 from starwright.session import cached, run_concurrently
+from starwright.sources.catalog import define_view
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.store import Store, Table
 from starwright.sources.tables import publish_view
@@ -40,11 +41,11 @@ class Warehouse:
 
     def table(self, part: Calendar | Dimension | Fact) -> Table:
         """The stored table of a part of the star."""
-        return self.store.table(part.table)
+        return self.store.table(part.stored)
 
     def read(self, part: Calendar | Dimension | Fact) -> DataFrame:
         """The stored rows of a part of the star."""
-        return self.table(part).read()
+        return self.table(part).read().select(_shown_columns(part))
 
     def initialize(self) -> None:
         """Create the tables and unknown members that are absent, and leave all else alone."""
@@ -54,7 +55,7 @@ class Warehouse:
         """Run one load: the calendar and all dimensions side by side, and then all facts."""
         self.initialize()
         self.load_dimensions(feeds, load_time)
-        self.load_facts(feeds, rebuild_facts)
+        self.load_facts(feeds, load_time, rebuild_facts)
 
     def refresh_through(self, feeds: Feeds, loads: Iterable[Load]) -> Warehouse:
         """Run successive loads, each on the rows that had arrived by then."""
@@ -73,21 +74,43 @@ class Warehouse:
             if isinstance(part, Calendar):
                 table.replace(rebuild_calendar(part, table.read(), feeds, load_time))
             else:
-                snapshot = take_snapshot(part, feeds)
-                publish_view(snapshot, f"{part.name}_snapshot")
-                table.replace(merge_snapshot(part, table.read(), snapshot, load_time))
+                load_dimension(part, table, feeds, load_time)
 
         parts = [part for part in self.star.parts if not isinstance(part, Fact)]
         run_concurrently(self.spark, load, parts)
 
-    def load_facts(self, feeds: Feeds, rebuild: bool = False) -> None:
+    def load_facts(self, feeds: Feeds, load_time: datetime, rebuild: bool = False) -> None:
         """Upsert the events beyond each fact's high-water mark; all of them on its first load.
 
         With `rebuild`, each fact is replaced by all its events, keyed to the stored versions.
         """
+        write = Table.replace if rebuild else upsert
+        with ExitStack() as caches:
+            find = partial(self._new_events, feeds=feeds, rebuild=rebuild, caches=caches)
+            found = run_concurrently(self.spark, find, sharing_a_feed(self.star.facts))
+            events = {name: rows for some in found for name, rows in some.items()}
+            inferring = [each for each in self.star.dimensions if each.infers_members]
+            infer = partial(self._infer_members, events=events, load_time=load_time)
+            run_concurrently(self.spark, infer, inferring)
+            builder = FactBuilder(self.spark, self.star.facts, self.read)
+
+            def load(fact: Fact) -> None:
+                write(self.table(fact), builder.build(fact, events[fact.name]))
+
+            run_concurrently(self.spark, load, self.star.facts)
+
+    def repair_unknown_keys(self) -> None:
+        """Resolve every key 0 again, by the event's time and the natural key that it came with.
+
+        Nothing else changes, and only the days with a repaired row are rewritten.
+        """
         builder = FactBuilder(self.spark, self.star.facts, self.read)
-        load = partial(self._load_from_feed, feeds=feeds, builder=builder, rebuild=rebuild)
-        run_concurrently(self.spark, load, sharing_a_feed(self.star.facts))
+
+        def repair(fact: Fact) -> None:
+            table = self.table(fact)
+            update_in_place(table, builder.repair(fact, table.read()))
+
+        run_concurrently(self.spark, repair, self.star.facts)
 
     def query(
         self, fact: Fact, by: Sequence[str], sums: Mapping[str, Column], subtotals: bool = False
@@ -104,37 +127,57 @@ class Warehouse:
         dated = self.read(fact).select("*", *calendar_parts("date_sk"))
         return star_query(dated, dimensions, list(owners), sums, subtotals)
 
-    def publish_views(self) -> None:
-        """Offer the present state of every table to Spark SQL under the table's name."""
+    def publish_views(self, namespace: str | None = None) -> None:
+        """Offer every table to Spark SQL under its name, which keeps showing its present state.
+
+        The names are kept in a namespace of the catalog, or without one in this session alone.
+        """
         for part in self.star.parts:
-            publish_view(self.read(part), part.table.name)
+            columns = ", ".join(f"`{name}`" for name in _shown_columns(part))
+            query = f"SELECT {columns} FROM ({self.table(part).live_query()})"
+            if namespace:
+                define_view(self.spark, namespace, part.table.name, query)
+            else:
+                publish_view(self.spark.sql(query), part.table.name)
 
     def _initialize(self, part: Calendar | Dimension | Fact) -> None:
         table = self.table(part)
-        if isinstance(part, Dimension):
+        if isinstance(part, Dimension) and not last_load_time(table):
             stored = table.read()
             if stored.where(F.col(part.keys.surrogate) == UNKNOWN_KEY).isEmpty():
                 table.append(unknown_member(stored, part.keys, part.unknown))
 
-    def _load_from_feed(
-        self, facts: Sequence[Fact], feeds: Feeds, builder: FactBuilder, rebuild: bool
-    ) -> None:
-        """Load the facts that share a feed from one pass over it."""
-        feed = facts[0].feed
-        time = facts[0].time
+    def _new_events(
+        self, facts: Sequence[Fact], feeds: Feeds, rebuild: bool, caches: ExitStack
+    ) -> dict[str, DataFrame]:
+        """The rows that each of the facts that share a feed has to load, from one pass over it."""
         marks = {
             fact.name: None if rebuild else load_after(self.table(fact), fact.lookback)
             for fact in facts
         }
         columns = [name for fact in facts for name in fact.feed_columns]
         lowest = None if None in marks.values() else min(marks.values())
-        latest = feeds.latest_after(feed, time, lowest, columns)
+        latest = feeds.latest_after(facts[0].feed, facts[0].time, lowest, columns)
         wanted = {fact.name: is_event(fact, marks[fact.name]) for fact in facts}
         events = latest.where(reduce(or_, wanted.values()))
-        write = Table.replace if rebuild else upsert
-
-        def load(fact: Fact) -> None:
-            write(self.table(fact), builder.build(fact, events.where(wanted[fact.name])))
+        if len(facts) > 1 or any(each.infers_members for each in facts[0].dimensions_read):
+            caches.enter_context(cached(events))
+        return {name: events.where(is_wanted) for name, is_wanted in wanted.items()}
 
-        with cached(events) if len(facts) > 1 else nullcontext():
-            run_concurrently(self.spark, load, facts)
+    def _infer_members(
+        self, dimension: Dimension, events: Mapping[str, DataFrame], load_time: datetime
+    ) -> None:
+        named = [
+            events[fact.name].select(lookup.column).toDF(dimension.keys.natural)
+            for fact in self.star.facts
+            for lookup in fact.lookups
+            if lookup.column and lookup.dimension == dimension
+        ]
+        if named:
+            stored = self.read(dimension)
+            added = placeholder_versions(stored, union_all(named), dimension.keys, load_time)
+            self.table(dimension).append(added)
+
+
+def _shown_columns(part: Calendar | Dimension | Fact) -> list[str]:
+    return (part.table if isinstance(part, Fact) else part.stored).columns

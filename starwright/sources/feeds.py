@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +47,21 @@ class Feeds:
 
     A feed is either `<name>.parquet`, a file or a folder of files, or a table of a landed raw
     layer. It is always read with its declared schema, and whole if it has no arrival stamp.
+
+    Attributes:
+        elsewhere: The feeds that lie under another folder than `root`, each with that folder.
+        live: Whether landed tables are read through the catalog, so that a view over them follows
+            later writes. Otherwise a DataFrame keeps showing the state that it was made from.
+        only: A one-column table of ids. If given, rows whose first key column has none are skipped.
     """
 
     spark: SparkSession
     root: str
     since: datetime | None = None
     until: datetime | None = None
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
+    live: bool = False
+    only: DataFrame | None = None
 
     def __post_init__(self) -> None:
         apply_defaults(self.spark)
@@ -65,6 +74,10 @@ class Feeds:
         """What the load is the first to see."""
         return replace(self, since=load.since, until=load.until)
 
+    def among(self, ids: DataFrame | None) -> Feeds:
+        """The rows of these ids alone. Spark drops the others unshuffled if it knows them few."""
+        return replace(self, only=ids)
+
     def check(self, spec: TableSpec) -> None:
         """Raise unless the delivered files have the declared columns and types."""
         landed = self._landed(spec)
@@ -77,7 +90,8 @@ class Feeds:
         """Every delivered row, repeats and superseded ones too. Zoneless times count as UTC."""
         landed = self._landed(spec)
         if landed:
-            return self._visible(landed.read(), spec)
+            rows = self.spark.sql(landed.live_query()) if self.live else landed.read()
+            return self._visible(rows, spec)
         return self._visible(self.spark.read.schema(spec.schema).parquet(self._path(spec)), spec)
 
     def latest(self, spec: TableSpec, *columns: str) -> DataFrame:
@@ -123,20 +137,25 @@ class Feeds:
         return self._visible(landed.read(days), spec)
 
     def _visible(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
-        zoneless = [field.name for field in spec.schema if field.dataType == TimestampNTZType()]
+        zoneless = [each.name for each in spec.schema if each.dataType == TimestampNTZType()]
         if zoneless:
             rows = rows.withColumns({name: assume_utc(name) for name in zoneless})
         if self.since and ARRIVAL in spec.columns:
             rows = rows.where(F.col(ARRIVAL) >= instant(self.since))
         if self.until and ARRIVAL in spec.columns:
             rows = rows.where(F.col(ARRIVAL) < instant(self.until))
+        if self.only is not None:
+            rows = rows.join(self.only.toDF("_id"), F.col(spec.key[0]) == F.col("_id"), "left_semi")
         return rows.drop(spec.day) if spec.day_of else rows
 
+    def _root_of(self, spec: TableSpec) -> str:
+        return self.elsewhere.get(spec.name, self.root)
+
     def _path(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.name}.parquet"
+        return f"{self._root_of(spec)}/{spec.name}.parquet"
 
     def _landed(self, spec: TableSpec) -> Table | None:
-        if not Folder(self.spark, self.root).holds(spec.name):
+        if not Folder(self.spark, self._root_of(spec)).holds(spec.name):
             return None
-        table = Table(self.spark, self.root, spec)
+        table = Table(self.spark, self._root_of(spec), spec)
         return table if table.exists() else None

@@ -16,6 +16,10 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def location(self) -> str:
+        """The full path with its scheme, which is the same however the folder was named."""
+        return self._files.makeQualified(self._path).toString()
+
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         self._files.mkdirs(self._path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starwright.functions.times import instant
+from starwright.functions.times import instant, utc_day
 from starwright.session import cached
 from starwright.sources.store import Step, Store, Table
 from starwright.sources.tables import ARRIVAL, TableSpec
@@ -109,3 +109,19 @@ def land_csv_files(
         good = F.col("outcome") == LANDED
         land_rows(store.table(quarantine_of(spec)), records.where(~good), audit, step)
         land_rows(store.table(spec), records.where(good).drop("outcome", _RAW_RECORD), audit, step)
+
+
+def undelivered(offered: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows of an append-only feed that a partial copy of it lacks, repeats included.
+
+    Counts per day of arrival settle the days that were copied whole or not at all. Only the rows
+    of the other days are compared.
+    """
+    day = F.coalesce(utc_day(ARRIVAL).cast("string"), F.lit(""))
+    begun = dict(delivered.groupBy(day).count().collect())
+    if not begun:
+        return offered
+    present = dict(offered.groupBy(day).count().collect())
+    is_unfinished = day.isin([name for name, count in begun.items() if present.get(name) != count])
+    missing = offered.where(is_unfinished).exceptAll(delivered.where(is_unfinished))
+    return offered.where(~day.isin(list(begun))).unionByName(missing)

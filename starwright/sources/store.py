@@ -17,25 +17,28 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from starwright.session import apply_defaults, scratch_folder
+from starwright.sources.catalog import CatalogEntry, define_view
 from starwright.sources.folders import Folder
 from starwright.sources.tables import TableSpec, conform, empty_table
 
 Day = date | None
 
 MAX_FOLDERS_PER_DAY = 48
+FOLDER = "_folder"
 
 _REVISIONS = "_revisions"
 _WRITE = "write"
+_BUCKET = "id_bucket"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -48,20 +51,26 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class Revision:
-    """A finished state of a table: its live folders and each writer's last step."""
+    """A finished state of a table: its live folders, each writer's last step, a load's notes."""
 
     number: int = 0
     ddl: str = ""
     folders: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 def _revision_file(number: int) -> str:
     return f"{number:08d}.json"
 
 
+def _place_of_folder(folder: str) -> str:
+    """The day and bucket, which the folders of several writes may share."""
+    return folder.partition("/")[2]
+
+
 def _day_of_folder(folder: str) -> Day:
-    value = folder.rpartition("=")[2]
+    value = folder.split("/")[1].partition("=")[2]
     return None if value == _NULL_DAY else date.fromisoformat(value)
 
 
@@ -96,98 +105,171 @@ class Table:
 
     def days(self) -> set[Day]:
         """The days that hold rows, without reading any."""
-        return {_day_of_folder(folder) for folder in self.revision().folders}
+        return set(map(_day_of_folder, self.folders()))
 
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The rows of the whole table or of some days. Later writes do not change the result."""
+    def folders(self, days: Iterable[Day] | None = None) -> list[str]:
+        """The live folders of the whole table or of some days."""
         folders = self.revision().folders
-        if days is not None:
-            wanted = set(days)
-            folders = [folder for folder in folders if _day_of_folder(folder) in wanted]
-        schema = self.spec.schema
-        if self.spec.day and self.spec.day not in self.spec.columns:
-            schema = StructType([*schema, StructField(self.spec.day, DateType())])
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.select(*schema.fieldNames())
+        if days is None:
+            return folders
+        wanted = set(days)
+        return [folder for folder in folders if _day_of_folder(folder) in wanted]
+
+    def folders_beside(self, rows: DataFrame) -> list[str]:
+        """The live folders of the days and buckets that these rows belong in."""
+        folders = self.folders()
+        if not folders or not self._levels:
+            return folders
+        placed = self._placed(rows).agg(F.collect_set(_folder_name(self._levels)))
+        places = set(placed.first()[0])
+        return [folder for folder in folders if _place_of_folder(folder) in places]
 
-    def replace(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Make these rows the whole table. They may be computed from the table itself."""
-        self._write(rows, step, keeps=lambda folder: False)
+    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
+        """The rows of the whole table or of some days. Later writes do not change the result."""
+        return self.read_folders(self.folders(days))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows of some folders."""
+        return self._scan(folders).select(self._columns)
+
+    def read_located(self, folders: Collection[str]) -> DataFrame:
+        """The rows of some folders, each with the name of its own in the column `FOLDER`."""
+        folder = _folder_name([_WRITE, *self._levels]).alias(FOLDER)
+        return self._scan(folders).select(*self._columns, folder)
+
+    def live_query(self) -> str:
+        """Enter the table in the session's catalog, and give SQL that follows all later writes."""
+        entry = CatalogEntry(self.spark, self.path)
+        entry.create(self._schema_with_folders, [_WRITE, *self._levels])
+        entry.follow(self.folders())
+        return f"SELECT {', '.join(f'`{name}`' for name in self._columns)} FROM {entry.name}"
+
+    def replace(
+        self, rows: DataFrame, step: Step | None = None, notes: Mapping[str, Any] | None = None
+    ) -> None:
+        """Make these rows and notes the whole table. They may be computed from the table itself."""
+        self.replace_folders(self.folders(), rows, step, notes or {})
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows by column name."""
-        self._write(rows, step, keeps=lambda folder: True)
-        self._compact()
+        self.replace_folders([], rows, step)
 
     def replace_days(self, days: Iterable[Day], rows: DataFrame, step: Step | None = None) -> None:
         """Empty some days and add these rows, of any day. A day left without rows disappears."""
-        replaced = set(days)
-        self._write(rows, step, keeps=lambda folder: _day_of_folder(folder) not in replaced)
-        self._compact()
+        self.replace_folders(self.folders(days), rows, step)
+
+    def replace_folders(
+        self,
+        folders: Iterable[str],
+        rows: DataFrame,
+        step: Step | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Let some folders go and add these rows. The notes stay, unless others are given."""
+        before = self.revision()
+        if step and step.number <= before.steps.get(step.writer, -1):
+            return
+        replaced = set(folders)
+        live = [folder for folder in before.folders if folder not in replaced]
+        live += self._write_files(rows)
+        if self.spec.unique:
+            self._refuse_repeated_keys(live)
+        steps = before.steps | ({step.writer: step.number} if step else {})
+        notes = before.notes if notes is None else dict(notes)
+        self.publish(Revision(before.number + 1, self.spec.schema.toDDL(), live, steps, notes))
+        self._compact(live)
 
     def publish(self, revision: Revision) -> None:
         """Make a state the present one. Raises if another writer has taken its number."""
         self._revisions.add_text(_revision_file(revision.number), json.dumps(asdict(revision)))
+        CatalogEntry(self.spark, self.path).follow(revision.folders)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished folders, for a retention job to expire once no reader runs."""
         writes = [name for name in Folder(self.spark, self.path).names() if name != _REVISIONS]
         present = {folder for write in writes for folder in self._folders_of(write) or [write]}
-        return [f"{self.path}/{name}" for name in sorted(present - set(self.revision().folders))]
+        return [f"{self.path}/{name}" for name in sorted(present - set(self.folders()))]
+
+    @property
+    def _levels(self) -> list[str]:
+        """The columns that name the folders within a write."""
+        return [name for name in (self.spec.day, self.spec.buckets > 1 and _BUCKET) if name]
+
+    @property
+    def _columns(self) -> list[str]:
+        return [name for name in dict.fromkeys([*self.spec.columns, self.spec.day]) if name]
+
+    @property
+    def _schema_with_folders(self) -> StructType:
+        types = {_WRITE: StringType(), self.spec.day: DateType(), _BUCKET: IntegerType()}
+        added = [name for name in (_WRITE, *self._levels) if name not in self.spec.columns]
+        return StructType([*self.spec.schema, *(StructField(name, types[name]) for name in added)])
 
-    def _compact(self) -> None:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self._schema_with_folders)
+        reader = self.spark.read.schema(self._schema_with_folders).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _refuse_repeated_keys(self, folders: Collection[str]) -> None:
+        repeated = self._scan(folders).groupBy(*self.spec.key).count().where("count > 1")
+        if count := repeated.count():
+            raise ValueError(f"{', '.join(self.spec.key)} must be unique: {count} values repeat")
+
+    def _compact(self, folders: Collection[str]) -> None:
         """Rewrite whatever many small appends have scattered over too many folders."""
-        folders = self.revision().folders
-        if self.spec.day:
-            writes_per_day = Counter(map(_day_of_folder, folders))
-            days = [day for day, writes in writes_per_day.items() if writes > MAX_FOLDERS_PER_DAY]
-            if days:
-                self.replace_days(days, self.read(days))
-        elif len(folders) > MAX_FOLDERS_PER_DAY:
-            self.replace(self.read())
-
-    def _write(self, rows: DataFrame, step: Step | None, keeps: Callable[[str], bool]) -> None:
-        before = self.revision()
-        if step and step.number <= before.steps.get(step.writer, -1):
-            return
-        folders = [*filter(keeps, before.folders), *self._write_files(rows)]
-        steps = before.steps | ({step.writer: step.number} if step else {})
-        self.publish(Revision(before.number + 1, self.spec.schema.toDDL(), folders, steps))
+        writes = Counter(map(_place_of_folder, folders))
+        scattered = [name for name in folders if writes[_place_of_folder(name)] > MAX_FOLDERS_PER_DAY]
+        if scattered:
+            self.replace_folders(scattered, self.read_folders(scattered))
 
     def _write_files(self, rows: DataFrame) -> list[str]:
         write = f"{_WRITE}=w{uuid.uuid4().hex}"
-        rows = conform(rows, self.spec)
-        arranged = self._by_day(rows) if self.spec.day else rows
-        arranged.write.parquet(f"{self.path}/{write}", partitionBy=self.spec.day)
+        rows = self._placed(conform(rows, self.spec))
+        arranged = self._gathered(rows) if self._levels and self.spec.gather else rows
+        arranged.write.parquet(f"{self.path}/{write}", partitionBy=self._levels)
         return self._folders_of(write)
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that small days share a task and a large day or key spans many."""
+    def _placed(self, rows: DataFrame) -> DataFrame:
         rows = self.spec.dated(rows)
-        day = self.spec.day
+        if _BUCKET not in self._levels:
+            return rows
+        hashed = F.xxhash64(F.col(self.spec.key[0]).cast("string"))
+        return rows.withColumn(_BUCKET, F.pmod(hashed, F.lit(self.spec.buckets)).cast("int"))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that small days share a task and a large day or key spans many."""
+        levels = self._levels
         clustering = self.spec.cluster_by
         if not clustering:
-            return rows.hint("rebalance", day).sortWithinPartitions(day, *self.spec.key)
+            return rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *self.spec.key)
         return (
             rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(day, *clustering, "_origin")
+            .repartitionByRange(*levels, *clustering, "_origin")
             .drop("_origin")
-            .sortWithinPartitions(day, *clustering)
+            .sortWithinPartitions(*levels, *clustering)
         )
 
     def _folders_of(self, write: str) -> list[str]:
-        if not self.spec.day:
-            return [write]
-        names = Folder(self.spark, f"{self.path}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.spec.day}=")]
+        folders = [write]
+        for level in self._levels:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in Folder(self.spark, f"{self.path}/{folder}").names()
+                if name.startswith(f"{level}=")
+            ]
+        return folders
 
     def _has_revision(self, number: int) -> bool:
         return self._revisions.holds(_revision_file(number))
 
 
+def _folder_name(levels: Iterable[str]) -> Column:
+    names = (F.expr(f"'{name}=' || coalesce(string(`{name}`), '{_NULL_DAY}')") for name in levels)
+    return F.concat_ws("/", *names)
+
+
 class Store:
     """A namespace: one folder of tables. Without a root it is a new scratch folder."""
 
@@ -202,3 +284,8 @@ class Store:
         table = Table(self.spark, self.root, spec)
         table.create()
         return table
+
+    def name_tables(self, namespace: str, specs: Iterable[TableSpec]) -> None:
+        """Offer tables to SQL as `<namespace>.<name>`, always in their present state."""
+        for spec in specs:
+            define_view(self.spark, namespace, spec.name, self.table(spec).live_query())

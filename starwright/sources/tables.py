@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,11 @@ class TableSpec:
         period: `month` or `year` for a table whose days are too small to be worth a file each.
             `day` then holds the first day of that period.
         cluster_by: Columns whose equal values are stored next to each other within a day.
+        buckets: Into how many folders each day, or a table without days, is split by a hash of the
+            first key column. A change then rewrites only the buckets that it touches.
+        gather: Whether a write first shuffles each folder's rows together. Without that, every
+            task writes a file to each folder that it has rows for.
+        unique: Whether a write is refused if it would leave a key in the table twice.
     """
 
     name: str
@@ -42,6 +48,9 @@ class TableSpec:
     day_of: str | None = None
     period: str = "day"
     cluster_by: tuple[str, ...] = ()
+    buckets: int = 1
+    gather: bool = True
+    unique: bool = False
 
     def __post_init__(self) -> None:
         if self.period not in ("day", "month", "year"):
@@ -100,6 +109,11 @@ def with_values(rows: DataFrame, **values: Any) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in values.items()})
 
 
+def has_values(values: Mapping[str, Any]) -> Column:
+    """Whether a row has all these values in the named columns."""
+    return reduce(and_, (F.col(name) == value for name, value in values.items()), F.lit(True))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to have no rows, so that joins with it fold away."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from typing import Any, ClassVar
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -23,13 +22,11 @@ class StreamJob(ABC):
     storage rather than on executors, and of which a batch rewrites only the days that it touches.
     """
 
-    feeds: ClassVar[tuple[TableSpec, ...]]
-    output_mode: ClassVar[str] = "append"
-    # Session options for the streaming query alone, such as the number of its state partitions.
-    options: ClassVar[Mapping[str, str]] = {}
+    feeds: tuple[TableSpec, ...]
 
-    def __init__(self, store: Store) -> None:
+    def __init__(self, store: Store, name: str | None = None) -> None:
         self.store = store
+        self.name = name or type(self).__name__
 
     def select(self, *streams: DataFrame) -> DataFrame:
         """The rows that `apply` gets, from one stream per feed. By default the only feed's."""
@@ -48,11 +45,8 @@ class StreamJob(ABC):
         `trigger` is passed on to Spark, such as `processingTime="5 minutes"`. Without one the
         query works off the files that are there and ends.
         """
-        spark = self.store.spark.newSession() if self.options else self.store.spark
-        for option, value in self.options.items():
-            spark.conf.set(option, value)
         streams = [
-            spark.readStream.schema(feed.schema)
+            self.store.spark.readStream.schema(feed.schema)
             .option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{inbox}/{feed.name}.parquet")
             for feed in self.feeds
@@ -60,8 +54,7 @@ class StreamJob(ABC):
         return (
             self.select(*streams)
             .writeStream.foreachBatch(self._on_batch)
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.root}/_checkpoints/{type(self).__name__}")
+            .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
             .trigger(**trigger or {"availableNow": True})
             .start()
         )

@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.folders import Folder
-from starwright.sources.tables import TableSpec
+from starwright.sources.landing import undelivered
 from starwright.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, feeds: Feeds, loads: Iterable[Load]) -> None:
     """Deliver the feeds unchanged in the order of their arrival, one load at a time.
 
-    The stream stops after each delivery and resumes from its checkpoint for the next.
+    The stream stops after each delivery and resumes from its checkpoint for the next. Its inbox is
+    the record of what was delivered, so each row gets there once: also after a stop in the middle
+    of a delivery, and in a later run with other loads or over feeds that have grown.
     """
-    inbox = f"{job.store.root}/_inbox"
+    inbox = replace(feeds, root=f"{job.store.root}/_inbox")
     for load in loads:
         for feed in job.feeds:
-            _deliver(feeds, feed, load, f"{inbox}/{feed.name}.parquet")
-        job.start(inbox).awaitTermination()
-
-
-def _deliver(feeds: Feeds, feed: TableSpec, load: Load, path: str) -> None:
-    folder = Folder(feeds.spark, path)
-    receipt = f"_delivered-{load.number}"
-    if not folder.holds(receipt):
-        feeds.new_in(load).rows(feed).write.mode("append").parquet(path)
-        folder.add_text(receipt, load.at.isoformat())
+            folder = f"{inbox.root}/{feed.name}.parquet"
+            Folder(feeds.spark, folder).create()
+            rows = undelivered(feeds.new_in(load).rows(feed), inbox.new_in(load).rows(feed))
+            rows.write.mode("append").parquet(folder)
+        job.start(inbox.root).awaitTermination()

@@ -10,10 +10,14 @@ import pytest
 from starwright.bank.feeds import LEDGER
 from starwright.bank.maintenance import late_events
 from starwright.bank.schedule import MONTHLY_LOADS
+from starwright.bank.streams.ledger import stream_account_balance
 from starwright.functions.times import BEGINNING_OF_TIME
+from starwright.operators.id_ranges import folders_that_may_hold
 from starwright.operators.incremental import high_water_mark, load_after, upsert
 from starwright.plans.model import fact_table
 from starwright.sources.feeds import Feeds, successive_loads
+from starwright.sources.store import Table
+from starwright.sources.tables import TableSpec
 from tests.building import at, frame, write_feeds
 from tests.comparing import bag, records
 
@@ -103,3 +107,89 @@ def test_a_backfill_can_be_repeated(spark, store, corrected_ledger):
         stored = late_events.fact_backfill_month(spark, corrected_ledger, store.root)
         effects = dict(records(stored.select("event_id", "effect")))
         assert effects == {"quiet": "kept", "corrected": "changed", "late": "added"}
+
+
+def test_new_rows_and_one_old_correction_search_and_rewrite_one_bucket_of_one_day(store, events):
+    table = store.table(fact_table("bucketed", "amount int", buckets=4))
+    rows = [(f"{n:03d}", (DAY_1, DAY_2, DAY_3)[n // 40], n) for n in range(120)]
+    upsert(table, events(*rows))
+    before = set(table.folders())
+    batch = [("007", DAY_1, -7), ("200", DAY_3, 200), ("201", DAY_3, 201)]
+    assert len(before) == 12
+    assert set(folders_that_may_hold(table, events(*batch))) <= set(table.folders([DAY_1.date()]))
+    assert not folders_that_may_hold(table, events(*batch[1:]))
+    upsert(table, events(*batch))
+    assert len(before - set(table.folders())) == 1
+    assert bag(table.read()) == bag(events(*rows[:7], *rows[8:], *batch))
+
+
+def test_a_backfill_ranks_only_the_ids_of_its_range(spark, store, corrected_ledger, monkeypatch):
+    ranked = []
+    rank = late_events.ledger_facts
+
+    def noting(feeds, *columns):
+        ranked.append(bag(feeds.rows(LEDGER).select("txn_id")))
+        return rank(feeds, *columns)
+
+    monkeypatch.setattr(late_events, "ledger_facts", noting)
+    day = at("2023-12-02"), at("2023-12-03")
+    late_events.fact_backfill_month(spark, corrected_ledger, store.root, *day)
+    assert ranked[-1] == {("corrected",): 2}
+
+
+def test_a_batch_of_postings_rewrites_only_the_buckets_of_its_accounts(spark, store, tmp_path):
+    def deposit(account: int, day: str) -> dict:
+        kind = {"account_id": str(account), "txn_type_code": "DEPOSIT"}
+        return posting(f"{day} {account}", day, day) | kind
+
+    rows = [*(deposit(account, "2023-12-01") for account in range(20)), deposit(3, "2024-01-05")]
+    source = write_feeds(tmp_path / "feeds", {LEDGER: rows})
+    before = set(stream_account_balance(spark, source, store.root, MONTHLY_LOADS[:1]).inputFiles())
+    after = stream_account_balance(spark, source, store.root, MONTHLY_LOADS[1:2])
+    assert len(before) > 10 and len(before - set(after.inputFiles())) == 1
+    assert bag(after.select("balance")) == {(1,): 19, (2,): 1}
+
+
+def stop_summary(monkeypatch, arguments: tuple, table: str, revision: int) -> None:
+    """Run the summary job until it is about to publish one revision of one of its tables."""
+    publish = Table.publish
+
+    def stopping(self, state):
+        if (self.spec.name, state.number) == (f"summary_ledger_{table}", revision):
+            raise InterruptedError
+        publish(self, state)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "publish", stopping)
+        late_events.daily_summary_refresh(*arguments)
+
+
+@pytest.fixture
+def busy_day(tmp_path) -> str:
+    rows = [
+        posting("first", "2023-12-01", "2023-12-01"),
+        posting("other day", "2023-12-02", "2024-01-02", amount=2),
+        posting("second", "2023-12-01", "2024-01-02", amount=4),
+        posting("first", "2023-12-01", "2024-02-02", amount=8),
+    ]
+    return write_feeds(tmp_path / "feeds", {LEDGER: rows})
+
+
+def test_a_summary_that_is_stopped_before_every_publish_ends_undisturbed(
+    spark, store, busy_day, monkeypatch
+):
+    arguments = spark, busy_day, store.root
+    batches = store.table(TableSpec("summary_ledger_batch", "load_no int"))
+    for number in (1, 2, 3):
+        stop_summary(monkeypatch, arguments, "batch", batches.revision().number + number)
+        stop_summary(monkeypatch, arguments, "daily", number)
+        stop_summary(monkeypatch, arguments, "event", number)
+    summary = late_events.daily_summary_refresh(*arguments).orderBy("date_sk")
+    assert records(summary.select("txn_count", "amount", "changed_batch")) == [(2, 12, 3), (1, 2, 2)]
+
+
+def test_a_stopped_summary_can_go_on_with_other_loads(spark, store, busy_day, monkeypatch):
+    arguments = spark, busy_day, store.root
+    stop_summary(monkeypatch, arguments, "event", 2)
+    summary = late_events.daily_summary_refresh(*arguments, successive_loads(at("2024-03-01")))
+    assert records(summary.orderBy("date_sk").select("txn_count", "amount")) == [(2, 12), (1, 2)]

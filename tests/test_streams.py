@@ -10,17 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starwright.bank.feeds import APP_EVENTS
-from starwright.bank.streams import accounts, app, cash, ledger, transfers
+from starwright.bank.feeds import ADDRESSES, APP_EVENTS, EVENT_FEEDS, LEDGER
+from starwright.bank.schedule import MARCH, MONTHLY_LOADS
+from starwright.bank.streams import accounts, app, cash, ledger, monitor, transfers
 from starwright.bank.warehouse.recovery import StoppingStore
 from starwright.plain_sql import plain_sql
-from starwright.sources.feeds import Feeds
+from starwright.sources.feeds import Feeds, successive_loads
 from starwright.sources.store import Store
+from starwright.streaming.replay import replay
 from tests.awkward_feeds import write_awkward_feeds
-from tests.building import at, write_feeds
-from tests.comparing import assert_same, run_sql
+from tests.building import at, frame, write_feeds
+from tests.comparing import assert_same, bag, records, run_sql
 
-DELIVERIES = 3
+DELIVERIES = 4
 
 # Each stream, and the table that it writes last in a batch, where a stop leaves the most half done.
 STREAMS = {
@@ -31,6 +33,7 @@ STREAMS = {
     cash.stream_atm_ledger_pairs: (cash.CashMatching, "cash_movement"),
     ledger.stream_fact_deposit: (ledger.DepositFact, "deposit_ledger_event"),
     ledger.stream_account_balance: (ledger.AccountBalances, "balance_ledger_event"),
+    monitor.stream_arrival_monitor: (monitor.ArrivalMonitor, "summary_arrival_hourly"),
     transfers.stream_transfer_status: (transfers.TransferStatusTotals, "transfer_last_report"),
 }
 
@@ -64,7 +67,9 @@ def run_roughly(spark, source: str, folder: Path, report):
     apply = restarted.apply
     restarted.apply = lambda batch, step: [apply(batch, step) for _ in range(step.number)]
     restarted.start(str(inbox)).awaitTermination()
-    return report(spark, source, store.root, loads=()).toArrow()
+
+    # The inbox now lacks a quarter of any load's rows, as after a stop in the middle of a delivery.
+    return report(spark, source, store.root, successive_loads(MARCH)).toArrow()
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +106,58 @@ def test_views_that_come_over_a_day_late_are_kept_in_the_side_table(spark, store
     set_aside = store.table(app.LATE_VIEWS).read().drop(app.LATE_VIEWS.day)
     assert not set_aside.isEmpty()
     assert_same(set_aside, run_sql(late, source))
+
+
+def test_later_runs_deliver_exactly_what_other_loads_or_a_grown_source_add(spark, store, tmp_path):
+    def event(event_id: str, arrived: str) -> dict:
+        return {"event_id": event_id, "_ingested_at": at(arrived)}
+
+    rows = [event("a", "2023-12-05"), event("a", "2023-12-05"), event("b", "2024-01-05")]
+    grown = [*rows, event("a", "2023-12-05"), event("c", "2023-11-01"), event("d", "2024-05-01")]
+    runs = [
+        (rows, MONTHLY_LOADS[:1], "aa"),
+        (rows, successive_loads(MARCH), "aab"),
+        (grown, MONTHLY_LOADS, "aaabcd"),
+    ]
+    for number, (offered, loads, expected) in enumerate(runs):
+        source = write_feeds(tmp_path / f"source{number}", {APP_EVENTS: offered})
+        app.stream_raw_landing(spark, source, store.root, loads)
+        landed = store.table(APP_EVENTS).read().select("event_id")
+        assert "".join(sorted(event_id for (event_id,) in records(landed))) == expected
+
+
+def test_the_monitor_counts_a_feed_that_is_months_behind_at_one_file_per_batch(
+    spark, store, tmp_path
+):
+    stamps = {
+        APP_EVENTS: ["2024-03-01"],
+        LEDGER: ["1969-12-31", "2024-01-01", "2024-01-02", "2024-01-02"],
+    }
+    for feed in EVENT_FEEDS:
+        folder = tmp_path / f"{feed.name}.parquet"
+        folder.mkdir()
+        for stamp in stamps.get(feed, []):
+            row = frame(spark, feed.ddl, [{"_ingested_at": at(stamp)}])
+            row.write.mode("append").parquet(str(folder))
+    query = monitor.ArrivalMonitor(store).start(str(tmp_path), batch_bytes=1)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] >= 3
+    counts = store.table(monitor.HOURLY_ARRIVALS).read().orderBy("window_start").select("row_count")
+    assert records(counts) == [(1,), (1,), (2,), (1,)]
+
+
+def test_a_running_deposit_job_sees_a_move_that_arrives_between_two_batches(spark, store, tmp_path):
+    def deposit(day: str) -> dict:
+        ids = {"txn_id": day, "account_id": "A", "customer_id": "C", "txn_type_code": "DEPOSIT"}
+        return ids | {"event_ts": at(day), "_ingested_at": at(day)}
+
+    rows = {LEDGER: [deposit("2023-12-05"), deposit("2024-01-05")]}
+    feeds = Feeds(spark, write_feeds(tmp_path / "feeds", rows))
+    moves = Store(spark, feeds.root).table(ADDRESSES)
+    job = ledger.DepositFact(store, feeds)
+    for load, moved in zip(MONTHLY_LOADS, (at("2023-12-01"), at("2024-01-01"))):
+        move = {"customer_id": "C", "valid_from": moved, "_ingested_at": moved}
+        moves.append(frame(spark, ADDRESSES.ddl, [move]))
+        replay(job, feeds, [load])
+    starts = store.table(ledger.LIVE_DEPOSITS).read().select("address_from")
+    assert bag(starts) == {(at("2023-12-01"),): 1, (at("2024-01-01"),): 1}

@@ -10,13 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.bank.warehouse.recovery import RefreshStopped, StoppingStore
+from starwright.plans import dimensions as loading
 from starwright.plans.audit import audit_star
 from starwright.plans.config import star_from_config
+from starwright.plans.views import snapshot_sql
 from starwright.plans.warehouse import Warehouse
+from starwright.sources.catalog import define_view
 from starwright.sources.feeds import Feeds, successive_loads
 from starwright.sources.store import Store
 from starwright.sources.tables import SchemaError
-from tests.building import at, write_feeds
+from starwright.streaming.facts import fact_streams
+from tests.building import at, frame, write_feeds
 from tests.comparing import bag, records
 
 CONFIG = {
@@ -145,8 +149,11 @@ def test_the_audit_finds_planted_faults(store, undisturbed):
     broken = Warehouse(store, undisturbed.star)
     calendar, shops, sales = broken.star.parts
     old_versions = undisturbed.read(shops).where("town = 'Old'")
-    broken.table(shops).replace(old_versions.union(old_versions))
-    broken.table(sales).replace(undisturbed.read(sales).withColumn("event_id", F.lit("same")))
+    with pytest.raises(ValueError, match="shop_sk must be unique"):
+        broken.table(shops).replace(old_versions.union(old_versions))
+    store.table(replace(shops.stored, unique=False)).replace(old_versions.union(old_versions))
+    stored_sales = undisturbed.table(sales).read()
+    broken.table(sales).replace(stored_sales.withColumn("event_id", F.lit("same")))
     broken.table(calendar).replace(undisturbed.read(calendar).where("day != 12"))
     assert set(records(audit_star(broken))) == {
         ("dim_shop", "unique_key", 1),
@@ -179,3 +186,128 @@ def test_a_wrong_configuration_is_refused(store, dimension, fact, complaint):
 def test_a_fact_without_its_dimension_is_refused(store):
     with pytest.raises(SchemaError, match="which the star does not load"):
         Warehouse(store, replace(configured(), dimensions=()))
+
+
+def feeds_of(spark, folder, shops: list[tuple], sales: list[tuple] = ()) -> Feeds:
+    star = configured()
+    rows = {star.dimensions[0].feed: shops, star.facts[0].feed: sales}
+    return Feeds(spark, write_feeds(folder, rows))
+
+
+def test_a_load_merges_only_members_with_news_and_leaves_ended_versions_alone(
+    spark, store, tmp_path, monkeypatch
+):
+    merged = []
+    merge = loading.merge_open_versions
+
+    def noting(still_open, ended, snapshot, *more):
+        ids = still_open.select("shop_id").union(snapshot.select("shop_id"))
+        merged.append({shop for (shop,) in records(ids)})
+        return merge(still_open, ended, snapshot, *more)
+
+    monkeypatch.setattr(loading, "merge_open_versions", noting)
+    warehouse = Warehouse(store, replace(configured(), facts=(), calendar=None))
+    table = warehouse.table(warehouse.star.dimensions[0])
+    shops = [*SHOPS, ("T", "Old", at("2024-01-01")), ("T", "New", at("2024-01-25"))]
+    feeds = feeds_of(spark, tmp_path / "feeds", shops)
+    loads = successive_loads(at("2024-01-10"), at("2024-01-20"), at("2024-01-30"))
+    warehouse.refresh_through(feeds, loads[:2])
+    ended = set(table.folders([date(2024, 1, 1)]))
+    warehouse.refresh_through(feeds, [loads[2], loads[0]])
+    assert ended and ended < set(table.folders())
+    assert merged == [{"S", "T"}, {"S"}, {"T"}]
+
+    # A row that turns up behind the last stamp makes the next load look at all members.
+    backdated = feeds_of(spark, tmp_path / "grown", [*shops, ("U", "Old", at("2024-01-02"))])
+    warehouse.refresh(backdated, at("2024-01-31"))
+    assert merged[-1] == {"S", "T", "U"} and table.read().count() == 6
+
+
+# Shop X is listed only after its sales 1 and 2 were loaded, and moves before its sale 2. Sale 4 has
+# no time, 8 is from a shop that is never listed, and 16 is later corrected to shop X.
+LATE_SHOPS = [("X", "First", at("2024-01-15")), ("X", "Second", at("2024-01-25"))]
+EARLY_SALES = [
+    (1, "X", at("2024-01-05"), 1, at("2024-01-05")),
+    (2, "X", at("2024-02-05"), 2, at("2024-01-05")),
+    (3, "X", None, 4, at("2024-01-05")),
+    (4, "Y", at("2024-01-06"), 8, at("2024-01-06")),
+    (5, "Y", at("2024-01-06"), 16, at("2024-01-06")),
+    (5, "X", at("2024-01-06"), 16, at("2024-01-16")),
+]
+THREE_LOADS = successive_loads(at("2024-01-10"), at("2024-01-20"), at("2024-01-30"))
+
+
+def test_a_repair_gives_early_events_the_version_of_their_time(spark, store, tmp_path):
+    feeds = feeds_of(spark, tmp_path / "feeds", LATE_SHOPS, EARLY_SALES)
+    warehouse = Warehouse(store, configured()).refresh_through(feeds, THREE_LOADS)
+    table = warehouse.table(warehouse.star.facts[0])
+    unrepairable = set(table.folders([None, date(2024, 1, 6)]))
+    assert units_by(warehouse, "town") == {"nowhere": 31}
+    warehouse.repair_unknown_keys()
+    assert units_by(warehouse, "town") == {"First": 1, "Second": 2, "nowhere": 4 + 8 + 16}
+    repaired = table.revision()
+    warehouse.repair_unknown_keys()
+    assert table.revision() == repaired and unrepairable < set(repaired.folders)
+
+
+def test_a_placeholder_is_filled_in_without_touching_a_fact(spark, store, tmp_path):
+    feeds = feeds_of(spark, tmp_path / "feeds", LATE_SHOPS, EARLY_SALES)
+    warehouse = Warehouse(store, configured({"infers_members": True}))
+    _, shops, sales = warehouse.refresh_through(feeds, THREE_LOADS[:1]).star.parts
+    folders = warehouse.table(sales).folders()
+    warehouse.refresh_through(feeds, THREE_LOADS[1:])
+    assert units_by(warehouse, "town") == {"First": 1 + 2, None: 8 + 16, "nowhere": 4}
+    assert warehouse.table(sales).folders() == folders
+    first, second, third = (load.at for load in THREE_LOADS)
+    assert set(records(warehouse.read(shops).select("town", "inferred_at", "filled_at", "valid_to"))) == {
+        ("nowhere", None, None, None),
+        ("First", first, second, third),
+        ("Second", None, None, None),
+        (None, first, None, None),
+    }
+
+
+def test_a_running_stream_keys_each_batch_to_the_dimensions_of_its_moment(spark, store, tmp_path):
+    feeds = feeds_of(spark, tmp_path / "feeds", LATE_SHOPS, EARLY_SALES)
+    warehouse = Warehouse(store, configured(fact={"stored_by": "month"}))
+    warehouse.initialize()
+    (job,) = fact_streams(warehouse)
+    folder = tmp_path / "sales.parquet"
+    folder.mkdir()
+    query = job.start(str(tmp_path), processingTime="1 second")
+    try:
+        for load in THREE_LOADS[:2]:
+            warehouse.load_dimensions(feeds.seen_by(load), load.at)
+            feeds.new_in(load).rows(job.feeds[0]).write.mode("append").parquet(str(folder))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert units_by(warehouse, "town") == {"nowhere": 1 + 2 + 4 + 8, "First": 16}
+
+
+def test_names_and_views_follow_writes_that_come_after_them(spark, tmp_path):
+    raw = Store(spark, str(tmp_path / "raw layer's"))
+    warehouse = Warehouse(Store(spark, str(tmp_path / "star")), configured())
+    _, shops, sales = warehouse.star.parts
+    raw.name_tables("shop_raw", [shops.feed, sales.feed])
+    warehouse.publish_views("shop_star")
+    define_view(spark, "shop_star", "shops_now", snapshot_sql(shops, "shop_raw"))
+    loading.take_snapshot(shops, Feeds(spark, raw.root, live=True)).createTempView("live_shops")
+    assert spark.table("shop_star.shops_now").isEmpty()
+
+    raw.table(sales.feed).append(frame(spark, sales.feed.ddl, EARLY_SALES))
+    for number, (shop, load) in enumerate(zip(SHOPS, LOADS, strict=True), 1):
+        Store(spark, raw.root).table(shops.feed).append(frame(spark, shops.feed.ddl, [shop]))
+        warehouse.refresh(Feeds(spark, raw.root), load.at, rebuild_facts=True)
+        for view in ("shop_star.shops_now", "live_shops"):
+            assert records(spark.sql(f"SELECT shop_id, town FROM {view}")) == [shop[:2]]
+        assert spark.table("shop_star.dim_shop").count() == 1 + number
+        assert bag(spark.newSession().table("shop_star.fact_sale")) == bag(warehouse.read(sales))
+
+
+def test_the_calendar_shrinks_after_a_corrected_reload(spark, store, tmp_path):
+    warehouse = Warehouse(store, replace(configured(), dimensions=(), facts=()))
+    for day in ("1999-01-05", "2024-01-05"):
+        feeds = feeds_of(spark, tmp_path / day, [], [(1, "S", at(day), 1, at("2024-01-06"))])
+        warehouse.refresh(feeds, at("2024-01-10"))
+    assert warehouse.read(warehouse.star.calendar).count() == 8
