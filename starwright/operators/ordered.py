@@ -3,7 +3,8 @@
 A plain window sorts all rows of a key in one task. Here keys above a size limit are cut into
 consecutive slices by range partitioning. The window runs inside each slice, and what it lacks from
 the other slices, such as their sum or their last value, is computed from one summary row per slice
-and added afterwards. Without such keys the plan is a plain window.
+and added afterwards. The slices are written down before each such step, which reads them twice, so
+plans do not grow with the steps. All other keys go through plain windows.
 """
 
 from __future__ import annotations
@@ -14,21 +15,27 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starwright.operators.skew import heavy_key_test
+from starwright.operators.skew import split_heavy_keys
 from starwright.session import materialize
 
 MAX_WINDOW_ROWS_OPTION = "spark.starwright.maxWindowRows"
 DEFAULT_MAX_WINDOW_ROWS = 250_000
 
 _SLICE = "_slice"
-_UNSLICED = -1
 _CARRY = "_carry"
 
+# A window function, given the columns that it is partitioned by.
+_Within = Callable[[Sequence[str]], Column]
+
 
 def _last_value(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
+def _plus(value: Column, carry: Column) -> Column:
+    return value + F.coalesce(carry, F.lit(0))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `key` and sorted by ascending `order`. Each method adds one column.
@@ -37,10 +44,10 @@ class OrderedGroups:
     interchangeable for the values that are computed.
     """
 
-    _rows: DataFrame
+    _light: DataFrame
+    _sliced: DataFrame | None
     _key: Sequence[str]
     _order: Sequence[Column | str]
-    _sliced: bool
 
     @classmethod
     def of(
@@ -48,99 +55,98 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Measure the keys, which runs a job over `rows`, and slice those that need it."""
         limit = rows.sparkSession.conf.get(MAX_WINDOW_ROWS_OPTION, str(DEFAULT_MAX_WINDOW_ROWS))
-        is_heavy = heavy_key_test(rows, key, int(limit))
-        if is_heavy is None:
-            return cls(rows, key, order, False)
-        # The origin lets a cut fall between tied rows. Cuts differ from run to run, so the slices
-        # are written down once for all the branches that read them.
-        slices = (
-            rows.where(is_heavy)
-            .withColumn("_origin", F.spark_partition_id())
+        light, heavy = split_heavy_keys(rows, key, int(limit))
+        if heavy is None:
+            return cls(light, None, key, order)
+        # The origin lets a cut fall between tied rows.
+        sliced = (
+            heavy.withColumn("_origin", F.spark_partition_id())
             .repartitionByRange(*key, *order, "_origin")
             .select(*rows.columns, F.spark_partition_id().alias(_SLICE))
         )
-        light = rows.where(~is_heavy).withColumn(_SLICE, F.lit(_UNSLICED))
-        return cls(light.unionByName(materialize(slices, "slices")), key, order, True)
+        return cls(light, sliced, key, order)
 
     def rows(self) -> DataFrame:
         """The rows with all added columns."""
-        return self._rows.drop(_SLICE)
+        if self._sliced is None:
+            return self._light
+        return self._light.unionByName(materialize(self._sliced.drop(_SLICE), "slices"))
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows. Later methods see only these."""
-        return replace(self, _rows=self._rows.where(condition))
+        sliced = None if self._sliced is None else self._sliced.where(condition)
+        return replace(self, _light=self._light.where(condition), _sliced=sliced)
 
     def previous(self, name: str, value: Column) -> OrderedGroups:
         """The never-null `value` of the row before; null on a key's first row."""
-        local = F.lag(value).over(self._window(backwards=False))
-        return self._or_nearest(name, local, value, backwards=False)
+        return self._or_nearest(name, lambda by: F.lag(value).over(self._window(by)), value)
 
     def following(self, name: str, value: Column) -> OrderedGroups:
         """The never-null `value` of the row after; null on a key's last row."""
-        local = F.lead(value).over(self._window(backwards=False))
-        return self._or_nearest(name, local, value, backwards=True)
+        return self._or_nearest(
+            name, lambda by: F.lead(value).over(self._window(by)), value, backwards=True
+        )
 
     def fill(self, name: str, value: Column) -> OrderedGroups:
         """The last non-null `value` up to and including this row."""
-        local = _last_value(value).over(self._so_far(backwards=False))
-        return self._or_nearest(name, local, value, backwards=False)
+        return self._or_nearest(name, self._so_far(_last_value(value)), value)
 
     def running_min(self, name: str, value: Column, backwards: bool = False) -> OrderedGroups:
         """The least non-null `value` up to and including this row."""
-        local = F.min(value).over(self._so_far(backwards))
-        return self._add(name, local, F.least(local, _CARRY), F.min(value), F.min, backwards)
+        least = F.min(value)
+        return self._add(name, self._so_far(least, backwards), F.least, least, F.min, backwards)
 
     def running_sum(self, name: str, value: Column, backwards: bool = False) -> OrderedGroups:
         """The sum of the never-null `value` up to and including this row."""
-        local = F.sum(value).over(self._so_far(backwards))
-        whole = local + F.coalesce(_CARRY, F.lit(0))
-        return self._add(name, local, whole, F.sum(value), F.sum, backwards)
+        summed = F.sum(value)
+        return self._add(name, self._so_far(summed, backwards), _plus, summed, F.sum, backwards)
 
     def number(self, name: str, backwards: bool = False) -> OrderedGroups:
         """The row's position within its key, from 1."""
         return self.running_sum(name, F.lit(1), backwards)
 
     def _or_nearest(
-        self, name: str, local: Column, value: Column, backwards: bool
+        self, name: str, within: _Within, value: Column, backwards: bool = False
     ) -> OrderedGroups:
         position = F.when(value.isNotNull(), F.struct(*self._order))
         outermost = (F.min_by if backwards else F.max_by)(value, position)
-        return self._add(name, local, F.coalesce(local, _CARRY), outermost, _last_value, backwards)
+        return self._add(name, within, F.coalesce, outermost, _last_value, backwards)
 
     def _add(
         self,
         name: str,
-        local: Column,
-        with_carry: Column,
+        within: _Within,
+        with_carry: Callable[[Column, Column], Column],
         summary: Column,
         combine: Callable[[Column], Column],
         backwards: bool,
     ) -> OrderedGroups:
-        if not self._sliced:
-            return replace(self, _rows=self._rows.withColumn(name, local))
+        light = self._light.withColumn(name, within(self._key))
+        if self._sliced is None:
+            return replace(self, _light=light)
         other_slices = (
             Window.partitionBy(*self._key)
             .orderBy(F.desc(_SLICE) if backwards else F.asc(_SLICE))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        slice_id = F.struct(*self._key, _SLICE)
+        slice_id = F.struct(*self._key, _SLICE).alias("_slice_id")
+        stored = materialize(self._sliced, "slices")
         carries = (
-            self._rows.where(F.col(_SLICE) != _UNSLICED)
-            .groupBy(*self._key, _SLICE)
+            stored.groupBy(*self._key, _SLICE)
             .agg(summary.alias("_summary"))
-            .select(
-                slice_id.alias("_slice_id"),
-                combine(F.col("_summary")).over(other_slices).alias(_CARRY),
-            )
+            .select(slice_id, combine(F.col("_summary")).over(other_slices).alias(_CARRY))
+        )
+        sliced = (
+            stored.select("*", slice_id)
+            .join(carries, "_slice_id")
+            .withColumn(name, with_carry(within(["_slice_id"]), F.col(_CARRY)))
+            .drop("_slice_id", _CARRY)
         )
-        # There are at most as many slices as listed heavy keys plus shuffle partitions.
-        carried = self._rows.join(F.broadcast(carries), slice_id == F.col("_slice_id"), "left")
-        return replace(self, _rows=carried.withColumn(name, with_carry).drop("_slice_id", _CARRY))
+        return replace(self, _light=light, _sliced=sliced)
 
-    def _window(self, backwards: bool) -> WindowSpec:
-        groups = [*self._key, _SLICE] if self._sliced else self._key
-        direction = F.desc if backwards else F.asc
-        return Window.partitionBy(*groups).orderBy(*map(direction, self._order))
+    def _window(self, by: Sequence[str], backwards: bool = False) -> WindowSpec:
+        return Window.partitionBy(*by).orderBy(*map(F.desc if backwards else F.asc, self._order))
 
-    def _so_far(self, backwards: bool) -> WindowSpec:
-        return self._window(backwards).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def _so_far(self, aggregate: Column, backwards: bool = False) -> _Within:
+        frame = Window.unboundedPreceding, Window.currentRow
+        return lambda by: aggregate.over(self._window(by, backwards).rowsBetween(*frame))

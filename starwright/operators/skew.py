@@ -7,19 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_HEAVY_KEYS = 10_000
+from starwright.session import materialize
 
 
-def heavy_key_test(rows: DataFrame, key: Sequence[str], limit: int) -> Column | None:
-    """Count the rows per key, and give a test for the keys that have more than `limit`, if any.
+def split_heavy_keys(
+    rows: DataFrame, key: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Count the rows per key, and part the others from those of keys with over `limit`, if any.
 
-    Only the hashes of the 10,000 heaviest are fetched, so any other key has under 0.01% of the
-    rows. A light key that shares a hash is merely treated as heavy.
+    The heavy keys stay in a table of their hashes, so there may be any number. A light key that
+    shares a hash is merely treated as heavy.
     """
-    hashed = F.xxhash64(*key)
-    sizes = rows.groupBy(hashed.alias("hash")).count().where(F.col("count") > limit)
-    heaviest = sizes.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
-    return hashed.isin([row["hash"] for row in heaviest]) if heaviest else None
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
+    heavy = hashed.groupBy("_key_hash").count().where(F.col("count") > limit).drop("count")
+    if not heavy.count():
+        return rows, None
+    heavy = materialize(heavy, "heavy-keys")
+    light_rows, heavy_rows = (
+        lookup(hashed, heavy, "_key_hash", how=how).drop("_key_hash") for how in ("anti", "semi")
+    )
+    return light_rows, heavy_rows
 
 
 def lookup(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from starwright.bank.feeds import APP_EVENTS, LEDGER
 from starwright.jobs import all_jobs
@@ -13,6 +13,7 @@ from starwright.operators.as_of import DEFAULT_MAX_JOINED_VERSIONS, VersionLooku
 from starwright.operators.latest import greatest_per_key
 from starwright.operators.skew import lookup
 from starwright.sources.feeds import Feeds
+from tests.awkward_feeds import write_awkward_feeds
 from tests.building import at
 
 
@@ -81,3 +82,18 @@ def test_a_deep_history_joins_on_time_cells_and_a_shallow_one_does_not(spark, pl
 def test_no_job_pairs_all_rows_gathers_them_or_leaves_the_jvm(spark, tables, plan, name):
     explained = plan(all_jobs()[name](spark, tables("sf0.001")))
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|EvalPython", explained)
+
+
+def test_chained_windows_over_heavy_keys_keep_every_plan_small(strained, tmp_path, plan, monkeypatch):
+    sizes = []
+    write = DataFrameWriter.parquet
+
+    def measure_and_write(writer, *arguments, **options):
+        steps = re.findall(r"^\(\d+\) (Scan|Exchange)", plan(writer._df), re.MULTILINE)
+        sizes.append((steps.count("Scan"), steps.count("Exchange")))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    all_jobs()["scd2_from_two_sources"](strained, write_awkward_feeds(tmp_path, seed=1))
+    scans, shuffles = zip(*sizes, strict=True)
+    assert len(sizes) > 5 and max(scans) <= 4 and max(shuffles) <= 6
