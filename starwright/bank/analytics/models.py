@@ -59,7 +59,7 @@ def transfer_failure_model(spark: SparkSession, source: str, cut: datetime = FEB
         "log_amount": F.log1p(F.abs(or_zero("amount"))),
         "lacks_amount": F.col("amount").isNull().cast("double"),
         "lacks_payee_name": F.col("dest_account_name").isNull().cast("double"),
-        "unlisted_branch": (~F.col("route").eqNullSafe(F.col("listed_route"))).cast("double"),
+        "unlisted_branch": F.col("listed_route").isNull().cast("double"),
         "at_night": (times.local_hour("initiated_ts", LOCAL_ZONE) < 6).cast("double"),
         "bank": F.col("dest_bank_code"),
     }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.bank.events import POSTING_COLUMNS, postings
 from starwright.bank.feeds import ACCOUNT_STATUSES, LEDGER
-from starwright.functions.money import times_days, total
+from starwright.functions.money import total, weighted_total
 from starwright.functions.times import utc_day
 from starwright.operators.aggregates import sum_by, union_all
 from starwright.operators.calendar import day_range, expand_days, expand_months
@@ -58,7 +58,7 @@ def account_monthly_balance(spark: SparkSession, source: str) -> DataFrame:
     days = F.datediff(F.least(through, F.last_day(month)), F.greatest(day, month)) + 1
     # In an account's first month, the days before its first posting count with a balance of 0.
     before_first_posting = F.when(F.sum(days) < month_length, 0)
-    average = F.sum(times_days(balance, days)).cast("double") / month_length
+    average = weighted_total(balance, days) / month_length
     return (
         expand_months(standing, day, through, "month_start")
         .groupBy("account_id", month)

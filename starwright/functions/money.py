@@ -1,7 +1,7 @@
 """Exact arithmetic on decimal(38,9) amounts.
 
-Spark makes room for a carry by dropping the ninth decimal when it adds two such values. Giving up
-the 29th integer digit instead keeps every result exact.
+Spark makes room for a carry by dropping the ninth decimal when it adds two such values. Sums are
+therefore made in a type with one integer digit less, or where that is too small, in billionths.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OPERAND = "decimal(37,9)"
+_WHOLE = "decimal(30,0)"
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -24,12 +25,25 @@ def total(amount: Column | str) -> Column:
 
 def minus(left: Column, right: Column) -> Column:
     """`left - right`, exact to nine decimals."""
-    return left.cast(_OPERAND) - right.cast(_OPERAND)
+    usual = left.try_cast(_OPERAND) - right.try_cast(_OPERAND)
+    huge = F.concat((_billionths(left) - _billionths(right)).cast("string"), F.lit("E-9"))
+    return F.coalesce(usual, huge.cast("decimal(38,9)"))
 
 
-def times_days(amount: Column, days: Column) -> Column:
-    """An amount multiplied by a number of days below 100, exact to nine decimals."""
-    return amount.cast("decimal(35,9)") * days.cast("decimal(2,0)")
+def weighted_total(amount: Column, days: Column) -> Column:
+    """The sum of amounts times numbers of days below 100, as a double. It is added up exactly."""
+    whole, fraction = (F.sum(part * days.cast("decimal(2,0)")) for part in _parts(amount))
+    return whole.cast("double") + fraction.cast("double")
+
+
+def _parts(amount: Column) -> tuple[Column, Column]:
+    whole = F.when(amount < 0, F.ceil(amount)).otherwise(F.floor(amount))
+    return whole.cast(_WHOLE), amount % 1
+
+
+def _billionths(amount: Column) -> Column:
+    whole, fraction = _parts(amount)
+    return whole * 10**9 + (fraction * 10**9).cast("long")
 
 
 def share_of(part: Column, whole: Column) -> Column:

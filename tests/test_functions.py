@@ -50,6 +50,15 @@ def test_subtraction_keeps_the_ninth_decimal(spark):
     assert records(difference) == [(Decimal("123456789012345678.000000002"),)]
 
 
+def test_the_largest_amounts_are_subtracted_and_weighted_exactly(spark):
+    largest = "9" * 29 + ".999999999"
+    amounts = [[Decimal(largest), Decimal("0.000000001")], [Decimal("-0.5"), Decimal("2E28")]]
+    rows = frame(spark, "a decimal(38,9), b decimal(38,9)", amounts)
+    expected = [(Decimal(largest[:-1] + "8"),), (Decimal(f"-2{'0' * 28}.5"),)]
+    assert records(rows.select(money.minus(F.col("a"), F.col("b")))) == expected
+    assert rows.agg(money.weighted_total(F.col("a"), F.lit(31))).first()[0] == 31e29
+
+
 def test_keys_are_the_documented_digest_of_the_natural_key(any_session):
     def digest(text: str) -> int:
         return int(hashlib.md5(text.encode()).hexdigest()[:16], 16) % 2**63
