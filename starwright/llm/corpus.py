@@ -5,7 +5,6 @@ from __future__ import annotations
 import io
 import string
 import zipfile
-from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,11 +43,6 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable("text").alias("text"))
 
 
-def long_array(values: Iterable[int]) -> Column:
-    """A literal array of integers, built in one call to Spark however long it is."""
-    return F.expr(f"CAST(array({', '.join(f'{value}L' for value in values)}) AS array<bigint>)")
-
-
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package, even where it is not installed."""
     context = spark.sparkContext

@@ -178,6 +178,8 @@ def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of a `doc_id` and a `pivot` whose full sets of shingles are similar enough."""
+    # Near copies compress so well that their size on storage says nothing about a broadcast's.
+    texts = texts.hint("merge")
     with_texts = (
         pairs.select("doc_id", "pivot")
         .distinct()

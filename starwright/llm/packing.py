@@ -7,14 +7,14 @@ neighbours on the curve, and only the very last one is short.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import ids_and_texts, long_array, ship_library
+from starwright.functions.search import count_below, literal_array
+from starwright.llm.corpus import ids_and_texts, ship_library
 from starwright.llm.curve import PLACED, place_documents
 from starwright.llm.vocabulary import Vocabulary
 from starwright.session import materialize, shuffle_partitions
@@ -106,7 +106,8 @@ def _with_positions(placed: DataFrame) -> DataFrame:
     keyed = placed.withColumn("sort_key", F.shiftleft("curve_key", _SALT_BITS) + salt)
     shares = [number / ranges for number in range(1, ranges)]
     bounds = sorted({int(key) for key in keyed.approxQuantile("sort_key", shares, 0.25 / ranges)})
-    ranged = keyed.withColumn("range", _count_below(F.col("sort_key"), bounds))
+    passed = count_below(F.col("sort_key"), literal_array(bounds, "long"), len(bounds))
+    ranged = keyed.withColumn("range", passed)
 
     totals = dict(ranged.groupBy("range").sum("doc_tokens").collect())
     before = accumulate((totals.get(number, 0) for number in range(len(bounds))), initial=0)
@@ -116,16 +117,4 @@ def _with_positions(placed: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     within = F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
-    return ranged.withColumn("position", F.get(long_array(before), "range") + within)
-
-
-def _count_below(value: Column, bounds: Sequence[int]) -> Column:
-    """How many of the sorted bounds are less than the value, by binary search."""
-    table = long_array(bounds)
-    steps = long_array(1 << power for power in reversed(range(len(bounds).bit_length())))
-
-    def advance(passed: Column, step: Column) -> Column:
-        further = passed + step.cast("int")
-        return F.when(F.get(table, further - 1) < value, further).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    return ranged.withColumn("position", F.get(literal_array(before, "long"), "range") + within)

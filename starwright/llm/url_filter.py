@@ -14,7 +14,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import ascii_lower, long_array, or_empty
+from starwright.functions.search import literal_array
+from starwright.llm.corpus import ascii_lower, or_empty
 from starwright.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -121,12 +122,12 @@ def _candidates(addresses: DataFrame, listed: DataFrame) -> DataFrame:
     ).first()
     host, path = F.col("address.host"), F.col("address.path")
     suffixes = F.transform(
-        F.filter(long_array(label_counts), lambda count: count <= labels(host)),
-        lambda count: F.call_function("substring_index", host, F.lit("."), -count.cast("int")),
+        F.filter(literal_array(label_counts, "int"), lambda count: count <= labels(host)),
+        lambda count: F.call_function("substring_index", host, F.lit("."), -count),
     )
     prefixes = F.transform(
-        F.filter(long_array(path_lengths), lambda length: length <= F.length(path)),
-        lambda length: F.left(path, length.cast("int")),
+        F.filter(literal_array(path_lengths, "int"), lambda length: length <= F.length(path)),
+        lambda length: F.left(path, length),
     )
     hosts = addresses.select("address", F.explode(suffixes).alias("rule_host"))
     return hosts.withColumn("rule_path", F.explode(prefixes))
