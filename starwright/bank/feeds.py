@@ -138,5 +138,32 @@ IDENTITY_REVIEWS = TableSpec(
     **_by_day("_ingested_at", "customer_id"),
 )
 
+# The markers with which the source deletes customers and accounts. Their own rows stay.
+DELETIONS = TableSpec(
+    "src_core_deletion",
+    f"""deletion_id bigint not null, entity_type string, entity_id string not null,
+    deleted_at timestamp, {_AUDIT}""",
+    key=("deletion_id",),
+    **_by_day("_ingested_at", "entity_id"),
+)
+
+# Instead of the code feed, a source may have these tables, which it replaces whole.
+ACCOUNT_TYPES = TableSpec(
+    "src_ref_account_type",
+    "account_type_code string not null, account_type_name string",
+    key=("account_type_code",),
+)
+CURRENCIES = TableSpec(
+    "src_ref_currency",
+    "currency_code string not null, currency_name string, minor_unit bigint",
+    key=("currency_code",),
+)
+STATUS_NAMES = TableSpec(
+    "src_ref_account_status",
+    "status_code string not null, status_name string",
+    key=("status_code",),
+)
+ACCOUNT_DICTIONARIES = (ACCOUNT_TYPES, CURRENCIES, STATUS_NAMES)
+
 # The feeds of business events. Each is laid out by its event time, which `day_of` names.
 EVENT_FEEDS = (LEDGER, ATM_TRANSACTIONS, TRANSFERS, APP_EVENTS)

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from starwright.bank import feeds
 from starwright.operators.dimensions import VALIDITY_DDL, Keys
-from starwright.plans.model import Calendar, Dimension, Fact, Join, Lookup, Star, fact_table
+from starwright.plans.model import (
+    Calendar,
+    Deletions,
+    Dimension,
+    Fact,
+    Join,
+    Lookup,
+    Star,
+    fact_table,
+)
 from starwright.sources.tables import TableSpec
 
 # The natural keys of the unknown members.
@@ -50,6 +61,12 @@ CUSTOMER = Dimension(
     unknown={"customer_id": UNKNOWN_ID},
 )
 
+DELETABLE_CUSTOMER = replace(
+    CUSTOMER, deletions=Deletions(feeds.DELETIONS, "entity_id", {"entity_type": "CUSTOMER"})
+)
+
+_LAST_STATUS = Join(feeds.ACCOUNT_STATUSES, "account_id", _same("status_code"))
+
 ACCOUNT = Dimension(
     TableSpec(
         "dim_account",
@@ -61,7 +78,7 @@ ACCOUNT = Dimension(
     Keys("account_id", "account_sk"),
     feeds.ACCOUNTS,
     joins=(
-        Join(feeds.ACCOUNT_STATUSES, "account_id", _same("status_code")),
+        _LAST_STATUS,
         decoded("ACCOUNT_TYPE", "account_type_code", "account_type_name"),
         decoded("CURRENCY", "currency_code", "currency_name"),
         decoded("ACCOUNT_STATUS", "status_code", "status_name"),
@@ -70,6 +87,16 @@ ACCOUNT = Dimension(
     unknown={"account_id": UNKNOWN_ID},
 )
 
+ACCOUNT_FROM_DICTIONARIES = replace(
+    ACCOUNT,
+    joins=(
+        _LAST_STATUS,
+        Join(feeds.ACCOUNT_TYPES, "account_type_code", _same("account_type_name")),
+        Join(feeds.CURRENCIES, "currency_code", _same("currency_name")),
+        Join(feeds.STATUS_NAMES, "status_code", _same("status_name")),
+    ),
+)
+
 CHANNEL = Dimension(
     TableSpec(
         "dim_channel",

@@ -45,7 +45,8 @@ class AccountVersions(StreamJob):
         members = materialize(batch.select("account_id").distinct(), "members")
         theirs = lookup(deliveries.read(), members, "account_id", how="left_semi")
         log = latest_rows(theirs, ACCOUNTS, ACCOUNT.tracked, ("account_id", ARRIVAL))
-        versions = versions_from_changes([log.withColumnRenamed(ARRIVAL, "valid_from")], "account_id")
+        changes = log.withColumnRenamed(ARRIVAL, "valid_from")
+        versions = versions_from_changes([changes], "account_id")
         keyed = versions.withColumn("account_sk", version_key("account_id", "valid_from"))
         splice_versions(self.store.table(LIVE_ACCOUNTS), members, keyed)
 

@@ -1,4 +1,7 @@
-"""The snapshots and loads of the bank's five dimensions."""
+"""The snapshots and loads of the bank's five dimensions.
+
+Over a landed raw layer, a snapshot's view also shows the rows that land after it was published.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.bank.schedule import LOAD_TIME, MONTHLY_LOADS
-from starwright.bank.star import ACCOUNT, ATM_LOCATION, CALENDAR, CHANNEL, CUSTOMER
+from starwright.bank.star import (
+    ACCOUNT,
+    ATM_LOCATION,
+    CALENDAR,
+    CHANNEL,
+    CUSTOMER,
+    DELETABLE_CUSTOMER,
+)
 from starwright.functions.times import instant
 from starwright.plans.dimensions import take_snapshot
 from starwright.plans.model import Dimension, Star
@@ -22,7 +32,7 @@ def customer_snapshot(
     spark: SparkSession, source: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Publish the view of each customer's present attributes and last address."""
-    snapshot = take_snapshot(CUSTOMER, Feeds(spark, source))
+    snapshot = take_snapshot(CUSTOMER, Feeds(spark, source, live=True))
     return publish_view(snapshot.withColumn("valid_from", instant(load_time)), "customer_snapshot")
 
 
@@ -31,7 +41,7 @@ def account_snapshot(
 ) -> DataFrame:
     """Publish the view of each account with the status that its history ends on, all decoded."""
     codes = [name for name in ACCOUNT.attributes if name != "opened_at"]
-    snapshot = take_snapshot(ACCOUNT, Feeds(spark, source)).select(
+    snapshot = take_snapshot(ACCOUNT, Feeds(spark, source, live=True)).select(
         "account_id", "opened_at", *codes, instant(load_time).alias("valid_from")
     )
     return publish_view(snapshot, "account_snapshot")
@@ -39,12 +49,14 @@ def account_snapshot(
 
 def channel_snapshot(spark: SparkSession, source: str) -> DataFrame:
     """Publish the view of each channel's present attributes, whether it is active or not."""
-    return publish_view(take_snapshot(CHANNEL, Feeds(spark, source)), "channel_snapshot")
+    snapshot = take_snapshot(CHANNEL, Feeds(spark, source, live=True))
+    return publish_view(snapshot, "channel_snapshot")
 
 
 def atm_location_snapshot(spark: SparkSession, source: str) -> DataFrame:
     """Publish the view of each ATM site's present attributes, without its coordinates."""
-    return publish_view(take_snapshot(ATM_LOCATION, Feeds(spark, source)), "atm_location_snapshot")
+    snapshot = take_snapshot(ATM_LOCATION, Feeds(spark, source, live=True))
+    return publish_view(snapshot, "atm_location_snapshot")
 
 
 def dim_date(
@@ -66,6 +78,16 @@ def dim_customer_merge(
     return _maintain(CUSTOMER, Feeds(spark, source), target, loads)
 
 
+def dim_customer_deletions(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    loads: Sequence[Load] = MONTHLY_LOADS,
+) -> DataFrame:
+    """Maintain customer versions that end when the source deletes them and resume on a return."""
+    return _maintain(DELETABLE_CUSTOMER, Feeds(spark, source), target, loads)
+
+
 def dim_account_merge(
     spark: SparkSession,
     source: str,

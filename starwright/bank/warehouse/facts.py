@@ -7,19 +7,22 @@ returns the stored fact with the members that its keys point to.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.bank.schedule import MONTHLY_LOADS
 from starwright.bank.star import ACCOUNT_OPEN, BALANCE_VIEW, BANK, DEPOSIT, TRANSFER, WITHDRAWAL
+from starwright.operators.aggregates import union_all
 from starwright.operators.skew import lookup
-from starwright.plans.model import Fact
+from starwright.plans.model import Dimension, Fact
 from starwright.plans.warehouse import Warehouse
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.store import Store
 
+MEMBER_COLUMNS = ("customer_id", "customer_from", "account_id", "account_from")
+
 
 def fact_account_open(
     spark: SparkSession,
@@ -74,7 +77,20 @@ def fact_balance_view(
 def _load(fact: Fact, feeds: Feeds, target: str | None, loads: Sequence[Load]) -> DataFrame:
     warehouse = Warehouse(Store(feeds.spark, target), BANK.around(fact))
     rows = warehouse.refresh_through(feeds, loads).read(fact)
-    for dimension in warehouse.star.dimensions:
+    return with_members(rows, warehouse, warehouse.star.dimensions)
+
+
+def stacked_facts(warehouse: Warehouse) -> DataFrame:
+    """The stored rows of all the star's facts, each with its `fact_name`."""
+    return union_all(
+        warehouse.table(fact).read().withColumn("fact_name", F.lit(fact.name))
+        for fact in warehouse.star.facts
+    )
+
+
+def with_members(rows: DataFrame, warehouse: Warehouse, of: Iterable[Dimension]) -> DataFrame:
+    """Fact rows with the natural keys, and the starts of the versions, that their keys point to."""
+    for dimension in of:
         start = F.col("valid_from").alias(f"{dimension.name.removeprefix('dim_')}_from")
         labels = [*dimension.keys, start] if dimension.tracked else dimension.keys
         rows = lookup(rows, warehouse.read(dimension).select(*labels), dimension.keys.surrogate)

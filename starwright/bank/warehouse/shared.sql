@@ -119,7 +119,9 @@ written_with_keys AS (
         coalesce(c.valid_from, '1900-01-01') AS customer_from,
         coalesce(a.account_id, 'UNKNOWN') AS account_id,
         coalesce(a.valid_from, '1900-01-01') AS account_from,
-        coalesce(h.channel_code, 'UNK') AS channel_code
+        coalesce(h.channel_code, 'UNK') AS channel_code,
+        e.customer_id AS named_customer, e.account_id AS named_account,
+        e.channel_code AS named_channel
     FROM written e
     LEFT JOIN customer_versions c
         ON c.customer_id = e.customer_id AND c.added_load <= e.load_no AND c.valid_from <= event_ts

@@ -5,12 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import starwright
 from starwright.bank.raw.generation import generate_bank
 from starwright.bank.raw.sample_data import SampleBank
-from starwright.bank.star import BANK
+from starwright.bank.star import ACCOUNT_FROM_DICTIONARIES, BANK, DELETABLE_CUSTOMER
 from starwright.bank.streams import accounts, app, cash, ledger, monitor, transfers
 from starwright.jobs import all_jobs
 from starwright.plans.audit import audit_star
@@ -19,6 +20,7 @@ from starwright.plans.warehouse import Warehouse
 from starwright.session import build_session
 from starwright.sources.feeds import Feeds, successive_loads
 from starwright.sources.store import Store
+from starwright.streaming.facts import fact_streams
 
 STREAMS = {
     "account-balances": ledger.AccountBalances,
@@ -48,10 +50,26 @@ def _generate(options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     """Create or refresh a star from the rows that arrived before the load time."""
     warehouse = _warehouse(options)
+    if options.no_facts:
+        warehouse = Warehouse(warehouse.store, replace(warehouse.star, facts=()))
     feeds = Feeds(warehouse.spark, options.source, until=options.load_time)
     warehouse.refresh(feeds, options.load_time, options.rebuild_facts)
 
 
+def _repair(options: argparse.Namespace) -> None:
+    """Resolve the unknown keys of a stored star's facts again, now that more members are known."""
+    _warehouse(options).repair_unknown_keys()
+
+
+def _follow(options: argparse.Namespace) -> None:
+    """Stream a star's facts from an inbox folder, while `refresh --no-facts` loads the rest."""
+    warehouse = _warehouse(options)
+    running = [job.start(options.inbox, **_trigger(options)) for job in fact_streams(warehouse)]
+    # Waiting in turns notices a failure in any of them.
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
+
+
 def _audit(options: argparse.Namespace) -> None:
     """Check a stored star's keys and versions, and fail if any rule is broken."""
     broken = audit_star(_warehouse(options)).where("violations > 0").collect()
@@ -103,12 +121,22 @@ def _stream(options: argparse.Namespace) -> None:
         job = job_class(store, Feeds(spark, options.dimensions))
     else:
         raise SystemExit(f"{options.stream} needs --dimensions")
-    trigger = {"processingTime": options.every} if options.every else {}
-    job.start(options.inbox, **trigger).awaitTermination()
+    job.start(options.inbox, **_trigger(options)).awaitTermination()
+
+
+def _trigger(options: argparse.Namespace) -> dict[str, str]:
+    return {"processingTime": options.every} if options.every else {}
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     star = read_star(options.model) if options.model else BANK
+    if options.dictionary_tables:
+        star = star.with_dimensions(ACCOUNT_FROM_DICTIONARIES)
+    if options.customer_deletions:
+        star = star.with_dimensions(DELETABLE_CUSTOMER)
+    if options.infer_members:
+        versioned = [dimension for dimension in star.dimensions if dimension.tracked]
+        star = star.with_dimensions(*(replace(each, infers_members=True) for each in versioned))
     return Warehouse(Store(build_session(), options.target), star)
 
 
@@ -130,6 +158,17 @@ def _parser() -> argparse.ArgumentParser:
     star = argparse.ArgumentParser(add_help=False)
     star.add_argument("--target", required=True, help="folder of the star")
     star.add_argument("--model", help="TOML description of the star; default: the bank's")
+    variants = {
+        "--dictionary-tables": "decode the bank's accounts from one table per dictionary",
+        "--customer-deletions": "end the versions of the bank's deleted customers",
+        "--infer-members": "add placeholders for members that events name first",
+    }
+    for flag, purpose in variants.items():
+        star.add_argument(flag, action="store_true", help=purpose)
+
+    inbox = argparse.ArgumentParser(add_help=False)
+    inbox.add_argument("--inbox", required=True, help="folder in which the feeds' files arrive")
+    inbox.add_argument("--every", help="such as '5 minutes'; default: catch up once and end")
 
     generate = add(_generate)
     generate.add_argument("--target", required=True, help="folder of the raw layer")
@@ -140,7 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--source", required=True, help="folder of the feeds or the raw layer")
     refresh.add_argument("--load-time", type=_moment, default=datetime.now(UTC))
     refresh.add_argument("--rebuild-facts", action="store_true", help="load all events again")
+    refresh.add_argument("--no-facts", action="store_true", help="leave the facts to `follow`")
 
+    add(_repair, star)
+    add(_follow, star, inbox)
     add(_audit, star)
 
     sql = add(_sql, star)
@@ -158,10 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--load-time", type=_moment, help="for jobs that run one load")
     run.add_argument("--loads", type=_moment, nargs="+", help="for jobs that run successive loads")
 
-    stream = add(_stream)
+    stream = add(_stream, inbox)
     stream.add_argument("stream", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder in which the feeds' files arrive")
     stream.add_argument("--target", required=True, help="folder for its tables and checkpoint")
     stream.add_argument("--dimensions", help="folder of the feeds that deposits are looked up in")
-    stream.add_argument("--every", help="such as '5 minutes'; default: catch up once and end")
     return parser

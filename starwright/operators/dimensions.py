@@ -40,7 +40,7 @@ class Keys(NamedTuple):
 
 
 def ended_apart(versions: TableSpec) -> TableSpec:
-    """Store versions by the month of their end, so that the open ones are the rows without a day."""
+    """Store versions by the month of their end. The open ones are the rows without a day."""
     return replace(versions, day="end_month", day_of="valid_to", period="month", gather=False)
 
 
@@ -52,7 +52,8 @@ def open_from(start: Column) -> dict[str, Column]:
 
 def _begun(start: Column) -> dict[str, Column]:
     never = F.lit(None).cast("timestamp")
-    return {**open_from(start), ENDED_BY_DELETION: F.lit(False), INFERRED_AT: never, FILLED_AT: never}
+    unmarked = {ENDED_BY_DELETION: F.lit(False), INFERRED_AT: never, FILLED_AT: never}
+    return open_from(start) | unmarked
 
 
 def _end_at(load_time: datetime, start: str, member: str) -> Column:
@@ -193,7 +194,8 @@ def merge_open_versions(
     if INFERRED_AT in columns:
         is_placeholder = F.expr(f"old.{INFERRED_AT} IS NOT NULL AND old.{FILLED_AT} IS NULL")
     end = _end_at(rules.load_time, "old.valid_from", natural)
-    closed = version("old", {"valid_to": end, "is_current": F.lit(False), ENDED_BY_DELETION: is_deleted})
+    closing = {"valid_to": end, "is_current": F.lit(False), ENDED_BY_DELETION: is_deleted}
+    closed = version("old", closing)
     kept = {name: F.col(f"old.{name}") for name in (surrogate, *BOOKKEEPING)}
     first_start = F.when(F.col("_has_past"), now).otherwise(instant(rules.first_from))
     versions = (

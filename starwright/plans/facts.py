@@ -74,7 +74,8 @@ class FactBuilder:
 
     def repair(self, fact: Fact, stored: DataFrame) -> DataFrame:
         """The stored rows in which a key 0 now finds a member, with their new keys."""
-        lookups = {each.dimension.keys.surrogate: each for each in fact.lookups if each.names_member}
+        by_key = zip(fact.dimension_keys, fact.lookups, strict=True)
+        lookups = {key: lookup for key, lookup in by_key if lookup.names_member}
         is_waiting = {
             key: (F.col(key) == UNKNOWN_KEY) & F.col(lookup.unmatched).isNotNull()
             for key, lookup in lookups.items()

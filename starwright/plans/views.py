@@ -20,7 +20,8 @@ def snapshot_sql(dimension: Dimension, namespace: str, also: Iterable[str] = ())
     names = dimension.master_columns | {name: name for name in also}
     order = _quoted(recency(feed, list(names.values())))
     sources = [_greatest_per_key(namespace, feed, feed.key, order, names, {})]
-    sources += [f"LEFT JOIN {_joined(namespace, each)} USING (`{each.on}`)" for each in dimension.joins]
+    for join in dimension.joins:
+        sources.append(f"LEFT JOIN {_joined(namespace, join)} USING (`{join.on}`)")
     columns = _quoted(dict.fromkeys([dimension.keys.natural, *dimension.attributes, *also]))
     if dimension.tracked:
         columns.append("current_timestamp() AS valid_from")

@@ -219,8 +219,8 @@ class Table:
     def _compact(self, folders: Collection[str]) -> None:
         """Rewrite whatever many small appends have scattered over too many folders."""
         writes = Counter(map(_place_of_folder, folders))
-        scattered = [name for name in folders if writes[_place_of_folder(name)] > MAX_FOLDERS_PER_DAY]
-        if scattered:
+        crowded = {place for place, count in writes.items() if count > MAX_FOLDERS_PER_DAY}
+        if scattered := [folder for folder in folders if _place_of_folder(folder) in crowded]:
             self.replace_folders(scattered, self.read_folders(scattered))
 
     def _write_files(self, rows: DataFrame) -> list[str]:

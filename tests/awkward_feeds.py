@@ -49,6 +49,8 @@ _BY_NAME = {
     "dest_branch_code": ["001", "002"],
     "code_set": ["ACCOUNT_TYPE", "CURRENCY", "ACCOUNT_STATUS", "PREFECTURE", "BANK", "BRANCH"],
     "code_value": ["ORD", "JPY", "ACTIVE", "01", "0700", "0700-001"],
+    "entity_type": ["CUSTOMER", "CUSTOMER", "CUSTOMER", "ACCOUNT", "customer"],
+    "entity_id": _CUSTOMERS,
     "status_code": ["ACTIVE", "ACTIVE", "FROZEN", "PASSED"],
 }
 
@@ -88,9 +90,19 @@ def write_awkward_feeds(folder: Path, seed: int) -> str:
     sizes = {order.feed: 80, buyer.feed: 9, **{join.feed: 4 for join in buyer.joins}}
     for spec, count in sizes.items():
         rows[spec] = [_random_row(spec, chance) | {spec.key[0]: key} for key in range(count)]
+    rows[feeds.DELETIONS] = [_random_row(feeds.DELETIONS, chance) for _ in range(20)]
+    rows[feeds.CODES] += [_city_row(chance) for _ in range(12)]
     return write_feeds(folder, rows)
 
 
+def _city_row(chance: random.Random) -> dict:
+    return _random_row(feeds.CODES, chance) | {
+        "code_set": "CITY",
+        "code_name": chance.choice(_BY_NAME["city_name"]),
+        "parent_code": chance.choice(["01", "01", "02"]),
+    }
+
+
 def _feed_rows(spec: TableSpec, chance: random.Random) -> list[dict]:
     rows: list[dict] = []
     for number in range(_ROW_COUNTS.get(spec, 30)):

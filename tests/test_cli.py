@@ -7,9 +7,11 @@ import re
 import pytest
 
 from starwright.bank.feeds import APP_EVENTS
+from starwright.bank.star import BANK
 from starwright.cli import main
 from starwright.orders.sales import ORDER_STAR
 from starwright.sources.feeds import Feeds
+from tests.building import at
 from tests.comparing import bag
 
 
@@ -60,3 +62,19 @@ def test_jobs_are_listed_and_misuse_is_explained(capsys):
         main(["run", "nothing", "--source", "."])
     with pytest.raises(SystemExit, match="takes no target"):
         main(["run", "check_grain", "--source", ".", "--target", "."])
+
+
+def test_facts_can_be_streamed_before_their_members_and_repaired_afterwards(
+    spark, tables, store, tmp_path, capsys
+):
+    feeds = Feeds(spark, tables("sf0.001"), since=at("2024-02-27"))
+    for feed in {fact.feed for fact in BANK.facts}:
+        feeds.rows(feed).write.parquet(str(tmp_path / "inbox" / f"{feed.name}.parquet"))
+    star = ["--target", store.root, "--customer-deletions"]
+    keyed = "SELECT any(account_sk != 0) FROM fact_deposit"
+    main(["follow", *star, "--inbox", str(tmp_path / "inbox")])
+    main(["refresh", *star, "--source", feeds.root, "--no-facts"])
+    main(["sql", *star, keyed])
+    main(["repair", *star])
+    main(["sql", *star, keyed])
+    assert re.search(r"\|false.*\|true", capsys.readouterr().out, re.DOTALL)

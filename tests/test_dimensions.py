@@ -5,13 +5,17 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.bank.feeds import ACCOUNT_STATUSES
+from starwright.bank.feeds import ACCOUNT_DICTIONARIES, ACCOUNT_STATUSES, ACCOUNT_TYPES, ACCOUNTS
 from starwright.bank.history.inspection import assign_surrogate_keys
+from starwright.bank.star import ACCOUNT_FROM_DICTIONARIES
 from starwright.functions import keys as hashing
 from starwright.functions.times import BEGINNING_OF_TIME
 from starwright.operators import dimensions
 from starwright.operators.dimensions import VALIDITY_DDL, Keys
+from starwright.plans.model import Star
+from starwright.plans.warehouse import Warehouse
 from starwright.session import materialize
+from starwright.sources.feeds import Feeds
 from tests.building import at, frame, write_feeds
 from tests.comparing import bag, records
 
@@ -120,3 +124,27 @@ def test_colliding_keys_fail_the_job(spark, tmp_path, monkeypatch):
     rows = [{"account_id": name, "valid_from": FIRST, "_ingested_at": FIRST} for name in "AB"]
     with pytest.raises(Exception, match="_sk must be unique"):
         assign_surrogate_keys(spark, write_feeds(tmp_path, {ACCOUNT_STATUSES: rows})).collect()
+
+
+def test_closing_a_version_at_its_start_is_refused(spark, merged):
+    begun = merged((FIRST, [("m", "A", "")]), first_from=FIRST)
+    with pytest.raises(Exception, match="is not after its start"):
+        dimensions.scd2_close(begun, frame(spark, "id string", [["m"]]), KEYS, FIRST).collect()
+
+
+def test_a_deletion_ends_the_version_unchanged_and_begins_none(spark, merged):
+    gone = frame(spark, "id string", [["m"], ["new"], ["never listed"]])
+    before = merged((FIRST, [("m", "A", "")]))
+    after = merged((SECOND, [("m", "B", ""), ("new", "C", "")]), start=before, deleted=gone)
+    assert versions(after) == [("A", BEGINNING_OF_TIME, SECOND)]
+
+
+def test_a_renamed_code_reaches_the_open_versions_of_accounts_without_news(spark, store, tmp_path):
+    account = {"account_id": "A", "account_type_code": "ORD", "_ingested_at": at("2023-12-01")}
+    warehouse = Warehouse(store, Star(dimensions=(ACCOUNT_FROM_DICTIONARIES,)))
+    for name, time in (("Ordinary", FIRST), ("Everyday", SECOND)):
+        listed = dict.fromkeys(ACCOUNT_DICTIONARIES, ()) | {ACCOUNT_TYPES: [("ORD", name)] * 2}
+        source = write_feeds(tmp_path / name, {ACCOUNTS: [account], **listed})
+        warehouse.refresh(Feeds(spark, source), time)
+    versions = warehouse.read(ACCOUNT_FROM_DICTIONARIES).where("account_id = 'A'")
+    assert records(versions.select("account_type_name", "is_current")) == [("Everyday", True)]

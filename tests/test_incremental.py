@@ -185,7 +185,8 @@ def test_a_summary_that_is_stopped_before_every_publish_ends_undisturbed(
         stop_summary(monkeypatch, arguments, "daily", number)
         stop_summary(monkeypatch, arguments, "event", number)
     summary = late_events.daily_summary_refresh(*arguments).orderBy("date_sk")
-    assert records(summary.select("txn_count", "amount", "changed_batch")) == [(2, 12, 3), (1, 2, 2)]
+    figures = summary.select("txn_count", "amount", "changed_batch")
+    assert records(figures) == [(2, 12, 3), (1, 2, 2)]
 
 
 def test_a_stopped_summary_can_go_on_with_other_loads(spark, store, busy_day, monkeypatch):

@@ -84,7 +84,7 @@ def test_no_job_pairs_all_rows_gathers_them_or_leaves_the_jvm(spark, tables, pla
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|EvalPython", explained)
 
 
-def test_chained_windows_over_heavy_keys_keep_every_plan_small(strained, tmp_path, plan, monkeypatch):
+def test_chained_windows_over_heavy_keys_keep_plans_small(strained, tmp_path, plan, monkeypatch):
     sizes = []
     write = DataFrameWriter.parquet
 

@@ -7,8 +7,13 @@ from datetime import date
 import numpy as np
 import pandas as pd
 
-from starwright.bank.feeds import ACCOUNTS, CUSTOMERS, LEDGER
-from starwright.bank.raw.generation import generate_entities, generate_events, generate_history
+from starwright.bank.feeds import ACCOUNTS, CUSTOMERS, EVENT_FEEDS, LEDGER
+from starwright.bank.raw.generation import (
+    generate_activity,
+    generate_entities,
+    generate_events,
+    generate_history,
+)
 from starwright.bank.raw.sample_data import DAY, HOUR, MINUTE, SampleBank
 from starwright.operators.generate import fan_out
 from starwright.sources.feeds import Feeds
@@ -75,6 +80,25 @@ def test_ledger_rows(spark, tables):
     assert_uniform((rows["posted_ts"] - rows["event_ts"]) / MINUTE, 1, 31)
 
 
+def test_landed_atm_transfer_and_app_rows(spark, tables, store):
+    generate_activity(spark, tables("sf0.01"), store.root)
+    feeds = Feeds(spark, store.root)
+    _, cash, orders, app = (feeds.rows(feed).toArrow().to_pandas() for feed in EVENT_FEEDS)
+    assert_shares(cash["atm_txn_type_code"], {"CASH_DEPOSIT": 0.5, "CASH_WITHDRAWAL": 0.5})
+    assert_shares(cash["atm_location_id"], {"SITE01": 0.5, "SITE02": 0.5})
+    assert_uniform(cash["amount"], 1000, 81000)
+    assert_uniform(cash["fee_amount"], 110, 220)
+    assert_uniform(orders["amount"], 3000, 73000)
+    assert_uniform(orders["fee_amount"], 220, 330)
+    assert_uniform((orders["settled_ts"] - orders["initiated_ts"]) / MINUTE, 1, 21)
+    assert_shares(orders["status_code"] + " in " + orders["channel_code"], {"SETTLED in APP": 1})
+    names = ["BALANCE_VIEW", "POSTINGS_VIEW", "SIGN_IN"]
+    assert_shares(app["event_name"], dict.fromkeys(names, 1 / 3))
+    assert_shares(app["platform_code"], {"iOS": 0.5, "Android": 0.5})
+    for times in (cash["atm_txn_ts"], orders["initiated_ts"], app["event_ts"]):
+        assert_uniform((times - START) / MINUTE, 0, 50400)
+
+
 def test_rows_depend_on_the_seed_and_not_on_tasks_zone_or_other_rows(spark, strained):
     def ledger(session, seed: int, *accounts: str):
         owners = frame(session, "account_id string", [[account] for account in accounts])

@@ -259,7 +259,8 @@ def test_a_placeholder_is_filled_in_without_touching_a_fact(spark, store, tmp_pa
     assert units_by(warehouse, "town") == {"First": 1 + 2, None: 8 + 16, "nowhere": 4}
     assert warehouse.table(sales).folders() == folders
     first, second, third = (load.at for load in THREE_LOADS)
-    assert set(records(warehouse.read(shops).select("town", "inferred_at", "filled_at", "valid_to"))) == {
+    versions = warehouse.read(shops).select("town", "inferred_at", "filled_at", "valid_to")
+    assert set(records(versions)) == {
         ("nowhere", None, None, None),
         ("First", first, second, third),
         ("Second", None, None, None),
