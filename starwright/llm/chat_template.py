@@ -21,7 +21,7 @@ def heading(role: str) -> str:
 
 
 def escape(text: str) -> str:
-    r"""Break up `<|`, which opens every control string, as `<\|`; and `<\|` as `<\\|`, and so on."""
+    r"""Break up `<|`, which opens control strings, as `<\|`; and `<\|` as `<\\|`, and so on."""
     return _OPENING.sub(r"<\\\1", text)
 
 

@@ -1,4 +1,4 @@
-"""All the ways to cut words into the pieces of a fixed vocabulary, summed by dynamic programming."""
+"""All ways to cut words into the pieces of a fixed vocabulary, summed by dynamic programming."""
 
 from __future__ import annotations
 

@@ -55,7 +55,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFrame:
     """Rows of `doc_id`, `text` and `more` columns, over several partitions and with clashes."""
-    return with_clashing_columns(frame(spark, f"doc_id long, text string{more}", rows).repartition(3))
+    docs = frame(spark, f"doc_id long, text string{more}", rows)
+    return with_clashing_columns(docs.repartition(3))
 
 
 def provided(folder: str, table: str = "documents") -> list[dict]:

@@ -39,7 +39,7 @@ def test_pre_tokens_are_the_matches_of_the_split_pattern(texts):
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 25, 1500], ids=["large blocks", "small blocks"])
-def test_odd_rows_are_encoded_like_tiktoken_and_decoded_whole(spark, vocabulary, encode, block_bytes):
+def test_odd_rows_are_encoded_like_tiktoken_and_decoded(spark, vocabulary, encode, block_bytes):
     encoded = encode_documents(documents(spark, odd_rows()), vocabulary, block_bytes)
     found = [(i, tuple(ids), text) for i, ids, text in records(decode_tokens(encoded, vocabulary))]
     expected = [(i, tuple(encode(text or "")), (text or "").encode()) for i, text in odd_rows()]

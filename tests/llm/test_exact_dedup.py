@@ -52,7 +52,7 @@ def test_the_directory_doubles_only_for_the_crowded_key_range(spark):
     directory = grow_directory(crowded, bucket_bytes=64 * 16)
     assert directory.depth == 10 and directory.slots.count() == 2**10
     assert {depth for (depth,) in records(directory.slots.select("local_depth"))} == {4, 5, 6, 10}
-    assert {size for _, size in records(directory.locate(crowded).groupBy("bucket").count())} == {16}
+    assert set(bag(directory.locate(crowded).select("bucket")).values()) == {16}
 
 
 def test_a_large_group_of_copies_is_spread_over_pages(spark):

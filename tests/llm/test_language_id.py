@@ -37,8 +37,8 @@ def node_of(trie: PieceTrie, piece: bytes) -> int:
 
 def all_cuts(trie: PieceTrie, word: bytes) -> list[list[int]]:
     firsts = [(node_of(trie, word[:end]), word[end:]) for end in range(1, len(word) + 1)]
-    cuts = [[node, *cut] for node, rest in firsts if trie.is_piece[node] for cut in all_cuts(trie, rest)]
-    return cuts if word else [[]]
+    pieces = [(node, rest) for node, rest in firsts if trie.is_piece[node]]
+    return [[node, *cut] for node, rest in pieces for cut in all_cuts(trie, rest)] if word else [[]]
 
 
 def test_likelihoods_and_expected_counts_equal_those_over_all_cuts():

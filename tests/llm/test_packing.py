@@ -69,7 +69,8 @@ def test_the_layout_does_not_depend_on_partitions(spark, strained, vocabulary):
 def test_the_last_sequence_is_padded_except_at_a_power_of_two(spark, vocabulary, words, last):
     pieces = pack_documents(documents(spark, [(1, " a" * words)]), vocabulary, sequence_length=8)
     sequences = assemble_sequences(pieces, 8, pad_id=7).orderBy("sequence_id").select("ids")
-    assert [np.frombuffer(ids, "<u4").tolist() for (ids,) in records(sequences)] == [[257] * 8, last]
+    found = [np.frombuffer(ids, "<u4").tolist() for (ids,) in records(sequences)]
+    assert found == [[257] * 8, last]
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 5), (4, 3)])

@@ -42,7 +42,8 @@ def brute_force(doc_id: int | None, text: str | None) -> tuple:
 
 
 def test_odd_rows_have_the_plain_counts(spark):
-    rows = [*odd_rows(), (60, "a a a"), (61, "a a a a"), (62, "x\n\nx\n \n \nx "), (63, "b c " * 99_999)]
+    repetitive = ["a a a", "a a a a", "x\n\nx\n \n \nx ", "b c " * 99_999]
+    rows = [*odd_rows(), *enumerate(repetitive, 60)]
     measured = judge_quality(documents(spark, rows)).select(BASE)
     assert bag(measured) == Counter(brute_force(*row) for row in rows)
 
