@@ -8,7 +8,9 @@
 
 A word is sent once per block however often it occurs, so frequent words make no hot shard. Words,
 ids and positions travel as compressed columns, since a Spark row for each would be ten times the
-size of the text.
+size of the text. Every parcel of a block also carries an equal part of its layout.
+
+Decoding joins the ids to the token-byte table, and concatenates each document's bytes.
 """
 
 from __future__ import annotations
@@ -21,13 +23,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import ids_and_texts, ship_library
+from starwright.llm.corpus import ids_and_texts, prepare_workers
 from starwright.llm.text_arrays import (
     batch_slices,
     binary_array,
@@ -37,15 +38,13 @@ from starwright.llm.text_arrays import (
     list_offsets,
     offsets_of,
     text_bytes,
-    text_slices,
 )
 from starwright.llm.vocabulary import Vocabulary, join_bytes, pre_tokens, spell_out
 from starwright.session import shuffle_partitions
 
 _SLICE_BYTES = 2 << 20
 _SLICE_ITEMS = 400_000
-_PARCELS = "block long, shard long, content binary"
-_LAYOUT = -1
+_PARCELS = "block long, shard int, layout binary, content binary"
 _HEADER = struct.Struct("<BI")
 
 
@@ -57,19 +56,18 @@ def encode_documents(
     A null or empty text has no ids. Rows with a null or repeated id are encoded like any other, and
     no documents give no rows. A block holds about `block_bytes` of text, or one longer document.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shards = shuffle_partitions(docs.sparkSession)
 
     def reassemble(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _reassemble(pa.Table.from_batches(parcels).sort_by("shard"))
 
-    destination = F.when(F.col("shard") == _LAYOUT, F.hash("block")).otherwise(F.col("shard"))
     return (
         ids_and_texts(docs)
         # A task that is run again must form the same blocks, in whatever order its rows arrive.
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(partial(_explode_blocks, shards=shards, block_bytes=block_bytes), _PARCELS)
-        .repartitionById(shards, F.pmod(destination, F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
         .mapInArrow(partial(_encode_shard, vocabulary=vocabulary), _PARCELS)
         .groupBy("block")
         .applyInArrow(reassemble, "doc_id long, token_ids array<int>")
@@ -82,7 +80,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids
     The token-byte table is as small as the vocabulary, so every task joins to its own copy and
     nothing is shuffled. A null list or id gives no bytes; an id outside the table fails the job.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
@@ -91,25 +89,34 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids
             [join_bytes(lists.slice(*part), vocabulary.token_bytes) for part in ranges]
         )
 
-    return rows.withColumn("decoded", decoded(_or_no_ids(ids)))
-
-
-def _or_no_ids(column: str) -> Column:
-    return F.coalesce(F.col(column), F.array()).cast("array<int>")
+    return rows.withColumn("decoded", decoded(F.coalesce(F.col(ids), F.array())))
 
 
 def _explode_blocks(
     batches: Iterator[pa.RecordBatch], shards: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     first_block = TaskContext.get().partitionId() << 32
-    for block, docs in enumerate(batch_slices(batches, block_bytes), first_block):
-        contents = _explode_block(docs, shards)
-        yield _parcels([block] * len(contents), list(contents), list(contents.values()))
-
-
-def _explode_block(docs: pa.RecordBatch, shards: int) -> dict[int, bytes]:
-    """The block's layout, and its distinct words for each shard."""
-    distinct, positions, word_counts = _distinct_words(docs["text"])
+    for block, slices in enumerate(_blocks(batches, block_bytes), first_block):
+        yield _explode_block(slices, block, shards)
+        slices.clear()
+        pa.default_memory_pool().release_unused()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    slices, size = [], 0
+    for docs in batch_slices(batches, min(block_bytes, _SLICE_BYTES)):
+        slices.append(docs)
+        size += docs.nbytes
+        if size >= block_bytes:
+            yield slices
+            slices, size = [], 0
+    if slices:
+        yield slices
+
+
+def _explode_block(slices: Sequence[pa.RecordBatch], block: int, shards: int) -> pa.RecordBatch:
+    """A parcel for each shard, with its share of the block's distinct words."""
+    distinct, positions, word_counts = _distinct_words(slices)
     shard = (hash_words(distinct) % np.uint64(shards)).astype(np.int32)
 
     # Frequent words get the small numbers, which makes the layout compress.
@@ -117,21 +124,25 @@ def _explode_block(docs: pa.RecordBatch, shards: int) -> dict[int, bytes]:
     number = np.argsort(by_frequency).astype(np.int32)
     distinct, shard = distinct.take(by_frequency), shard[by_frequency]
 
-    ids = docs["doc_id"]
+    ids = pa.concat_arrays([docs["doc_id"] for docs in slices])
     has_no_id = ids.is_null().to_numpy(zero_copy_only=False).view(np.int8)
-    layout = (ids.fill_null(0).to_numpy(), has_no_id, word_counts, shard, number[positions])
-    contents = {_LAYOUT: _pack(*layout)}
-    by_shard = np.argsort(shard, kind="stable")
-    for target, (start, end) in enumerate(pairwise(offsets_of(np.bincount(shard)))):
-        if end > start:
-            data, offsets = text_bytes(distinct.take(by_shard[start:end]))
-            contents[target] = _pack(data, np.diff(offsets).astype(np.int32))
-    return contents
+    layout = _pack(ids.fill_null(0).to_numpy(), has_no_id, word_counts, shard, number[positions])
+    by_shard = distinct.take(np.argsort(shard, kind="stable"))
+    shares = pairwise(offsets_of(np.bincount(shard, minlength=shards)))
+    words = (text_bytes(by_shard[start:end]) for start, end in shares)
+    return pa.record_batch(
+        {
+            "block": np.full(shards, block),
+            "shard": np.arange(shards, dtype=np.int32),
+            "layout": binary_array(layout, np.arange(shards + 1) * len(layout) // shards),
+            "content": [_pack(data, np.diff(offsets).astype(np.int32)) for data, offsets in words],
+        }
+    )
 
 
-def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _distinct_words(slices: Sequence[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct pre-tokens, which of them is at each position, and how many each text has."""
-    parts = [pre_tokens(part) for part in text_slices(texts, _SLICE_BYTES)]
+    parts = [pre_tokens(docs["text"]) for docs in slices]
     words = pa.chunked_array([part.flatten() for part in parts])
     words = words.dictionary_encode().combine_chunks()
     word_counts = np.concatenate([np.diff(list_offsets(part)) for part in parts])
@@ -141,15 +152,10 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _encode_shard(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:
-    """Answer each parcel of words with their ids. Layouts pass through."""
+    """Answer each parcel of words with their ids."""
     known = pa.array([], pa.binary())
     known_ids = pa.array([], pa.list_(pa.int32()))
-    for batch in batches:
-        is_layout = pc.equal(batch["shard"], _LAYOUT)
-        yield batch.filter(is_layout)
-        requests = batch.filter(pc.invert(is_layout))
-        if not requests.num_rows:
-            continue
+    for requests in batches:
         asked = [
             binary_array(data, offsets_of(lengths))
             for data, lengths in map(_unpack, requests["content"].to_pylist())
@@ -163,17 +169,17 @@ def _encode_shard(
             ids = known_ids.take(joined.indices[start:end])
             answers.append(_pack(ids.flatten().to_numpy(), np.diff(list_offsets(ids))))
         known = joined.dictionary
-        yield _parcels(requests["block"], requests["shard"], answers)
+        yield requests.drop_columns("content").append_column("content", pa.array(answers))
 
 
 def _reassemble(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
     """A block's documents from its layout and its ids, in the order of their shards."""
-    layout, *answers = map(_unpack, parcels["content"].to_pylist())
-    doc_ids, has_no_id, word_counts, shard, positions = layout
+    layout = b"".join(parcels["layout"].to_pylist())
+    doc_ids, has_no_id, word_counts, shard, positions = _unpack(layout)
+    answers = map(_unpack, parcels["content"].to_pylist())
     doc_ids = pa.array(doc_ids, mask=has_no_id.astype(bool))
     by_shard = [list_array(ids, offsets_of(lengths)) for ids, lengths in answers]
-    word_ids = pa.chunked_array(by_shard, pa.list_(pa.int32())).combine_chunks()
-    word_ids = word_ids.take(np.argsort(np.argsort(shard, kind="stable")))
+    word_ids = pa.concat_arrays(by_shard).take(np.argsort(np.argsort(shard, kind="stable")))
     offsets = offsets_of(word_counts)
     for start, length in bounded_ranges(word_counts, _SLICE_ITEMS):
         part = offsets[start : start + length + 1]
@@ -181,10 +187,6 @@ def _reassemble(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": doc_ids.slice(start, length), "token_ids": ids})
 
 
-def _parcels(blocks: Sequence[int], shards: Sequence[int], contents: list[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"block": blocks, "shard": shards, "content": contents})
-
-
 def _pack(*columns: np.ndarray) -> bytes:
     """Compress integer columns, with the bytes of equal significance next to each other."""
     content = io.BytesIO()

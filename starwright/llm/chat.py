@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starwright.llm.chat_template import TURN_END, TURN_START, escape, heading, parse, unescape
-from starwright.llm.corpus import readable, ship_library
+from starwright.llm.corpus import readable, prepare_workers
 from starwright.llm.text_arrays import bounded_ranges, changes, list_array, list_offsets, offsets_of
 from starwright.llm.vocabulary import Vocabulary, join_bytes
 
@@ -61,7 +61,7 @@ def format_conversations(
     row is a turn, repeated or not: equal turn numbers are ordered by role and text, and null ones
     come last. Other columns are ignored, and no rows give no trees.
     """
-    ship_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     said = F.struct(readable("role").alias("role"), readable("text").alias("text")).alias("said")
     in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", said)))
     conversations = (
@@ -84,7 +84,7 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Returns `conv_id`, the `formatted` text, its unescaped `turns`, and `loss_text`: all text under
     the loss mask, unescaped. Position ids that do not count up from 0 fail the job.
     """
-    ship_library(trees.sparkSession)
+    prepare_workers(trees.sparkSession)
     schema = StructType.fromDDL(_CONVERSATIONS)
     read = partial(_read_trees, vocabulary=vocabulary, schema=to_arrow_schema(schema))
     return trees.mapInArrow(read, schema)

@@ -15,6 +15,7 @@ from starwright.session import apply_defaults, scratch_folder
 from starwright.sources.folders import Folder
 
 _ARCHIVE = "starwright-library.zip"
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -43,8 +44,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable("text").alias("text"))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this package, even where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers, and bound the batches that they get."""
+    apply_defaults(spark)
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, "16m")
     context = spark.sparkContext
     if any(file.endswith(_ARCHIVE) for file in context.listFiles):
         return

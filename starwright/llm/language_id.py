@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import readable, ship_library
+from starwright.llm.corpus import readable, prepare_workers
 from starwright.llm.lattice import PieceTrie, expected_counts, log_likelihoods
 from starwright.llm.text_arrays import (
     LETTER,
@@ -74,7 +74,7 @@ def train_language_model(
     Of a language with more than `documents_per_language` rows, about so many are drawn by a hash
     of their id. Repeated rows count each time. Without labelled words the model has no languages.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(
         F.col("lang").cast("string").alias("lang"),
         readable("text").alias("text"),
@@ -107,7 +107,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     without languages. A tie goes to the language that sorts first. Rows with a null or repeated id
     are judged like any other, and no documents give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select("doc_id", _prediction(model).alias("best")).select("doc_id", "best.*")
 
 
@@ -117,8 +117,8 @@ def keep_languages(
     languages: Collection[str] | None = None,
     min_score: float = 0.65,
 ) -> DataFrame:
-    """The rows that are, with at least `min_score`, in one of `languages` or else of the model's."""
-    ship_library(docs.sparkSession)
+    """The rows that reach `min_score` in one of `languages`, by default any of the model's."""
+    prepare_workers(docs.sparkSession)
     best = _prediction(model)
     wanted = list(model.languages if languages is None else languages)
     return docs.where(best["lang_pred"].isin(wanted) & (best["score"] >= min_score))

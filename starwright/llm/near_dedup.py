@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import ids_and_texts, ship_library
+from starwright.llm.corpus import ids_and_texts, prepare_workers
 from starwright.llm.superminhash import band_keys, hashed_shingles, shingle_set, signatures
 from starwright.llm.text_arrays import batch_slices, list_array
 from starwright.llm.union_find import group_links
@@ -63,7 +63,7 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     an id has no links and is kept. Rows with one id share their component, and each is returned.
     No documents give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = ids_and_texts(docs)
     sketches = texts.withColumn("digest", F.unhex(F.sha2("text", 256))).mapInArrow(
         partial(_sketch, similarity=similarity),
@@ -72,9 +72,10 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     sketches = materialize(sketches, "sketches")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
-    copied = linkable.groupBy("digest").agg(F.min("doc_id").alias("target"), F.count("*").alias("n"))
-    copies = lookup(linkable.select("digest", "doc_id"), copied.where("n > 1"), "digest", how="inner")
-    copies = materialize(copies.where("doc_id != target").drop("n"), "copies")
+    first = F.min("doc_id").alias("target")
+    copied = linkable.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = lookup(linkable.select("digest", "doc_id"), copied, "digest", how="inner")
+    copies = materialize(copies.where("doc_id != target"), "copies")
     representatives = linkable.join(copies, ["doc_id", "digest"], "left_anti")
     copy_links = copies.select(F.col("doc_id").alias("source"), "target")
     components = _find_components(representatives, copy_links, texts, similarity)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.search import count_below, literal_array
-from starwright.llm.corpus import ids_and_texts, ship_library
+from starwright.llm.corpus import ids_and_texts, prepare_workers
 from starwright.llm.curve import PLACED, place_documents
 from starwright.llm.vocabulary import Vocabulary
 from starwright.session import materialize, shuffle_partitions
@@ -43,7 +43,7 @@ def pack_documents(
     key are ordered by a hash of their id. Every row is packed, also one with a null or repeated
     id. No documents give no pieces.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     place = partial(place_documents, vocabulary=vocabulary, end_id=end_id, seed=seed)
     placed = materialize(ids_and_texts(docs).mapInArrow(place, PLACED), "tokens")
 
