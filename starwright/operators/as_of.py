@@ -39,10 +39,16 @@ class VersionLookup:
         start: The instant from which a row holds.
         end: The instant at which it stops holding, null if open. Such intervals must not overlap.
             Without this column a row holds until the key's next one.
+        most_versions: A known bound on the versions of one key. A low one saves the job.
     """
 
     def __init__(
-        self, versions: DataFrame, key: str, start: str = "valid_from", end: str | None = None
+        self,
+        versions: DataFrame,
+        key: str,
+        start: str = "valid_from",
+        end: str | None = None,
+        most_versions: int | None = None,
     ) -> None:
         values = [name for name in versions.columns if name not in (key, start, end)]
         rows = versions.dropna(subset=[key, start]).select(
@@ -53,8 +59,8 @@ class VersionLookup:
         )
         options = versions.sparkSession.conf
         limit = int(options.get(MAX_JOINED_VERSIONS_OPTION, str(DEFAULT_MAX_JOINED_VERSIONS)))
-        deep_keys = rows.groupBy("_key").count().where(F.col("count") > limit).count()
-        if deep_keys:
+        may_be_deep = most_versions is None or most_versions > limit
+        if may_be_deep and rows.groupBy("_key").count().where(F.col("count") > limit).count():
             self._versions, self._grids = _cut_into_cells(rows if end else _with_ends(rows), limit)
         else:
             next_start = F.lead("_start").over(Window.partitionBy("_key").orderBy("_start"))

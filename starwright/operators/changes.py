@@ -4,7 +4,7 @@ A memory table holds what has been seen. Each context manager here tells what a
 it, lets the caller bring its own tables up to date, and records the batch last. If a run stops in
 between, the same batch must be tried again. It then gives the same change under the same step, and
 tables that hold the step already skip it. A batch that was recorded gives a change without days,
-for which nothing may be written, since that would use up the step of the batch after it.
+under the last finished step, so that it cannot use up the step of the batch after it.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def superseding(memory: Table, batch: DataFrame) -> Iterator[Change]:
     ):
         before, after = (rows.where(side).drop("_wins") for side in ("NOT _wins", "_wins"))
         days = days_of(rows, spec.day)
-        yield Change(before, after, days, _next_step(memory))
+        yield Change(before, after, days, _step(memory, days))
         if days:
             memory.append(after)
 
@@ -109,13 +109,13 @@ def first_seen(memory: Table, batch: DataFrame) -> Iterator[Change]:
     unseen = dated.selectExpr("struct(*) AS row").distinct().join(seen, "row", "left_anti")
     with cached(unseen.select("row.*")) as fresh:
         days = days_of(fresh, spec.day)
-        yield Change(fresh.limit(0), fresh, days, _next_step(memory))
+        yield Change(fresh.limit(0), fresh, days, _step(memory, days))
         if days:
             memory.append(fresh)
 
 
-def _next_step(memory: Table) -> Step:
-    return Step(memory.spec.name, memory.revision().number + 1)
+def _step(memory: Table, changed_days: set[Day]) -> Step:
+    return Step(memory.spec.name, memory.revision().number + bool(changed_days))
 
 
 def adjust_totals(

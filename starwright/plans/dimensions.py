@@ -71,6 +71,13 @@ def last_load_time(table: Table) -> datetime | None:
     return noted and datetime.fromisoformat(noted)
 
 
+def most_versions(table: Table) -> int | None:
+    """A bound on the versions of one member, as long as only `load_dimension` has added any."""
+    revision = table.revision()
+    holds_only_unknown = revision.number <= 1
+    return revision.notes.get("most_versions", 1 if holds_only_unknown else None)
+
+
 def load_dimension(dimension: Dimension, table: Table, feeds: Feeds, load_time: datetime) -> None:
     """Merge the feeds' present state into the table, and name it `<dimension>_snapshot` for SQL.
 
@@ -92,7 +99,9 @@ def load_dimension(dimension: Dimension, table: Table, feeds: Feeds, load_time:
             snapshot = take_snapshot(dimension, feeds, ids)
         deleted = _deleted_members(dimension, feeds, ids) if dimension.deletions else None
         versions = _next_versions(dimension, table, snapshot, deleted, ids, load_time)
-        table.replace_folders(table.folders([None]), versions, notes=notes | {"seen": list(seen)})
+        bound = most_versions(table)
+        notes |= {"seen": list(seen), "most_versions": bound and bound + 1}
+        table.replace_folders(table.folders([None]), versions, notes=notes)
 
 
 def _next_versions(

@@ -15,8 +15,10 @@ from starwright.functions.times import instant, local_day
 from starwright.operators.as_of import VersionLookup
 from starwright.operators.dimensions import known_members
 from starwright.operators.skew import lookup as join_members
+from starwright.plans.dimensions import most_versions
 from starwright.plans.model import Dimension, Fact, Lookup
 from starwright.session import run_concurrently
+from starwright.sources.store import Table
 from starwright.sources.tables import has_values
 
 _AddKey = Callable[[DataFrame, str | None], DataFrame]
@@ -53,9 +55,9 @@ class FactBuilder:
     """
 
     def __init__(
-        self, spark: SparkSession, facts: Iterable[Fact], read: Callable[[Dimension], DataFrame]
+        self, spark: SparkSession, facts: Iterable[Fact], table: Callable[[Dimension], Table]
     ) -> None:
-        self._read = read
+        self._table = table
         distinct = {self._mode(lookup): lookup for fact in facts for lookup in fact.lookups}
         prepared = run_concurrently(spark, self._prepare, distinct.values())
         self._add_key = dict(zip(distinct, prepared, strict=True))
@@ -100,7 +102,8 @@ class FactBuilder:
         if not lookup.column:
             key = F.lit(self._fixed_key(lookup)).cast("long")
             return lambda rows, column: rows.withColumn(keys.surrogate, key)
-        members = known_members(self._read(lookup.dimension), keys)
+        table = self._table(lookup.dimension)
+        members = known_members(table.read(), keys)
         if not lookup.dimension.tracked:
             return lambda rows, column: join_members(
                 rows, members.select(F.col(keys.natural).alias(column), keys.surrogate), column
@@ -108,7 +111,10 @@ class FactBuilder:
         if lookup.current_only:
             members = members.where("is_current")
         versions = VersionLookup(
-            members.select(*keys, "valid_from", "valid_to"), keys.natural, end="valid_to"
+            members.select(*keys, "valid_from", "valid_to"),
+            keys.natural,
+            end="valid_to",
+            most_versions=most_versions(table),
         )
         return lambda rows, column: versions.attach(rows, column, "event_ts")
 
@@ -117,5 +123,5 @@ class FactBuilder:
         if lookup.member is None:
             return UNKNOWN_KEY
         keys = lookup.dimension.keys
-        member = self._read(lookup.dimension).where(F.col(keys.natural) == lookup.member)
+        member = self._table(lookup.dimension).read().where(F.col(keys.natural) == lookup.member)
         return member.agg(or_unknown(F.max(keys.surrogate))).first()[0]

@@ -92,7 +92,7 @@ class Warehouse:
             inferring = [each for each in self.star.dimensions if each.infers_members]
             infer = partial(self._infer_members, events=events, load_time=load_time)
             run_concurrently(self.spark, infer, inferring)
-            builder = FactBuilder(self.spark, self.star.facts, self.read)
+            builder = FactBuilder(self.spark, self.star.facts, self.table)
 
             def load(fact: Fact) -> None:
                 write(self.table(fact), builder.build(fact, events[fact.name]))
@@ -104,7 +104,7 @@ class Warehouse:
 
         Nothing else changes, and only the days with a repaired row are rewritten.
         """
-        builder = FactBuilder(self.spark, self.star.facts, self.read)
+        builder = FactBuilder(self.spark, self.star.facts, self.table)
 
         def repair(fact: Fact) -> None:
             table = self.table(fact)

@@ -54,5 +54,12 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        if self.holds(name) or not self._files.rename(draft, self._hadoop_path(self._path, name)):
+        self._adopt(draft, name)
+
+    def take_from(self, other: Folder, name: str) -> None:
+        """Move a finished file of the same file system here. Raises if the name is taken."""
+        self._adopt(self._hadoop_path(other._path, name), name)
+
+    def _adopt(self, file: object, name: str) -> None:
+        if self.holds(name) or not self._files.rename(file, self._hadoop_path(self._path, name)):
             raise FileExistsError(f"Another writer has added {self._path.toString()}/{name}")

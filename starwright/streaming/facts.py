@@ -36,7 +36,7 @@ class FactStream(StreamJob):
         memory = replace(latest_row_memory(timed, f"{self.name}_source", columns), period="month")
         with superseding(self.store.table(memory), batch) as change:
             if change.days:
-                builder = FactBuilder(self.store.spark, self._facts, self._warehouse.read)
+                builder = FactBuilder(self.store.spark, self._facts, self._warehouse.table)
                 run_concurrently(
                     self.store.spark, lambda fact: self._load(fact, change, builder), self._facts
                 )

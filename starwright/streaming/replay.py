@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import replace
 
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.folders import Folder
 from starwright.sources.landing import undelivered
+from starwright.sources.tables import TableSpec
 from starwright.streaming.job import StreamJob
 
 
@@ -21,8 +23,17 @@ def replay(job: StreamJob, feeds: Feeds, loads: Iterable[Load]) -> None:
     inbox = replace(feeds, root=f"{job.store.root}/_inbox")
     for load in loads:
         for feed in job.feeds:
-            folder = f"{inbox.root}/{feed.name}.parquet"
-            Folder(feeds.spark, folder).create()
-            rows = undelivered(feeds.new_in(load).rows(feed), inbox.new_in(load).rows(feed))
-            rows.write.mode("append").parquet(folder)
+            _deliver(feed, feeds.new_in(load), inbox.new_in(load))
         job.start(inbox.root).awaitTermination()
+
+
+def _deliver(feed: TableSpec, source: Feeds, inbox: Feeds) -> None:
+    """Files are written aside, as an append would also commit what a stopped one left behind."""
+    folder = Folder(source.spark, f"{inbox.root}/{feed.name}.parquet")
+    folder.create()
+    aside = f"{inbox.root}/_staging/{uuid.uuid4().hex}"
+    undelivered(source.rows(feed), inbox.rows(feed)).write.parquet(aside)
+    staged = Folder(source.spark, aside)
+    for name in staged.names():
+        if name.endswith(".parquet"):
+            folder.take_from(staged, name)

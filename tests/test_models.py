@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starwright.bank.analytics import models
 from starwright.bank.analytics.models import (
     account_inactivity_model,
     atm_cash_forecast,
@@ -17,7 +18,7 @@ from starwright.bank.analytics.models import (
 )
 from starwright.bank.feeds import ATM_TRANSACTIONS, LEDGER, TRANSFERS
 from tests.building import at, write_feeds
-from tests.comparing import assert_same, run_bank_sql
+from tests.comparing import assert_same, records, run_bank_sql
 
 
 def chance_of_right_order(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -144,3 +145,29 @@ def test_a_model_without_both_outcomes_gives_the_base_rate(spark, tmp_path):
     orders = [order | {"status_code": "SETTLED"} for order in _three_months(False)[TRANSFERS]]
     scores = transfer_failure_model(spark, write_feeds(tmp_path, {TRANSFERS: orders})).toPandas()
     assert scores["failure_score"].nunique() == 1 and 0 < scores["failure_score"][0] < 0.01
+
+
+def test_the_training_months_alone_single_out_the_forecasts_special_days(tables):
+    unusual_for_their_weekday = """
+        SELECT month(day), day(day)
+        FROM (
+            SELECT atm_txn_ts::DATE AS day, count(*) AS n FROM atm
+            WHERE atm_txn_type_code = 'CASH_WITHDRAWAL' AND atm_txn_ts < '2024-02-01'
+            GROUP BY day
+        )
+        QUALIFY n / median(n) OVER (PARTITION BY weekday(day)) NOT BETWEEN 0.7 AND 1.3
+    """
+    paydays = {(month, day) for month in (12, 1) for day in models.PAYDAYS}
+    new_year = {(1, day + 1) for day in range(models.NEW_YEAR_DAYS)}
+    found = run_bank_sql(unusual_for_their_weekday, tables("sf0.1"))
+    assert set(records(found)) == paydays | new_year
+
+
+def test_an_order_without_a_route_goes_to_an_unlisted_branch(spark, tmp_path, monkeypatch):
+    def score_by_route(rows, examples, features, label, score):
+        return rows.withColumn(score, rows["unlisted_branch"])
+
+    monkeypatch.setattr(models, "add_probability", score_by_route)
+    order = {"transfer_id": "T", "initiated_ts": at("2024-02-02"), "_ingested_at": at("2024-02-02")}
+    scored = transfer_failure_model(spark, write_feeds(tmp_path, {TRANSFERS: [order]}))
+    assert records(scored) == [("T", None, 1)]

@@ -50,7 +50,7 @@ def deliver(source: str, inbox: Path, job_class, number: int) -> None:
 
 def run_roughly(spark, source: str, folder: Path, report):
     job_class, last_table = STREAMS[report]
-    store, inbox = Store(spark, str(folder / "store")), folder / "inbox"
+    store, inbox = Store(spark, str(folder / "store")), folder / "store" / "_inbox"
     arguments = [Feeds(spark, source)] if job_class is ledger.DepositFact else []
 
     deliver(source, inbox, job_class, 0)
