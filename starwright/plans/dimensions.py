@@ -85,16 +85,17 @@ def load_dimension(dimension: Dimension, table: Table, feeds: Feeds, load_time:
     """
     if load_time < (last_load_time(table) or load_time):
         return
-    snapshot = take_snapshot(dimension, feeds)
-    publish_view(snapshot, f"{dimension.name}_snapshot")
     notes = {"load_time": load_time.isoformat()}
     if not dimension.tracked:
+        snapshot = _named_snapshot(dimension, feeds)
         validity = open_from(instant(load_time)) if "valid_from" in table.spec.columns else {}
         merged = scd1_upsert(table.read(), snapshot.withColumns(validity), dimension.keys)
         table.replace(require_unique(merged, dimension.keys.surrogate), notes=notes)
         return
     before = Seen(*table.revision().notes.get("seen", ()))
     with members_with_news(dimension, feeds, before) as (ids, seen):
+        # Its files are listed only now, so it holds at least the rows that are noted as seen.
+        snapshot = _named_snapshot(dimension, feeds)
         if ids is not None:
             snapshot = take_snapshot(dimension, feeds, ids)
         deleted = _deleted_members(dimension, feeds, ids) if dimension.deletions else None
@@ -104,6 +105,12 @@ def load_dimension(dimension: Dimension, table: Table, feeds: Feeds, load_time:
         table.replace_folders(table.folders([None]), versions, notes=notes)
 
 
+def _named_snapshot(dimension: Dimension, feeds: Feeds) -> DataFrame:
+    snapshot = take_snapshot(dimension, feeds)
+    publish_view(snapshot, f"{dimension.name}_snapshot")
+    return snapshot
+
+
 def _next_versions(
     dimension: Dimension,
     table: Table,
