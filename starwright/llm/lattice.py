@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,42 +18,49 @@ WORD_START = " "
 _LATTICE_CELLS = 1 << 19
 
 
-@dataclass(frozen=True)
 class PieceTrie:
-    """The pieces, spelled backwards. A piece is named by its node; 0 is a dead end, 1 the root.
+    """The pieces and all single bytes, so that every word can be cut, spelled backwards.
+
+    A piece is named by its node; 0 is a dead end and 1 the root. The trie travels to tasks as its
+    list of pieces, and each Python worker builds it once.
 
     Attributes:
         children: The node that each node and byte lead to.
         is_piece: Whether each node spells a whole piece.
     """
 
-    children: np.ndarray
-    is_piece: np.ndarray
-
-    @staticmethod
-    def of(pieces: Iterable[str]) -> PieceTrie:
-        """A trie of the pieces and of all single bytes, so that every word can be cut."""
-        spellings = {piece.encode()[::-1] for piece in pieces} | {bytes([n]) for n in range(256)}
+    def __init__(self, pieces: Iterable[str]) -> None:
+        self._pieces = tuple(pieces)
+        spellings = {bytes([byte]) for byte in range(256)}
+        spellings.update(piece.encode()[::-1] for piece in self._pieces)
         paths = {spelling[:end] for spelling in spellings for end in range(len(spelling) + 1)}
         nodes = {path: node for node, path in enumerate(sorted(paths), 1)}
-        children = np.zeros((len(nodes) + 1, 256), np.min_scalar_type(len(nodes)))
+        self.children = np.zeros((len(nodes) + 1, 256), np.min_scalar_type(len(nodes)))
         for path, node in nodes.items():
             if path:
-                children[nodes[path[:-1]], path[-1]] = node
-        return PieceTrie(children, np.array([False, *(path in spellings for path in nodes)]))
+                self.children[nodes[path[:-1]], path[-1]] = node
+        self.is_piece = np.array([False, *(path in spellings for path in nodes)])
+
+    def __reduce__(self) -> tuple:
+        return _shared_trie, (self._pieces,)
 
     @staticmethod
     def load(path: str | Path) -> PieceTrie:
         """The pieces of a SentencePiece model that can occur in lower-case words."""
         model = sentencepiece.SentencePieceProcessor(model_file=str(path))
         pieces = (model.id_to_piece(n).replace("▁", WORD_START) for n in range(len(model)))
-        return PieceTrie.of(
+        return PieceTrie(
             piece
             for piece in pieces
             if piece.removeprefix(WORD_START).isalpha() and piece == piece.lower()
         )
 
 
+@lru_cache(maxsize=1)
+def _shared_trie(pieces: tuple[str, ...]) -> PieceTrie:
+    return PieceTrie(pieces)
+
+
 def log_likelihoods(trie: PieceTrie, probabilities: np.ndarray, words: pa.Array) -> np.ndarray:
     """For each word and column of piece probabilities, the log of the sum over all its cuts."""
     result = np.zeros((len(words), probabilities.shape[1]))
@@ -74,7 +81,7 @@ def expected_counts(
         for last in reversed(range(len(letters))):
             for first, nodes, mass in lattice.pieces_ending_at(last):
                 uses = ending_before[last + 1] * (mass / lattice.growth[last])[:, 0]
-                counts += np.bincount(nodes, uses, len(counts))
+                np.add.at(counts, nodes, uses)
                 ending_before[first] += uses
     return counts
 

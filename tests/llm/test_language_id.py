@@ -42,7 +42,7 @@ def all_cuts(trie: PieceTrie, word: bytes) -> list[list[int]]:
 
 
 def test_likelihoods_and_expected_counts_equal_those_over_all_cuts():
-    trie = PieceTrie.of(PIECES)
+    trie = PieceTrie(PIECES)
     probabilities = np.random.default_rng(0).random(len(trie.is_piece)) * trie.is_piece
     likelihoods, counts = [], np.zeros(len(probabilities))
     for occurrences, word in enumerate(WORDS, 1):
@@ -56,7 +56,7 @@ def test_likelihoods_and_expected_counts_equal_those_over_all_cuts():
 
 
 def test_a_long_unlikely_word_does_not_underflow():
-    trie = PieceTrie.of([])
+    trie = PieceTrie([])
     found = log_likelihoods(trie, 1e-9 * trie.is_piece[:, None], pa.array([b"x" * 255]))
     assert found.item() == pytest.approx(256 * math.log(1e-9))
 
