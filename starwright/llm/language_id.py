@@ -25,6 +25,7 @@ from starwright.llm.text_arrays import (
     LETTER,
     batch_slices,
     character_kinds,
+    gathered,
     list_offsets,
     runs,
     text_bytes,
@@ -35,6 +36,7 @@ from starwright.session import materialize
 UNDETERMINED = "und"
 
 _SLICE_BYTES = 6 << 20
+_WORDS_PER_PASS = 500_000
 _SMOOTHING = 0.05
 
 # A longer run of letters is read as several words, which bounds the depth of a lattice.
@@ -150,7 +152,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _expect(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     """A task's expected uses of the pieces, by flat index into the table of probabilities."""
     uses = np.zeros_like(model.probabilities)
-    for batch in batches:
+    for batch in gathered(batches, _WORDS_PER_PASS):
         for column, language in enumerate(model.languages):
             own = batch.filter(pc.equal(batch["lang"], language))
             probabilities = np.ascontiguousarray(model.probabilities[:, column])

@@ -41,6 +41,19 @@ def batch_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.R
             yield batch.slice(start, length)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows in larger batches: all but the last have more than `rows`."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count > rows:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts in a row, and the offsets at which the texts begin and end."""
     texts = texts.cast(pa.large_binary())

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starwright.llm.text_arrays import gathered
 from starwright.operators.graph import connected_components
 from starwright.session import materialize
 
@@ -27,17 +28,10 @@ def group_links(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
 
 
 def _collapse(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    share: list[pa.RecordBatch] = []
-    for batch in batches:
-        share.append(batch)
-        if sum(map(len, share)) > limit:
-            yield _stars(pa.Table.from_batches(share))
-            share = []
-    if share:
-        yield _stars(pa.Table.from_batches(share))
+    return map(_stars, gathered(batches, limit))
 
 
-def _stars(links: pa.Table) -> pa.RecordBatch:
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     """A link from every node to the root of its set, which is the set's least node."""
     ends = np.stack([links["source"].to_numpy(), links["target"].to_numpy()])
     nodes, ends = np.unique(ends, return_inverse=True)
