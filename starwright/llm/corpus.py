@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import string
+import uuid
 import zipfile
 from pathlib import Path
 
@@ -58,5 +59,6 @@ def prepare_workers(spark: SparkSession) -> None:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     folder = scratch_folder(spark, "library")
-    Folder(spark, folder).add_bytes(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder}/{_ARCHIVE}")
+    name = f"{uuid.uuid4().hex}-{_ARCHIVE}"
+    Folder(spark, folder).add_bytes(name, content.getvalue())
+    context.addPyFile(f"{folder}/{name}")
