@@ -20,7 +20,11 @@ from starwright.llm.vocabulary import Vocabulary
 from starwright.session import materialize, shuffle_partitions
 
 _ID_BYTES = 4
+
+# The bounds of the ranges travel with the plan, and are chosen from a sample of the keys.
 _RANGES_PER_TASK = 8
+_MAX_RANGES = 1 << 18
+_SAMPLES_PER_RANGE = 16
 
 # Copies share a curve key. These further bits let their group be cut into many ranges.
 _SALT_BITS = 20
@@ -101,11 +105,9 @@ def _with_positions(placed: DataFrame) -> DataFrame:
 
     The ranges' bounds and totals come from the narrow columns, so the ids are shuffled once.
     """
-    ranges = _RANGES_PER_TASK * shuffle_partitions(placed.sparkSession)
     salt = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _SALT_BITS))
     keyed = placed.withColumn("sort_key", F.shiftleft("curve_key", _SALT_BITS) + salt)
-    shares = [number / ranges for number in range(1, ranges)]
-    bounds = sorted({int(key) for key in keyed.approxQuantile("sort_key", shares, 0.25 / ranges)})
+    bounds = _range_bounds(keyed.select("sort_key"))
     passed = count_below(F.col("sort_key"), literal_array(bounds, "long"), len(bounds))
     ranged = keyed.withColumn("range", passed)
 
@@ -118,3 +120,11 @@ def _with_positions(placed: DataFrame) -> DataFrame:
     )
     within = F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
     return ranged.withColumn("position", F.get(literal_array(before, "long"), "range") + within)
+
+
+def _range_bounds(keys: DataFrame) -> list[int]:
+    """Keys that cut all others into ranges of about equal size. They do not affect the result."""
+    ranges = min(_RANGES_PER_TASK * shuffle_partitions(keys.sparkSession), _MAX_RANGES)
+    draw = F.pmod(F.xxhash64("sort_key"), F.lit(max(keys.count(), 1)))
+    sample = keys.where(draw < ranges * _SAMPLES_PER_RANGE).distinct().toArrow()["sort_key"]
+    return sample.sort().to_numpy()[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE].tolist()
