@@ -48,7 +48,8 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
         .agg(F.collect_set("number").alias("removed"))
     )
 
-    split = docs.join(materialize(removals, "removals"), "document", "left").select(
+    # A large share of all documents loses a line, so the removals must never be broadcast.
+    split = docs.join(removals.hint("merge"), "document", "left").select(
         "doc_id",
         F.split("text", "\n").alias("lines"),
         F.coalesce("removed", F.array()).alias("removed"),
