@@ -44,6 +44,10 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             # A refresh runs hundreds of distinct stages and repeats them at every load.
             "spark.sql.codegen.cache.maxEntries": "4000",
+            # Streams and caches clone the session, and an isolated clone compiles them all anew.
+            "spark.sql.artifact.isolation.enabled": "false",
+            # Every adaptive step renders its plan for the web page, even when that is off.
+            "spark.sql.ui.explainMode": "simple",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(options or {}),
         }
