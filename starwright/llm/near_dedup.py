@@ -76,7 +76,7 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     copied = linkable.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
     copies = lookup(linkable.select("digest", "doc_id"), copied, "digest", how="inner")
     copies = materialize(copies.where("doc_id != target"), "copies")
-    representatives = linkable.join(copies, ["doc_id", "digest"], "left_anti")
+    representatives = linkable.join(copies.hint("merge"), ["doc_id", "digest"], "left_anti")
     copy_links = copies.select(F.col("doc_id").alias("source"), "target")
     components = _find_components(representatives, copy_links, texts, similarity)
 
@@ -185,8 +185,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         pairs.select("doc_id", "pivot")
         .distinct()
         .join(texts, "doc_id")
-        .join(texts.toDF("pivot", "pivot_text"), "pivot")
-        .select("doc_id", "pivot", "text", "pivot_text")
+        .toDF("source", "doc_id", "source_text")
+        .join(texts, "doc_id")
+        .select("source", F.col("doc_id").alias("target"), "source_text", "text")
     )
     verify = partial(_verify, similarity=similarity)
     return materialize(with_texts.mapInArrow(verify, "source long, target long"), "links")
@@ -229,5 +230,5 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         return overlap > 0 and similarity.is_reached(overlap, len(one) + len(other))
 
     for pairs in batches:
-        linked = pa.array(map(is_linked, pairs["text"], pairs["pivot_text"]), pa.bool_())
-        yield pairs.select(["doc_id", "pivot"]).filter(linked).rename_columns(["source", "target"])
+        linked = pa.array(map(is_linked, pairs["source_text"], pairs["text"]), pa.bool_())
+        yield pairs.select(["source", "target"]).filter(linked)
