@@ -45,7 +45,8 @@ def judge_urls(
     """
     addresses = pages.select("page_id", _address().alias("address"))
     matches = _best_rules(addresses, rules, bits_per_rule)
-    return addresses.join(matches, "address", "left").select(
+    # One rule may fit most pages, so the matches must never be broadcast.
+    return addresses.join(matches.hint("merge"), "address", "left").select(
         "page_id", "address.*", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 
