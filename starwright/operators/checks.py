@@ -31,7 +31,8 @@ def require_unique(rows: DataFrame, key: str) -> DataFrame:
     counted = rows.groupBy(key).agg(F.expr("count(*) AS _rows"), F.expr("first(struct(*)) AS _row"))
     complaint = f"printf('{key} must be unique and not null: %s has %d rows', `{key}`, _rows)"
     sound = counted.where(f"assert_true(`{key}` IS NOT NULL AND _rows = 1, {complaint}) IS NULL")
-    return sound.select(*(name if name == key else f"_row.{name}" for name in rows.columns))
+    picked = (f"`{name}`" if name == key else f"_row.`{name}`" for name in rows.columns)
+    return sound.selectExpr(*picked)
 
 
 def grain_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:

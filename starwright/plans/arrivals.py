@@ -14,7 +14,7 @@ from starwright.operators.aggregates import union_all
 from starwright.plans.model import Dimension
 from starwright.session import cached
 from starwright.sources.feeds import Feeds
-from starwright.sources.tables import ARRIVAL, has_values
+from starwright.sources.tables import ARRIVAL, has_values, quoted
 
 
 class Seen(NamedTuple):
@@ -42,11 +42,13 @@ def members_with_news(
         marked = feeds.rows(markers.feed).where(has_values(markers.where))
         sources.append(_receipts(marked, markers.column))
 
+    receipts = union_all(sources)
+    if before.checksum is None:
+        yield None, Seen(*receipts.agg(F.max("arrival"), total("checksum")).first())
+        return
     with_news = F.when(F.col("arrival") > F.lit(before.last_arrival), F.col("member"))
-    grouped = (
-        union_all(sources)
-        .groupBy(with_news.alias("member"))
-        .agg(F.max("arrival").alias("arrival"), F.sum("checksum").alias("checksum"))
+    grouped = receipts.groupBy(with_news.alias("member")).agg(
+        F.max("arrival").alias("arrival"), F.sum("checksum").alias("checksum")
     )
     with cached(grouped):
         earlier = total(F.when(F.col("member").isNull(), F.col("checksum")))
@@ -56,9 +58,11 @@ def members_with_news(
 
 
 def _receipts(rows: DataFrame, member: str | None) -> DataFrame:
-    arrival = F.unix_micros(ARRIVAL) if member and ARRIVAL in rows.columns else F.lit(None)
-    return rows.select(
-        (F.col(member) if member else F.lit(None)).alias("member"),
-        arrival.cast("long").alias("arrival"),
-        F.hash(*rows.columns, *map(F.isnull, rows.columns)).alias("checksum"),
+    values = quoted(rows.columns)
+    hashed = ", ".join([*values, *(f"{value} IS NULL" for value in values)])
+    arrival = f"unix_micros({ARRIVAL})" if member and ARRIVAL in rows.columns else "bigint(NULL)"
+    return rows.selectExpr(
+        f"`{member}` AS member" if member else "NULL AS member",
+        f"{arrival} AS arrival",
+        f"hash({hashed}) AS checksum",
     )

@@ -29,7 +29,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 from starwright.session import apply_defaults, scratch_folder
 from starwright.sources.catalog import CatalogEntry, define_view
 from starwright.sources.folders import Folder
-from starwright.sources.tables import TableSpec, conform, empty_table
+from starwright.sources.tables import TableSpec, conform, empty_table, quoted
 
 Day = date | None
 
@@ -75,13 +75,14 @@ def _day_of_folder(folder: str) -> Day:
 
 
 class Table:
-    """A stored table. The object keeps no state, so every call sees the last finished write."""
+    """A stored table. Every call sees the last finished write, whoever has made it."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
         self.path = f"{root.rstrip('/')}/{spec.name}"
         self._revisions = Folder(spark, f"{self.path}/{_REVISIONS}")
+        self._last_seen: Revision | None = None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -95,13 +96,17 @@ class Table:
     def revision(self) -> Revision:
         """The last finished state. Its number is 0 until the first write."""
         # Revisions are numbered without gaps, and a stream makes too many to list each time.
+        if (seen := self._last_seen) and not self._has_revision(seen.number + 1):
+            return seen
         limit = 1
         while self._has_revision(limit):
             limit *= 2
         count = bisect_left(range(limit), True, key=lambda number: not self._has_revision(number))
         if not count:
             return Revision()
-        return Revision(**json.loads(self._revisions.read_text(_revision_file(count - 1))))
+        last = Revision(**json.loads(self._revisions.read_text(_revision_file(count - 1))))
+        self._last_seen = last
+        return last
 
     def days(self) -> set[Day]:
         """The days that hold rows, without reading any."""
@@ -130,7 +135,7 @@ class Table:
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows of some folders."""
-        return self._scan(folders).select(self._columns)
+        return self._scan(folders).selectExpr(*quoted(self._columns))
 
     def read_located(self, folders: Collection[str]) -> DataFrame:
         """The rows of some folders, each with the name of its own in the column `FOLDER`."""
@@ -142,7 +147,7 @@ class Table:
         entry = CatalogEntry(self.spark, self.path)
         entry.create(self._schema_with_folders, [_WRITE, *self._levels])
         entry.follow(self.folders())
-        return f"SELECT {', '.join(f'`{name}`' for name in self._columns)} FROM {entry.name}"
+        return f"SELECT {', '.join(quoted(self._columns))} FROM {entry.name}"
 
     def replace(
         self, rows: DataFrame, step: Step | None = None, notes: Mapping[str, Any] | None = None

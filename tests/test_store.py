@@ -39,6 +39,15 @@ def test_rows_are_stored_by_utc_day_and_survive_reopening(strained, tmp_path):
     assert records(reopened.read([None])) == [("c", None, None)]
 
 
+def test_a_table_object_sees_the_writes_of_another(spark, store):
+    reading, writing = store.table(EVENTS), store.table(EVENTS)
+    assert ids(reading) == []
+    for name in "ab":
+        writing.append(frame(spark, EVENTS.ddl, [(name, MONDAY)]))
+    assert ids(reading) == ["a", "b"]
+    assert reading.revision() == writing.revision()
+
+
 def test_a_table_can_be_stored_by_month(spark, store):
     table = store.table(replace(EVENTS, period="month"))
     table.append(frame(spark, EVENTS.ddl, [("a", MONDAY), ("b", TUESDAY)]))
