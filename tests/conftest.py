@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.log.level": "OFF",
