@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starwright.llm.chat_template import TURN_END, TURN_START, escape, heading, parse, unescape
-from starwright.llm.corpus import readable, prepare_workers
+from starwright.llm.corpus import prepare_workers, readable
 from starwright.llm.text_arrays import bounded_ranges, changes, list_array, list_offsets, offsets_of
 from starwright.llm.vocabulary import Vocabulary, join_bytes
 
