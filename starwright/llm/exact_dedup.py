@@ -81,7 +81,8 @@ def build_index(docs: DataFrame, bucket_bytes: int | None = None, key_bits: int
         F.struct("*").withField("text", F.when(F.col("text").isNotNull(), "")).alias("row"),
     )
     directory = grow_directory(rows, bucket_bytes)
-    page = F.pmod(F.xxhash64("doc_id"), "pages")
+    # The partition spreads even those copies whose id is null or repeated.
+    page = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), "pages")
     owned = directory.locate(rows).withColumn("page", page).repartition("bucket", "page")
 
     place = ["bucket", "page", "pages", "key"]

@@ -61,6 +61,15 @@ def test_a_large_group_of_copies_is_spread_over_pages(spark):
     assert sum(sizes) == 200 and max(sizes) < 50
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_repeated_many_times_is_spread_over_pages_too(spark, doc_id):
+    columns = {"doc_id": F.lit(doc_id).cast("long"), "text": F.lit("copied")}
+    docs = spark.range(200, numPartitions=20).withColumns(columns)
+    entries = build_index(docs, bucket_bytes=2000).select(F.inline("chain"))
+    assert max(size for (size,) in records(entries.select("group_size"))) < 100
+    assert bag(mark_exact_copies(docs, 2000)) == brute_force([(doc_id, "copied")] * 200)
+
+
 def test_no_documents_give_no_rows(spark):
     assert mark_exact_copies(documents(spark, [])).isEmpty()
     assert drop_exact_copies(documents(spark, [])).isEmpty()
