@@ -172,9 +172,12 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Storing the ids first lets Spark see their size, and leave the texts in place if it can."""
+    """The texts of the wanted ids, once each, since repeated rows would multiply every pair.
+
+    Storing the ids first lets Spark see their size, and leave the other texts in place if it can.
+    """
     ids = materialize(wanted.select("doc_id").distinct(), "candidates")
-    return materialize(texts.join(ids, "doc_id", "left_semi"), "candidate-texts")
+    return materialize(texts.join(ids, "doc_id", "left_semi").distinct(), "candidate-texts")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

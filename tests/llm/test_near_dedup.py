@@ -79,6 +79,20 @@ def test_large_groups_and_a_common_passage_cost_few_comparisons(spark, monkeypat
     assert sum(compared) < 20_000
 
 
+def test_repeated_rows_are_compared_once(spark, monkeypatch):
+    offered = []
+    verify = near_dedup._verified
+
+    def counting(pairs, texts, similarity):
+        offered.append(texts.count())
+        return verify(pairs, texts, similarity)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    rows = [(1, numbered(0, 100)), (2, numbered(0, 101))] * 100
+    assert bag(mark_near_copies(documents(spark, rows))) == brute_force(rows)
+    assert offered == [2]
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_copies(documents(spark, [])).isEmpty()
 
