@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import readable, prepare_workers
+from starwright.llm.corpus import prepare_workers, readable
 from starwright.llm.lattice import PieceTrie, expected_counts, log_likelihoods
 from starwright.llm.text_arrays import (
     LETTER,
@@ -119,7 +119,13 @@ def keep_languages(
     languages: Collection[str] | None = None,
     min_score: float = 0.65,
 ) -> DataFrame:
-    """The rows that reach `min_score` in one of `languages`, by default any of the model's."""
+    """The rows that reach `min_score` in one of `languages`, by default any of the model's.
+
+    If the model has no languages and none are asked for, only the texts without a letter go, so
+    that a corpus without labels is not emptied.
+    """
+    if languages is None and not model.languages:
+        return docs.where(readable("text").rlike(r"\p{L}"))
     prepare_workers(docs.sparkSession)
     best = _prediction(model)
     wanted = list(model.languages if languages is None else languages)

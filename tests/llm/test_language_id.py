@@ -96,3 +96,11 @@ def test_without_training_rows_every_text_is_undetermined(spark, trie):
     model = train_language_model(nothing, trie)
     assert keep_languages(nothing, model).isEmpty()
     assert records(identify_languages(documents(spark, [(1, "text")]), model)) == [(1, "und", 0)]
+
+
+def test_a_corpus_without_labels_loses_only_texts_without_a_letter(spark, trie):
+    rows = [(1, "text", None), (2, "12 + 3", None), (3, None, None), (4, "日本語", None)]
+    docs = documents(spark, rows, ", lang string")
+    model = train_language_model(docs, trie)
+    assert sorted(records(keep_languages(docs, model).select("doc_id"))) == [(1,), (4,)]
+    assert keep_languages(docs, model, ["en"]).isEmpty()
