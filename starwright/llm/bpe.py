@@ -47,17 +47,23 @@ _SLICE_ITEMS = 400_000
 _PARCELS = "block long, shard int, layout binary, content binary"
 _HEADER = struct.Struct("<BI")
 
+# Every block sends a parcel to every shard. If the shards kept pace with the blocks, the parcels
+# would grow with the square of the corpus, while its distinct words grow slower than the corpus.
+_MAX_DEFAULT_SHARDS = 4096
+
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 << 20
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 << 20, shards: int | None = None
 ) -> DataFrame:
     """Each row's `doc_id` with the `token_ids` of its whole text, without special tokens.
 
     A null or empty text has no ids. Rows with a null or repeated id are encoded like any other, and
     no documents give no rows. A block holds about `block_bytes` of text, or one longer document.
+    Each of the `shards` keeps its share of the distinct words in memory. By default there is one
+    for each shuffle partition up to 4096, which hold ten billion words at 2.5 million each.
     """
     prepare_workers(docs.sparkSession)
-    shards = shuffle_partitions(docs.sparkSession)
+    shards = shards or min(shuffle_partitions(docs.sparkSession), _MAX_DEFAULT_SHARDS)
 
     def reassemble(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _reassemble(pa.Table.from_batches(parcels).sort_by("shard"))

@@ -38,14 +38,21 @@ def test_pre_tokens_are_the_matches_of_the_split_pattern(texts):
     assert found.to_pylist() == [regex.findall(PATTERN, text) for text in texts]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 25, 1500], ids=["large blocks", "small blocks"])
-def test_odd_rows_are_encoded_like_tiktoken_and_decoded(spark, vocabulary, encode, block_bytes):
-    encoded = encode_documents(documents(spark, odd_rows()), vocabulary, block_bytes)
+@pytest.mark.parametrize("layout", [{}, {"block_bytes": 1500}, {"shards": 1}], ids=str)
+def test_odd_rows_are_encoded_like_tiktoken_and_decoded(spark, vocabulary, encode, layout):
+    encoded = encode_documents(documents(spark, odd_rows()), vocabulary, **layout)
     found = [(i, tuple(ids), text) for i, ids, text in records(decode_tokens(encoded, vocabulary))]
     expected = [(i, tuple(encode(text or "")), (text or "").encode()) for i, text in odd_rows()]
     assert Counter(found) == Counter(expected)
 
 
+def test_the_shards_do_not_follow_the_partitions_of_a_huge_corpus(spark, vocabulary, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1000000")
+    encode_documents(documents(session, [(1, "one")]), vocabulary).explain()
+    assert regex.search(r"shufflepartitionidpassthrough\(.*, 4096\)", capsys.readouterr().out)
+
+
 def test_the_report_has_the_digests_of_tiktokens_ids(spark, tables, encode):
     def digests(doc: dict) -> tuple:
         ids = encode(doc["text"])
