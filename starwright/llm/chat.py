@@ -4,7 +4,8 @@ Sorting conversations by their turns lists the leaves of their prefix tree depth
 takes a range of that order, and emits only the turns in which a conversation departs from the one
 before. Position ids and attention intervals let every conversation in a tree see exactly what it
 would see alone. A first turn that a large share of the corpus has is spread over many ranges and
-trees, each of which repeats it once.
+trees, each of which repeats it once. A conversation that no model could read at once is cut into
+parts, so that no task has to hold it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from starwright.llm.chat_template import TURN_END, TURN_START, escape, heading,
 from starwright.llm.corpus import prepare_workers, readable
 from starwright.llm.text_arrays import bounded_ranges, changes, list_array, list_offsets, offsets_of
 from starwright.llm.vocabulary import Vocabulary, join_bytes
+from starwright.operators.ordered import OrderedGroups
 
 TRAINED_ROLE = "assistant"
 
@@ -33,12 +34,19 @@ _TREES = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<start int, end int, parent int, n_conversations int,
         ancestors array<struct<start int, end int>>>>,
-    conversations array<struct<conv_id long, last_node int>>"""
+    conversations array<struct<conv_id long, part long, last_node int>>"""
 _CONVERSATIONS = """
-    conv_id long, formatted string, turns array<struct<role string, text string>>,
+    conv_id long, part long, formatted string, turns array<struct<role string, text string>>,
     loss_text string"""
 _SLICE_BYTES = 4 << 20
 _ROWS_PER_BATCH = 128
+_ITEMS_PER_BATCH = 1 << 20
+
+# What a turn counts for besides its role and text, so that a part of empty turns is bounded too.
+_TURN_BYTES = 64
+
+# The turns that choose a conversation's task. Within the task, all turns decide the order.
+_RANGE_TURNS = 32
 
 
 def format_conversations(
@@ -46,6 +54,7 @@ def format_conversations(
     vocabulary: Vocabulary,
     tree_tokens: int = 8192,
     tree_conversations: int = 1024,
+    part_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Merge rows of `conv_id`, `turn`, `role` and `text` into trees, one training example each.
 
@@ -57,19 +66,19 @@ def format_conversations(
     share a tree as separate roots.
 
     A tree is closed before it would exceed either limit; a longer conversation gets a tree of its
-    own and is never cut. A null role or text is empty, and null ids form one conversation. Every
-    row is a turn, repeated or not: equal turn numbers are ordered by role and text, and null ones
-    come last. Other columns are ignored, and no rows give no trees.
+    own. One of `part_bytes` or more is cut between turns into parts of about that size, which are
+    formatted like conversations and have ascending numbers in `part`. Elsewhere `part` is null.
+
+    A null role or text is empty, and null ids form one conversation. Every row is a turn, repeated
+    or not: equal turn numbers are ordered by role and text, and null ones come last. Other columns
+    are ignored, and no rows give no trees.
     """
     prepare_workers(turns.sparkSession)
-    said = F.struct(readable("role").alias("role"), readable("text").alias("text")).alias("said")
-    in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", said)))
     conversations = (
-        turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(in_order["said"].alias("turns"))
+        _gather_turns(turns, part_bytes)
         .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
+        .repartitionByRange(F.slice("path", 1, _RANGE_TURNS), "conv_id", "part")
+        .sortWithinPartitions("path", "conv_id", "part")
         .drop("path")
     )
     schema = StructType.fromDDL(_TREES)
@@ -81,8 +90,8 @@ def format_conversations(
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Decode what the last token of each conversation attends to, for inspection and audits.
 
-    Returns `conv_id`, the `formatted` text, its unescaped `turns`, and `loss_text`: all text under
-    the loss mask, unescaped. Position ids that do not count up from 0 fail the job.
+    Returns `conv_id`, `part`, the `formatted` text, its unescaped `turns`, and `loss_text`: all
+    text under the loss mask, unescaped. Position ids that do not count up from 0 fail the job.
     """
     prepare_workers(trees.sparkSession)
     schema = StructType.fromDDL(_CONVERSATIONS)
@@ -90,6 +99,24 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return trees.mapInArrow(read, schema)
 
 
+def _gather_turns(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The ordered `turns` of each `conv_id` and `part`. A turn is in the part where it starts."""
+    said = F.struct(readable("role").alias("role"), readable("text").alias("text")).alias("said")
+    rows = turns.select(
+        F.col("conv_id").cast("long").alias("conv_id"),
+        F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", said).alias("entry"),
+        (F.octet_length(F.concat(said.role, said.text)) + _TURN_BYTES).alias("size"),
+    )
+    summed = OrderedGroups.of(rows, ["conv_id"], ["entry"]).running_sum("end", F.col("size"))
+    in_order = F.sort_array(F.collect_list("entry"))["said"]
+    return (
+        summed.rows()
+        .groupBy("conv_id", F.expr(f"(`end` - size) DIV {part_bytes}").alias("part"))
+        .agg(in_order.alias("turns"), (F.max("end") >= part_bytes).alias("is_cut"))
+        .select("conv_id", F.when(F.col("is_cut"), F.col("part")).alias("part"), "turns")
+    )
+
+
 @dataclass(frozen=True)
 class _Turn:
     """A formatted turn, and which of its ids are trained on."""
@@ -118,14 +145,14 @@ class _Tree:
     def size_with(self, turns: list[_Turn]) -> int:
         return self.size + sum(len(turn.ids) for turn in turns[self.shared_turns(turns) :])
 
-    def add(self, conv_id: int | None, turns: list[_Turn]) -> None:
+    def add(self, identity: dict, turns: list[_Turn]) -> None:
         shared = self.shared_turns(turns)
         del self.path[shared:]
         for turn in turns[shared:]:
             self._extend_path(turn)
         for node in self.path:
             self.nodes[node]["n_conversations"] += 1
-        self.conversations.append({"conv_id": conv_id, "last_node": self.path[-1]})
+        self.conversations.append({**identity, "last_node": self.path[-1]})
 
     def _extend_path(self, turn: _Turn) -> None:
         parent = self.path[-1] if self.path else None
@@ -165,30 +192,31 @@ def _build_trees(
 ) -> Iterator[pa.RecordBatch]:
     def trees() -> Iterator[dict]:
         tree = _Tree()
-        for conv_id, turns in _tokenized(batches, vocabulary):
+        for identity, turns in _tokenized(batches, vocabulary):
             is_full = len(tree.conversations) >= max_conversations
             if tree.size and (is_full or tree.size_with(turns) > max(max_tokens, tree.size)):
                 yield tree.as_row()
                 tree = _Tree()
-            tree.add(conv_id, turns)
+            tree.add(identity, turns)
         if tree.size:
             yield tree.as_row()
 
-    return _as_batches(trees(), schema)
+    return _as_batches(trees(), schema, "token_ids")
 
 
 def _tokenized(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
-) -> Iterator[tuple[int | None, list[_Turn]]]:
+) -> Iterator[tuple[dict, list[_Turn]]]:
     for batch in batches:
         text_ends = offsets_of(pc.binary_length(batch["turns"].flatten().field("text")).to_numpy())
         sizes = np.diff(text_ends[list_offsets(batch["turns"])])
         for start, length in bounded_ranges(sizes, _SLICE_BYTES):
-            part = batch.slice(start, length)
-            turns = _format_turns(part["turns"].flatten(), vocabulary)
-            offsets = list_offsets(part["turns"])
-            for conv_id, first, end in zip(part["conv_id"].to_pylist(), offsets, offsets[1:]):
-                yield conv_id, turns[first:end]
+            some = batch.slice(start, length)
+            turns = _format_turns(some["turns"].flatten(), vocabulary)
+            offsets = list_offsets(some["turns"])
+            identities = some.select(["conv_id", "part"]).to_pylist()
+            for identity, first, end in zip(identities, offsets, offsets[1:]):
+                yield identity, turns[first:end]
 
 
 def _format_turns(turns: pa.StructArray, vocabulary: Vocabulary) -> list[_Turn]:
@@ -216,7 +244,8 @@ def _read_trees(
     controls = pa.array([TURN_START, TURN_END], pa.binary())
     token_bytes = pa.concat_arrays([vocabulary.token_bytes, controls])
     trees = (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
-    return _as_batches((row for tree in trees for row in _read_tree(tree, token_bytes)), schema)
+    rows = (row for tree in trees for row in _read_tree(tree, token_bytes))
+    return _as_batches(rows, schema, "formatted")
 
 
 def _read_tree(tree: pa.RecordBatch, token_bytes: pa.Array) -> Iterator[dict]:
@@ -236,12 +265,21 @@ def _read_tree(tree: pa.RecordBatch, token_bytes: pa.Array) -> Iterator[dict]:
         trained = stretches.filter(loss_mask[seen[cuts[:-1]]]).to_pylist()
         yield {
             "conv_id": conversation["conv_id"],
+            "part": conversation["part"],
             "formatted": formatted,
             "turns": parse(formatted),
             "loss_text": "".join(map(unescape, trained)),
         }
 
 
-def _as_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, schema)
+def _as_batches(rows: Iterator[dict], schema: pa.Schema, sized: str) -> Iterator[pa.RecordBatch]:
+    """Batches that are bounded in rows, and in the total length of the column `sized`."""
+    held, items = [], 0
+    for row in rows:
+        held.append(row)
+        items += len(row[sized])
+        if len(held) == _ROWS_PER_BATCH or items >= _ITEMS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, items = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)

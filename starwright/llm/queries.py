@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.bpe import decode_tokens, encode_documents
 from starwright.llm.chat import format_conversations, read_conversations
+from starwright.llm.chat_digests import digest_conversations
 from starwright.llm.corpus import read_table
 from starwright.llm.exact_dedup import mark_exact_copies
 from starwright.llm.language_id import identify_languages, train_language_model
@@ -136,12 +137,5 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, and give digests of what is read back from those."""
     vocabulary = Vocabulary.load(tokenizer_file(BPE_RANKS))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_conversations(format_conversations(turns, vocabulary), vocabulary).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    trees = format_conversations(turns, vocabulary)
+    return digest_conversations(read_conversations(trees, vocabulary))

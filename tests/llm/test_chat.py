@@ -7,8 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starwright.llm.chat import format_conversations, read_conversations
+from starwright.llm.chat_digests import digest_conversations
 from starwright.llm.chat_template import escape, unescape
+from starwright.session import materialize
 from tests.building import frame
+from tests.comparing import bag
 from tests.llm.corpora import prose, with_clashing_columns
 
 # All conversations here are made up for the tests.
@@ -86,5 +89,22 @@ def test_odd_rows_come_back_in_a_defined_order(spark, vocabulary):
     }
 
 
+def test_huge_conversations_are_cut_into_parts_that_keep_every_turn(spark, strained, vocabulary):
+    roles = ("user", "assistant")
+    rows = [(1, n, roles[n % 2], f"é {n}") for n in range(300)]
+    rows += [(None, None, "assistant", "again")] * 200 + [(2, 0, *QUESTION)]
+    trees = format_conversations(turns_table(strained, rows), vocabulary, part_bytes=1000)
+    parts = materialize(read_conversations(trees, vocabulary), "parts")
+    found = parts.orderBy("part").collect()
+    assert max(len(row.turns) for row in found) <= 15
+    assert [row.conv_id for row in found if row.part is None] == [2]
+    said = [tuple(turn) for row in found if row.conv_id == 1 for turn in row.turns]
+    assert said == [row[2:] for row in rows[:300]]
+
+    uncut = format_conversations(turns_table(spark, rows), vocabulary)
+    expected = digest_conversations(read_conversations(uncut, vocabulary))
+    assert bag(digest_conversations(parts)) == bag(expected)
+
+
 def test_no_rows_give_no_trees(spark, vocabulary):
     assert read_back(format_conversations(turns_table(spark, []), vocabulary), vocabulary) == {}
