@@ -23,7 +23,7 @@ _NOTE = "_id_ranges.json"
 
 def folders_that_may_hold(table: Table, batch: DataFrame) -> list[str]:
     """The live folders whose range holds an id of the batch. The id is the first key column."""
-    ranges = _id_ranges(table)
+    ranges = id_ranges(table)
     bounds = sorted({bound for ends in ranges.values() for bound in ends})
 
     # The bounds cut all ids into cells: 2n + 1 is bound n itself, and 2n the gap before it.
@@ -43,7 +43,8 @@ def _id(table: Table) -> Column:
     return F.col(table.spec.key[0]).cast("string")
 
 
-def _id_ranges(table: Table) -> dict[str, list[str]]:
+def id_ranges(table: Table) -> dict[str, list[str]]:
+    """The least and greatest id of each live folder that has any. Only new folders are read."""
     by_write = defaultdict(list)
     for folder in table.folders():
         by_write[folder.partition("/")[0]].append(folder)

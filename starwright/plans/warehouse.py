@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from datetime import datetime
 from functools import partial, reduce
-from operator import or_
+from operator import call, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from starwright.functions.keys import UNKNOWN_KEY
 from starwright.functions.times import calendar_parts
 from starwright.operators.aggregates import star_query, union_all
 from starwright.operators.dimensions import placeholder_versions, unknown_member
+from starwright.operators.id_ranges import id_ranges
 from starwright.operators.incremental import load_after, update_in_place, upsert
 from starwright.plans.dimensions import last_load_time, load_dimension, rebuild_calendar
 from starwright.plans.facts import FactBuilder, is_event
@@ -52,10 +53,16 @@ class Warehouse:
         run_concurrently(self.spark, self._initialize, self.star.parts)
 
     def refresh(self, feeds: Feeds, load_time: datetime, rebuild_facts: bool = False) -> None:
-        """Run one load: the calendar and all dimensions side by side, and then all facts."""
+        """Run one load: the calendar and all dimensions side by side, and then all facts.
+
+        Finding the new events needs no dimension, so it runs while those are loaded.
+        """
         self.initialize()
-        self.load_dimensions(feeds, load_time)
-        self.load_facts(feeds, load_time, rebuild_facts)
+        with ExitStack() as caches:
+            load = partial(self.load_dimensions, feeds, load_time)
+            find = partial(self._find_events, feeds, rebuild_facts, caches)
+            _, events = run_concurrently(self.spark, call, [load, find])
+            self._store_events(events, load_time, rebuild_facts)
 
     def refresh_through(self, feeds: Feeds, loads: Iterable[Load]) -> Warehouse:
         """Run successive loads, each on the rows that had arrived by then."""
@@ -84,20 +91,8 @@ class Warehouse:
 
         With `rebuild`, each fact is replaced by all its events, keyed to the stored versions.
         """
-        write = Table.replace if rebuild else upsert
         with ExitStack() as caches:
-            find = partial(self._new_events, feeds=feeds, rebuild=rebuild, caches=caches)
-            found = run_concurrently(self.spark, find, sharing_a_feed(self.star.facts))
-            events = {name: rows for some in found for name, rows in some.items()}
-            inferring = [each for each in self.star.dimensions if each.infers_members]
-            infer = partial(self._infer_members, events=events, load_time=load_time)
-            run_concurrently(self.spark, infer, inferring)
-            builder = FactBuilder(self.spark, self.star.facts, self.table)
-
-            def load(fact: Fact) -> None:
-                write(self.table(fact), builder.build(fact, events[fact.name]))
-
-            run_concurrently(self.spark, load, self.star.facts)
+            self._store_events(self._find_events(feeds, rebuild, caches), load_time, rebuild)
 
     def repair_unknown_keys(self) -> None:
         """Resolve every key 0 again, by the event's time and the natural key that it came with.
@@ -147,10 +142,32 @@ class Warehouse:
             if stored.where(F.col(part.keys.surrogate) == UNKNOWN_KEY).isEmpty():
                 table.append(unknown_member(stored, part.keys, part.unknown))
 
+    def _find_events(self, feeds: Feeds, rebuild: bool, caches: ExitStack) -> dict[str, DataFrame]:
+        find = partial(self._new_events, feeds=feeds, rebuild=rebuild, caches=caches)
+        found = run_concurrently(self.spark, find, sharing_a_feed(self.star.facts))
+        return {name: rows for some in found for name, rows in some.items()}
+
+    def _store_events(
+        self, events: Mapping[str, DataFrame], load_time: datetime, rebuild: bool
+    ) -> None:
+        inferring = [each for each in self.star.dimensions if each.infers_members]
+        infer = partial(self._infer_members, events=events, load_time=load_time)
+        run_concurrently(self.spark, infer, inferring)
+        builder = FactBuilder(self.spark, self.star.facts, self.table)
+        write = Table.replace if rebuild else upsert
+
+        def load(fact: Fact) -> None:
+            write(self.table(fact), builder.build(fact, events[fact.name]))
+
+        run_concurrently(self.spark, load, self.star.facts)
+
     def _new_events(
         self, facts: Sequence[Fact], feeds: Feeds, rebuild: bool, caches: ExitStack
     ) -> dict[str, DataFrame]:
-        """The rows that each of the facts that share a feed has to load, from one pass over it."""
+        """The rows that each of the facts that share a feed has to load, from one pass over it.
+
+        Shared rows are computed, and the folders that an upsert searches are measured, right away.
+        """
         marks = {
             fact.name: None if rebuild else load_after(self.table(fact), fact.lookback)
             for fact in facts
@@ -161,7 +178,10 @@ class Warehouse:
         wanted = {fact.name: is_event(fact, marks[fact.name]) for fact in facts}
         events = latest.where(reduce(or_, wanted.values()))
         if len(facts) > 1 or any(each.infers_members for each in facts[0].dimensions_read):
-            caches.enter_context(cached(events))
+            caches.enter_context(cached(events)).count()
+        if not rebuild:
+            for fact in facts:
+                id_ranges(self.table(fact))
         return {name: events.where(is_wanted) for name, is_wanted in wanted.items()}
 
     def _infer_members(
