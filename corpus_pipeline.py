@@ -6,6 +6,9 @@ The cheap filters come first, so that the stages that shuffle have less to move.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.llm.corpus import read_table
@@ -13,11 +16,11 @@ from starwright.llm.exact_dedup import drop_exact_copies
 from starwright.llm.language_id import keep_languages, train_language_model
 from starwright.llm.lattice import PieceTrie
 from starwright.llm.near_dedup import drop_near_copies
-from starwright.llm.packing import pack_documents
+from starwright.llm.packing import assemble_sequences, pack_documents
 from starwright.llm.quality import keep_quality
 from starwright.llm.queries import BPE_TOKENIZER, WORD_PIECES, piece_checksums
 from starwright.llm.vocabulary import Vocabulary, tokenizer_file
-from starwright.session import materialize
+from starwright.session import build_session, materialize
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a folder's documents into training sequences of 1024 tokens, stored as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--target", required=True, help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), options.source)).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
