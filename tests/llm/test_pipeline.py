@@ -48,3 +48,13 @@ def test_each_filter_takes_effect_and_keeps_the_columns(spark):
 def test_a_run_packs_what_the_filters_leave(spark, tmp_path, rows, packed):
     documents(spark, rows, ", lang string").write.parquet(str(tmp_path / "documents.parquet"))
     assert ids(corpus_pipeline.run(spark, str(tmp_path)).where("start = 0")) == packed
+
+
+def test_the_command_stores_sequences_of_which_only_the_last_is_short(spark, tmp_path):
+    documents(spark, ROWS, ", lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    target = str(tmp_path / "sequences")
+    corpus_pipeline.main(["--source", str(tmp_path), "--target", target])
+    sequences = spark.read.parquet(target).orderBy("sequence_id").collect()
+    assert {sequence.n_tokens for sequence in sequences[:-1]} == {1024}
+    packed = {doc_id or 0 for sequence in sequences for doc_id in sequence.doc_ids}
+    assert sorted(packed) == SURVIVORS["near_dedup"]
