@@ -7,7 +7,9 @@ verified against one *pivot*, which settles nearly all buckets, however large.
 A bucket stays open if its other members then lie in several components, as when unrelated texts
 quote one passage. These texts are bucketed anew under their rarest shingles, which loses no link
 (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Further pivots are
-then verified against the members of other components until no bucket is open.
+then verified against the members of other components until no bucket is open. A small bitmap per
+text rules out most of those pairs before their texts are fetched, and loses no link either (Sandes
+et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2017).
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starwright.llm.corpus import ids_and_texts, prepare_workers
@@ -29,6 +31,7 @@ from starwright.operators.skew import lookup
 from starwright.session import materialize
 
 _SLICE_BYTES = 3 << 20
+_BITMAP_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -117,10 +120,11 @@ def _settle(texts: DataFrame, components: DataFrame, similarity: Similarity) ->
     while not (members := _still_open(members, components, similarity)).isEmpty():
         # Pivots come from outside a bucket's largest component, whose members need no comparing.
         lane = F.pmod(F.xxhash64("doc_id"), F.lit(lanes))
-        first = F.min(F.struct("size", "doc_id", "rest", "component")).alias("chosen")
+        first = F.min(F.struct("size", "doc_id", "rest", "component", "bitmap")).alias("chosen")
         pivots = members.where("component != largest").groupBy("bucket", lane).agg(first)
+        by_bitmaps = _most_overlap(F.col("bitmap"), F.col("chosen.bitmap"))
         may_link = (F.col("component") != F.col("chosen.component")) & similarity.is_reached(
-            F.least("rest", "chosen.rest"), F.col("size") + F.col("chosen.size")
+            F.least("rest", "chosen.rest", by_bitmaps), F.col("size") + F.col("chosen.size")
         )
         pairs = lookup(members, pivots.select("bucket", "chosen"), "bucket", may_link, "inner")
         links = _verified(pairs.withColumn("pivot", F.col("chosen.doc_id")), texts, similarity)
@@ -135,21 +139,39 @@ def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame
     """A `bucket` for each shingle that may be the rarest one that a text shares with a linked text.
 
     `rest` counts the text's shingles that are no rarer, and so bounds the overlap of such a pair.
+    `bitmap` stands for those of the text's shingles that any other text has.
     """
     shingles = texts.mapInArrow(
         partial(_shingles, width=similarity.shingle_words), "doc_id long, size long, bucket long"
     )
     shared = shingles.groupBy("bucket").count().where("count > 1")
     common_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("count"), "bucket")
+    whole_text = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rest = F.dense_rank().over(common_first).cast("long").alias("rest")
+    bitmap = _bitmap(F.col("bucket"), whole_text).alias("bitmap")
     return (
         lookup(shingles, shared, "bucket", how="inner")
-        .select("bucket", "doc_id", "size", F.dense_rank().over(common_first).alias("rest"))
-        .withColumn("rest", F.col("rest").cast("long"))
+        .select("bucket", "doc_id", "size", rest, bitmap)
         .where(similarity.is_reached(F.col("rest"), F.col("size") + F.col("rest")))
         .transform(materialize, "rare-shingles")
     )
 
 
+def _bitmap(shingle: Column, text: WindowSpec) -> Column:
+    """The `count` of a text's hashed shingles, and 64-bit `words` in which each flips one bit."""
+    word = F.pmod(F.shiftright(shingle, 32), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(63).cast("int"))
+    flips = (F.when(word == number, bit).otherwise(0) for number in range(_BITMAP_WORDS))
+    words = F.array(*(F.bit_xor(flip).over(text) for flip in flips))
+    return F.struct(F.count("*").over(text).alias("count"), words.alias("words"))
+
+
+def _most_overlap(one: Column, other: Column) -> Column:
+    """A bound from two bitmaps: each bit that differs needs a shingle that only one text has."""
+    differing = (one["words"][at].bitwiseXOR(other["words"][at]) for at in range(_BITMAP_WORDS))
+    return F.shiftright(one["count"] + other["count"] - sum(map(F.bit_count, differing)), 1)
+
+
 def _still_open(members: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of buckets with several components, but for those that can link to none."""
     members = _labelled(members, components)

@@ -79,6 +79,26 @@ def test_large_groups_and_a_common_passage_cost_few_comparisons(spark, monkeypat
     assert sum(compared) < 20_000
 
 
+def test_variants_just_below_the_threshold_are_parted_without_their_texts(spark, monkeypatch):
+    compared = []
+    verify = near_dedup._verified
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.select("doc_id", "pivot").distinct().count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    draw = random.Random(0)
+    rows = []
+    for doc_id in range(150):
+        words = numbered(0, 150).split()
+        for place in draw.sample(range(5, 145, 5), 5):
+            words[place] = "edit"
+        rows.append((doc_id, " ".join(words)))
+    assert bag(mark_near_copies(documents(spark, rows))) == brute_force(rows)
+    assert len(compared) > 1 and sum(compared[1:]) < 3 * len(rows)
+
+
 def test_repeated_rows_are_compared_once(spark, monkeypatch):
     offered = []
     verify = near_dedup._verified
