@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,9 +16,23 @@ def literal_array(values: Iterable[int | str], element_type: str) -> Column:
 
 def count_below(value: Column, bounds: Column, size: int) -> Column:
     """How many of the `size` sorted bounds are less than the value, by binary search."""
-    steps = literal_array((1 << power for power in reversed(range(size.bit_length()))), "int")
+    steps = literal_array(_steps(size), "int")
+    return F.aggregate(steps, F.lit(0), lambda passed, step: _advance(value, bounds, passed, step))
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) < value, passed + step).otherwise(passed)
 
-    return F.aggregate(steps, F.lit(0), advance)
+def with_count_below(
+    rows: DataFrame, name: str, value: Column, bounds: Column, size: int
+) -> DataFrame:
+    """Add `count_below` as a column. Each step is a projection, which Spark can compile."""
+    rows = rows.withColumn(name, F.lit(0))
+    for step in _steps(size):
+        rows = rows.withColumn(name, _advance(value, bounds, F.col(name), step))
+    return rows
+
+
+def _steps(size: int) -> list[int]:
+    return [1 << power for power in reversed(range(size.bit_length()))]
+
+
+def _advance(value: Column, bounds: Column, passed: Column, step: Column | int) -> Column:
+    return F.when(F.get(bounds, passed + step - 1) < value, passed + step).otherwise(passed)

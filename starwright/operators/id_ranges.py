@@ -14,7 +14,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.search import count_below, literal_array
+from starwright.functions.search import literal_array, with_count_below
 from starwright.sources.folders import Folder
 from starwright.sources.store import FOLDER, Table
 
@@ -28,7 +28,8 @@ def folders_that_may_hold(table: Table, batch: DataFrame) -> list[str]:
 
     # The bounds cut all ids into cells: 2n + 1 is bound n itself, and 2n the gap before it.
     listed = literal_array(bounds, "string")
-    placed = batch.select(_id(table), count_below(_id(table), listed, len(bounds))).toDF("id", "n")
+    ids = batch.select(_id(table).alias("id"))
+    placed = with_count_below(ids, "n", F.col("id"), listed, len(bounds))
     cell = 2 * F.col("n") + F.get(listed, "n").eqNullSafe(F.col("id")).cast("int")
     occupied = sorted(placed.agg(F.collect_set(cell)).first()[0])
     cell_of = {bound: 2 * number + 1 for number, bound in enumerate(bounds)}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -93,16 +93,21 @@ def upsert(
     table: Table,
     delta: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    ids: DataFrame | None = None,
 ) -> None:
     """Replace the stored rows whose id is in the delta, and add the rest.
 
     A row that moves to another day leaves its old one. With `combine`, ids that are already stored
     get what it makes of their stored rows and their rows in the delta.
+
+    The delta is cached while its ids are searched for. A caller that has exactly those at hand
+    passes them as `ids`, and the delta is then computed only as it is written.
     """
     if not table.folders():
         table.append(delta)
         return
-    with cached(delta), stored_anywhere(table, delta) as stored:
+    at_hand = cached(delta) if ids is None else nullcontext(ids)
+    with at_hand as batch, stored_anywhere(table, batch) as stored:
         rows = delta
         if combine and stored.folders:
             combined = combine(stored.read(), stored.among(delta))

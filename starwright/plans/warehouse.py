@@ -18,7 +18,7 @@ from starwright.operators.dimensions import placeholder_versions, unknown_member
 from starwright.operators.id_ranges import id_ranges
 from starwright.operators.incremental import load_after, update_in_place, upsert
 from starwright.plans.dimensions import last_load_time, load_dimension, rebuild_calendar
-from starwright.plans.facts import FactBuilder, is_event
+from starwright.plans.facts import FactBuilder, is_event, with_event_columns
 from starwright.plans.model import Calendar, Dimension, Fact, Star, sharing_a_feed
 from starwright.session import cached, run_concurrently
 from starwright.sources.catalog import define_view
@@ -154,10 +154,15 @@ class Warehouse:
         infer = partial(self._infer_members, events=events, load_time=load_time)
         run_concurrently(self.spark, infer, inferring)
         builder = FactBuilder(self.spark, self.star.facts, self.table)
-        write = Table.replace if rebuild else upsert
 
         def load(fact: Fact) -> None:
-            write(self.table(fact), builder.build(fact, events[fact.name]))
+            table, rows = self.table(fact), builder.build(fact, events[fact.name])
+            if rebuild:
+                table.replace(rows)
+            elif fact.table.key[0] in fact.dimension_keys:
+                upsert(table, rows)
+            else:
+                upsert(table, rows, ids=with_event_columns(fact, events[fact.name]))
 
         run_concurrently(self.spark, load, self.star.facts)
 
@@ -166,7 +171,8 @@ class Warehouse:
     ) -> dict[str, DataFrame]:
         """The rows that each of the facts that share a feed has to load, from one pass over it.
 
-        Shared rows are computed, and the folders that an upsert searches are measured, right away.
+        Rows that are read again are computed, and the folders that an upsert searches are measured,
+        right away.
         """
         marks = {
             fact.name: None if rebuild else load_after(self.table(fact), fact.lookback)
@@ -177,7 +183,8 @@ class Warehouse:
         latest = feeds.latest_after(facts[0].feed, facts[0].time, lowest, columns)
         wanted = {fact.name: is_event(fact, marks[fact.name]) for fact in facts}
         events = latest.where(reduce(or_, wanted.values()))
-        if len(facts) > 1 or any(each.infers_members for each in facts[0].dimensions_read):
+        infers = any(each.infers_members for each in facts[0].dimensions_read)
+        if len(facts) > 1 or infers or lowest is not None:
             caches.enter_context(cached(events)).count()
         if not rebuild:
             for fact in facts:
