@@ -31,7 +31,8 @@ def flag_orphans(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     for dimension in warehouse.star.dimensions:
         key = dimension.keys.surrogate
         if key in rows.columns:
-            members = warehouse.read(dimension).select(key, F.col(key).alias("_found"))
+            stored = warehouse.table(dimension).read_for_lookup()
+            members = stored.select(key, F.col(key).alias("_found"))
             is_orphan = F.col("is_orphan") | ~F.col(key).eqNullSafe(F.col("_found"))
             rows = lookup(rows, members, key).withColumn("is_orphan", is_orphan).drop("_found")
     return rows

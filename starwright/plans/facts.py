@@ -103,7 +103,7 @@ class FactBuilder:
             key = F.lit(self._fixed_key(lookup)).cast("long")
             return lambda rows, column: rows.withColumn(keys.surrogate, key)
         table = self._table(lookup.dimension)
-        members = known_members(table.read(), keys)
+        members = known_members(table.read_for_lookup(), keys)
         if not lookup.dimension.tracked:
             return lambda rows, column: join_members(
                 rows, members.select(F.col(keys.natural).alias(column), keys.surrogate), column

@@ -201,7 +201,7 @@ class Warehouse:
             if lookup.column and lookup.dimension == dimension
         ]
         if named:
-            stored = self.read(dimension)
+            stored = self.table(dimension).read_for_lookup().select(_shown_columns(dimension))
             added = placeholder_versions(stored, union_all(named), dimension.keys, load_time)
             self.table(dimension).append(added)
 

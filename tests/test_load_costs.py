@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from starwright.functions.search import literal_array, with_count_below
+from starwright.plans.audit import flag_orphans
+from starwright.plans.facts import FactBuilder
 from starwright.plans.warehouse import Warehouse
 from starwright.sources.feeds import Feeds
-from tests.building import write_feeds
+from starwright.sources.store import Store
+from tests.building import at, write_feeds
 from tests.comparing import records
 from tests.test_warehouse import LOADS, SALES, SHOPS, configured
 
@@ -35,3 +39,27 @@ def test_the_compiled_search_counts_the_bounds_below_each_value(spark):
         listed = literal_array(bounds, "long")
         found = with_count_below(spark.range(21), "n", F.col("id"), listed, len(bounds))
         assert dict(records(found)) == {n: sum(each < n for each in bounds) for n in range(21)}
+
+
+@pytest.fixture(scope="module")
+def many_shops(spark, tmp_path_factory) -> tuple[Warehouse, Feeds]:
+    folder, star = tmp_path_factory.mktemp("many_shops"), configured()
+    others = [(f"shop {n}", "Town", at("2024-01-01")) for n in range(150_000)]
+    feeds = shop_feeds(spark, folder, star, [*SHOPS, *others])
+    warehouse = Warehouse(Store(spark, str(folder / "store")), star)
+    return warehouse.refresh_through(feeds, LOADS[1:]), feeds
+
+
+def broadcasts(rows, capsys) -> bool:
+    rows.explain()
+    return "Broadcast" in capsys.readouterr().out
+
+
+def test_facts_are_keyed_and_audited_without_broadcasting_a_large_dimension(many_shops, capsys):
+    warehouse, feeds = many_shops
+    (fact,) = warehouse.star.facts
+    built = FactBuilder(feeds.spark, [fact], warehouse.table).build(fact, feeds.rows(fact.feed))
+    audited = flag_orphans(warehouse, warehouse.read(fact))
+    assert not broadcasts(built, capsys) and not broadcasts(audited, capsys)
+    assert records(built.where("shop_sk = 0").select("units")) == [(16,)]
+    assert records(audited.select("is_orphan")) == [(False,)] * len(SALES)
