@@ -15,6 +15,8 @@ from starwright.operators.id_ranges import folders_that_may_hold
 from starwright.session import cached
 from starwright.sources.store import FOLDER, Day, Step, Table
 
+MAX_BROADCAST_IDS = 100_000
+
 
 def high_water_mark(fact: Table, time: str = "event_ts") -> datetime:
     """The greatest stored event time, or 1900-01-01. Only the last stored day is read."""
@@ -78,13 +80,17 @@ def stored_anywhere(table: Table, batch: DataFrame) -> Iterator[StoredRows]:
     """The stored rows, of any day, whose id the batch holds.
 
     The search reads the id column alone, and only of the folders whose range holds such an id.
+    Only a small batch's ids may be broadcast for it. They are read several times.
     """
     key = table.spec.key[0]
     searched = folders_that_may_hold(table, batch) if table.folders() else []
     if not searched:
         yield StoredRows(table, table.read_folders([]).select(key), [])
         return
-    found = table.read_located(searched).join(batch.select(key).distinct(), key, "left_semi")
+    wanted = batch.select(key).distinct()
+    if batch.count() > MAX_BROADCAST_IDS:
+        wanted = wanted.hint("shuffle_hash")
+    found = table.read_located(searched).join(wanted, key, "left_semi")
     with cached(found.select(key, FOLDER)) as places:
         yield StoredRows(table, places.select(key), places.agg(F.collect_set(FOLDER)).first()[0])
 

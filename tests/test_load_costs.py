@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.functions.search import literal_array, with_count_below
+from starwright.operators.incremental import stored_anywhere
 from starwright.plans.audit import flag_orphans
 from starwright.plans.facts import FactBuilder
 from starwright.plans.warehouse import Warehouse
@@ -63,3 +64,12 @@ def test_facts_are_keyed_and_audited_without_broadcasting_a_large_dimension(many
     assert not broadcasts(built, capsys) and not broadcasts(audited, capsys)
     assert records(built.where("shop_sk = 0").select("units")) == [(16,)]
     assert records(audited.select("is_orphan")) == [(False,)] * len(SALES)
+
+
+@pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (150_000, False)])
+def test_only_a_small_batch_broadcasts_its_ids(spark, many_shops, capsys, size, is_broadcast):
+    warehouse, _ = many_shops
+    batch = spark.range(4, size).selectExpr("string(id) AS event_id")
+    with stored_anywhere(warehouse.table(warehouse.star.facts[0]), batch) as stored:
+        assert sorted(records(stored.ids)) == [("4",), ("5",)]
+        assert broadcasts(stored.ids, capsys) == is_broadcast
