@@ -51,6 +51,11 @@ def latest_row_memory(feed: TableSpec, name: str, columns: Sequence[str]) -> Tab
     return _memory(feed, name, recency(feed, [feed.day_of, *columns]))
 
 
+def searched_by_id(memory: TableSpec) -> TableSpec:
+    """A latest-row memory for callers that need no days: kept by month, and written unshuffled."""
+    return replace(memory, period="month", gather=False)
+
+
 def distinct_row_memory(feed: TableSpec, name: str, columns: Sequence[str]) -> TableSpec:
     """Declare the memory of `first_seen`, for rows that are one if id, time and these are equal."""
     return _memory(feed, name, [feed.day_of, *columns])
@@ -70,8 +75,10 @@ def superseding(memory: Table, batch: DataFrame) -> Iterator[Change]:
     """
     spec = memory.spec
     offered = spec.dated(batch.select(*spec.columns))
+    # Each pass over a stream's batch reads all of its columns, so the ids are set aside.
     with (
-        stored_anywhere(memory, batch) as stored,
+        cached(batch.select(spec.key[0])) as ids,
+        stored_anywhere(memory, ids) as stored,
         cached(_winners_and_losers(stored.read(), offered, spec.key)) as rows,
     ):
         before, after = (rows.where(side).drop("_wins") for side in ("NOT _wins", "_wins"))
@@ -83,17 +90,18 @@ def superseding(memory: Table, batch: DataFrame) -> Iterator[Change]:
 
 def _winners_and_losers(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
     """The offered rows that are now their id's latest, and the stored rows that they supersede."""
-    old = stored.selectExpr(*key, "struct(*) AS old")
-    new = offered.selectExpr(*key, "struct(*) AS new")
+    values = F.struct(*(name for name in offered.columns if name not in key))
+    old = stored.select(*key, values.alias("old"))
+    new = offered.select(*key, values.alias("new"))
     # Within one id, comparing whole rows left to right is comparing their recency.
     return (
         union_all([old, new])
         .groupBy(*key)
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         .where("old IS NULL OR new > old")
-        .selectExpr("stack(2, false, old, true, new) AS (_wins, row)")
+        .selectExpr(*key, "stack(2, false, old, true, new) AS (_wins, row)")
         .dropna(subset="row")
-        .select("_wins", "row.*")
+        .select("_wins", *key, "row.*")
     )
 
 

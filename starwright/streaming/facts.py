@@ -7,13 +7,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from starwright.operators.changes import Change, latest_row_memory, superseding
+from starwright.operators.changes import Change, latest_row_memory, searched_by_id, superseding
 from starwright.operators.incremental import stored_as
 from starwright.plans.facts import FactBuilder, is_event, with_event_columns
 from starwright.plans.model import Fact, sharing_a_feed
 from starwright.plans.warehouse import Warehouse
 from starwright.session import run_concurrently
 from starwright.sources.store import Step
+from starwright.sources.tables import TableSpec
 from starwright.streaming.job import StreamJob
 
 
@@ -30,17 +31,23 @@ class FactStream(StreamJob):
         self._warehouse = warehouse
         self._facts = facts
 
+    def select(self, *streams: DataFrame) -> DataFrame:
+        return super().select(*streams).select(*self._memory.columns)
+
     def apply(self, batch: DataFrame, step: Step) -> None:
-        timed = replace(self.feeds[0], day_of=self._facts[0].time)
-        columns = [name for fact in self._facts for name in fact.feed_columns]
-        memory = replace(latest_row_memory(timed, f"{self.name}_source", columns), period="month")
-        with superseding(self.store.table(memory), batch) as change:
+        with superseding(self.store.table(self._memory), batch) as change:
             if change.days:
                 builder = FactBuilder(self.store.spark, self._facts, self._warehouse.table)
                 run_concurrently(
                     self.store.spark, lambda fact: self._load(fact, change, builder), self._facts
                 )
 
+    @property
+    def _memory(self) -> TableSpec:
+        timed = replace(self.feeds[0], day_of=self._facts[0].time)
+        columns = [name for fact in self._facts for name in fact.feed_columns]
+        return searched_by_id(latest_row_memory(timed, f"{self.name}_source", columns))
+
     def _load(self, fact: Fact, change: Change, builder: FactBuilder) -> None:
         events = change.map(lambda rows: rows.where(is_event(fact)))
         table = self._warehouse.table(fact)

@@ -11,7 +11,9 @@ from starwright.plans.audit import flag_orphans
 from starwright.plans.facts import FactBuilder
 from starwright.plans.warehouse import Warehouse
 from starwright.sources.feeds import Feeds
-from starwright.sources.store import Store
+from starwright.sources.store import Store, Table
+from starwright.streaming.facts import fact_streams
+from starwright.streaming.replay import replay
 from tests.building import at, write_feeds
 from tests.comparing import records
 from tests.test_warehouse import LOADS, SALES, SHOPS, configured
@@ -73,3 +75,26 @@ def test_only_a_small_batch_broadcasts_its_ids(spark, many_shops, capsys, size,
     with stored_anywhere(warehouse.table(warehouse.star.facts[0]), batch) as stored:
         assert sorted(records(stored.ids)) == [("4",), ("5",)]
         assert broadcasts(stored.ids, capsys) == is_broadcast
+
+
+@pytest.fixture
+def gathered(monkeypatch) -> set[str]:
+    """The names of the tables whose rows are shuffled in order to be written."""
+    names, gather = set(), Table._gathered
+
+    def noting(table, rows):
+        names.add(table.spec.name)
+        return gather(table, rows)
+
+    monkeypatch.setattr(Table, "_gathered", noting)
+    return names
+
+
+def test_a_fact_stream_remembers_its_rows_without_another_shuffle(spark, store, tmp_path, gathered):
+    warehouse = Warehouse(store, configured())
+    warehouse.initialize()
+    (stream,) = fact_streams(warehouse)
+    replay(stream, shop_feeds(spark, tmp_path, warehouse.star), LOADS)
+    assert gathered == {"fact_sale"}
+    units = warehouse.read(warehouse.star.facts[0]).select("units")
+    assert sorted(records(units)) == [(1,), (2,), (4,), (8,), (16,)]
