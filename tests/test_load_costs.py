@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from starwright.plans.facts import FactBuilder
 from starwright.plans.warehouse import Warehouse
 from starwright.sources.feeds import Feeds
 from starwright.sources.store import Store, Table
+from starwright.sources.tables import TableSpec
 from starwright.streaming.facts import fact_streams
 from starwright.streaming.replay import replay
 from tests.building import at, write_feeds
@@ -98,3 +100,13 @@ def test_a_fact_stream_remembers_its_rows_without_another_shuffle(spark, store,
     assert gathered == {"fact_sale"}
     units = warehouse.read(warehouse.star.facts[0]).select("units")
     assert sorted(records(units)) == [(1,), (2,), (4,), (8,), (16,)]
+
+
+@pytest.mark.parametrize(("size", "is_cut"), [(900, False), (120_000, True)])
+def test_a_clustered_day_is_cut_into_ranges_only_if_it_is_large(strained, tmp_path, size, is_cut):
+    spec = TableSpec("visits", "shop bigint, day date", day="day", cluster_by=("shop",))
+    table = Store(strained, str(tmp_path)).table(spec)
+    table.append(strained.range(size).selectExpr("id % 30 AS shop", "DATE '2024-01-01' AS day"))
+    files = [pq.read_table(file)["shop"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert (len(files) > 1) == is_cut
+    assert all(shops == sorted(shops) for shops in files) and sum(map(len, files)) == size
