@@ -12,7 +12,12 @@ from starwright.bank.feeds import ACCOUNT_STATUSES, ADDRESSES, LEDGER
 from starwright.bank.schedule import MONTHLY_LOADS
 from starwright.bank.star import DEPOSIT
 from starwright.operators.as_of import VersionLookup
-from starwright.operators.changes import adjust_totals, latest_row_memory, superseding
+from starwright.operators.changes import (
+    adjust_totals,
+    latest_row_memory,
+    searched_by_id,
+    superseding,
+)
 from starwright.operators.incremental import stored_as
 from starwright.plans.facts import is_event
 from starwright.plans.model import fact_table
@@ -52,10 +57,14 @@ class DepositFact(StreamJob):
         super().__init__(store)
         self._dimensions = dimensions
         self._prepared: dict[str, tuple[set[str], VersionLookup]] = {}
+        latest = latest_row_memory(LEDGER, "deposit_ledger_event", DEPOSIT.feed_columns)
+        self._memory = searched_by_id(latest)
+
+    def select(self, *streams: DataFrame) -> DataFrame:
+        return super().select(*streams).select(*self._memory.columns)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        latest = latest_row_memory(LEDGER, "deposit_ledger_event", DEPOSIT.feed_columns)
-        with superseding(self.store.table(latest), batch) as change:
+        with superseding(self.store.table(self._memory), batch) as change:
             if not change.days:
                 return
             deposits = change.map(lambda rows: as_fact_rows(rows.where(is_event(DEPOSIT)), LEDGER))

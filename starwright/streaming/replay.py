@@ -5,7 +5,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from dataclasses import replace
+from functools import partial
+from operator import call
 
+from starwright.session import run_concurrently
 from starwright.sources.feeds import Feeds, Load
 from starwright.sources.folders import Folder
 from starwright.sources.landing import undelivered
@@ -19,21 +22,43 @@ def replay(job: StreamJob, feeds: Feeds, loads: Iterable[Load]) -> None:
     The stream stops after each delivery and resumes from its checkpoint for the next. Its inbox is
     the record of what was delivered, so each row gets there once: also after a stop in the middle
     of a delivery, and in a later run with other loads or over feeds that have grown.
+
+    While the stream works off one delivery, the files of the next are written aside.
     """
     inbox = replace(feeds, root=f"{job.store.root}/_inbox")
-    for load in loads:
-        for feed in job.feeds:
-            _deliver(feed, feeds.new_in(load), inbox.new_in(load))
+
+    def stage(load: Load) -> list[Folder]:
+        return [_stage(feed, feeds.new_in(load), inbox.new_in(load)) for feed in job.feeds]
+
+    def work_off() -> None:
         job.start(inbox.root).awaitTermination()
 
+    is_waiting = False
+    for load in loads:
+        if is_waiting:
+            _, staged = run_concurrently(feeds.spark, call, [work_off, partial(stage, load)])
+        else:
+            staged = stage(load)
+        for feed, files in zip(job.feeds, staged, strict=True):
+            _deliver(files, _folder_of(feed, inbox))
+        is_waiting = True
+    if is_waiting:
+        work_off()
+
+
+def _folder_of(feed: TableSpec, inbox: Feeds) -> Folder:
+    return Folder(inbox.spark, f"{inbox.root}/{feed.name}.parquet")
+
 
-def _deliver(feed: TableSpec, source: Feeds, inbox: Feeds) -> None:
+def _stage(feed: TableSpec, source: Feeds, inbox: Feeds) -> Folder:
     """Files are written aside, as an append would also commit what a stopped one left behind."""
-    folder = Folder(source.spark, f"{inbox.root}/{feed.name}.parquet")
-    folder.create()
+    _folder_of(feed, inbox).create()
     aside = f"{inbox.root}/_staging/{uuid.uuid4().hex}"
     undelivered(source.rows(feed), inbox.rows(feed)).write.parquet(aside)
-    staged = Folder(source.spark, aside)
+    return Folder(source.spark, aside)
+
+
+def _deliver(staged: Folder, folder: Folder) -> None:
     for name in staged.names():
         if name.endswith(".parquet"):
             folder.take_from(staged, name)

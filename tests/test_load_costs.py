@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import time
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.bank.feeds import LEDGER
+from starwright.bank.streams.ledger import stream_fact_deposit
 from starwright.functions.search import literal_array, with_count_below
 from starwright.operators.incremental import stored_anywhere
 from starwright.plans.audit import flag_orphans
@@ -15,6 +20,7 @@ from starwright.sources.feeds import Feeds
 from starwright.sources.store import Store, Table
 from starwright.sources.tables import TableSpec
 from starwright.streaming.facts import fact_streams
+from starwright.streaming.job import StreamJob
 from starwright.streaming.replay import replay
 from tests.building import at, write_feeds
 from tests.comparing import records
@@ -110,3 +116,31 @@ def test_a_clustered_day_is_cut_into_ranges_only_if_it_is_large(strained, tmp_pa
     files = [pq.read_table(file)["shop"].to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert (len(files) > 1) == is_cut
     assert all(shops == sorted(shops) for shops in files) and sum(map(len, files)) == size
+
+
+def test_the_deposit_stream_shuffles_only_its_fact_by_day(spark, store, tmp_path, gathered):
+    row = {"txn_id": "T", "account_id": "A", "txn_type_code": "DEPOSIT"}
+    times = {"event_ts": at("2024-01-05"), "_ingested_at": at("2024-01-06")}
+    source = write_feeds(tmp_path / "feeds", {LEDGER: [row | times]})
+    deposits = stream_fact_deposit(spark, source, store.root, LOADS[:1])
+    assert gathered == {"fact_deposit_live"}
+    assert records(deposits.select("event_id", "date_sk")) == [("T", at("2024-01-05").date())]
+
+
+def test_a_replay_writes_the_next_delivery_aside_while_the_stream_runs(spark, store, tmp_path):
+    star, seen = configured(), []
+
+    def staged() -> int:
+        return len(list(Path(store.root).glob("_inbox/_staging/*/_SUCCESS")))
+
+    class Waiting(StreamJob):
+        feeds = (star.facts[0].feed,)
+
+        def apply(self, batch, step):
+            deadline = time.monotonic() + 60
+            while staged() < 2 and time.monotonic() < deadline:
+                time.sleep(0.1)
+            seen.append((staged(), batch.count()))
+
+    replay(Waiting(store), shop_feeds(spark, tmp_path, star), LOADS)
+    assert seen == [(2, 1), (2, 4)]
