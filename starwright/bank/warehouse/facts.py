@@ -93,5 +93,6 @@ def with_members(rows: DataFrame, warehouse: Warehouse, of: Iterable[Dimension])
     for dimension in of:
         start = F.col("valid_from").alias(f"{dimension.name.removeprefix('dim_')}_from")
         labels = [*dimension.keys, start] if dimension.tracked else dimension.keys
-        rows = lookup(rows, warehouse.read(dimension).select(*labels), dimension.keys.surrogate)
+        members = warehouse.table(dimension).read_for_lookup().select(*labels)
+        rows = lookup(rows, members, dimension.keys.surrogate)
     return rows

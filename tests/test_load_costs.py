@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.bank.feeds import LEDGER
 from starwright.bank.streams.ledger import stream_fact_deposit
+from starwright.bank.warehouse.facts import with_members
 from starwright.functions.search import literal_array, with_count_below
 from starwright.operators.incremental import stored_anywhere
 from starwright.plans.audit import flag_orphans
@@ -144,3 +145,12 @@ def test_a_replay_writes_the_next_delivery_aside_while_the_stream_runs(spark, st
 
     replay(Waiting(store), shop_feeds(spark, tmp_path, star), LOADS)
     assert seen == [(2, 1), (2, 4)]
+
+
+def test_facts_get_their_members_without_broadcasting_a_large_dimension(many_shops, capsys):
+    warehouse, _ = many_shops
+    star = warehouse.star
+    rows = with_members(warehouse.read(star.facts[0]), warehouse, star.dimensions)
+    assert not broadcasts(rows, capsys)
+    shops = dict(records(rows.select("units", "shop_id")))
+    assert shops == {1: "S", 2: "S", 4: "S", 8: "S", 16: None}
